@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyforge.functions import as_column
-from tallyforge.functions.numeric import floor_divide
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -22,9 +21,13 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """The exact seconds between two clock readings. ``timestampdiff`` would apply the session's daylight saving."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+
+
 def epoch_micros(moment: Column | str) -> Column:
-    """Microseconds since 1970 on the timestamp's own clock, untouched by daylight saving."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), as_column(moment))
+    return (elapsed_seconds(_epoch(), moment) * MICROS_PER_SECOND).cast("bigint")
 
 
 def from_epoch_micros(micros: Column | str) -> Column:
@@ -32,7 +35,7 @@ def from_epoch_micros(micros: Column | str) -> Column:
 
 
 def epoch_minute(moment: Column | str) -> Column:
-    return floor_divide(epoch_micros(moment), MICROS_PER_MINUTE)
+    return (F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)) * 60 + F.minute(moment)
 
 
 def from_epoch_minute(minute: Column | str) -> Column:

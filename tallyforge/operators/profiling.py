@@ -81,6 +81,9 @@ def pairwise_correlations(
     columns = sorted(columns)
     pairs = list((combinations_with_replacement if diagonal else combinations)(range(len(columns)), 2))
     cells = ", ".join(f"{a}, {b}, `{columns[a]}`, `{columns[b]}`" for a, b in pairs)
+    if not by:
+        # A row of nulls counts for no pair, but lets every pair appear even if the table is empty.
+        rows = rows.select(*columns).unionByName(small_table(rows.sparkSession, [(0,)], "_ int"), allowMissingColumns=True)
     stacked = rows.select(*by, F.expr(f"stack({len(pairs)}, {cells}) AS (a, b, x, y)"))
     x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
     figures = stacked.select(*by, "a", "b", x.alias("x"), y.alias("y")).groupBy(*by, "a", "b").agg(

@@ -1,8 +1,9 @@
-WITH counted AS (
-    SELECT column_name, count(*) - count(cell) AS null_count, 100 * null_count / count(*) AS null_percent,
-           count(*) FILTER (cell = 'none') AS none_count
-    FROM car_listings UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (listing_id))))
-    GROUP BY column_name
+WITH tallies AS (
+    SELECT [count(*), count(COLUMNS(* EXCLUDE (listing_id))), count(*) FILTER (COLUMNS(* EXCLUDE (listing_id)) = 'none')]
+    FROM car_listings
+), counted AS (
+    SELECT column_name, n[1] - n[2] AS null_count, 100 * null_count / nullif(n[1], 0) AS null_percent, n[3] AS none_count
+    FROM tallies UNPIVOT (n FOR column_name IN (COLUMNS(*)))
 )
 SELECT *,
        CASE WHEN null_percent > 50 THEN 'sparse'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.calendar import decimal_hour, inclusive_days, is_weekend, quarters_since
+from tallyforge.functions.calendar import decimal_hour, elapsed_seconds, inclusive_days, is_weekend, quarters_since
 from tallyforge.functions.numeric import ratio, total
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.sources.tables import read_table
@@ -52,5 +52,5 @@ def booking_calendar_features(spark: SparkSession, data_dir: str, first_year: in
         F.substring(F.substring_index(created.cast("string"), " ", -1), 1, 8).alias("time_text"),
         decimal_hour(created).alias("decimal_hour"),
         quarters_since(created, first_year).alias("quarter_index"),
-        F.timestamp_diff("SECOND", created, "booking_dep_date").alias("lead_seconds"),
+        elapsed_seconds(created, "booking_dep_date").cast("bigint").alias("lead_seconds"),
     )

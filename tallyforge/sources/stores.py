@@ -64,7 +64,7 @@ class KeyedTable:
     instead of merging with a half-written table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], partition: str):
         self._spark, self.path, self._staging = spark, path, f"{path}_staging"
         self._schema, self._key, self._partition = schema, list(key), partition
 

@@ -30,6 +30,6 @@ def keep_current(
     totals: DataFrame, key: list[str], partition: str, output: JobOutput, name: str, interval: str | None
 ) -> DataFrame:
     """Merge the changed rows of a streaming aggregate into a table after every batch, and return the table."""
-    table = KeyedTable(totals.sparkSession, output.path(name), totals.schema.simpleString(), key, partition)
+    table = KeyedTable(totals.sparkSession, output.path(name), totals.schema, key, partition)
     run_stream(totals.writeStream.outputMode("update").foreachBatch(table.merge), output, interval)
     return table.read().drop(partition)

@@ -80,3 +80,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(records(actual), records(expected))
+
+
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
