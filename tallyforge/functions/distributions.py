@@ -38,7 +38,7 @@ _FRACTION_DEPTH = 200
 
 def _rational(x: Column, coefficients: tuple[Sequence[float], Sequence[float]]) -> Column:
     numerator, denominator = (reduce(lambda value, term: value * x + term, terms) for terms in coefficients)
-    return numerator / denominator
+    return F.try_divide(numerator, denominator)
 
 
 def normal_quantile(probability: Column | str) -> Column:
@@ -46,9 +46,10 @@ def normal_quantile(probability: Column | str) -> Column:
     probability = as_column(probability)
     offset = probability - 0.5
     depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _TAIL)).otherwise(_rational(depth - 5, _FAR_TAIL))
     centre = offset * _rational(0.180625 - offset * offset, _CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+    tails = (F.signum(offset) * _rational(depth - start, terms) for start, terms in ((1.6, _TAIL), (5, _FAR_TAIL)))
+    # Spark computes a shared term only once if no branch guards it, so all three are evaluated and one is picked.
+    return F.array(centre, *tails)[(F.abs(offset) > 0.425).cast("int") + (depth > 5).cast("int")]
 
 
 def _incomplete_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

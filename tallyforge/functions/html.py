@@ -9,13 +9,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyforge.functions import as_column
 from tallyforge.functions.strings import first_match
 
 NESTING_DEPTH = 3
 
-_TAG_PART = r"""(?:[^<>"']|"[^"]*+"|'[^']*+')"""
+_TAG_PART = r"""(?:[^\s<>"']++|\s|"[^"]*+"|'[^']*+')"""
 _ANY_TAG = rf"</?[A-Za-z]{_TAG_PART}*+>"
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+_HIDDEN = r"<(?is:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
 
 
 def _attribute(name: str, value: str) -> str:
@@ -43,34 +44,35 @@ def visible_markup(page: Column | str) -> Column:
     return F.regexp_replace(page, _HIDDEN, "")
 
 
-def _decoded(text: Column) -> Column:
+def decoded(text: Column | str) -> Column:
+    """Text with its entities decoded and its outer white space trimmed."""
+    text = as_column(text)
     # Apache Commons Text ships with Spark. It knows the HTML 4 entities, which lack the apostrophe.
     known = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
-    return F.when(text.isNotNull(), F.regexp_replace(decoded, r"(?U)\A\s++|(?<!\s)\s++\z", ""))
+    unescaped = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
+    return F.regexp_replace(F.when(text.contains("&"), unescaped).otherwise(text), r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 
 def plain_text(markup: Column | str) -> Column:
-    """Markup as a reader sees it: tags removed, entities decoded and outer white space trimmed."""
-    return _decoded(F.regexp_replace(markup, _ANY_TAG, ""))
+    """Markup as a reader sees it: without tags, and decoded."""
+    return decoded(F.regexp_replace(markup, _ANY_TAG, ""))
 
 
 def attribute_of(page: Column | str, tag: str, attribute: str, **where: str) -> Column:
-    """An attribute of the first such tag that has the ``where`` attributes (``class_`` stands for class)."""
+    """An attribute, as written, of the first such tag that has the ``where`` attributes (``class_`` is class)."""
     opening = first_match(page, f"({_opening_tag(tag, **where)})")
     written = first_match(opening, r"\A<" + _attribute(attribute, r"""("[^"]*"|'[^']*'|[^\s>]+)"""))
-    return _decoded(F.regexp_replace(written, r"""\A["']|["']\z""", ""))
+    return F.regexp_replace(written, r"""\A["']|["']\z""", "")
 
 
-def text_of(page: Column | str, tag: str, **where: str) -> Column:
-    """The text of the first such element that has the ``where`` attributes."""
-    return plain_text(first_match(page, f"{_opening_tag(tag, **where)}({_content(tag)})"))
+def content_of(page: Column | str, tag: str, **where: str) -> Column:
+    """The markup inside the first such element that has the ``where`` attributes."""
+    return first_match(page, f"{_opening_tag(tag, **where)}({_content(tag)})")
 
 
 def labelled_value(page: Column | str, label: str) -> Column:
-    """The text of the ``value`` div that follows the last ``label`` div reading ``label``."""
+    """The markup inside the ``value`` div that follows the last ``label`` div reading ``label``."""
     filler = rf"(?U:\s|&nbsp;|(?!</?(?i:div)\b){_ANY_TAG})*+"
     label_div = rf"{_opening_tag('div', class_='label')}{filler}{re.escape(label)}{filler}</(?i:div)\s*>"
-    pieces = F.split(page, label_div)
-    after_last = F.when(F.size(pieces) > 1, F.try_element_at(pieces, F.lit(-1)))
-    return text_of(after_last, "div", class_="value")
+    after_labels = F.filter(F.split(page, label_div), lambda _, index: index > 0)
+    return content_of(F.try_element_at(after_labels, F.lit(-1)), "div", class_="value")

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.aggregates import varies
+from tallyforge.operators.reshape import column_pairs
+
 # A correlation matrix with a smaller eigenvalue than this counts as singular.
 SINGULAR = 1e-12
 
@@ -23,16 +25,12 @@ class Covariances:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        figures = (
-            [f"avg(`{name}`)" for name in columns],
-            [f"min(`{name}`) < max(`{name}`)" for name in columns],
-            [f"covar_pop(`{a}`, `{b}`)" for a, b in combinations_with_replacement(columns, 2)],
-        )
-        found = rows.agg(*(F.expr(f"array({', '.join(group)})") for group in figures)).first()
-        means, varies, upper = (np.nan_to_num(np.array(group, float)) for group in found)
-        matrix = np.zeros((len(columns), len(columns)))
-        matrix[np.triu_indices(len(columns))] = upper
-        return cls(list(columns), means, (matrix + np.triu(matrix, 1).T) * np.outer(varies, varies))
+        covariance = F.when(varies("x") & varies("y"), F.covar_pop("x", "y")).otherwise(0.0)
+        pairs = column_pairs(rows, columns, diagonal=True).groupBy("a", "b").agg(F.avg("x"), covariance)
+        means, matrix = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+        for a, b, mean, value in pairs.collect():
+            means[a], matrix[a, b], matrix[b, a] = mean, value, value
+        return cls(list(columns), means, matrix)
 
     @property
     def deviations(self) -> np.ndarray:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import position_of_min, squared_distance, total
-from tallyforge.models.features import assembled
 from tallyforge.models.kmeans import fit_kmeans
 from tallyforge.runtime import materialize
 
@@ -72,7 +71,7 @@ class KPrototypes:
     def _seeds(self, records: DataFrame) -> list[Prototype]:
         if not self.numbers:
             return []
-        centres = fit_kmeans(assembled(records, self.numbers), self.k, restarts=1, tolerance=0.01).clusterCenters()
+        centres = fit_kmeans(records, self.numbers, [self.k], tolerance=0.1)[self.k].centres
         return [Prototype(tuple(centre.tolist()), (None,) * len(self.categories)) for centre in centres]
 
     def _topped_up(self, records: DataFrame, prototypes: Sequence[Prototype]) -> list[Prototype]:

@@ -34,7 +34,7 @@ def coordinates(positions: pa.Array | pa.ChunkedArray, dimensions: int) -> np.nd
 
 def _search_tree(points: np.ndarray, k: int) -> KdTree:
     # The more dimensions, the less a tree can rule out and the better large matrix products pay.
-    return KdTree(points, max(k, 64, 16 * points.shape[1]))
+    return KdTree(points, max(k, 96, 16 * points.shape[1]))
 
 
 class _PointIndex:
@@ -60,12 +60,12 @@ class _CellMap:
     first turned by a fixed rotation, so that many rows sharing one coordinate can still be told apart by a cut.
     """
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, cells: int, k: int):
+    def __init__(self, points: np.ndarray, queries: np.ndarray, cells: int, k: int, stretch: float):
         dimensions = points.shape[1]
         self._rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
         sample = np.vstack([points, queries]) @ self._rotation
-        self._cells = KdTree(sample, max(len(sample) // (2 * cells), 4 * k, MIN_SAMPLED_ROWS_PER_CELL))
-        self._witnesses, self._k = _search_tree(points, k), k
+        self._cells = KdTree(sample, max(len(sample) // (4 * cells), 4 * k, MIN_SAMPLED_ROWS_PER_CELL), tiling=True)
+        self._witnesses, self._k, self._stretch = _search_tree(points, k), k, stretch
 
     def home(self, positions: np.ndarray) -> np.ndarray:
         return self._cells.leaf_of(positions @ self._rotation)
@@ -74,17 +74,20 @@ class _CellMap:
         """All pairs of a query and a cell that may hold one of its neighbours."""
         radii = np.full(len(positions), np.inf)
         if len(self._witnesses.points) >= self._k:
-            radii = reach * self._witnesses.nearest(positions, self._k, reach)[0][:, -1]
+            radii = self._stretch * self._witnesses.nearest(positions, self._k, reach)[0][:, -1]
         return self._cells.leaves_within(positions @ self._rotation, radii + SLACK * np.abs(positions).sum(axis=1))
 
 
-def _map_cells(places: DataFrame, dimensions: int, k: int) -> _CellMap:
+def _map_cells(places: DataFrame, dimensions: int, k: int, reach: float) -> _CellMap:
     total = places.count()
     cells = max(task_count(places.sparkSession), math.ceil(total / MAX_ROWS_PER_CELL))
     wanted = min(cells * SAMPLED_ROWS_PER_CELL, BROADCAST_VALUES // dimensions)
-    sample = places.select("position", "is_query").sample(min(1.0, wanted / total), seed=0).toArrow()
+    fraction = min(1.0, wanted / total)
+    sample = places.select("position", "is_query").sample(fraction, seed=0).toArrow()
     positions, is_query = coordinates(sample["position"], dimensions), sample["is_query"].to_numpy()
-    return _CellMap(positions[~is_query], positions[is_query], cells, k)
+    # An approximate search may count on all points lying closer together than the sampled ones do.
+    stretch = 1.0 if reach == 1 else fraction ** (1 / dimensions)
+    return _CellMap(positions[~is_query], positions[is_query], cells, k, stretch)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
@@ -101,7 +104,7 @@ def _search_by_cells(queries: DataFrame, points: DataFrame, dimensions: int, k:
     kept = top_rows_per_group(points, ["position"], details, k).drop("place").withColumn("is_query", F.lit(False))
     asked = queries.select("position", F.lit(True).alias("is_query")).distinct()
     places = materialize(partition_by(kept.unionByName(asked, allowMissingColumns=True), "position"))
-    cell_map = share(places.sparkSession, _map_cells(places, dimensions, k))
+    cell_map = share(places.sparkSession, _map_cells(places, dimensions, k, reach))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +125,8 @@ def _search_by_cells(queries: DataFrame, points: DataFrame, dimensions: int, k:
                 yield from (index.with_neighbours(run.select(["position"])) for _, run in runs)
 
     routed = places.mapInArrow(route, places.withColumn("cell", F.lit(None).cast("bigint")).schema)
-    answers = partition_by(routed, "cell").sortWithinPartitions("cell", "is_query")
-    answers = answers.mapInArrow(search, f"position array<double>, neighbours {kind}")
+    dealt = routed.repartitionById(task_count(routed.sparkSession), F.col("cell").cast("int"))
+    answers = dealt.sortWithinPartitions("cell", "is_query").mapInArrow(search, f"position array<double>, neighbours {kind}")
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
     return lookup(queries, answers.groupBy("position").agg(nearest), ["position"])
 

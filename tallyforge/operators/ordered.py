@@ -12,11 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyforge.runtime import task_count
+from tallyforge.runtime import materialize, task_count
 
 BLOCK = "_block"
 BLOCKS_PER_TASK = 4
@@ -39,20 +39,15 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        positions = rows.withColumn("_position", F.struct(_key_of(keys).alias("key"), F.struct(*order).alias("at")))
-        cuts = _cuts_in_hot_keys(positions.select("_position"))
-        blocks = _with_blocks(positions, cuts) if cuts else rows
-        return cls(blocks, tuple(keys), tuple(order), bool(cuts))
+        position = F.struct(_key_of(keys).alias("key"), F.struct(*order).alias("at"))
+        cuts = _cuts_in_hot_keys(rows.select(position.alias("position")))
+        return cls(_with_blocks(rows, position, cuts) if cuts else rows, tuple(keys), tuple(order), bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
         """The input with the columns that the steps have added."""
         return self.blocks.drop(BLOCK, "_hot")
 
-    def transform(self, enrich: Callable[[DataFrame], DataFrame]) -> Self:
-        """Add or filter by ordinary means between two steps; keys and order must stay as they are."""
-        return replace(self, blocks=enrich(self.blocks))
-
     def running_totals(self, **amounts: Column) -> Self:
         """Add the sum of each non-null amount over this row and all earlier ones."""
         window = self._window().rowsBetween(Window.unboundedPreceding, 0)
@@ -86,7 +81,8 @@ class OrderedRows:
         return replace(self, blocks=padded.withColumns(build(self._window())).where("_own").drop("_own"))
 
     def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        block_keys = (*self.keys, BLOCK) if self.is_cut else self.keys
+        # With the hot mark among the keys, a later step's summaries can skip the other rows before this window.
+        block_keys = (*self.keys, BLOCK, "_hot") if self.is_cut else self.keys
         return Window.partitionBy(*block_keys).orderBy(*map(direction, self.order))
 
     def _nearest(self, values: Mapping[str, Column], direction: Callable, outermost: Callable) -> Self:
@@ -113,7 +109,7 @@ class OrderedRows:
         before = Window.partitionBy("_key").orderBy(direction(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(across_blocks(name).over(before).alias(name) for name in per_block))
         # Only hot keys have carries, one per block they reach: fewer than 2 * MAX_BLOCKS rows.
-        carries = F.broadcast(summaries.select("_key", BLOCK, carried.alias("_carried")))
+        carries = F.broadcast(materialize(summaries.select("_key", BLOCK, carried.alias("_carried"))))
         joined = self.blocks.withColumn("_key", key).join(carries, ["_key", BLOCK], "left")
         results = {name: combine(own, F.col("_carried")[name]) for name, own in inside.items()}
         return replace(self, blocks=joined.withColumns(results).drop("_key", "_carried"))
@@ -124,28 +120,26 @@ def _key_of(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.struct(F.lit(0).alias("all"))
 
 
-def _cuts_in_hot_keys(positions: DataFrame) -> list[str]:
-    """Evenly spaced positions, as JSON, of those keys that cover more than one such space."""
+def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
+    """Evenly spaced positions, as JSON beside a hash of their key, of the keys that hold more than one of them."""
     wanted = min(BLOCKS_PER_TASK * task_count(positions.sparkSession), MAX_BLOCKS) * SAMPLED_ROWS_PER_BLOCK
     sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    ranked = sample.agg(F.sort_array(F.collect_list("_position")).alias("sorted")).select(F.posexplode("sorted"))
+    ranked = sample.agg(F.sort_array(F.collect_list("position")).alias("sorted")).select(F.posexplode("sorted"))
     marks = ranked.where(F.col("pos") % SAMPLED_ROWS_PER_BLOCK == 0)
-    marks = marks.select(F.to_json("col.key").alias("key"), F.to_json("col").alias("position")).collect()
+    marks = marks.select(F.xxhash64("col.key").alias("key"), F.to_json("col").alias("position")).collect()
     marks_per_key = Counter(mark.key for mark in marks)
-    return [mark.position for mark in marks if marks_per_key[mark.key] > 1]
-
-
-def _with_blocks(positions: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Number each row by the cuts at or before it, found by binary search, and mark the rows of cut keys."""
-    position, block = F.col("_position"), F.col(BLOCK)
-    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema["_position"].dataType))
-
-    def leap(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(table, passed + stride) <= position, passed + stride).otherwise(passed)
-
-    def is_own_cut(index: Column) -> Column:
-        return F.get(table, index)["key"].eqNullSafe(position["key"])
-
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    blocks = positions.withColumn(BLOCK, F.aggregate(strides, F.lit(0), leap))
-    return blocks.withColumn("_hot", is_own_cut(block - 1) | is_own_cut(block)).drop("_position")
+    return [mark for mark in marks if marks_per_key[mark.key] > 1]
+
+
+def _with_blocks(rows: DataFrame, position: Column, cuts: Sequence[Row]) -> DataFrame:
+    """Mark the rows of hot keys and number each by the cuts at or before it, found by binary search."""
+    kind, block = rows.select(position).schema[0].dataType.toNullable(), F.col(BLOCK)
+    # Unlike from_json, this form is folded into a constant and not parsed again for every row.
+    table = F.parse_json(F.lit(f"[{','.join(cut.position for cut in cuts)}]")).cast(ArrayType(kind))
+    is_hot = F.xxhash64(position["key"]).isin({cut.key for cut in cuts})
+    blocks = rows.withColumns({"_hot": is_hot, BLOCK: F.lit(0)})
+    blocks = blocks.withColumn("_position", F.when(F.col("_hot"), position.cast(kind)))
+    for power in reversed(range(len(cuts).bit_length())):
+        is_passed = F.col("_position") >= F.get(table, block + (2**power - 1))
+        blocks = blocks.withColumn(BLOCK, block + F.when(is_passed, 2**power).otherwise(0))
+    return blocks.drop("_position")

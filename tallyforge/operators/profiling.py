@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallyforge.functions.aggregates import pearson, varies
 from tallyforge.functions.numeric import ratio
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.quantiles import group_quantiles
-from tallyforge.operators.reshape import melt
+from tallyforge.operators.reshape import column_pairs, melt
 from tallyforge.runtime import materialize, small_table
 
 # Keeps a value that lies exactly on a fence inside it, whatever floating point does to the quartiles.
@@ -79,12 +79,10 @@ def pairwise_correlations(
 ) -> DataFrame:
     """Sample covariance and Pearson's r of every pair of columns, each over the rows in which both are present."""
     columns = sorted(columns)
-    pairs = list((combinations_with_replacement if diagonal else combinations)(range(len(columns)), 2))
-    cells = ", ".join(f"{a}, {b}, `{columns[a]}`, `{columns[b]}`" for a, b in pairs)
     if not by:
         # A row of nulls counts for no pair, but lets every pair appear even if the table is empty.
         rows = rows.select(*columns).unionByName(small_table(rows.sparkSession, [(0,)], "_ int"), allowMissingColumns=True)
-    stacked = rows.select(*by, F.expr(f"stack({len(pairs)}, {cells}) AS (a, b, x, y)"))
+    stacked = column_pairs(rows, columns, by, diagonal=diagonal)
     x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
     figures = stacked.select(*by, "a", "b", x.alias("x"), y.alias("y")).groupBy(*by, "a", "b").agg(
         F.count("x").alias("pair_count"),

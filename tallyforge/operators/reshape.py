@@ -16,6 +16,17 @@ def melt(
     return rows.select(*keep, F.stack(F.lit(len(columns)), *cells).alias(*into)).where(F.isnotnull(into[1]))
 
 
+def column_pairs(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, diagonal: bool = False) -> DataFrame:
+    """One row per pair of ``columns``: their positions ``a`` <= ``b`` and their values ``x`` and ``y``.
+
+    A narrow aggregate over these rows stays in generated code, which one aggregate per pair would outgrow.
+    """
+    values = rows.select(*keep, F.array(*columns).alias("values"))
+    firsts = values.select("*", F.posexplode_outer("values").alias("a", "x"))
+    pairs = firsts.select(*keep, "a", "x", F.posexplode_outer("values").alias("b", "y"))
+    return pairs.where(F.col("a") <= F.col("b") if diagonal else F.col("a") < F.col("b"))
+
+
 def widen(rows: DataFrame, keys: Sequence[str], heading: str, headings: Sequence, measure: Column) -> DataFrame:
     """One row per key and one column per declared heading; declaring them saves a pass and bounds the width."""
     return rows.groupBy(*keys).pivot(heading, list(headings)).agg(measure)

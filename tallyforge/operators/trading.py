@@ -1,4 +1,4 @@
-"""A stop-loss and take-profit rule, applied bar by bar. The batch replay and the stream share ``advance``."""
+"""A stop-loss and take-profit rule, applied bar by bar. The batch replay and the stream share ``trade``."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -25,36 +25,41 @@ class Position(NamedTuple):
     result: float
     support: float
     signal: float
+    day: int
 
 
 def advance(before: Position | None, bar: tuple) -> Position:
     """The position after one more bar. A result other than 0 closes the trade, and the next bar opens another."""
+    day = bar.bar_day.toordinal()
     if before is None:
-        return Position(bar.open, 0.0, bar.open * (1 + REWARD_TO_RISK), 0.0, bar.support, bar.signal)
+        return Position(bar.open, 0.0, bar.open * (1 + REWARD_TO_RISK), 0.0, bar.support, bar.signal, day)
+    if day <= before.day:
+        raise ValueError(f"The bar of {bar.bar_day} for instrument {bar.user_id} is repeated or out of order.")
     if before.result == 0:
         entry, stop, target = before.entry, before.signal or before.stop_loss, before.take_profit
     else:
         entry, stop = bar.open, before.signal or (bar.support if bar.open < before.support else before.support)
         target = entry + REWARD_TO_RISK * (entry - stop)
     exit_price = stop if bar.low <= stop else target if bar.high > target else entry
-    return Position(entry, stop, target, exit_price - entry, bar.support, bar.signal)
+    return Position(entry, stop, target, exit_price - entry, bar.support, bar.signal, day)
 
 
-def with_positions(bars: pd.DataFrame, positions: list[Position]) -> pd.DataFrame:
-    return bars.join(pd.DataFrame(positions, index=bars.index, columns=Position._fields)[TRADE_COLUMNS])
+def trade(bars: pd.DataFrame, positions: dict[int, Position]) -> pd.DataFrame:
+    """Add the trade columns to bars that come in order of day, moving each instrument's position along."""
+    reached = []
+    for bar in bars.itertuples(index=False):
+        positions[bar.user_id] = advance(positions.get(bar.user_id), bar)
+        reached.append(positions[bar.user_id])
+    return bars.join(pd.DataFrame(reached, index=bars.index, columns=Position._fields)[TRADE_COLUMNS])
 
 
 def replay(bars: DataFrame) -> DataFrame:
-    """Add the trade columns to daily bars. Tasks stream their sorted bars and hold one position at a time."""
+    """Add the trade columns to daily bars. Tasks stream their sorted bars, carrying one position between batches."""
 
     def sweep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        instrument = position = None
+        positions = {}
         for batch in batches:
-            positions = []
-            for bar in batch.itertuples(index=False):
-                position = advance(position if bar.user_id == instrument else None, bar)
-                instrument = bar.user_id
-                positions.append(position)
-            yield with_positions(batch, positions)
+            yield trade(batch, positions)
+            positions = dict([positions.popitem()])
 
     return partition_by(bars, "user_id").sortWithinPartitions("user_id", "bar_day").mapInPandas(sweep, TRADED_BAR_SCHEMA)

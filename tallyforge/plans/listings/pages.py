@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.html import attribute_of, labelled_value, text_of, visible_markup
+from tallyforge.functions.html import attribute_of, content_of, decoded, labelled_value, plain_text, visible_markup
 from tallyforge.functions.parsing import if_matches
 from tallyforge.functions.strings import recode
 from tallyforge.runtime import spread
@@ -31,12 +31,18 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         attribute_of("page", "meta", "content", property="og:title").alias("title"),
         attribute_of("page", "span", "content", itemprop="price").alias("price"),
         *(labelled_value("page", label).alias(name) for name, label in SPECIFICATIONS.items()),
-        text_of("page", "a").alias("posted_via"),
-        text_of("page", "span", class_="condition").alias("condition"),
+        content_of("page", "a").alias("posted_via"),
+        content_of("page", "span", class_="condition").alias("condition"),
     )
-    price = if_matches(F.substring_index("price", ".", 1), "[0-9]{1,18}").cast("bigint")
-    grade = F.substring_index(F.substring_index("condition", "/", 1), "(", -1)
-    return found.withColumns({"price": price, "condition_label": recode(grade, CONDITION_GRADES, UNGRADED)}).drop("condition")
+    grade = F.substring_index(F.substring_index(plain_text("condition"), "/", 1), "(", -1)
+    texts = found.select(
+        "listing_id",
+        decoded("title").alias("title"),
+        if_matches(F.substring_index(decoded("price"), ".", 1), "[0-9]{1,18}").cast("bigint").alias("price"),
+        *(plain_text(name).alias(name) for name in (*SPECIFICATIONS, "posted_via")),
+        grade.alias("grade"),
+    )
+    return texts.withColumn("condition_label", recode("grade", CONDITION_GRADES, UNGRADED)).drop("grade")
 
 
 def listing_page_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

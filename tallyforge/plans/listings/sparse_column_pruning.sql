@@ -1,9 +1,13 @@
-WITH tallies AS (
-    SELECT [count(*), count(COLUMNS(* EXCLUDE (listing_id))), count(*) FILTER (COLUMNS(* EXCLUDE (listing_id)) = 'none')]
-    FROM car_listings
+WITH names AS (
+    SELECT unnest(['brand', 'model', 'website', 'price', 'mileage', 'owners', 'depreciation', 'coe_left', 'link',
+                   'page_html', 'details']) AS column_name
+), cells AS (
+    FROM car_listings UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (listing_id))))
 ), counted AS (
-    SELECT column_name, n[1] - n[2] AS null_count, 100 * null_count / nullif(n[1], 0) AS null_percent, n[3] AS none_count
-    FROM tallies UNPIVOT (n FOR column_name IN (COLUMNS(*)))
+    SELECT column_name, count(listing_id) - count(cell) AS null_count,
+           100 * null_count / nullif(count(listing_id), 0) AS null_percent,
+           count(*) FILTER (cell = 'none') AS none_count
+    FROM names LEFT JOIN cells USING (column_name) GROUP BY column_name
 )
 SELECT *,
        CASE WHEN null_percent > 50 THEN 'sparse'

@@ -2,12 +2,13 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.calendar import day_of
-from tallyforge.operators.joins import lookup, with_overall
+from tallyforge.operators.joins import with_overall
 from tallyforge.operators.sets import occurrences_by_side
+from tallyforge.runtime import materialize
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.sources.stores import LoadTable
 from tallyforge.sources.tables import read_table
@@ -41,21 +42,19 @@ def _web_totals(analytics: DataFrame) -> DataFrame:
 def fanned_out_report(emails: DataFrame, bookings: DataFrame, analytics: DataFrame) -> DataFrame:
     """Campaign totals over every triple of a mail, a booking of its recipient and a web row of its campaign.
 
-    The triples are counted, never formed. Each mail is weighted by the bookings it pairs with, looked up in its
-    recipient's calendar of booking days, and each web total is multiplied by the campaign's sum of weights.
+    The triples are counted, never formed. A mail pairs with all its recipient's bookings from some day on, so
+    its weight is a running total over that recipient's days. Each web total is then multiplied by the
+    campaign's sum of weights.
     """
-    per_day = _departures(bookings).groupBy("customer_id", "day")
-    per_day = per_day.agg(F.count("*").alias("rows"), F.count_distinct("booking_id").alias("ids"))
-    calendars = per_day.groupBy("customer_id").agg(F.collect_list(F.struct("day", "rows", "ids")).alias("calendar"))
+    customer_day = ["customer_id", "day"]
     earliest = F.date_sub(day_of(F.least("email_open", "email_click")), ATTRIBUTION_DAYS - 1)
-    answered = emails.withColumns({"campaign_id": F.col("email_id"), "earliest": earliest}).dropna(subset="earliest")
-
-    def booked(count: str) -> Column:
-        days = F.filter("calendar", lambda entry: entry["day"] >= F.col("earliest"))
-        return F.aggregate(days[count], F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
-
-    paired = lookup(answered, calendars, ["customer_id"]).withColumns({"pairs": booked("rows"), "ids": booked("ids")})
-    paired = paired.where(F.col("pairs") > 0)
+    answered = emails.withColumns({"campaign_id": F.col("email_id"), "day": earliest}).dropna(subset=customer_day)
+    days = _departures(bookings).select(*customer_day, "booking_id")
+    days = days.unionByName(answered.select(*customer_day), allowMissingColumns=True).groupBy(*customer_day)
+    days = days.agg(F.count("booking_id").alias("pairs"), F.count_distinct("booking_id").alias("ids"))
+    from_day_on = Window.partitionBy("customer_id").orderBy(F.desc("day"))
+    booked = days.withColumns({name: F.sum(name).over(from_day_on) for name in ("pairs", "ids")})
+    paired = materialize(answered.join(booked.where(F.col("pairs") > 0), customer_day))
     mailed = paired.groupBy("campaign_id").agg(
         day_of(F.max("email_created")).alias("campaign_date"),
         F.sum("pairs").alias("pairs"),

@@ -15,7 +15,7 @@ from tallyforge.operators.periods import fill_empty_periods
 from tallyforge.operators.series import Series, per_series
 from tallyforge.plans.sales.kpi import orders_with_customers
 from tallyforge.plans.sales.products import lines_with_parts
-from tallyforge.runtime import materialize
+from tallyforge.runtime import materialize, spread
 from tallyforge.sources.tables import read_table
 
 OPENING_STOCK = 500
@@ -87,7 +87,7 @@ def facility_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = centres.withColumnRenamed("s_suppkey", "centre_id")
     regions = _placed(read_table(spark, data_dir, "customer"), "c_custkey", "c_nationkey", "c_acctbal")
     demand = read_table(spark, data_dir, "orders").groupBy(F.col("o_custkey").alias("c_custkey")).count()
-    served = nearest_points(regions, centres, dimensions=2, k=1).select("c_custkey", F.inline("neighbours"))
+    served = nearest_points(spread(regions, "c_custkey"), centres, dimensions=2, k=1).select("c_custkey", F.inline("neighbours"))
     loads = served.join(demand, "c_custkey", "left").groupBy("centre_id").agg(
         F.count("*").alias("regions"),
         F.sum("count").alias("demand"),

@@ -74,7 +74,9 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of ``changes``; the signature is that of ``foreachBatch``."""
-        self.merge_computed(lambda: changes, batch_id)
+        # Even a repeated batch must be computed in full, or the stream's aggregation would not commit its state.
+        computed = materialize(changes)
+        self.merge_computed(lambda: computed, batch_id)
 
     def merge_computed(self, compute_changes: Callable[[], DataFrame], batch_id: int) -> None:
         """Like ``merge``, for changes that read this table: they are computed only while it is still untouched."""
@@ -89,7 +91,6 @@ class KeyedTable:
     def _stage(self, changes: DataFrame, batch_id: int) -> None:
         merged = changes
         if exists(self._spark, self.path):
-            changes = materialize(changes)
             touched = self.read().join(changes.select(self._partition).distinct(), self._partition, "left_semi")
             merged = touched.join(changes, self._key, "left_anti").unionByName(changes)
         writer = merged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")

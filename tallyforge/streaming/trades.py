@@ -6,24 +6,25 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyforge.operators.trading import BAR_SCHEMA, TRADE_COLUMNS, TRADED_BAR_SCHEMA, Position, advance, with_positions
+from tallyforge.functions.numeric import floor_divide
+from tallyforge.operators.trading import BAR_SCHEMA, TRADE_COLUMNS, TRADED_BAR_SCHEMA, Position, trade
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.streaming.runner import append_to_table
 
-STATE_SCHEMA = "last_day int, " + ", ".join(f"{name} double" for name in Position._fields)
+# Instruments with neighbouring ids share a state record, which spreads the fixed cost of each call into Python.
+INSTRUMENTS_PER_STATE = 64
 
+# One array per field, with an element for each of the record's instruments.
+STATE_SCHEMA = """
+    user_id array<bigint>, entry array<double>, stop_loss array<double>, take_profit array<double>,
+    result array<double>, support array<double>, signal array<double>, day array<int>"""
 
-def _trade(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    bars = pd.concat(batches).sort_values("bar_day", ignore_index=True)
-    last_day, position = (state.get[0], Position(*state.get[1:])) if state.exists else (0, None)
-    positions = []
-    for bar in bars.itertuples(index=False):
-        if bar.bar_day.toordinal() <= last_day:
-            raise ValueError(f"The bar of {bar.bar_day} for instrument {key[0]} is repeated or out of order.")
-        last_day, position = bar.bar_day.toordinal(), advance(position, bar)
-        positions.append(position)
-    state.update((last_day, *position))
-    yield with_positions(bars, positions)
+
+def _trade_group(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    positions = {instrument: Position(*fields) for instrument, *fields in zip(*state.getOption or ())}
+    traded = trade(pd.concat(batches).drop(columns="group").sort_values("bar_day", ignore_index=True), positions)
+    state.update((list(positions), *map(list, zip(*positions.values()))))
+    yield traded
 
 
 def track_positions(bars: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def track_positions(bars: DataFrame) -> DataFrame:
 
     The state is one position per instrument.
     """
-    instruments = bars.groupBy("user_id")
-    return instruments.applyInPandasWithState(_trade, TRADED_BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    groups = bars.withColumn("group", floor_divide("user_id", INSTRUMENTS_PER_STATE)).groupBy("group")
+    return groups.applyInPandasWithState(_trade_group, TRADED_BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def follow_price_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:

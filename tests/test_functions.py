@@ -112,7 +112,7 @@ def test_html_attributes_in_any_order_and_quoting(check):
         '<meta property="og:title"><meta property="og:title" content="second">': None,
         '<meta property="og:title" content="cut': None,
     }
-    check(html.attribute_of("x", "meta", "content", property="og:title"), "string", pages)
+    check(html.decoded(html.attribute_of("x", "meta", "content", property="og:title")), "string", pages)
 
 
 def test_html_values_follow_the_last_label(check):
@@ -124,7 +124,7 @@ def test_html_values_follow_the_last_label(check):
         f'{label}<div class="value">{"<br>" * 20_000}long': "long",
         label: None,
     }
-    check(html.labelled_value(html.visible_markup("x"), "Colour:"), "string", pages)
+    check(html.plain_text(html.labelled_value(html.visible_markup("x"), "Colour:")), "string", pages)
 
 
 def test_normal_quantile_has_double_precision(check):
