@@ -24,8 +24,24 @@ from tallyforge.plans import (
 )
 from tallyforge.session import build_session
 
-PACKAGES = (marketplace, rentals, revenue, sales, activity, listings, weather, network, insider, loans, vectors, text, streaming)
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
+PACKAGES = (
+    marketplace,
+    rentals,
+    revenue,
+    sales,
+    activity,
+    listings,
+    weather,
+    network,
+    insider,
+    loans,
+    vectors,
+    text,
+    streaming,
+)
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: getattr(package, name) for package in PACKAGES for name in package.__all__
+}
 
 # The annotations that can be given on the command line; other arguments keep their defaults there.
 ARGUMENT_TYPES = {str: str, str | None: str, int: int, float: float}
@@ -45,7 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 flag = "--" + argument.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=argument.default, help="default: %(default)s")
-        command.add_argument("--result", help="write the result as Parquet to this new folder instead of showing its start")
+        command.add_argument(
+            "--result", help="write the result as Parquet to this new folder instead of showing its start"
+        )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyforge.functions import as_column
-from tallyforge.functions.numeric import ratio
+from tallyforge.functions.numeric import clip, ratio
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -16,9 +16,14 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def most_frequent(value: str, count: str) -> Column:
+    """The value with the highest count in a tally, the smallest on ties."""
+    return F.min(F.struct(-F.col(count), value))[value]
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson's r over rows in which both sides are present; null, not an error, if a side is constant."""
-    return F.when(varies(x) & varies(y), ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    return F.when(varies(x) & varies(y), clip(ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)), -1.0, 1.0))
 
 
 def percentage_error(actual: Column | str, predicted: Column | str) -> Column:

@@ -1,9 +1,7 @@
 """Arithmetic that is safe on dirty numbers, and statistics across the columns of one row."""
 
 import math
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,10 +22,6 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def all_finite(values: Iterable[Column | str]) -> Column:
-    return reduce(operator.and_, map(is_finite, values))
-
-
 def ratio(numerator: Column | str, denominator: Column | str, default: float | None = None) -> Column:
     """The quotient, or ``default`` where the denominator is 0 or a side is null."""
     quotient = F.try_divide(numerator, denominator)
@@ -104,6 +98,11 @@ def linear_combination(columns: Sequence[str], weights: Sequence[float], interce
     return F.expr(f"{float(intercept)!r}D" + "".join(terms))
 
 
+def bin_number(column: str, edges: Sequence[float]) -> Column:
+    """How many of the edges lie below the value."""
+    return F.expr("0" + "".join(f" + int(`{column}` > {float(edge)!r}D)" for edge in edges))
+
+
 def position_of_max(values: Column | str) -> Column:
     """The index, from 0, of the first greatest element of an array."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

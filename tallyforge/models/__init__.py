@@ -1 +1 @@
-"""Training and judging models: Spark ML where it has the method, aggregations and joins where it has not."""
+"""Training and evaluating models: Spark ML where it has the method, aggregations and joins where it has not."""

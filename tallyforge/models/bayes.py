@@ -18,20 +18,24 @@ VARIANCE_SMOOTHING = 1e-9
 
 def gaussian_log_odds(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """An expression for the log odds of label 1 against 0; None if a class is absent or no feature varies."""
-    figures = (F.expr(f"array({', '.join(f'{of}(`{name}`)' for name in features)})") for of in ("avg", "var_pop", "min", "max"))
-    classes = {row[0]: row for row in training.where(F.col(label).isin(0, 1)).groupBy(label).agg(F.count("*"), *figures).collect()}
+    aggregates = {"means": F.avg, "variances": F.var_pop, "lows": F.min, "highs": F.max}
+    figures = (F.array(*map(aggregate, features)).alias(name) for name, aggregate in aggregates.items())
+    per_class = training.where(F.col(label).isin(0, 1)).groupBy(label).agg(F.count("*").alias("rows"), *figures)
+    classes = sorted(per_class.collect())
     if len(classes) < 2:
         return None
-    _, counts, means, variances, lows, highs = map(np.array, zip(classes[0], classes[1]))
+    rows, means, variances, lows, highs = (np.array([own[name] for own in classes]) for name in ("rows", *aggregates))
     if (lows.min(axis=0) == highs.max(axis=0)).all():
         return None
-    priors = counts / counts.sum()
-    variances = variances + VARIANCE_SMOOTHING * (priors @ (variances + (means - priors @ means) ** 2)).max()
 
-    def log_posterior(of: int) -> Column:
-        spread = zip(features, means[of].tolist(), variances[of].tolist())
-        misfit = total(F.pow(F.col(name) - mean, 2) / (2 * variance) for name, mean, variance in spread)
-        return float(np.log(priors[of]) - np.log(variances[of]).sum() / 2) - misfit
+    priors = rows / rows.sum()
+    overall_variances = priors @ (variances + (means - priors @ means) ** 2)
+    variances += VARIANCE_SMOOTHING * overall_variances.max()
+
+    def log_posterior(outcome: int) -> Column:
+        normals = zip(features, means[outcome].tolist(), variances[outcome].tolist())
+        misfit = total(F.pow(F.col(name) - mean, 2) / (2 * variance) for name, mean, variance in normals)
+        return float(np.log(priors[outcome]) - np.log(variances[outcome]).sum() / 2) - misfit
 
     return log_posterior(1) - log_posterior(0)
 

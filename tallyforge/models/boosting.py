@@ -8,14 +8,14 @@ the rows: a small grid is fetched, and a large one stays distributed.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numeric import count_true
+from tallyforge.functions.numeric import bin_number
 from tallyforge.runtime import materialize
 
 BINS = 16
@@ -48,6 +48,8 @@ class Stage:
 
 
 class _FetchedCells:
+    """A small grid of cells, held as arrays."""
+
     def __init__(self, cells: DataFrame):
         table = cells.toArrow()
         self._bins = table["bins"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
@@ -59,10 +61,13 @@ class _FetchedCells:
         return np.reshape(sums, shape)
 
     def reweigh(self, stage: Stage, if_right: float, if_wrong: float) -> None:
-        self._weight = self._weight * np.where(stage.leaf_classes[stage.nodes(self._bins)] == self._target, if_right, if_wrong)
+        is_right = stage.leaf_classes[stage.nodes(self._bins)] == self._target
+        self._weight = self._weight * np.where(is_right, if_right, if_wrong)
 
 
 class _DistributedCells:
+    """A large grid of cells, on which every histogram is a Spark aggregation."""
+
     def __init__(self, cells: DataFrame):
         self._cells = cells
 
@@ -75,7 +80,8 @@ class _DistributedCells:
 
     def reweigh(self, stage: Stage, if_right: float, if_wrong: float) -> None:
         is_right = F.lit(stage.leaf_classes.tolist())[stage.node_column()] == F.col("target")
-        self._cells = materialize(self._cells.withColumn("weight", F.col("weight") * F.when(is_right, if_right).otherwise(if_wrong)))
+        factor = F.when(is_right, if_right).otherwise(if_wrong)
+        self._cells = materialize(self._cells.withColumn("weight", F.col("weight") * factor))
 
 
 def _grow(cells: _FetchedCells | _DistributedCells, features: int, classes: int, depth: int) -> Stage:
@@ -96,6 +102,8 @@ def _grow(cells: _FetchedCells | _DistributedCells, features: int, classes: int,
 
 @dataclass(frozen=True)
 class BoostedTrees:
+    """The fitted stages, with the bin ``edges`` of each of the feature ``columns``."""
+
     columns: Sequence[str]
     edges: Sequence[Sequence[float]]
     classes: int
@@ -106,7 +114,9 @@ class BoostedTrees:
 
         @F.pandas_udf("array<double>")
         def vote(features: pd.DataFrame) -> pd.Series:
-            bins = np.column_stack([np.searchsorted(edges, features[name]) for name, edges in zip(self.columns, self.edges)])
+            bins = np.column_stack(
+                [np.searchsorted(edges, features[name]) for name, edges in zip(self.columns, self.edges)]
+            )
             votes, rows = np.zeros((len(bins), self.classes)), np.arange(len(bins))
             for stage in self.stages:
                 votes[rows, stage.leaf_classes[stage.nodes(bins)]] += stage.alpha
@@ -116,11 +126,16 @@ class BoostedTrees:
 
 
 def boost_trees(
-    training: DataFrame, columns: Sequence[str], classes: int, stages: int, depth: int, max_fetched_cells: int = MAX_FETCHED_CELLS
+    training: DataFrame,
+    columns: Sequence[str],
+    classes: int,
+    stages: int,
+    depth: int,
+    max_fetched_cells: int = MAX_FETCHED_CELLS,
 ) -> BoostedTrees:
     """Boost at most ``stages`` trees on the class index in ``target``; it ends early once a tree adds nothing."""
     edges = training.approxQuantile(list(columns), [step / BINS for step in range(1, BINS)], 0.001)
-    bins = F.array(*(count_true(F.col(name) > edge for edge in own) for name, own in zip(columns, edges)))
+    bins = F.array(*(bin_number(name, own) for name, own in zip(columns, edges)))
     grid = training.groupBy(bins.alias("bins"), F.col("target").cast("int").alias("target"))
     grid = materialize(grid.agg(F.count("*").cast("double").alias("weight")))
     cells = _FetchedCells(grid) if grid.count() <= max_fetched_cells else _DistributedCells(grid)
@@ -129,7 +144,8 @@ def boost_trees(
     while len(grown) < stages:
         stage = _grow(cells, len(columns), classes, depth)
         if stage.alpha < SMALLEST_ERROR:
-            grown = grown or [Stage(stage.levels, stage.leaf_classes, stage.error, SMALLEST_ERROR)]
+            # No better than chance. Only a first tree is kept, so that there is something to vote.
+            grown = grown or [replace(stage, alpha=SMALLEST_ERROR)]
             break
         grown.append(stage)
         if stage.error == SMALLEST_ERROR:

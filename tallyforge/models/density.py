@@ -18,6 +18,7 @@ from tallyforge.operators.joins import lookup
 from tallyforge.operators.neighbours import coordinates
 from tallyforge.runtime import materialize, partition_by
 
+NOISE = -1
 CELL = ["cell_x", "cell_y"]
 
 # Just below 1 / sqrt(2) radii, which puts every neighbour of a point at most two cells away.
@@ -62,7 +63,7 @@ def _contacts(points: DataFrame, limit: float) -> DataFrame:
 
 def _core_cells(core: DataFrame) -> DataFrame:
     """Each cell of core points as a struct: its smallest id as ``node``, its size, box and outermost points."""
-    outermost = (f"struct(max_by(at.x, {dx} * at.x + {dy} * at.y) AS x, max_by(at.y, {dx} * at.x + {dy} * at.y) AS y)" for dx, dy in DIRECTIONS)
+    outermost = (f"max_by(at, {dx} * at.x + {dy} * at.y)" for dx, dy in DIRECTIONS)
     summary = f"""struct(
         min(id) AS node, ceil(count(*) / {POINTS_PER_PART}) AS parts, cell_x, cell_y,
         struct(min(at.x) AS x, min(at.y) AS y) AS low, struct(max(at.x) AS x, max(at.y) AS y) AS high,
@@ -106,7 +107,8 @@ def _cell_clusters(core: DataFrame, limit: float) -> DataFrame:
     ahead = _with_nearby_cells(cells.withColumnRenamed("cell", "a"), [offset for offset in OFFSETS if offset > (0, 0)])
     pairs = ahead.join(cells.withColumnRenamed("cell", "b"), CELL).where(_boxes_within(_box("a"), _box("b"), limit))
     touching = F.exists("a.outermost", lambda a: F.exists("b.outermost", lambda b: _within(a, b, limit)))
-    pairs = materialize(pairs.select(touching.alias("touching"), *(F.col(end).dropFields("outermost").alias(end) for end in "ab")))
+    ends = (F.col(end).dropFields("outermost").alias(end) for end in "ab")
+    pairs = materialize(pairs.select(touching.alias("touching"), *ends))
     links = pairs.where("touching").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     components = connected_components(links.union(_searched_links(pairs.where(~F.col("touching")), core, limit)))
     labelled = cells.select(*CELL, "cell.node").join(components, "node", "left")
@@ -122,7 +124,8 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     limit = radius**2 + TOLERANCE
     cell = (whole_floor(F.col(axis) / (CELL_SIDE * radius)).alias(f"cell_{axis}") for axis in "xy")
     points = points.select("id", F.struct("x", "y").alias("at"), *cell)
-    points = materialize(lookup(points, points.groupBy(*CELL).agg((F.count("*") >= min_points).alias("is_dense")), CELL))
+    densities = points.groupBy(*CELL).agg((F.count("*") >= min_points).alias("is_dense"))
+    points = materialize(lookup(points, densities, CELL))
     contacts = materialize(_contacts(points, limit))
     crowded = contacts.groupBy(F.col("probe").alias("id")).agg((F.sum("count") >= min_points).alias("is_core"))
     # Only points of sparse cells have been counted; all others are core points.
@@ -135,4 +138,4 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     reached = reached.groupBy(F.col("probe").alias("id")).agg(F.min("cluster_id").alias("cluster_id"))
     others = points.where(~F.col("is_core")).join(reached, "id", "left")
     role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
-    return core.union(others.select("id", role, F.coalesce("cluster_id", F.lit(-1))))
+    return core.union(others.select("id", role, F.coalesce("cluster_id", F.lit(NOISE))))

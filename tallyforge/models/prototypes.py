@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numeric import position_of_min, squared_distance, total
+from tallyforge.functions.aggregates import most_frequent
+from tallyforge.functions.numeric import count_true, position_of_min, squared_distance
 from tallyforge.models.kmeans import fit_kmeans
 from tallyforge.runtime import materialize
 
@@ -47,8 +49,8 @@ class KPrototypes:
 
     def _costs(self, prototypes: Sequence[Prototype]) -> Column:
         def cost(prototype: Prototype) -> Column:
-            matches = total(F.col(name).eqNullSafe(mode).cast("int") for name, mode in zip(self.categories, prototype.modes))
-            return squared_distance(self.numbers, prototype.means) + self.mismatch_cost * (len(self.categories) - matches)
+            differs = (~F.col(name).eqNullSafe(mode) for name, mode in zip(self.categories, prototype.modes))
+            return squared_distance(self.numbers, prototype.means) + self.mismatch_cost * count_true(differs)
 
         return F.array(*map(cost, prototypes)).cast("array<double>")
 
@@ -82,25 +84,30 @@ class KPrototypes:
             worst = records.where(burden > 0).orderBy(burden.desc(), *self.numbers, *self.categories).first()
             if worst is None:
                 break
-            prototypes.append(Prototype(*(tuple(worst[name] for name in names) for names in (self.numbers, self.categories))))
+            means, modes = (tuple(worst[name] for name in names) for names in (self.numbers, self.categories))
+            prototypes.append(Prototype(means, modes))
         return prototypes
 
-    def _update(self, records: DataFrame, current: Sequence[Prototype], before: Sequence[Prototype]) -> tuple[list[Prototype], float]:
+    def _update(
+        self, records: DataFrame, current: Sequence[Prototype], before: Sequence[Prototype]
+    ) -> tuple[list[Prototype], float]:
         """The prototypes of the non-empty clusters around ``current``, and the share of rows that changed cluster."""
         assigned = records.withColumn("cluster", position_of_min(self._costs(current)))
         has_moved = (F.col("cluster") != position_of_min(self._costs(before))).cast("int")
-        values = assigned.withColumn("moved", has_moved).select("*", F.posexplode(F.array(*self.categories)))
         summed = ["moved", *self.numbers]
-        tally = values.groupBy("cluster", "pos", "col").agg(
-            F.sum("count").alias("rows"), *(F.sum(F.col("count") * F.col(name)).alias(name) for name in summed)
+        tally = (
+            assigned.withColumn("moved", has_moved)
+            .select("*", F.posexplode(F.array(*self.categories)).alias("field", "value"))
+            .groupBy("cluster", "field", "value")
+            .agg(F.sum("count").alias("rows"), *(F.sum(F.col("count") * F.col(name)).alias(name) for name in summed))
         )
-        fields = tally.groupBy("cluster", "pos").agg(
-            F.min(F.struct(-F.col("rows"), "col"))["col"].alias("mode"), *(F.sum(name).alias(name) for name in ("rows", *summed))
+        # Every field's row of a cluster carries the same sums, and that field's own mode.
+        fields = tally.groupBy("cluster", "field").agg(
+            most_frequent("value", "rows").alias("mode"), *(F.sum(name).alias(name) for name in ("rows", *summed))
         )
-        fields = sorted(fields.collect())
-        clusters = [fields[start : start + len(self.categories)] for start in range(0, len(fields), len(self.categories))]
-        prototypes = [
-            Prototype(tuple(own[0][name] / own[0]["rows"] for name in self.numbers), tuple(field["mode"] for field in own))
-            for own in clusters
-        ]
-        return prototypes, sum(field["moved"] for field in fields) / sum(field["rows"] for field in fields)
+        fields, prototypes = sorted(fields.collect()), []
+        for _, own in groupby(fields, key=lambda field: field.cluster):
+            own = list(own)
+            means = tuple(own[0][name] / own[0].rows for name in self.numbers)
+            prototypes.append(Prototype(means, tuple(field.mode for field in own)))
+        return prototypes, sum(field.moved for field in fields) / sum(field.rows for field in fields)

@@ -53,7 +53,9 @@ def clip_and_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return map_columns(rows, columns, treated)
 
 
-def fill_from_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def fill_from_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Fill each null with the nearest earlier value of its key, or else with the nearest later one."""
     earlier, later = ({f"_{side}_{name}": F.col(name) for name in columns} for side in ("earlier", "later"))
     found = OrderedRows.of(rows, keys, order).previous(**earlier).following(**later).rows

@@ -12,7 +12,7 @@ from tallyforge.functions.distributions import normal_quantile
 from tallyforge.functions.numeric import floor_divide, ratio
 from tallyforge.operators.joins import lookup, with_overall
 from tallyforge.operators.ordered import OrderedRows
-from tallyforge.runtime import materialize, small_table
+from tallyforge.runtime import materialize, partition_by, small_table
 
 # Densities below this are reported as 0.
 SMALLEST_DENSITY = 1e-30
@@ -21,6 +21,8 @@ SMALLEST_DENSITY = 1e-30
 CDF_POINTS = 1000
 CDF_REACH = 4.0
 
+MIN_TESTED_VALUES = 20
+
 
 def histogram_grid(rows: DataFrame, x: str, y: str, bins: int) -> DataFrame:
     """Equal-width bins of two integer columns, over the rows that have both.
@@ -60,7 +62,7 @@ def kernel_density(values: DataFrame, keys: Sequence[str], points: int, margin:
         ((F.max("value") - F.min("value") + 2 * margin * bandwidth) / (points - 1)).alias("step"),
         varies("value").alias("varies"),
     )
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("rows"))
+    counts = partition_by(values.groupBy(*keys, "value").agg(F.count("*").alias("rows")), "value")
     terms = (
         lookup(counts, grids.where("varies"), keys)
         .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -77,15 +79,13 @@ def empirical_distribution(values: DataFrame) -> DataFrame:
     """Per distinct ``value``: its ``rows``, the ``ecdf`` and the ``normal_quantile`` of its middle rank."""
     counts = materialize(values.groupBy("value").agg(F.count("*").alias("rows")))
     running = OrderedRows.of(counts, [], ["value"]).running_totals(through=F.col("rows")).rows
-    return with_overall(running, F.sum("rows").alias("total"), of=counts).select(
-        "value",
-        "rows",
-        (F.col("through") / F.col("total")).alias("ecdf"),
-        ((F.col("through") - F.col("rows") / 2) / F.col("total")).alias("middle"),
-    ).select("value", "rows", "ecdf", normal_quantile("middle").alias("normal_quantile"))
+    ranked = with_overall(running, F.sum("rows").alias("total"), of=counts)
+    through, total = F.col("through"), F.col("total")
+    shares = ranked.withColumns({"ecdf": through / total, "middle": (through - F.col("rows") / 2) / total})
+    return shares.select("value", "rows", "ecdf", normal_quantile("middle").alias("normal_quantile"))
 
 
-def shape_moments(values: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
+def _shape_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, skewness and excess kurtosis of the groups that vary and are large enough."""
     moments = values.groupBy(*keys).agg(
         F.count("value").alias("value_count"),
@@ -95,11 +95,11 @@ def shape_moments(values: DataFrame, keys: Sequence[str], min_count: int) -> Dat
         F.kurtosis("value").alias("excess_kurtosis"),
         varies("value").alias("varies"),
     )
-    return moments.where(F.col("varies") & (F.col("value_count") >= min_count)).drop("varies")
+    return moments.where(F.col("varies") & (F.col("value_count") >= MIN_TESTED_VALUES)).drop("varies")
 
 
-def with_k_squared(moments: DataFrame) -> DataFrame:
-    """Add the D'Agostino-Pearson omnibus statistic to the result of ``shape_moments``.
+def _with_k_squared(moments: DataFrame) -> DataFrame:
+    """Add the D'Agostino-Pearson omnibus statistic to the result of ``_shape_moments``.
 
     The transformations are those of D'Agostino, Belanger and D'Agostino (1990), for 20 values or more.
     """
@@ -121,7 +121,7 @@ def with_k_squared(moments: DataFrame) -> DataFrame:
     return staged.select(*moments.columns, (F.pow(z_skewness, 2) + F.pow(z_kurtosis, 2)).alias("k_squared"))
 
 
-def distance_from_normal(values: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _distance_from_normal(values: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the largest gap between the standardised values' distribution and the normal one on a fixed grid.
 
     Values are counted by the first grid point at or above them, so a group shrinks to at most 1,001 rows. The
@@ -138,3 +138,33 @@ def distance_from_normal(values: DataFrame, moments: DataFrame, keys: Sequence[s
     gap_after = F.abs(F.col("after") - F.get(normal, F.col("point")))
     gap_before = F.abs(F.col("after") - F.col("rise") - F.get(normal, F.col("point") - 1))
     return steps.groupBy(*keys).agg(F.max(F.greatest(gap_before, gap_after)).alias("cdf_distance"))
+
+
+def normality(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Skewness, excess kurtosis, ``k_squared`` and ``cdf_distance`` of the groups that are large enough to test."""
+    moments = materialize(_shape_moments(values, keys))
+    tested = _with_k_squared(moments).join(_distance_from_normal(values, moments, keys), list(keys))
+    return tested.drop("mean_value", "std_value")
+
+
+def with_simulated_p_value(tested: DataFrame, simulations: int) -> DataFrame:
+    """Add ``distance_p_value``: how often a truly normal sample of the same size lies as far from normal.
+
+    The tables of the Kolmogorov-Smirnov test do not hold once mean and deviation are estimated, so the null
+    distribution is drawn, once for each group size. Meant for short groups, of which few sizes occur.
+    """
+    sample = ["value_count", "simulation"]
+    draws = (
+        tested.select("value_count")
+        .distinct()
+        .withColumn("simulation", F.explode(F.sequence(F.lit(1), F.lit(simulations))))
+    )
+    draws = partition_by(draws, *sample).withColumn("draw", F.explode(F.sequence(F.lit(1), "value_count")))
+    uniform = (F.shiftrightunsigned(F.xxhash64(*sample, "draw"), 12) + 0.5) / 2**52
+    draws = draws.select(F.struct(*sample).alias("sample"), uniform.alias("uniform"))
+    simulated = normality(materialize(draws.select("sample", normal_quantile("uniform").alias("value"))), ["sample"])
+    null = simulated.groupBy("value_count").agg(F.collect_list("cdf_distance").alias("null_distances"))
+    as_far = F.size(F.filter("null_distances", lambda distance: distance >= F.col("cdf_distance")))
+    return lookup(tested, null, ["value_count"]).select(
+        *tested.columns, ((as_far + 1) / (simulations + 1)).alias("distance_p_value")
+    )

@@ -42,9 +42,13 @@ def count_matches(events: DataFrame, keys: Sequence[str], tolerance: int) -> Dat
     """The greatest number of ``matches`` per key, for events with an integer time ``at`` and ``is_detection``."""
     phases = F.when(F.col("is_detection"), F.lit([DETECTS])).otherwise(F.lit([OPENS, CLOSES]))
     phase, count = F.col("phase"), F.col("count")
-    steps = events.withColumn("phase", F.explode(phases)).withColumn("at", F.col("at") + (phase - DETECTS).cast("bigint") * tolerance)
+    steps = events.withColumn("phase", F.explode(phases)).withColumn(
+        "at", F.col("at") + (phase - DETECTS).cast("bigint") * tolerance
+    )
     steps = materialize(steps.groupBy(*keys, "at", "phase").count())
-    steps = OrderedRows.of(steps, keys, ["at", "phase"]).running_totals(index=F.lit(1), open=(DETECTS - phase) * count).rows
+    steps = (
+        OrderedRows.of(steps, keys, ["at", "phase"]).running_totals(index=F.lit(1), open=(DETECTS - phase) * count).rows
+    )
     matrix = _matrix(
         F.when(phase == DETECTS, count).otherwise(0),
         F.when(phase == DETECTS, 0).otherwise(math.inf),
@@ -70,5 +74,9 @@ def match_scores(events: DataFrame, keys: Sequence[str], tolerance: int) -> Data
     matched = counts.join(count_matches(events.where(is_detection.isNotNull()), keys, tolerance), list(keys), "left")
     precision, recall = ratio("matches", "detections", 1.0), ratio("matches", "annotations", 1.0)
     return matched.fillna({"matches": 0}).withColumns(
-        {"precision_score": precision, "recall_score": recall, "f_score": ratio(2 * precision * recall, precision + recall, 0.0)}
+        {
+            "precision_score": precision,
+            "recall_score": recall,
+            "f_score": ratio(2 * precision * recall, precision + recall, 0.0),
+        }
     )

@@ -79,14 +79,15 @@ class _CellMap:
 
 
 def _map_cells(places: DataFrame, dimensions: int, k: int, reach: float) -> _CellMap:
-    total = places.count()
-    cells = max(task_count(places.sparkSession), math.ceil(total / MAX_ROWS_PER_CELL))
-    wanted = min(cells * SAMPLED_ROWS_PER_CELL, BROADCAST_VALUES // dimensions)
-    fraction = min(1.0, wanted / total)
-    sample = places.select("position", "is_query").sample(fraction, seed=0).toArrow()
+    sides = dict(places.groupBy("is_query").count().collect())
+    cells = max(task_count(places.sparkSession), math.ceil(sum(sides.values()) / MAX_ROWS_PER_CELL))
+    # Each side gets a sample of its own, so the smaller one is well represented too.
+    wanted = min(cells * SAMPLED_ROWS_PER_CELL, BROADCAST_VALUES // (2 * dimensions))
+    fractions = {side: min(1.0, wanted / rows) for side, rows in sides.items()}
+    sample = places.select("position", "is_query").sampleBy("is_query", fractions, seed=0).toArrow()
     positions, is_query = coordinates(sample["position"], dimensions), sample["is_query"].to_numpy()
     # An approximate search may count on all points lying closer together than the sampled ones do.
-    stretch = 1.0 if reach == 1 else fraction ** (1 / dimensions)
+    stretch = 1.0 if reach == 1 else fractions[False] ** (1 / dimensions)
     return _CellMap(positions[~is_query], positions[is_query], cells, k, stretch)
 
 
@@ -98,7 +99,9 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool],
             yield divmod(int(marks[start]), 2), batch.slice(start, stop - start)
 
 
-def _search_by_cells(queries: DataFrame, points: DataFrame, dimensions: int, k: int, reach: float, kind: str) -> DataFrame:
+def _search_by_cells(
+    queries: DataFrame, points: DataFrame, dimensions: int, k: int, reach: float, kind: str
+) -> DataFrame:
     # Of any number of copies of a position, one query and k points are enough.
     details = [name for name in points.columns if name != "position"]
     kept = top_rows_per_group(points, ["position"], details, k).drop("place").withColumn("is_query", F.lit(False))
@@ -126,7 +129,9 @@ def _search_by_cells(queries: DataFrame, points: DataFrame, dimensions: int, k:
 
     routed = places.mapInArrow(route, places.withColumn("cell", F.lit(None).cast("bigint")).schema)
     dealt = routed.repartitionById(task_count(routed.sparkSession), F.col("cell").cast("int"))
-    answers = dealt.sortWithinPartitions("cell", "is_query").mapInArrow(search, f"position array<double>, neighbours {kind}")
+    answers = dealt.sortWithinPartitions("cell", "is_query").mapInArrow(
+        search, f"position array<double>, neighbours {kind}"
+    )
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
     return lookup(queries, answers.groupBy("position").agg(nearest), ["position"])
 

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.aggregates import pearson, varies
+from tallyforge.functions.aggregates import most_frequent, pearson, varies
 from tallyforge.functions.numeric import ratio
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.quantiles import group_quantiles
@@ -57,7 +57,7 @@ def _summarise_tally(tally: DataFrame, by: Sequence[str]) -> DataFrame:
     return tally.groupBy(*by, "column_name").agg(
         F.sum("rows").alias("value_count"),
         F.count("*").alias("distinct_values"),
-        F.min(F.struct(-F.col("rows"), "value"))["value"].alias("mode_value"),
+        most_frequent("value", "rows").alias("mode_value"),
         F.max("rows").alias("mode_count"),
     )
 
@@ -81,7 +81,9 @@ def pairwise_correlations(
     columns = sorted(columns)
     if not by:
         # A row of nulls counts for no pair, but lets every pair appear even if the table is empty.
-        rows = rows.select(*columns).unionByName(small_table(rows.sparkSession, [(0,)], "_ int"), allowMissingColumns=True)
+        rows = rows.select(*columns).unionByName(
+            small_table(rows.sparkSession, [(0,)], "_ int"), allowMissingColumns=True
+        )
     stacked = column_pairs(rows, columns, by, diagonal=diagonal)
     x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
     figures = stacked.select(*by, "a", "b", x.alias("x"), y.alias("y")).groupBy(*by, "a", "b").agg(

@@ -16,7 +16,9 @@ def melt(
     return rows.select(*keep, F.stack(F.lit(len(columns)), *cells).alias(*into)).where(F.isnotnull(into[1]))
 
 
-def column_pairs(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, diagonal: bool = False) -> DataFrame:
+def column_pairs(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, diagonal: bool = False
+) -> DataFrame:
     """One row per pair of ``columns``: their positions ``a`` <= ``b`` and their values ``x`` and ``y``.
 
     A narrow aggregate over these rows stays in generated code, which one aggregate per pair would outgrow.

@@ -21,7 +21,9 @@ from tallyforge.runtime import partition_by
 Series = Mapping[str, np.ndarray]
 
 
-def per_series(rows: DataFrame, key: str, period: str, compute: Callable[[Series], Iterable[tuple]], schema: str) -> DataFrame:
+def per_series(
+    rows: DataFrame, key: str, period: str, compute: Callable[[Series], Iterable[tuple]], schema: str
+) -> DataFrame:
     """Call ``compute`` with each key's columns in period order, and return the key beside the rows it yields.
 
     Null numbers arrive as NaN, and NaN results become null.
@@ -62,7 +64,9 @@ def decompose(rows: DataFrame, keys: Sequence[str], period: str, value: str, sea
     )
 
 
-def first_order_forecast(rows: DataFrame, keys: Sequence[str], period: str, value: str, steps: int, min_pairs: int) -> DataFrame:
+def first_order_forecast(
+    rows: DataFrame, keys: Sequence[str], period: str, value: str, steps: int, min_pairs: int
+) -> DataFrame:
     """Forecast gapless series by a straight-line fit of each value on the one before.
 
     Gives ``step``, its period, ``forecast`` and ``margin``, the half width of the 95% interval.

@@ -62,4 +62,6 @@ def replay(bars: DataFrame) -> DataFrame:
             yield trade(batch, positions)
             positions = dict([positions.popitem()])
 
-    return partition_by(bars, "user_id").sortWithinPartitions("user_id", "bar_day").mapInPandas(sweep, TRADED_BAR_SCHEMA)
+    return (
+        partition_by(bars, "user_id").sortWithinPartitions("user_id", "bar_day").mapInPandas(sweep, TRADED_BAR_SCHEMA)
+    )

@@ -1,4 +1,4 @@
-"""Judging an event detector against annotated events."""
+"""Scoring an event detector against annotated events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,4 +28,6 @@ def event_match_scores(
         F.when(kind.isin(detection, annotation), kind == detection).alias("is_detection"),
     )
     scores = materialize(match_scores(events, ["user_id"], round(tolerance_seconds * MICROS_PER_SECOND)))
-    return with_overall(scores, *(F.avg(f"{name}_score").alias(f"mean_{name}") for name in ("precision", "recall", "f")))
+    return with_overall(
+        scores, *(F.avg(f"{name}_score").alias(f"mean_{name}") for name in ("precision", "recall", "f"))
+    )

@@ -64,7 +64,9 @@ def usb_incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_file, F.col("filename")).otherwise(F.col("recipient")).alias("item"),
     )
     trace = ["stretch", "day", "kind", "item"]
-    by_user = materialize(traces.dropna().groupBy("user_name", *trace).agg(F.count_distinct("event_id").alias("events")))
+    by_user = materialize(
+        traces.dropna().groupBy("user_name", *trace).agg(F.count_distinct("event_id").alias("events"))
+    )
     owners = assignments.join(incidents, "pc", "left_semi")
     by_pc = by_user.where(F.col("kind") == "file").join(owners, "user_name").groupBy("pc", *trace)
     by_pc = by_pc.agg(F.sum("events").alias("events"))

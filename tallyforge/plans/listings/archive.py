@@ -19,7 +19,9 @@ def master_table(archive: DataFrame, prices: DataFrame, counts: DataFrame) -> Da
     postings = archive.groupBy("link", F.when(F.isnull("link"), F.col("listing_id"))).agg(
         F.min(F.struct("listing_id", "model")).alias("first"), (F.count("*") - 1).alias("reposts")
     )
-    originals = postings.select("first.listing_id", title_case(F.translate("first.model", "_", " ")).alias("model_name"), "reposts")
+    originals = postings.select(
+        "first.listing_id", title_case(F.translate("first.model", "_", " ")).alias("model_name"), "reposts"
+    )
     merged = originals.join(prices, "listing_id").join(counts, "listing_id", "left")
     return merged.select("listing_id", "model_name", "price_text", "reviews", "reposts")
 

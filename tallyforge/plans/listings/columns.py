@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyforge.operators.encoding import codes_by_first_appearance, codes_in_sorted_order, with_codes, with_indicators
+from tallyforge.operators.reshape import columns_of_type
 from tallyforge.runtime import concurrently, small_table
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.sources.tables import read_table
@@ -20,7 +22,7 @@ def sparse_column_pruning(
     'placeholder'. Writes the adverts without either kind as ``pruned``.
     """
     adverts = read_table(spark, data_dir, "car_listings")
-    names = adverts.columns[1:]
+    names = columns_of_type(adverts, StringType)
     tallies = (F.struct(F.count_if(F.isnull(name)), F.count_if(F.col(name) == PLACEHOLDER)) for name in names)
     total, *counts = adverts.agg(F.count("*"), *tallies).first()
     nulls, placeholders = (dict(zip(names, column)) for column in zip(*counts))
@@ -32,7 +34,10 @@ def sparse_column_pruning(
     JobOutput(spark, "sparse_column_pruning", output_dir).table("pruned", pruned)
     return small_table(
         spark,
-        ((name, nulls[name], 100 * nulls[name] / total if total else None, placeholders[name], verdicts[name]) for name in names),
+        (
+            (name, nulls[name], 100 * nulls[name] / total if total else None, placeholders[name], verdicts[name])
+            for name in names
+        ),
         "column_name string, null_count bigint, null_percent double, none_count bigint, verdict string",
     )
 

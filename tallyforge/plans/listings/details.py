@@ -22,10 +22,12 @@ FEW_SAVES = 50_000
 CHOSEN_BODY_TYPES = ("Saloon", "Estate", "Van", "Roadster")
 
 
-def _details(spark: SparkSession, data_dir: str, members: str) -> DataFrame:
+def _details(spark: SparkSession, data_dir: str, members: str, *keep: str) -> DataFrame:
     """The given members and ``reviews`` of the adverts whose details are whole."""
-    adverts = spread(read_table(spark, data_dir, "car_listings").select("listing_id", "details"), "listing_id")
-    return with_json_members(adverts, "details", f"reviews variant, {members}").withColumn("reviews", json_integer("reviews"))
+    adverts = spread(read_table(spark, data_dir, "car_listings").select("listing_id", *keep, "details"), "listing_id")
+    return with_json_members(adverts, "details", f"reviews variant, {members}").withColumn(
+        "reviews", json_integer("reviews")
+    )
 
 
 def _most_reviewed() -> list[Column]:
@@ -47,7 +49,9 @@ def listing_details_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     is_obscure = is_unrated & (F.col("reviews") < FEW_REVIEWS) & (F.col("saves") < FEW_SAVES)
     kept = materialize(figures).where(~is_obscure.eqNullSafe(True))
     filled = with_overall(kept, F.round(F.avg("rating"), 2).alias("mean_rating"))
-    return filled.withColumns({"rating": F.coalesce("rating", "mean_rating"), "rating_filled": is_unrated}).drop("mean_rating")
+    return filled.withColumns(
+        {"rating": F.coalesce("rating", "mean_rating"), "rating_filled": is_unrated}
+    ).drop("mean_rating")
 
 
 def listing_feature_leaders(spark: SparkSession, data_dir: str, leaders: int = 3) -> DataFrame:
@@ -64,3 +68,14 @@ def top_listings_of_chosen_types(spark: SparkSession, data_dir: str, count: int
     body_type = json_text(F.get(F.map_values("tags"), 0)).alias("body_type")
     typed = _details(spark, data_dir, "tags map<string, variant>").select("listing_id", body_type, "reviews")
     return top_rows(typed.where(F.col("body_type").isin(*CHOSEN_BODY_TYPES)), _most_reviewed(), count)
+
+
+def top_rated_models(spark: SparkSession, data_dir: str, count: int = 10, min_ratings: int = 2) -> DataFrame:
+    """The car models whose adverts are rated best on average, with how often those adverts are reviewed."""
+    rated = _details(spark, data_dir, "rating variant", "model").withColumn("rating", json_number("rating"))
+    models = rated.dropna(subset=["model", "rating"]).groupBy("model").agg(
+        F.count("*").alias("ratings"),
+        F.round(F.avg("rating"), 9).alias("mean_rating"),
+        F.avg("reviews").alias("mean_reviews"),
+    )
+    return top_rows(models.where(F.col("ratings") >= min_ratings), [F.desc("mean_rating"), "model"], count)

@@ -74,7 +74,9 @@ def band_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     adverts = read_table(spark, data_dir, "car_listings").select("listing_id", "brand", _money("price").alias("price"))
     has_brand, has_price = F.isnotnull("brand"), F.isnotnull("price")
     bands = adverts.where(has_brand & has_price).groupBy("brand")
-    bands = materialize(bands.agg(F.min("price").alias("low"), F.max("price").alias("high"), F.avg("price").alias("mean")))
+    bands = materialize(
+        bands.agg(F.min("price").alias("low"), F.max("price").alias("high"), F.avg("price").alias("mean"))
+    )
 
     unpriced = lookup(adverts.where(has_brand & ~has_price), bands, ["brand"], "left")
     unbranded = adverts.where(~has_brand & has_price).withColumnRenamed("price", "value")
@@ -86,3 +88,19 @@ def band_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(unpriced.select("listing_id", "brand", "mean", F.lit("price")))
         .union(unbranded.select("listing_id", "label", "value", F.lit("brand")))
     )
+
+
+def listing_repost_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each advert's link was scraped before, and how its price has moved since that first time."""
+    adverts = read_table(spark, data_dir, "car_listings").select("listing_id", "link", _money("price").alias("price"))
+    originals = adverts.dropna(subset="link").groupBy("link").agg(
+        F.min("listing_id").alias("first_id"), F.min_by("price", "listing_id").alias("first_price")
+    )
+    first_id = F.coalesce("first_id", "listing_id")
+    is_repost = first_id != F.col("listing_id")
+    return lookup(adverts, originals, ["link"], "left").select(
+        "listing_id",
+        is_repost.alias("is_repost"),
+        first_id.alias("first_listing_id"),
+        F.when(is_repost, F.col("price") - F.col("first_price")).alias("price_change"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.cluster_scores import AGREEMENT_SCHEMA, agreement
+from tallyforge.models.agreement import AGREEMENT_SCHEMA, agreement
 from tallyforge.models.prototypes import KPrototypes
 from tallyforge.runtime import small_table
 from tallyforge.sources.outputs import JobOutput
@@ -21,11 +21,17 @@ def kmodes_listing_clusters(spark: SparkSession, data_dir: str, output_dir: str
     clustered = KPrototypes([], FIELDS, k).cluster(adverts).withColumn("mismatches", F.col("cost").cast("int"))
     output = JobOutput(spark, "kmodes_listing_clusters", output_dir)
     clustered = output.table("clustered_listings", clustered.drop("cost"))
-    output.reports(cluster_sizes=clustered.rollup("cluster").agg(F.count("*").alias("listings"), F.sum("mismatches").alias("mismatches")))
+    output.reports(
+        cluster_sizes=clustered.rollup("cluster").agg(
+            F.count("*").alias("listings"), F.sum("mismatches").alias("mismatches")
+        )
+    )
     return clustered.select("listing_id", "cluster", "mismatches", *(f"mode_{name}" for name in FIELDS))
 
 
 def cluster_agreement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether websites specialise in brands: the agreement of the two groupings, corrected for chance."""
     adverts = read_table(spark, data_dir, "car_listings").where(F.isnotnull("brand"))
-    return small_table(spark, [agreement(adverts, "brand", "website")], AGREEMENT_SCHEMA).withColumnRenamed("rows", "listings")
+    return small_table(spark, [agreement(adverts, "brand", "website")], AGREEMENT_SCHEMA).withColumnRenamed(
+        "rows", "listings"
+    )

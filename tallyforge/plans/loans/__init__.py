@@ -10,6 +10,7 @@ from tallyforge.plans.loans.defaults import (
 from tallyforge.plans.loans.preparation import (
     feature_scaling,
     feature_screening,
+    loan_audit_sample,
     loan_data_treatment,
     majority_undersample,
     outliers_to_median,
@@ -31,6 +32,7 @@ from tallyforge.plans.loans.segments import (
     approx_nearest_borrowers,
     cluster_quality_scores,
     density_clusters,
+    density_radius_sweep,
     divisive_cluster_hierarchy,
     kmeans_borrower_segments,
     kmeans_elbow_sweep,
@@ -57,6 +59,7 @@ __all__ = [
     "correlation_matrix",
     "default_crosstab_margins",
     "density_clusters",
+    "density_radius_sweep",
     "divisive_cluster_hierarchy",
     "ecdf_quantile_points",
     "feature_scaling",
@@ -72,6 +75,7 @@ __all__ = [
     "kmeans_silhouette_sweep",
     "kprototypes_borrower_clusters",
     "linear_regression_diagnostics",
+    "loan_audit_sample",
     "loan_data_treatment",
     "loan_default_models",
     "majority_undersample",

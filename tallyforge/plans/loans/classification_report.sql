@@ -1,15 +1,15 @@
-WITH judged AS (
+WITH flagged AS (
     SELECT bad AS a,
            coalesce((isfinite(delinq) AND delinq >= 1) OR (isfinite(debtinc) AND debtinc > 44), false)::INT AS p
     FROM loans WHERE bad IN (0, 1)
 ), overall AS (
-    SELECT avg((a = p)::INT) AS agreed, avg(a) * avg(p) + avg(1 - a) * avg(1 - p) AS chance FROM judged
+    SELECT avg((a = p)::INT) AS agreed, avg(a) * avg(p) + avg(1 - a) * avg(1 - p) AS chance FROM flagged
 ), cells AS (
     SELECT actual, predicted,
-           (SELECT count(*) FROM judged WHERE a = actual AND p = predicted) AS loan_count,
-           (SELECT count(*) FROM judged WHERE a = actual) AS members,
-           (SELECT count(*) FROM judged WHERE p = actual) AS claimed,
-           (SELECT count(*) FROM judged WHERE a = actual AND p = actual) AS hits
+           (SELECT count(*) FROM flagged WHERE a = actual AND p = predicted) AS loan_count,
+           (SELECT count(*) FROM flagged WHERE a = actual) AS members,
+           (SELECT count(*) FROM flagged WHERE p = actual) AS claimed,
+           (SELECT count(*) FROM flagged WHERE a = actual AND p = actual) AS hits
     FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS grid(actual, predicted)
 )
 SELECT actual, predicted, loan_count, coalesce(loan_count / nullif(members, 0), 0) AS row_share,

@@ -1,4 +1,4 @@
-"""Predicting which loans default, and judging such predictions."""
+"""Predicting which loans default, and evaluating such predictions."""
 
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,14 +64,21 @@ def loan_default_models(spark: SparkSession, data_dir: str, output_dir: str | No
     encoded = {f"indicator_{number}": indicator for number, indicator in enumerate(indicators.values())}
     loans = _with_features(loans.withColumns(encoded), [*NUMBERS, *encoded])
     weighted = _training(loans).withColumn("weight", F.lit(CLASS_WEIGHTS)[F.col("bad")])
-    models = fit_all(weighted, {
-        "logistic": LogisticRegression(labelCol="target", maxIter=MAX_ITERATIONS, regParam=1e-4, tol=1e-5),
-        "tree": DecisionTreeClassifier(labelCol="target", weightCol="weight", maxDepth=TREE_DEPTH, minInstancesPerNode=10, seed=0),
-        "forest": ForestSetting().estimator(),
-    })
+    models = fit_all(
+        weighted,
+        {
+            "logistic": LogisticRegression(labelCol="target", maxIter=MAX_ITERATIONS, regParam=1e-4, tol=1e-5),
+            "tree": DecisionTreeClassifier(
+                labelCol="target", weightCol="weight", maxDepth=TREE_DEPTH, minInstancesPerNode=10, seed=0
+            ),
+            "forest": ForestSetting().estimator(),
+        },
+    )
     for name, model in models.items():
         loans = with_output(loans, model, name, probabilities()[1])
-    scores = melt(materialize(loans.drop("features")), list(models), ["loan_id", "bad", "split"], into=("model", "score"))
+    scores = melt(
+        materialize(loans.drop("features")), list(models), ["loan_id", "bad", "split"], into=("model", "score")
+    )
     scores = scores.withColumn("predicted", _vote(F.col("score")))
 
     names, logistic = [*NUMBERS, *indicators], models["logistic"]
@@ -115,7 +122,9 @@ def voting_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def gaussian_bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log odds of default of every settled, complete loan under a Gaussian naive Bayes model."""
-    loans = read_loans(spark, data_dir).where(is_settled()).dropna(subset=NUMBERS).withColumn("is_test", every_nth("loan_id", 5))
+    loans = read_loans(spark, data_dir).where(is_settled()).dropna(subset=NUMBERS).withColumn(
+        "is_test", every_nth("loan_id", 5)
+    )
     log_odds = gaussian_log_odds(loans.where(~F.col("is_test")), NUMBERS, "bad")
     if log_odds is None:
         loans, log_odds = loans.limit(0), F.lit(0.0)

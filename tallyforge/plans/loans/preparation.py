@@ -13,7 +13,7 @@ from tallyforge.operators.cleaning import (
 )
 from tallyforge.operators.profiling import correlations_with
 from tallyforge.operators.ranking import top_rows
-from tallyforge.operators.sampling import stratified_split, undersample
+from tallyforge.operators.sampling import sample_rows, stratified_split, undersample
 from tallyforge.operators.scaling import Scaler, column_moments
 from tallyforge.plans.loans.book import CATEGORIES, NUMBERS, read_loans
 from tallyforge.runtime import small_table
@@ -44,7 +44,11 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three amounts of each loan scaled four ways (standard, min-max, robust, unit length), with row figures."""
     loans = read_loans(spark, data_dir)
     moments = column_moments(loans, AMOUNTS)
-    scalers = {"standard": Scaler.standard(moments), "minmax": Scaler.min_max(moments), "robust": Scaler.robust(loans, AMOUNTS)}
+    scalers = {
+        "standard": Scaler.standard(moments),
+        "minmax": Scaler.min_max(moments),
+        "robust": Scaler.robust(loans, AMOUNTS),
+    }
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -53,7 +57,9 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in AMOUNTS
     )
-    rows = loans.withColumns({"length": row_length(AMOUNTS), "row_mean": row_mean(AMOUNTS), "row_range": row_range(AMOUNTS)})
+    rows = loans.withColumns(
+        {"length": row_length(AMOUNTS), "row_mean": row_mean(AMOUNTS), "row_range": row_range(AMOUNTS)}
+    )
     return rows.select("loan_id", F.inline(F.array(*cells)), "row_mean", "row_range").where(F.isnotnull("unit_value"))
 
 
@@ -86,3 +92,8 @@ def stratified_three_way_split(spark: SparkSession, data_dir: str, seed: int = 0
 def majority_undersample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable sample in which every outcome has as many loans as the rarest one."""
     return undersample(_outcomes(spark, data_dir), "loan_id", "bad", seed)
+
+
+def loan_audit_sample(spark: SparkSession, data_dir: str, count: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of the whole book, for checking loans by eye."""
+    return sample_rows(read_loans(spark, data_dir), "loan_id", count, seed)

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import ratio
-from tallyforge.operators.distributions import (
-    distance_from_normal,
-    empirical_distribution,
-    kernel_density,
-    shape_moments,
-    with_k_squared,
-)
+from tallyforge.operators.distributions import empirical_distribution, kernel_density, normality
+from tallyforge.operators.joins import with_overall
 from tallyforge.operators.profiling import (
     describe_categories,
     describe_values,
@@ -19,10 +14,9 @@ from tallyforge.operators.profiling import (
     pairwise_correlations,
     value_counts,
 )
-from tallyforge.operators.joins import with_overall
 from tallyforge.operators.reshape import melt
 from tallyforge.plans.loans.book import CATEGORIES, NUMBERS, is_settled, read_loans
-from tallyforge.runtime import materialize, spread
+from tallyforge.runtime import spread
 
 STRONG_CORRELATION = 0.5
 
@@ -100,7 +94,4 @@ def ecdf_quantile_points(spark: SparkSession, data_dir: str, column: str = "clag
 
 def normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric column is from normal, by its skewness and kurtosis and by its distribution function."""
-    values = melt(spread(read_loans(spark, data_dir), "loan_id"), NUMBERS)
-    moments = materialize(shape_moments(values, ["column_name"], min_count=20))
-    tested = with_k_squared(moments).join(distance_from_normal(values, moments, ["column_name"]), "column_name")
-    return tested.drop("mean_value", "std_value")
+    return normality(melt(spread(read_loans(spark, data_dir), "loan_id"), NUMBERS), ["column_name"])

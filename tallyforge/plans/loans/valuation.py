@@ -33,7 +33,9 @@ def linear_regression_diagnostics(spark: SparkSession, data_dir: str, output_dir
     coefficients = small_table(spark, terms if solution else [], "feature string, coefficient double")
     JobOutput(spark, "linear_regression_diagnostics", output_dir).reports(coefficients=coefficients)
 
-    fitted = (loans if solution else loans.limit(0)).withColumn("fitted", linear_combination(LINEAR_FEATURES, weights, intercept))
+    fitted = (loans if solution else loans.limit(0)).withColumn(
+        "fitted", linear_combination(LINEAR_FEATURES, weights, intercept)
+    )
     measures = {"rmse": rmse, "mae": mae, "r2": r_squared}
     errors = fitted.groupBy("is_test").agg(*(of("home_value", "fitted").alias(name) for name, of in measures.items()))
     residual = (F.col("home_value") - F.col("fitted")).alias("residual")
@@ -55,7 +57,9 @@ def home_value_tree_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     })
     for name, model in models.items():
         loans = with_output(loans, model, name, F.col("prediction"))
-    predictions = melt(materialize(loans.drop("features")), list(models), ["loan_id", "split", "actual"], into=("model", "predicted"))
+    predictions = melt(
+        materialize(loans.drop("features")), list(models), ["loan_id", "split", "actual"], into=("model", "predicted")
+    )
     errors = predictions.where(F.col("split") == "test").groupBy("model").agg(
         rmse("actual", "predicted").alias("test_rmse"), r_squared("actual", "predicted").alias("test_r2")
     )

@@ -37,7 +37,9 @@ def cas_numbers() -> Column:
 
 def most_requested(companies: DataFrame, products: DataFrame) -> DataFrame:
     """The leading substances by the requests for live third-party products that contain them."""
-    live = products.where(F.col("is_active") & F.isnull("deleted_at") & _is_not("is_house") & _is_not("is_house_supplied"))
+    live = products.where(
+        F.col("is_active") & F.isnull("deleted_at") & _is_not("is_house") & _is_not("is_house_supplied")
+    )
     live = live.join(companies.where(_is_real_company()), "company_id", "left_semi")
     pairs = F.arrays_zip(F.col("substances.cas_number"), F.col("substances.substance_name"))
     listed = live.select("number_of_requests", F.inline(F.array_distinct(pairs)).alias("cas_number", "substance_name"))

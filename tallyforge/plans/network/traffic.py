@@ -41,9 +41,12 @@ def traffic_by_minute_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internal_host_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hosts linked by traffic from internal addresses, with volumes, degrees and protocols used."""
-    packets = read_table(spark, data_dir, "packets").where(F.col("src_ip").startswith(INTERNAL_PREFIX) & F.isnotnull("dst_ip"))
+    packets = read_table(spark, data_dir, "packets").where(
+        F.col("src_ip").startswith(INTERNAL_PREFIX) & F.isnotnull("dst_ip")
+    )
     uses = {f"uses_{name.lower()}": F.bool_or(F.col("protocol").eqNullSafe(name)) for name in FLAGGED_PROTOCOLS}
-    edges = packets.groupBy(F.least("src_ip", "dst_ip").alias("host_a"), F.greatest("src_ip", "dst_ip").alias("host_b")).agg(
+    hosts = F.least("src_ip", "dst_ip").alias("host_a"), F.greatest("src_ip", "dst_ip").alias("host_b")
+    edges = packets.groupBy(*hosts).agg(
         F.count("*").alias("packet_count"),
         F.sum("frame_bytes").alias("byte_count"),
         *(flag.alias(name) for name, flag in uses.items()),
@@ -68,13 +71,20 @@ def time_expanded_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_burst_onsets(
-    spark: SparkSession, data_dir: str, threshold: float = 0.5, mean_minutes: int = 3, max_minutes: int = 3, min_gap: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.5,
+    mean_minutes: int = 3,
+    max_minutes: int = 3,
+    min_gap: int = 2,
 ) -> DataFrame:
     """The minutes in which a host's traffic bursts: peaks of its rise in bytes, summed over protocols."""
     cells = (
         read_table(spark, data_dir, "packets")
         .dropna(subset=["src_ip", "protocol"])
-        .groupBy(F.col("src_ip").alias("signal"), epoch_minute("captured_at").alias("frame"), F.col("protocol").alias("band"))
+        .groupBy(
+            F.col("src_ip").alias("signal"), epoch_minute("captured_at").alias("frame"), F.col("protocol").alias("band")
+        )
         .agg(F.sum("frame_bytes").alias("level"))
     )
     onsets = detect_onsets(cells, threshold, mean_minutes, max_minutes, min_gap)

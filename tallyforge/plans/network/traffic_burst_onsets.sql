@@ -2,9 +2,8 @@ WITH RECURSIVE cells AS (
     SELECT src_ip, protocol, epoch(date_trunc('minute', captured_at))::BIGINT // 60 AS m, sum(frame_bytes) AS bytes
     FROM packets WHERE src_ip IS NOT NULL AND protocol IS NOT NULL GROUP BY ALL
 ), rises AS (
-    SELECT now.src_ip, now.m, sum(greatest(now.bytes - coalesce(earlier.bytes, 0), 0))::BIGINT AS flux
-    FROM cells AS now LEFT JOIN cells AS earlier
-      ON earlier.src_ip = now.src_ip AND earlier.protocol = now.protocol AND earlier.m = now.m - 1
+    SELECT src_ip, m, sum(greatest(coalesce(now.bytes, 0) - coalesce(earlier.bytes, 0), 0))::BIGINT AS flux
+    FROM cells AS now FULL JOIN (SELECT * REPLACE (m + 1 AS m) FROM cells) AS earlier USING (src_ip, protocol, m)
     GROUP BY ALL
 ), strong AS (
     FROM rises WHERE flux >= 0.5 + (

@@ -88,7 +88,9 @@ def attributed_funnel(emails: DataFrame, bookings: DataFrame, analytics: DataFra
         .distinct()
     )
     per_day = _departures(bookings).select("booking_id", "customer_id", "day", "booking_price").distinct()
-    per_day = per_day.groupBy("customer_id", "day").agg(F.count("*").alias("count"), F.sum("booking_price").alias("value"))
+    per_day = per_day.groupBy("customer_id", "day").agg(
+        F.count("*").alias("count"), F.sum("booking_price").alias("value")
+    )
     attributed = claims.join(per_day, ["customer_id", "day"]).groupBy("campaign_id")
     attributed = attributed.agg(F.sum("count").alias("bookings"), F.sum("value").alias("booking_value"))
     funnel = sent.join(attributed, "campaign_id", "left").join(_web_totals(analytics.distinct()), "campaign_id", "left")
@@ -106,7 +108,9 @@ def campaign_report_load(spark: SparkSession, data_dir: str, output_dir: str | N
     It is kept so that new loads compare with old ones; ``campaign_funnel_attribution`` has the true figures.
     Inserts into the table ``campaign_report``, creating it if need be, and returns this load's rows.
     """
-    table = LoadTable(spark, JobOutput(spark, "campaign_report_load", output_dir).path("campaign_report"), REPORT_SCHEMA)
+    table = LoadTable(
+        spark, JobOutput(spark, "campaign_report_load", output_dir).path("campaign_report"), REPORT_SCHEMA
+    )
     return table.insert(fanned_out_report(*_campaign_tables(spark, data_dir)), load_id=uuid.uuid4().hex)
 
 

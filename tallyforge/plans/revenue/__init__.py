@@ -1,6 +1,7 @@
 """Revenue analysis and forecasting for many insurance lines of business."""
 
 from tallyforge.plans.revenue.analysis import (
+    remainder_normality_test,
     revenue_cross_correlation,
     revenue_metric_report,
     seasonal_decomposition,
@@ -12,7 +13,7 @@ from tallyforge.plans.revenue.forecast import (
     revenue_operating_forecast,
     revenue_seasonal_forecast,
 )
-from tallyforge.plans.revenue.history import revenue_derived_metrics, revenue_history_prepare
+from tallyforge.plans.revenue.history import revenue_derived_metrics, revenue_history_prepare, revenue_month_sheet
 from tallyforge.plans.revenue.scenarios import revenue_scenario_forecast, scenario_target_adjustments
 from tallyforge.plans.revenue.tuning import (
     arima_order_search,
@@ -24,6 +25,7 @@ from tallyforge.plans.revenue.tuning import (
 
 __all__ = [
     "arima_order_search",
+    "remainder_normality_test",
     "revenue_cross_correlation",
     "revenue_derived_metrics",
     "revenue_forecast_build",
@@ -31,6 +33,7 @@ __all__ = [
     "revenue_lasso_tuning",
     "revenue_metric_report",
     "revenue_model_comparison",
+    "revenue_month_sheet",
     "revenue_operating_forecast",
     "revenue_ridge_tuning",
     "revenue_scenario_forecast",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.distributions import correlation_p_value
 from tallyforge.kernels.timeseries import augmented_dickey_fuller, cross_correlations, partial_autocorrelations
+from tallyforge.operators.distributions import normality, with_simulated_p_value
 from tallyforge.operators.profiling import correlations_with, pairwise_correlations
 from tallyforge.operators.series import Series, decompose, per_series
 from tallyforge.plans.revenue.history import MEASURES, load_set, measure_name, monthly_measures
@@ -70,7 +71,9 @@ def revenue_cross_correlation(
                     yield name, lag, value, 2 / len(measure) ** 0.5
 
     training = load_set(spark, data_dir, 12, ["train"], prepared_dir)
-    return per_series(training, "lob", "year_month", correlate, "measure_name string, lag_months int, ccf double, bound double")
+    return per_series(
+        training, "lob", "year_month", correlate, "measure_name string, lag_months int, ccf double, bound double"
+    )
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 40) -> DataFrame:
@@ -83,7 +86,9 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 40
             plain = cross_correlations(revenue, revenue, lags)
             yield from zip(range(1, lags + 1), plain[1:], partial_autocorrelations(plain))
 
-    return per_series(revenue_series(spark, data_dir), "lob", "year_month", correlate, "lag_months int, acf double, pacf double")
+    return per_series(
+        revenue_series(spark, data_dir), "lob", "year_month", correlate, "lag_months int, acf double, pacf double"
+    )
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +96,14 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return decompose(revenue_series(spark, data_dir), ["lob"], "year_month", "revenue", SEASON)
 
 
+def remainder_normality_test(spark: SparkSession, data_dir: str, simulations: int = 1000) -> DataFrame:
+    """Whether what is left of each line's revenue after trend and season is normal, as forecast intervals assume."""
+    remainders = seasonal_decomposition(spark, data_dir).select("lob", F.col("remainder").alias("value")).dropna()
+    tested = materialize(normality(materialize(remainders), ["lob"]))
+    # K squared follows a chi-squared distribution with two degrees of freedom.
+    return with_simulated_p_value(tested, simulations).withColumn("k_squared_p_value", F.exp(-F.col("k_squared") / 2))
+
+
 def stationarity_test(spark: SparkSession, data_dir: str, min_months: int = 60, max_lags: int = 20) -> DataFrame:
     """Whether each line's revenue, and its monthly change, is stationary, by the augmented Dickey-Fuller test."""
 

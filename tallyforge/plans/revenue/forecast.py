@@ -62,7 +62,7 @@ def revenue_operating_forecast(spark: SparkSession, data_dir: str, prepared_dir:
 
 
 def revenue_seasonal_forecast(spark: SparkSession, data_dir: str, steps: int = 18, min_months: int = 60) -> DataFrame:
-    """Each line's revenue continued from its own seasonal pattern, with 95% intervals and a backtest of the last year."""
+    """Each line's revenue continued from its own seasonal pattern, with 95% intervals and a year's backtest."""
 
     def forecast(series: Series) -> Iterator[tuple]:
         if len(revenue := series["revenue"]) >= min_months:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.calendar import year_and_month
-from tallyforge.functions.numeric import finite, ratio
+from tallyforge.functions.numeric import finite, ratio, row_mean
+from tallyforge.operators.reshape import transpose
 from tallyforge.operators.series import Series
 from tallyforge.runtime import partition_by
 from tallyforge.sources.outputs import JobOutput
@@ -30,6 +31,7 @@ TEST_MONTHS = 12
 
 # Adding this to a YYYYMM number gives the same month a year later.
 YEAR = 100
+MONTH_HEADINGS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 # One-off events distorted the commercial lines' figures in these months.
 COMMERCIAL_PREFIX = "CL"
@@ -69,7 +71,9 @@ def with_targets(months: DataFrame) -> DataFrame:
 
     targets = {f"{name}_{ahead}": F.lead(name, ahead).over(in_time) for name in TARGETS for ahead in TARGETS[name]}
     splits = {
-        f"split_{ahead}": F.when(ends_within(ahead), "future").when(ends_within(ahead + TEST_MONTHS), "test").otherwise("train")
+        f"split_{ahead}": F.when(ends_within(ahead), "future").when(
+            ends_within(ahead + TEST_MONTHS), "test"
+        ).otherwise("train")
         for ahead in HORIZONS
     }
     return months.withColumns(targets | splits)
@@ -84,7 +88,9 @@ def without_distortions(history: DataFrame) -> DataFrame:
 
     that_year = F.when(year_and_month("year_month")["year"] == DISTORTED_YEAR, F.col("total_revenue"))
     rates = {rate: smoothed(rate, DISTORTED_RATE_MONTHS, F.col(rate)) for rate in RATES}
-    return history.withColumns({**rates, "total_revenue": smoothed("total_revenue", DISTORTED_REVENUE_MONTHS, that_year)})
+    return history.withColumns(
+        {**rates, "total_revenue": smoothed("total_revenue", DISTORTED_REVENUE_MONTHS, that_year)}
+    )
 
 
 def load_history(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
@@ -94,15 +100,21 @@ def load_history(spark: SparkSession, data_dir: str, prepared_dir: str | None =
     return with_targets(monthly_measures(read_table(spark, data_dir, "revenue_measures")))
 
 
-def load_set(spark: SparkSession, data_dir: str, horizon: int, splits: Sequence[str], prepared_dir: str | None = None) -> DataFrame:
+def load_set(
+    spark: SparkSession, data_dir: str, horizon: int, splits: Sequence[str], prepared_dir: str | None = None
+) -> DataFrame:
     """The months of one horizon's training or test set, with the revenue that far ahead as ``target``."""
-    sets = spark.read.parquet(f"{prepared_dir}/sets") if prepared_dir else _model_sets(load_history(spark, data_dir), [horizon])
+    sets = spark.read.parquet(f"{prepared_dir}/sets") if prepared_dir else _model_sets(
+        load_history(spark, data_dir), [horizon]
+    )
     return sets.where((F.col("horizon") == horizon) & F.col("split").isin(*splits)).drop("horizon")
 
 
 def _model_sets(history: DataFrame, horizons: Sequence[int]) -> DataFrame:
     cells = ", ".join(f"{ahead}, split_{ahead}, total_revenue_{ahead}" for ahead in horizons)
-    sets = history.selectExpr("lob", "year_month", *MEASURES, f"stack({len(horizons)}, {cells}) AS (horizon, split, target)")
+    sets = history.selectExpr(
+        "lob", "year_month", *MEASURES, f"stack({len(horizons)}, {cells}) AS (horizon, split, target)"
+    )
     return sets.dropna(subset="target")
 
 
@@ -114,7 +126,9 @@ def revenue_history_prepare(spark: SparkSession, data_dir: str, output_dir: str
     """
     history = without_distortions(load_history(spark, data_dir))
     output = JobOutput(spark, "revenue_history_prepare", output_dir)
-    full = output.table("full", history.withColumns(year_and_month("year_month")).sortWithinPartitions("lob", "year_month"))
+    full = output.table(
+        "full", history.withColumns(year_and_month("year_month")).sortWithinPartitions("lob", "year_month")
+    )
     output.table("sets", _model_sets(full, HORIZONS).hint("rebalance", "horizon", "split"), ["horizon", "split"])
     return full.drop("year", "month", *(f"split_{ahead}" for ahead in HORIZONS[1:]))
 
@@ -134,3 +148,15 @@ def revenue_derived_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         commission.alias("rate_commission"),
         ratio(commission - prior, commission).alias("rate_commission_share"),
     )
+
+
+def revenue_month_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as planners read it: a row per line, year and measure, with the months side by side."""
+    parts = year_and_month("year_month")
+    months = monthly_measures(read_table(spark, data_dir, "revenue_measures")).select(
+        "lob", parts["year"].alias("year"), F.get(F.lit(MONTH_HEADINGS), parts["month"] - 1).alias("month"), *MEASURES
+    )
+    sheet = transpose(months, ["lob", "year"], "month", MONTH_HEADINGS)
+    return sheet.select(
+        "lob", "year", measure_name("column_name"), *MONTH_HEADINGS, row_mean(MONTH_HEADINGS).alias("monthly_mean")
+    )

@@ -64,7 +64,9 @@ def forecast_sensitivities(history: DataFrame) -> DataFrame:
             yield from zip(series["year_month"][~known] + YEAR, model.predict(features[~known]), *effects.T)
 
     schema = "forecast_month int, base double, " + ", ".join(f"{name} double" for name in MEASURES)
-    return per_series(history.select("lob", "year_month", *MEASURES, "total_revenue_12"), "lob", "year_month", forecast, schema)
+    return per_series(
+        history.select("lob", "year_month", *MEASURES, "total_revenue_12"), "lob", "year_month", forecast, schema
+    )
 
 
 def apply_scenarios(sensitivities: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def revenue_scenario_forecast(
     forecasts = output.table("scenario_forecasts", apply_scenarios(sensitivities, read_scenarios(spark, scenario_path)))
     months = collect_bounded(sensitivities.select("forecast_month").distinct(), MAX_MATRIX_MONTHS, "forecast months")
     headings = sorted(month for (month,) in months)
-    output.table("scenario_matrix", widen(forecasts, ["lob", "scenario"], "forecast_month", headings, F.max("forecast")))
+    output.table(
+        "scenario_matrix", widen(forecasts, ["lob", "scenario"], "forecast_month", headings, F.max("forecast"))
+    )
     return forecasts
 
 

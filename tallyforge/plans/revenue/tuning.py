@@ -1,10 +1,10 @@
-"""Choosing models and their settings for every line of business, always judging on months after the training ones.
+"""Choosing models and their settings for every line of business, always tested on months after the training ones.
 
 A task handles a line's whole grid at once, so the history is shuffled once and not once per setting.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import product
+from itertools import product, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,7 +114,8 @@ def revenue_tree_tuning(
         samples = whole_and_bootstrap_samples(len(target), FOREST_SIZES[-1])
         tree = tree_predictions(features, target, samples[:1], unseen, TREE_DEPTHS[-1])
         forest = tree_predictions(features, target, samples[1:], unseen, FOREST_DEPTHS[-1])
-        return [tree[depth - 1, 0] for depth in TREE_DEPTHS] + [forest[depth - 1, :size].mean(axis=0) for depth, size in forests]
+        single = [tree[depth - 1, 0] for depth in TREE_DEPTHS]
+        return single + [forest[depth - 1, :size].mean(axis=0) for depth, size in forests]
 
     settings = [("tree", depth, 1) for depth in TREE_DEPTHS] + [("forest", *setting) for setting in forests]
     training = load_set(spark, data_dir, 12, ["train"], prepared_dir)
@@ -136,18 +137,21 @@ def arima_order_search(
 
     def search(series: Series) -> Iterator[tuple]:
         values = series[measure]
-        if len(values) >= ARIMA_FOLDS[-1] + VALIDATION_MONTHS:
-            forecasts, aics = zip(*(arima_forecasts(values[:size], np.array(ARIMA_ORDERS), VALIDATION_MONTHS) for size in ARIMA_FOLDS))
-            actuals = [values[size : size + VALIDATION_MONTHS] for size in ARIMA_FOLDS]
-            for order, error, aic in zip(ARIMA_ORDERS, _mean_mape(list(zip(actuals, forecasts))), np.mean(aics, axis=0)):
-                yield *order, error, aic
+        if len(values) < ARIMA_FOLDS[-1] + VALIDATION_MONTHS:
+            return
+        orders, folds, aics = np.array(ARIMA_ORDERS), [], []
+        for size in ARIMA_FOLDS:
+            forecasts, aic = arima_forecasts(values[:size], orders, VALIDATION_MONTHS)
+            folds.append((values[size : size + VALIDATION_MONTHS], forecasts))
+            aics.append(aic)
+        yield from zip(*orders.T.tolist(), _mean_mape(folds), np.mean(aics, axis=0))
 
     history = load_history(spark, data_dir, prepared_dir).select("lob", "year_month", measure).dropna()
     scores = per_series(history, "lob", "year_month", search, "ar_order int, ma_order int, mape double, aic double")
-    places = {
-        f"{score}_place": F.row_number().over(Window.partitionBy("lob").orderBy(F.asc_nulls_last(score), "ar_order", "ma_order"))
-        for score in ("mape", "aic")
-    }
+    places = {}
+    for score in ("mape", "aic"):
+        best_first = Window.partitionBy("lob").orderBy(F.asc_nulls_last(score), "ar_order", "ma_order")
+        places[f"{score}_place"] = F.row_number().over(best_first)
     return JobOutput(spark, "arima_order_search", output_dir).table("orders", scores.withColumns(places))
 
 
@@ -178,7 +182,7 @@ def revenue_model_comparison(
             "forest": trees[FOREST_DEPTH - 1, 1:].mean(axis=0),
         }
         for model, predicted in predictions.items():
-            yield from ((model, *row) for row in zip(series["year_month"][is_test], series["target"][is_test], predicted))
+            yield from zip(repeat(model), series["year_month"][is_test], series["target"][is_test], predicted)
 
     months = load_set(spark, data_dir, 12, ["train", "test"], prepared_dir)
     schema = "model string, year_month int, actual double, predicted double"

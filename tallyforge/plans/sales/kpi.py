@@ -1,20 +1,24 @@
 """Key figures of the order book over time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions import as_column
 from tallyforge.functions.aggregates import sum_or_zero
 from tallyforge.functions.calendar import period_end, period_number
 from tallyforge.functions.numeric import finite, is_finite
 from tallyforge.functions.strings import first_true
+from tallyforge.kernels.timeseries import seasonal_forecast
 from tallyforge.operators.periods import fill_empty_periods
-from tallyforge.operators.series import first_order_forecast
+from tallyforge.operators.reshape import melt
+from tallyforge.operators.series import Series, first_order_forecast, per_series
 from tallyforge.sources.tables import read_table
 
 GRAINS = ("day", "week_mon", "week_sun", "month")
 REPORTING_WEEK = "week_mon"
+MIN_SEASONS = 4
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +86,57 @@ def kpi_top_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_weekly_forecast(spark: SparkSession, data_dir: str, weeks: int = 5) -> DataFrame:
-    """The next weeks' revenue per channel by a first-order autoregression, with 95% margins."""
+def kpi_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers and revenue by country, by segment, by channel and by month of the year, from one scan."""
+    dimensions = {
+        "country": "c_nationkey",
+        "segment": "c_mktsegment",
+        "channel": "o_orderpriority",
+        "month": F.month("o_orderdate"),
+    }
+    orders = orders_with_customers(spark, data_dir).withColumns(
+        {name: as_column(value).cast("string") for name, value in dimensions.items()}
+    )
+    price = finite("o_totalprice")
+    return (
+        melt(orders, list(dimensions), ["o_custkey", "o_totalprice"], into=("dimension", "member"))
+        .groupBy("dimension", "member")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_distinct("o_custkey").alias("customers"),
+            sum_or_zero(price).alias("revenue"),
+            F.avg(price).alias("mean_order"),
+            F.max(price).alias("largest_order"),
+        )
+    )
+
+
+def _weekly_revenue(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    """Each channel's revenue in every week from its first to its last."""
     orders = read_table(spark, data_dir, "orders").dropna(subset=["o_orderpriority", "o_orderdate"])
     weekly = (
         orders.where(is_finite("o_totalprice"))
-        .groupBy(F.col("o_orderpriority").alias("channel"), period_number("o_orderdate", REPORTING_WEEK).alias("week"))
+        .groupBy(F.col("o_orderpriority").alias("channel"), period_number("o_orderdate", grain).alias("week"))
         .agg(F.sum("o_totalprice").alias("revenue"))
     )
-    series = fill_empty_periods(weekly, ["channel"], "week")
+    return fill_empty_periods(weekly, ["channel"], "week")
+
+
+def kpi_weekly_forecast(spark: SparkSession, data_dir: str, weeks: int = 5) -> DataFrame:
+    """The next weeks' revenue per channel by a first-order autoregression, with 95% margins."""
+    series = _weekly_revenue(spark, data_dir, REPORTING_WEEK)
     ahead = first_order_forecast(series, ["channel"], "week", "revenue", steps=weeks, min_pairs=10)
     return ahead.select("channel", "step", period_end("week", REPORTING_WEEK).alias("week_end"), "forecast", "margin")
+
+
+def kpi_seasonal_forecast(spark: SparkSession, data_dir: str, weeks: int = 5, season: int = 12) -> DataFrame:
+    """The next Monday-to-Sunday weeks' revenue per channel under a twelve-week cycle, with 95% margins."""
+
+    def forecast(series: Series) -> Iterator[tuple]:
+        if len(series["revenue"]) >= MIN_SEASONS * season:
+            for step, row in enumerate(zip(*seasonal_forecast(series["revenue"], season, weeks)), start=1):
+                yield step, int(series["week"][-1]) + step, *row
+
+    weekly = _weekly_revenue(spark, data_dir, "week_sun")
+    ahead = per_series(weekly, "channel", "week", forecast, "step int, week int, forecast double, margin double")
+    return ahead.select("channel", "step", period_end("week", "week_sun").alias("week_end"), "forecast", "margin")

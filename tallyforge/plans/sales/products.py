@@ -30,8 +30,12 @@ def best_seller_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame
     )
     parts = lines.dropna().groupBy("country", "order_year", "best_part")
     parts = parts.agg(F.sum("amount").alias("best_part_sales"), F.avg("amount").alias("best_part_average"))
-    best = F.min(F.struct(-F.rint(F.col("best_part_sales") * 10_000), "best_part", "best_part_sales", "best_part_average"))
-    years = parts.groupBy("country", "order_year").agg(F.sum("best_part_sales").alias("total_sales"), best.alias("best"))
+    best = F.min(
+        F.struct(-F.rint(F.col("best_part_sales") * 10_000), "best_part", "best_part_sales", "best_part_average")
+    )
+    years = parts.groupBy("country", "order_year").agg(
+        F.sum("best_part_sales").alias("total_sales"), best.alias("best")
+    )
     return years.select(
         "country", "order_year", "total_sales", "best.best_part", "best.best_part_sales", "best.best_part_average"
     )

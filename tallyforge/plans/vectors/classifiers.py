@@ -29,7 +29,9 @@ def vote_of_neighbours(training: DataFrame, test: DataFrame, dimensions: int, ks
     Each set is standardised by its own moments. A right answer out of a tie of t labels earns ``credit`` 1/t,
     what a coin toss would earn on average, and ``accuracy`` is the mean credit for that k.
     """
-    training, test = (standardise_vectors(_usable(rows.dropna(subset="label"), dimensions), "position") for rows in (training, test))
+    training, test = (
+        standardise_vectors(_usable(rows.dropna(subset="label"), dimensions), "position") for rows in (training, test)
+    )
     found = nearest_points(spread(test, "vec_id"), training.select("position", "label", "vec_id"), dimensions, max(ks))
     found = materialize(found.select("vec_id", "label", F.col("neighbours.label").alias("voters")))
     ballots = found.withColumn("k", F.explode(F.lit(list(ks)))).withColumn("voters", F.slice("voters", 1, F.col("k")))
@@ -38,7 +40,9 @@ def vote_of_neighbours(training: DataFrame, test: DataFrame, dimensions: int, ks
         return F.size(F.filter("voters", lambda voter: voter == label))
 
     ballots = ballots.withColumn("most", F.array_max(F.transform("voters", votes_for)))
-    ballots = ballots.withColumn("winners", F.filter(F.array_distinct("voters"), lambda label: votes_for(label) == F.col("most")))
+    ballots = ballots.withColumn(
+        "winners", F.filter(F.array_distinct("voters"), lambda label: votes_for(label) == F.col("most"))
+    )
     predicted = F.array_min("winners")
     credit = F.when(predicted == F.col("label"), 1 / F.size("winners")).otherwise(0.0)
     results = ballots.select("vec_id", "k", predicted.alias("predicted"), credit.alias("credit"))

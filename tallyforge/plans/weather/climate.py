@@ -13,7 +13,9 @@ def weather_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, least and greatest value of every measure per month of the year, over all stations."""
     aggregates = {"readings": F.count, "mean_value": F.avg, "min_value": F.min, "max_value": F.max}
     per_measure = (
-        F.struct(F.lit(measure).alias("measure"), *(of(in_units(measure)).alias(name) for name, of in aggregates.items()))
+        F.struct(
+            F.lit(measure).alias("measure"), *(of(in_units(measure)).alias(name) for name, of in aggregates.items())
+        )
         for measure in MEASURES
     )
     months = read_readings(spark, data_dir).groupBy(F.month("observed_at").alias("month_number"))
@@ -23,7 +25,9 @@ def weather_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_top_station_seasons(spark: SparkSession, data_dir: str, stations: int = 10) -> DataFrame:
     """The mean temperature in each season at the stations with the most records."""
-    means = (F.avg(F.when(in_season("observed_at", season), in_units("temperature"))).alias(season) for season in SEASONS)
+    means = (
+        F.avg(F.when(in_season("observed_at", season), in_units("temperature"))).alias(season) for season in SEASONS
+    )
     totals = read_readings(spark, data_dir).groupBy(*STATION).agg(F.count("*").alias("readings"), *means)
     return top_rows(totals, [F.desc("readings"), *STATION], stations)
 
@@ -31,10 +35,12 @@ def weather_top_station_seasons(spark: SparkSession, data_dir: str, stations: in
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of the temperature at each hour of the day, on weekdays and at weekends."""
     readings = read_readings(spark, data_dir).dropna(subset="temperature")
-    hours = readings.groupBy(is_weekend("observed_at").alias("is_weekend"), F.hour("observed_at").alias("hour_of_day")).agg(
-        F.count("*").alias("readings"),
-        F.avg(in_units("temperature")).alias("mean_temperature"),
-        F.stddev_samp(in_units("temperature")).alias("std_temperature"),
+    hours = (
+        readings.groupBy(is_weekend("observed_at").alias("is_weekend"), F.hour("observed_at").alias("hour_of_day")).agg(
+            F.count("*").alias("readings"),
+            F.avg(in_units("temperature")).alias("mean_temperature"),
+            F.stddev_samp(in_units("temperature")).alias("std_temperature"),
+        )
     )
     clock_label = F.format_string("%02d:00", "hour_of_day").alias("clock_label")
     return hours.select("is_weekend", "hour_of_day", clock_label, "readings", "mean_temperature", "std_temperature")

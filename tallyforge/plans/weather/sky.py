@@ -43,7 +43,10 @@ def sensor_condition_classifier(spark: SparkSession, data_dir: str, output_dir:
     readings, classes = _examples(spark, data_dir, every_nth("reading_id", 5))
     is_training = ~F.col("is_test")
     readings = assembled(standardise(readings, SENSORS, fit_on=readings.where(is_training)), SENSORS)
-    layers, margin_classifier = [len(SENSORS), HIDDEN_UNITS, len(classes)], LinearSVC(maxIter=15, regParam=0.01, tol=1e-3)
+    layers, margin_classifier = (
+        [len(SENSORS), HIDDEN_UNITS, len(classes)],
+        LinearSVC(maxIter=15, regParam=0.01, tol=1e-3),
+    )
     models = fit_all(readings.where(is_training).select("features", "target"), {
         "logistic": LogisticRegression(labelCol="target", family="multinomial", maxIter=50, tol=1e-4),
         "svm": OneVsRest(classifier=margin_classifier, labelCol="target", parallelism=CONCURRENT_JOBS),
@@ -54,12 +57,14 @@ def sensor_condition_classifier(spark: SparkSession, data_dir: str, output_dir:
         return F.struct(class_at(position_of_max(scores), classes).alias("predicted"), confidence.alias("confidence"))
 
     # The one-against-the-rest model would score in row-wise Python; its margins are plain linear expressions.
-    margins = F.array(*(linear_combination(SENSORS, own.coefficients.toArray(), own.intercept) for own in models["svm"].models))
-    judged = readings.withColumn("svm", verdict(margins, F.lit(None).cast("double")))
+    margins = F.array(
+        *(linear_combination(SENSORS, own.coefficients.toArray(), own.intercept) for own in models["svm"].models)
+    )
+    scored = readings.withColumn("svm", verdict(margins, F.lit(None).cast("double")))
     for name in ("logistic", "network"):
-        judged = with_output(judged, models[name], name, verdict(probabilities(), F.array_max(probabilities())))
+        scored = with_output(scored, models[name], name, verdict(probabilities(), F.array_max(probabilities())))
     keep = ["reading_id", "is_test", "label"]
-    verdicts = melt(materialize(judged.select(*keep, *models)), list(models), keep, into=("model", "verdict"))
+    verdicts = melt(materialize(scored.select(*keep, *models)), list(models), keep, into=("model", "verdict"))
     verdicts = verdicts.select("reading_id", "model", "is_test", "label", "verdict.*")
 
     share = F.col("count") / F.sum("count").over(Window.partitionBy("is_test"))

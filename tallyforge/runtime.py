@@ -58,10 +58,10 @@ def partition_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Put every core to work on an input of few files. An input of many files is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else partition_by(rows, *keys)
+def spread(scanned: DataFrame, *keys: str | Column) -> DataFrame:
+    """Put every core to work on a small scan, whose rows often lie in one split. A large scan is not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() > cores else scanned.repartition(cores, *keys)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

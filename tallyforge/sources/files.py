@@ -11,7 +11,9 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_NULL_MARK = "\uffff"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, *, header: bool = True, sep: str = ",", **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, *, header: bool = True, sep: str = ",", **options
+) -> DataFrame:
     """Read a delimited file, a folder or a glob of them.
 
     Pass ``multiLine=True`` if values hold line breaks; such files cannot be split between tasks.

@@ -1,13 +1,14 @@
 """Figures that are kept up to date while rows arrive.
 
-These jobs set no watermark, so a row counts however late it comes. Their state is one small record per row of
-the result, which grows with the calendar and not with the traffic.
+By default a row counts however late it comes. The state is then one small record per row of the result, which
+grows with the calendar but not with the traffic. A job that runs for good should be given a ``lateness`` such as
+"1 hour": it then forgets the periods older than that, and ignores rows that still arrive for them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.calendar import day_of, epoch_minute, from_epoch_minute
+from tallyforge.functions.calendar import day_of, epoch_micros, from_epoch_micros
 from tallyforge.functions.numeric import finite
 from tallyforge.plans.weather.readings import STORED_PER_UNIT, without_markers
 from tallyforge.sources.outputs import JobOutput
@@ -17,7 +18,9 @@ from tallyforge.streaming.runner import keep_current
 JOB_BUCKETS = 4
 
 
-def stream_kpi_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_kpi_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The loans, defaults, mean tenure and mean amount of each job group, kept in the table ``kpis``."""
     kpis = stream_table(spark, data_dir, "loans").where(F.isnotnull("job")).groupBy("job").agg(
         F.count("*").alias("loan_count"),
@@ -29,27 +32,55 @@ def stream_kpi_dashboard(spark: SparkSession, data_dir: str, output_dir: str | N
     return keep_current(kpis, ["job"], "bucket", JobOutput(spark, "stream_kpi_dashboard", output_dir), "kpis", interval)
 
 
-def stream_traffic_minutes(spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def _with_event_time(rows: DataFrame, clock: str, lateness: str | None) -> DataFrame:
+    """Add ``event_time``, the clock reading taken as UTC, because a watermark needs an instant."""
+    timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(clock)))
+    return timed.withWatermark("event_time", lateness) if lateness else timed
+
+
+def _window_start() -> Column:
+    return from_epoch_micros(F.unix_micros("window.start"))
+
+
+def stream_traffic_minutes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    lateness: str | None = None,
+) -> DataFrame:
     """Packets, bytes and the largest frame per capture and minute of event time, kept in the table ``minutes``."""
-    minute_start = from_epoch_minute(epoch_minute("captured_at")).alias("minute_start")
-    minutes = stream_table(spark, data_dir, "packets").groupBy("capture", minute_start).agg(
+    packets = _with_event_time(stream_table(spark, data_dir, "packets"), "captured_at", lateness)
+    totals = packets.groupBy("capture", F.window("event_time", "1 minute")).agg(
         F.count("*").alias("packet_count"),
         F.sum("frame_bytes").alias("byte_count"),
         F.max("frame_bytes").alias("largest_frame"),
     )
-    minutes, output = minutes.withColumn("day", day_of("minute_start")), JobOutput(spark, "stream_traffic_minutes", output_dir)
+    minutes = totals.select(
+        "capture", _window_start().alias("minute_start"), *totals.columns[2:], day_of(_window_start()).alias("day")
+    )
+    output = JobOutput(spark, "stream_traffic_minutes", output_dir)
     return keep_current(minutes, ["capture", "minute_start"], "day", output, "minutes", interval)
 
 
 def stream_sliding_temperature(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None, days: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    lateness: str | None = None,
+    days: int = 12,
 ) -> DataFrame:
     """Each station's mean temperature over twelve days from every midnight, kept in the table ``windows``."""
     readings = without_markers(stream_table(spark, data_dir, "weather_readings")).dropna(subset="temperature")
-    day, key = day_of("observed_at"), ["station_wban", "window_start"]
-    windows = readings.withColumn("window_start", F.explode(F.array(*(F.date_sub(day, back) for back in range(days)))))
-    windows = windows.groupBy(*key).agg(
-        F.count("*").alias("readings"), (F.avg("temperature") / STORED_PER_UNIT["temperature"]).alias("mean_temperature")
+    window = F.window("event_time", f"{days} days", "1 day")
+    totals = _with_event_time(readings, "observed_at", lateness).groupBy("station_wban", window).agg(
+        F.count("*").alias("readings"),
+        (F.avg("temperature") / STORED_PER_UNIT["temperature"]).alias("mean_temperature"),
+    )
+    start = day_of(_window_start())
+    windows = totals.select(
+        "station_wban", start.alias("window_start"), *totals.columns[2:], F.trunc(start, "month").alias("month")
     )
-    windows, output = windows.withColumn("month", F.trunc("window_start", "month")), JobOutput(spark, "stream_sliding_temperature", output_dir)
-    return keep_current(windows, key, "month", output, "windows", interval)
+    output = JobOutput(spark, "stream_sliding_temperature", output_dir)
+    return keep_current(windows, ["station_wban", "window_start"], "month", output, "windows", interval)

@@ -75,12 +75,18 @@ def stream_flow_meter(
         arrived = output.table(f"packet_log/batch={batch_id}", batch)
         if not exists(spark, table.path):
             return _summarise(arrived, timeouts)
-        return _revisions(arrived, spark.read.schema(arrived.schema).parquet(output.path("packet_log")), table.read(), timeouts)
+        return _revisions(
+            arrived, spark.read.schema(arrived.schema).parquet(output.path("packet_log")), table.read(), timeouts
+        )
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.merge_computed(partial(changes, batch, batch_id), batch_id)
 
-    run_stream(conversation_packets(stream_table(spark, data_dir, "packets")).writeStream.foreachBatch(deliver), output, interval)
+    run_stream(
+        conversation_packets(stream_table(spark, data_dir, "packets")).writeStream.foreachBatch(deliver),
+        output,
+        interval,
+    )
     return table.read().where("is_current").select(
         "flow_id",
         from_epoch_micros("first_micros").alias("first_at"),

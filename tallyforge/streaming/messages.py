@@ -33,7 +33,13 @@ def ingest_messages(
 
 
 def follow_message_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, subscription: str = SUBSCRIPTION, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: str = SUBSCRIPTION,
+    interval: str | None = None,
 ) -> DataFrame:
     """Store the good messages that a broker bridge drops into a folder as Parquet files."""
-    return ingest_messages(spark.readStream.schema(MESSAGE_SCHEMA).parquet(data_dir), output_dir, subscription, interval)
+    return ingest_messages(
+        spark.readStream.schema(MESSAGE_SCHEMA).parquet(data_dir), output_dir, subscription, interval
+    )

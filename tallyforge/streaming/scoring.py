@@ -18,7 +18,9 @@ def train_default_model(loans: DataFrame) -> PipelineModel:
     """A logistic regression for default that fills gaps itself, with the medians of the settled loans."""
     training = with_class_index(loans.where(is_settled()), "bad", [0, 1])
     assembler = gap_filling_assembler(NUMBERS, column_medians(training, NUMBERS))
-    return Pipeline(stages=[*assembler.stages, LogisticRegression(labelCol="target", regParam=1e-4, tol=1e-5)]).fit(training)
+    return Pipeline(
+        stages=[*assembler.stages, LogisticRegression(labelCol="target", regParam=1e-4, tol=1e-5)]
+    ).fit(training)
 
 
 def replies(requests: DataFrame, model: PipelineModel) -> DataFrame:

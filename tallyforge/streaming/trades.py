@@ -33,10 +33,14 @@ def track_positions(bars: DataFrame) -> DataFrame:
     The state is one position per instrument.
     """
     groups = bars.withColumn("group", floor_divide("user_id", INSTRUMENTS_PER_STATE)).groupBy("group")
-    return groups.applyInPandasWithState(_trade_group, TRADED_BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return groups.applyInPandasWithState(
+        _trade_group, TRADED_BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def follow_price_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def follow_price_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Trade on the daily bars that arrive in a folder as Parquet files, appending each to the table ``trades``."""
     traded = track_positions(spark.readStream.schema(BAR_SCHEMA).parquet(data_dir))
     trades = append_to_table(traded, JobOutput(spark, "follow_price_bars", output_dir), "trades", interval)

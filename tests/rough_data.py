@@ -46,7 +46,19 @@ HOT = {
 }
 
 # Awkward text, made up for the tests.
-ODD_TEXTS = ["", " ", "none", "All", " Éa_b  c ", 'say "hi", ok; \\N', "tab\there", "two\nlines", "日本語 😀", "#x", "it's {a}"]
+ODD_TEXTS = [
+    "",
+    " ",
+    "none",
+    "All",
+    " Éa_b  c ",
+    'say "hi", ok; \\N',
+    "tab\there",
+    "two\nlines",
+    "日本語 😀",
+    "#x",
+    "it's {a}",
+]
 
 # The first does not exist on clocks with North American daylight saving.
 ODD_TIMES = [datetime(2023, 3, 12, 2, 30, 0, 999_999), datetime(1969, 12, 31, 23, 59, 59, 500_000)]

@@ -56,7 +56,9 @@ def _is_close(a: object, b: object, tolerance: float) -> bool:
     return a == b
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8
+) -> None:
     """Compare rows in any order, allowing for floating-point error."""
     actual = records(actual.toArrow()) if isinstance(actual, DataFrame) else list(actual)
     expected = list(expected)
@@ -72,7 +74,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
+    ]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -1,6 +1,7 @@
 """Clusterings against brute force, or against the conditions that a good clustering meets."""
 
 import math
+from collections import Counter
 from itertools import permutations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tallyforge.models import density
-from tallyforge.models.cluster_scores import agreement
+from tallyforge.models.agreement import agreement
 from tallyforge.plans import listings, loans
 from tallyforge.plans.loans.segments import PLANE, PROFILE, TENURE
 from tallyforge.runtime import small_table
@@ -44,15 +45,22 @@ def lloyd_inertia(points, k, seed):
 def test_segments_are_a_good_local_optimum(spark, data):
     points, found = standardised(data, PROFILE), by_loan(loans.kmeans_borrower_segments(spark, data))
     squares = squared_distances(points, points.groupby(found["cluster"]).mean())
-    assert found["cluster"].unique().tolist() == [0, 1, 2] and (squares.argmin(axis=1) == found["cluster"]).mean() >= 0.99
+    assert (
+        found["cluster"].unique().tolist() == [0, 1, 2] and (squares.argmin(axis=1) == found["cluster"]).mean() >= 0.99
+    )
     np.testing.assert_allclose(found["distance"] ** 2, squares[range(len(points)), found["cluster"]], atol=1e-9)
     assert (found["distance"] ** 2).sum() <= 1.15 * min(lloyd_inertia(points, 3, seed) for seed in range(8))
     outcomes = load(data, "loans").set_index("loan_id")["bad"].loc[found.index].groupby(found["cluster"])
-    np.testing.assert_allclose(found[["cluster_size", "default_rate"]].T, [outcomes.transform("size"), outcomes.transform("mean")])
+    np.testing.assert_allclose(
+        found[["cluster_size", "default_rate"]].T, [outcomes.transform("size"), outcomes.transform("mean")]
+    )
 
 
 def test_elbow_sweep(spark, data):
-    points, found = standardised(data, PROFILE), frame(loans.kmeans_elbow_sweep(spark, data)).sort_values(["k", "cluster"])
+    points, found = (
+        standardised(data, PROFILE),
+        frame(loans.kmeans_elbow_sweep(spark, data)).sort_values(["k", "cluster"]),
+    )
     assert len(found) == 55 and (found.groupby("k")["inertia"].max().pct_change().dropna() <= 0.02).all()
     for _, own in found.groupby("k"):
         squares = squared_distances(points, np.stack(own["centre"]))
@@ -64,13 +72,19 @@ def test_elbow_sweep(spark, data):
 
 def test_silhouette_sweep_finds_the_planted_number_of_groups(spark, tmp_path):
     chance = np.random.default_rng(0)
-    rows = [{"loan_id": n, **dict(zip(PROFILE, 20 * np.roll([1, 1, 0, 0, 0, 0], 2 * n) + chance.normal(size=6)))} for n in range(150)]
+    rows = [
+        {"loan_id": n, **dict(zip(PROFILE, 20 * np.roll([1, 1, 0, 0, 0, 0], 2 * n) + chance.normal(size=6)))}
+        for n in range(150)
+    ]
     found = loans.kmeans_silhouette_sweep(spark, write_table(tmp_path, "loans", rows), max_k=4)
     assert_same_rows(found.select("k", "is_best"), [(2, False), (3, True), (4, False)])
 
 
 def test_two_distinct_borrowers_make_two_clusters(spark, tmp_path):
-    rows = [{"loan_id": n, "reason": "r", "job": "j", **dict.fromkeys(PROFILE, 0.1), "clage": float(n > 2)} for n in range(60)]
+    rows = [
+        {"loan_id": n, "reason": "r", "job": "j", **dict.fromkeys(PROFILE, 0.1), "clage": float(n > 2)}
+        for n in range(60)
+    ]
     data_dir = write_table(tmp_path, "loans", rows)
     assert by_loan(loans.kmeans_borrower_segments(spark, data_dir))["cluster"].tolist() == [0] * 3 + [1] * 57
     assert sorted(frame(loans.kmeans_elbow_sweep(spark, data_dir, max_k=4))["cluster_size"]) == [3, 57, 60]
@@ -79,7 +93,10 @@ def test_two_distinct_borrowers_make_two_clusters(spark, tmp_path):
 
 
 def test_hierarchy_splits_one_cluster_per_level(spark, data):
-    points, found = standardised(data, PLANE), by_loan(loans.divisive_cluster_hierarchy(spark, data)).assign(cluster_1=0)
+    points, found = (
+        standardised(data, PLANE),
+        by_loan(loans.divisive_cluster_hierarchy(spark, data)).assign(cluster_1=0),
+    )
     for count in range(2, 6):
         before, after = found[f"cluster_{count - 1}"], found[f"cluster_{count}"]
         assert sorted(after.unique()) == list(range(count)) and len(set(zip(before, after))) == count
@@ -109,11 +126,17 @@ def test_k_modes(spark, data, tmp_path):
 
 
 def test_k_prototypes(spark, data):
-    points, found = standardised(data, TENURE, ["reason", "job"]), by_loan(loans.kprototypes_borrower_clusters(spark, data))
+    points, found = (
+        standardised(data, TENURE, ["reason", "job"]),
+        by_loan(loans.kprototypes_borrower_clusters(spark, data)),
+    )
     records = load(data, "loans").set_index("loan_id").loc[points.index, ["reason", "job"]]
     assert_modes_are_most_frequent(found, records, ["reason", "job"])
     modes = found.groupby("cluster")[["mode_reason", "mode_job"]].first().to_numpy()
-    costs = squared_distances(points, points.groupby(found["cluster"]).mean()) + 0.5 * (records.to_numpy()[:, None] != modes).sum(axis=2)
+    costs = (
+        squared_distances(points, points.groupby(found["cluster"]).mean())
+        + 0.5 * (records.to_numpy()[:, None] != modes).sum(axis=2)
+    )
     np.testing.assert_allclose(found["cost"], costs[range(len(found)), found["cluster"]], atol=1e-9)
     assert len(modes) == 3 and (costs.argmin(axis=1) == found["cluster"]).mean() >= 0.99
 
@@ -134,11 +157,22 @@ def test_density_clusters(spark, data):
     assert_same_rows(loans.density_clusters(spark, data), dbscan_by_all_pairs(points.index, points, 8, 4))
 
 
+def test_radius_sweep(spark, small):
+    points, expected = borrower_map(small)[PLANE], []
+    for radius in (0.5, 13.0):
+        sizes = Counter(cluster for *_, cluster in dbscan_by_all_pairs(points.index, points, radius, 4))
+        noise = sizes.pop(-1)
+        expected.append((radius, len(sizes), max(sizes.values(), default=None), noise))
+    assert_same_rows(loans.density_radius_sweep(spark, small, radii=(0.5, 13.0)), expected)
+
+
 def test_crowded_cells_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(density, "POINTS_PER_PART", 2)
     monkeypatch.setattr(density, "DIRECTIONS", [(1, 0)])
     points = np.random.default_rng(1).uniform(-15, 15, (1300, 2)).round(1)
-    table = small_table(spark, ((number, *point) for number, point in enumerate(points.tolist())), "id bigint, x double, y double")
+    table = small_table(
+        spark, ((number, *point) for number, point in enumerate(points.tolist())), "id bigint, x double, y double"
+    )
     assert_same_rows(density.dbscan(table, 1.0, 4), dbscan_by_all_pairs(np.arange(1300), points, 1.0, 4))
 
 
@@ -149,7 +183,10 @@ def test_neighbour_distances(spark, data):
 
 
 def test_similar_borrowers_are_nearly_always_the_nearest(spark, data):
-    points, found = standardised(data, PROFILE), frame(loans.approx_nearest_borrowers(spark, data)).sort_values(["loan_id", "place"])
+    points, found = (
+        standardised(data, PROFILE),
+        frame(loans.approx_nearest_borrowers(spark, data)).sort_values(["loan_id", "place"]),
+    )
     distances = np.sqrt(squared_distances(points, points))
     own, other = (points.index.get_indexer(found[name]) for name in ("loan_id", "neighbour_id"))
     assert len(set(zip(own, other))) == 5 * len(points) and (own != other).all()
@@ -161,8 +198,15 @@ def test_similar_borrowers_are_nearly_always_the_nearest(spark, data):
 def test_quality_scores(spark, data):
     points = borrower_map(data).dropna(subset="job")
     members = pd.get_dummies(points["job"])
-    sums = pd.DataFrame(np.sqrt(squared_distances(points[PLANE], points[PLANE])) @ members.to_numpy(float), members.index, members.columns)
-    own, other = (sums / (members.sum() - 1)).where(members).max(axis=1), (sums / members.sum()).mask(members).min(axis=1)
+    sums = pd.DataFrame(
+        np.sqrt(squared_distances(points[PLANE], points[PLANE])) @ members.to_numpy(float),
+        members.index,
+        members.columns,
+    )
+    own, other = (
+        (sums / (members.sum() - 1)).where(members).max(axis=1),
+        (sums / members.sum()).mask(members).min(axis=1),
+    )
     silhouettes = ((other - own) / np.maximum(own, other)).fillna(0)
     means, groups = points.groupby("job")[PLANE].transform("mean"), members.shape[1]
     between, within = (((means - around) ** 2).to_numpy().sum() for around in (points[PLANE].mean(), points[PLANE]))
@@ -175,7 +219,10 @@ def test_quality_scores(spark, data):
 
 def information(first, second):
     joint = pd.Series(zip(first, second)).value_counts(normalize=True)
-    return sum(share * math.log(share * len(first) ** 2 / (first.count(a) * second.count(b))) for (a, b), share in joint.items())
+    return sum(
+        share * math.log(share * len(first) ** 2 / (first.count(a) * second.count(b)))
+        for (a, b), share in joint.items()
+    )
 
 
 def test_agreement_against_all_reassignments(spark):
@@ -186,7 +233,10 @@ def test_agreement_against_all_reassignments(spark):
         return sum(math.comb(count, 2) for count in pd.Series(zip(a, b)).value_counts())
 
     def adjusted(measure):
-        chance, best = np.mean([measure(first, shuffle) for shuffle in shuffles]), (measure(first, first) + measure(second, second)) / 2
+        chance, best = (
+            np.mean([measure(first, shuffle) for shuffle in shuffles]),
+            (measure(first, first) + measure(second, second)) / 2,
+        )
         return (measure(first, second) - chance) / (best - chance)
 
     normalized = 2 * information(first, second) / (information(first, first) + information(second, second))
@@ -197,4 +247,6 @@ def test_agreement_against_all_reassignments(spark):
 @pytest.mark.parametrize(("brands", "websites"), [("aaa", "xxx"), ("abc", "xyz"), ("aab", "yyx")])
 def test_equal_groupings_agree_fully(spark, tmp_path, brands, websites):
     rows = [{"brand": brand, "website": website} for brand, website in zip([*brands, None], websites + "x")]
-    assert_same_rows(listings.cluster_agreement_scores(spark, write_table(tmp_path, "car_listings", rows)), [(3, 1.0, 1.0, 1.0)])
+    assert_same_rows(
+        listings.cluster_agreement_scores(spark, write_table(tmp_path, "car_listings", rows)), [(3, 1.0, 1.0, 1.0)]
+    )

@@ -20,7 +20,9 @@ def test_scorecard_rerun_replaces_both_outputs(spark, small, rough, tmp_path):
     marketplace.supplier_scorecard(spark, rough, str(tmp_path))
     companies = marketplace.supplier_scorecard(spark, small, str(tmp_path)).count()
     everything = pd.read_parquet(tmp_path / "all_scores")
-    assert len(everything) == everything["company_id"].nunique() == companies == len(pd.read_parquet(tmp_path / "scores"))
+    assert (
+        len(everything) == everything["company_id"].nunique() == companies == len(pd.read_parquet(tmp_path / "scores"))
+    )
     assert {"cas_list", "product_count", "market_offers"} <= set(everything)
 
 
@@ -41,7 +43,10 @@ def test_item_sets_from_basket_files(spark, tmp_path):
     found = marketplace.frequent_substance_sets(spark, "", str(tmp_path), basket_path=str(tmp_path / "baskets.txt"))
     expected = {"a": 2, "b": 2, "c": 2, "a b": 2, "a c": 1, "b c": 1, "a b c": 1}
     assert_same_rows(found.select("itemset", "basket_count"), expected.items())
-    assert sorted(line for part in tmp_path.glob("itemsets/*.txt") for line in part.read_text().splitlines()) == sorted(expected)
+    assert (
+        sorted(line for part in tmp_path.glob("itemsets/*.txt") for line in part.read_text().splitlines())
+        == sorted(expected)
+    )
 
 
 def test_cleaning_twice_leaves_the_clean_table_alone(spark, small, tmp_path):
@@ -58,7 +63,14 @@ def test_pruned_table_keeps_all_rows(spark, small, tmp_path):
 
 
 def test_pages_are_read_like_a_line_by_line_search_would(spark, medium):
-    labels = {"10": "Like New", "9.9": "Like New", "9.75": "Like New", "9.5": "Like New", "9.25": "Excellent", "9": "Excellent"}
+    labels = {
+        "10": "Like New",
+        "9.9": "Like New",
+        "9.75": "Like New",
+        "9.5": "Like New",
+        "9.25": "Excellent",
+        "9": "Excellent",
+    }
     labels |= {"8.75": "Good", "8.5": "Good", "8": "Good", "8.25": "Fair", "7.75": "Fair", ".": "New"}
 
     def read(listing_id, page):
@@ -67,10 +79,14 @@ def test_pages_are_read_like_a_line_by_line_search_would(spark, medium):
             return html.unescape(re.sub("<.*?>", "", found[which])).strip() if found else None
 
         price = (find('itemprop="price" content="(.*?)"') or "").split(".")[0]
-        colour, gearbox = (find(rf'{label}:</div>\s*<div class="value">(.*?)</div>', -1) for label in ("Colour", "Gearbox"))
+        colour, gearbox = (
+            find(rf'{label}:</div>\s*<div class="value">(.*?)</div>', -1) for label in ("Colour", "Gearbox")
+        )
         grade = (find('<span class="condition">(.*?)</span>') or "").split("/")[0].split("(")[-1]
         title, link = find('og:title" content="(.*?)"'), find("<a .*?>(.*?)</a>")
-        return listing_id, title, int(price) if price.isdigit() else None, colour, gearbox, link, labels.get(grade, "Sealed")
+        return listing_id, title, int(price) if price.isdigit() else None, colour, gearbox, link, labels.get(
+            grade, "Sealed"
+        )
 
     pages = load(medium, "car_listings")[["listing_id", "page_html"]].dropna()
     assert_same_rows(listings.listing_page_extract(spark, medium), [read(*page) for page in pages.values])
@@ -90,7 +106,10 @@ def test_feeds_are_merged_without_reposts(spark, tmp_path):
 
 
 def test_capture_logs_are_labelled_by_folder(spark, tmp_path):
-    for folder, lines in {"clean": ["1;{};a;b;;;1;;60;", "2;{};a;b;5;6;6;;40;2"], "malicious": ["3;{};;;;;;ARP;42;"]}.items():
+    for folder, lines in {
+        "clean": ["1;{};a;b;;;1;;60;", "2;{};a;b;5;6;6;;40;2"],
+        "malicious": ["3;{};;;;;;ARP;42;"],
+    }.items():
         (tmp_path / folder).mkdir()
         for number, line in enumerate(lines):
             (tmp_path / folder / f"{number}.log").write_text(line.format("2023-02-14 08:00:00.000001"))
@@ -106,7 +125,9 @@ def test_firm_responses_become_a_typed_table(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("job", "name"), [(activity.redial_counters, "call_log"), (activity.trade_position_replay, "bars")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(activity.redial_counters, "call_log"), (activity.trade_position_replay, "bars")]
+)
 def test_sheets_hold_the_returned_rows(spark, small, tmp_path, job, name):
     result = job(spark, small, str(tmp_path))
     assert load_csv(tmp_path / name)[result.columns].shape == frame(result).shape

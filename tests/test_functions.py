@@ -46,11 +46,15 @@ def test_row_statistics_skip_nulls(spark):
 
 def test_error_measures_handle_zeros_and_constants(spark):
     rows = small_table(spark, [(0.0, 0.0, 0.1), (10.0, 5.0, 0.1), (20.0, 30.0, 0.1)], "a double, p double, c double")
-    found = rows.agg(mape("a", "p"), smape("a", "p"), r_squared("a", "p"), r_squared("c", "p"), pearson("c", "a")).first()
+    found = rows.agg(
+        mape("a", "p"), smape("a", "p"), r_squared("a", "p"), r_squared("c", "p"), pearson("c", "a")
+    ).first()
     assert tuple(found) == pytest.approx((50.0, (200 / 3 + 40) / 3, 1 - 125 / 200, None, None))
 
 
-@pytest.mark.parametrize(("grain", "frequency"), [("day", "D"), ("week_mon", "W-MON"), ("week_sun", "W-SUN"), ("month", "M")])
+@pytest.mark.parametrize(
+    ("grain", "frequency"), [("day", "D"), ("week_mon", "W-MON"), ("week_sun", "W-SUN"), ("month", "M")]
+)
 def test_periods_end_where_pandas_labels_them(check, grain, frequency):
     days = pd.date_range("1969-12-20", "1970-01-12").append(pd.date_range("2024-02-24", "2024-03-12"))
     expected = {day.date(): day.to_period(frequency).end_time.date() for day in days}
@@ -58,24 +62,39 @@ def test_periods_end_where_pandas_labels_them(check, grain, frequency):
 
 
 def test_minutes_ignore_daylight_saving(check):
-    cases = {datetime(2023, 3, 12, 2, 30, 59): "2023-03-12 02:30:00", datetime(1969, 12, 31, 23, 59, 1): "1969-12-31 23:59:00"}
+    cases = {
+        datetime(2023, 3, 12, 2, 30, 59): "2023-03-12 02:30:00",
+        datetime(1969, 12, 31, 23, 59, 1): "1969-12-31 23:59:00",
+    }
     check(calendar.from_epoch_minute(calendar.epoch_minute("x")).cast("string"), "timestamp_ntz", cases)
 
 
 def test_numbers_are_read_strictly(check):
-    check(parsing.plain_number("x"), "string", {"12": 12.0, "1.5": 1.5, "1.": None, "-1": None, "1e3": None, "7\n": None, "٣": None})
+    check(
+        parsing.plain_number("x"),
+        "string",
+        {"12": 12.0, "1.5": 1.5, "1.": None, "-1": None, "1e3": None, "7\n": None, "٣": None},
+    )
     abbreviations = {"921": 921, "64.9k": 64_900, "3.2M": 3_200_000, "1.0005k": 1001, "2.5": 3, "5K": None, "k": None}
     check(parsing.abbreviated_number("x"), "string", abbreviations)
 
 
 def test_dates_and_durations(check):
-    dates = {"24May21": date(2021, 5, 24), "01jAN69": date(1969, 1, 1), "29Feb68": date(2068, 2, 29), "31Feb21": None, "1May21": None}
+    dates = {
+        "24May21": date(2021, 5, 24),
+        "01jAN69": date(1969, 1, 1),
+        "29Feb68": date(2068, 2, 29),
+        "31Feb21": None,
+        "1May21": None,
+    }
     check(parsing.compact_date("x"), "string", dates)
     check(parsing.duration_in_years("x"), "string", {"7yrs3mths": 7.25, "6mths": 0.5, "1yr": 1.0, "N.A": None})
 
 
 def test_text_tidying(check):
-    check(strings.strip_characters("x", leading="$", trailing="/yr"), "string", {"$$9/yr": "9", "ferry": "fe", " 1": " 1"})
+    check(
+        strings.strip_characters("x", leading="$", trailing="/yr"), "string", {"$$9/yr": "9", "ferry": "fe", " 1": " 1"}
+    )
     check(strings.title_case("x"), "string", {"gT  line-x éCO": "Gt  Line-x Éco", "": "", None: None})
     check(strings.list_items("x", ";"), "string", {"a; b;;a ": ["a", "b"], "": []})
     sections = {"https://h/IT-es?q=1/x": "it-es?q=1", "h/it": "", "https://h": "", "https://h//it": "", None: ""}
@@ -83,13 +102,29 @@ def test_text_tidying(check):
 
 
 def test_tokens_and_sentences(check):
-    check(words.ngrams(words.tokens("x"), 2), "string", {"Ünï a b_2, ZU\nda": ["ünï b_2", "b_2 zu", "zu da"], "one": [], "": []})
+    check(
+        words.ngrams(words.tokens("x"), 2),
+        "string",
+        {"Ünï a b_2, ZU\nda": ["ünï b_2", "b_2 zu", "zu da"], "one": [], "": []},
+    )
     check(words.sentences("x"), "string", {" A. b!\v\nc\nd?e. ": ["A.", "b!", "c\nd?e."], " \n": []})
 
 
 def test_only_whole_json_objects_pass_and_members_keep_their_types(spark):
     # The broken documents are made up for the test.
-    broken = ['{"k": 1', '{"k": 1} x', '{"k": 1},{"k": 2}', "[1]", "null", "", "{'k': 1}", '{"k": NaN}', '[{"k": 1}]', "7", None]
+    broken = [
+        '{"k": 1',
+        '{"k": 1} x',
+        '{"k": 1},{"k": 2}',
+        "[1]",
+        "null",
+        "",
+        "{'k': 1}",
+        '{"k": NaN}',
+        '[{"k": 1}]',
+        "7",
+        None,
+    ]
     whole = {
         '{"k": -7}': (-7, -7.0, None),
         ' {"k": 1.0} ': (None, 1.0, None),
@@ -100,7 +135,9 @@ def test_only_whole_json_objects_pass_and_members_keep_their_types(spark):
         "{}": (None, None, None),
     }
     rows = small_table(spark, ((text, text) for text in [*broken, *whole]), "given string, text string")
-    found = with_json_members(rows, "text", "k variant").select("given", json_integer("k"), json_number("k"), json_text("k"))
+    found = with_json_members(rows, "text", "k variant").select(
+        "given", json_integer("k"), json_number("k"), json_text("k")
+    )
     assert {row[0]: row[1:] for row in found.collect()} == whole
 
 
@@ -119,7 +156,7 @@ def test_html_values_follow_the_last_label(check):
     label = '<div class="label">Colour:</div>'
     pages = {
         f'{label}<div class="value">Red</div>{label}\n<div class="wide value"> <b>Blue</b>&nbsp;</div>': "Blue",
-        '<div class="label"> <i>Colour:</i> </div><div class="value"><div>Dark</div> green</div><div>x</div>': "Dark green",
+        '<div class="label"> <i>Colour:</i> </div><div class="value"><div>Sea</div> green</div>x': "Sea green",
         f'{label}<div class="value">Red</div><!-- {label}<div class="value">Old</div> -->': "Red",
         f'{label}<div class="value">{"<br>" * 20_000}long': "long",
         label: None,
@@ -134,7 +171,17 @@ def test_normal_quantile_has_double_precision(check):
 
 def test_correlation_p_values_match_closed_forms(check):
     strengths = [0.0, 0.1, -0.6, 0.999, 1.0]
-    check(correlation_p_value("x", F.lit(3)), "double", {r: pytest.approx(2 * math.acos(abs(r)) / math.pi) for r in strengths})
-    check(correlation_p_value("x", F.lit(4)), "double", {None: None} | {r: pytest.approx(1 - abs(r)) for r in strengths})
+    check(
+        correlation_p_value("x", F.lit(3)),
+        "double",
+        {r: pytest.approx(2 * math.acos(abs(r)) / math.pi) for r in strengths},
+    )
+    check(
+        correlation_p_value("x", F.lit(4)), "double", {None: None} | {r: pytest.approx(1 - abs(r)) for r in strengths}
+    )
     # With 60 degrees of freedom, 5% of Student's t lies beyond 2.000298.
-    check(correlation_p_value("x", F.lit(62)), "double", {2.000298 / math.hypot(2.000298, 60**0.5): pytest.approx(0.05, rel=1e-5)})
+    check(
+        correlation_p_value("x", F.lit(62)),
+        "double",
+        {2.000298 / math.hypot(2.000298, 60**0.5): pytest.approx(0.05, rel=1e-5)},
+    )

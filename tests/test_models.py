@@ -1,4 +1,4 @@
-"""Trained models, judged on rows that they have not seen."""
+"""Trained models, tested on rows that they have not seen."""
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.models.boosting import boost_trees
 from tallyforge.models.features import gap_filling_assembler, with_class_index
-from tallyforge.models.forests import ForestSetting, judge_forests
+from tallyforge.models.forests import ForestSetting, evaluate_forests
 from tallyforge.operators.quantiles import column_medians
 from tallyforge.plans import loans, weather
 from tallyforge.plans.loans.book import NUMBERS, is_settled, read_loans
@@ -28,7 +28,9 @@ def commonest_share(labels):
 def test_default_models(spark, medium, outcomes, tmp_path):
     found = frame(loans.loan_default_models(spark, medium, str(tmp_path))).join(outcomes, on="loan_id")
     assert len(found) == 3 * len(outcomes) and (found["predicted"] == (found["score"] > 0.5)).all()
-    assert (found["split"] == np.select([found["bad"].isna(), found["loan_id"] % 10 < 3], ["open", "test"], "train")).all()
+    assert (
+        found["split"] == np.select([found["bad"].isna(), found["loan_id"] % 10 < 3], ["open", "test"], "train")
+    ).all()
     report = load_csv(tmp_path / "evaluation").groupby(["model", "split"])["accuracy"].max()
     for model, test in found[found["split"] == "test"].groupby("model"):
         assert area_under_roc(test["bad"], test["score"]) >= (0.6 if model == "tree" else 0.7)
@@ -62,7 +64,11 @@ def test_home_value_regressors(spark, medium):
 def test_a_deep_tree_cut_short_equals_the_shallow_tree(spark, rough):
     examples, held_out = materialize(read_loans(spark, rough).where(is_settled())), F.col("loan_id") % 3 == 0
     settings = [ForestSetting.single_tree("entropy", depth) for depth in (2, 4, 9)]
-    counts = frame(judge_forests(examples, NUMBERS, "bad", {0: held_out}, settings)).groupby(["max_depth", "is_held_out"])["correct"].sum()
+    counts = (
+        frame(evaluate_forests(examples, NUMBERS, "bad", {0: held_out}, settings))
+        .groupby(["max_depth", "is_held_out"])["correct"]
+        .sum()
+    )
     assembler = gap_filling_assembler(NUMBERS, column_medians(examples.where(~held_out), NUMBERS))
     vectors = assembler.transform(with_class_index(examples, "bad", [0, 1]))
     for setting in settings:
@@ -72,12 +78,23 @@ def test_a_deep_tree_cut_short_equals_the_shallow_tree(spark, rough):
 
 def test_tree_grid_search(spark, medium, outcomes, tmp_path):
     found, settled = frame(loans.tree_grid_search(spark, medium, str(tmp_path))), outcomes.dropna()
-    assert len(found) == 150 and (found["fold_loans"] == found["fold"].map(settled.groupby(settled.index % 5).size())).all()
+    assert (
+        len(found) == 150
+        and (found["fold_loans"] == found["fold"].map(settled.groupby(settled.index % 5).size())).all()
+    )
     shares = (found["correct"] / found["fold_loans"]).groupby([found["criterion"], found["max_depth"]])
-    np.testing.assert_allclose(found[["mean_accuracy", "std_accuracy"]].T, [shares.transform("mean"), shares.transform("std", ddof=0)])
+    np.testing.assert_allclose(
+        found[["mean_accuracy", "std_accuracy"]].T, [shares.transform("mean"), shares.transform("std", ddof=0)]
+    )
     best = found.loc[found["is_best"], "mean_accuracy"]
-    assert len(best) == 5 and best.min() == pytest.approx(found["mean_accuracy"].max()) and best.min() > commonest_share(settled)
-    assert PipelineModel.load(str(tmp_path / "best_model")).transform(read_loans(spark, medium)).count() == len(outcomes)
+    assert (
+        len(best) == 5
+        and best.min() == pytest.approx(found["mean_accuracy"].max())
+        and best.min() > commonest_share(settled)
+    )
+    assert (
+        PipelineModel.load(str(tmp_path / "best_model")).transform(read_loans(spark, medium)).count() == len(outcomes)
+    )
 
 
 def test_forest_searches_rank_their_settings(spark, small):
@@ -91,7 +108,10 @@ def test_forest_searches_rank_their_settings(spark, small):
 
 def test_more_trees_do_better_on_repeated_holdouts(spark, medium, outcomes):
     found, size = frame(loans.repeated_holdout_curve(spark, medium)), outcomes.count()
-    assert len(found) == 25 and set(zip(found["test_loans"], found["train_loans"])) == {(3 * size // 10, size - 3 * size // 10)}
+    assert (
+        len(found) == 25
+        and set(zip(found["test_loans"], found["train_loans"])) == {(3 * size // 10, size - 3 * size // 10)}
+    )
     curve = found.groupby("trees")["test_accuracy"].mean()
     np.testing.assert_allclose(found["mean_test_accuracy"], found["trees"].map(curve))
     assert curve[25] > max(commonest_share(outcomes), curve[1] - 0.02)
@@ -106,7 +126,10 @@ def test_the_most_correlated_feature_matters_most(spark, medium):
 
 def test_sky_classifiers(spark, medium, tmp_path):
     found = frame(weather.sensor_condition_classifier(spark, medium, str(tmp_path)))
-    assert (found["confidence"].isna() == (found["model"] == "svm")).all() and found["confidence"].dropna().between(0.2, 1).all()
+    assert (
+        (found["confidence"].isna() == (found["model"] == "svm")).all()
+        and found["confidence"].dropna().between(0.2, 1).all()
+    )
     for _, test in found[found["is_test"]].groupby("model"):
         assert (test["label"] == test["predicted"]).mean() >= commonest_share(test["label"]) + 0.1
     assert load_csv(tmp_path / "evaluation")["rows"].sum() == found["is_test"].sum()
@@ -125,8 +148,13 @@ def test_boosting_on_cells_equals_boosting_on_rows_wherever_the_cells_lie(spark)
     chance = np.random.default_rng(0)
     rows = pd.DataFrame(chance.normal(size=(3000, 2)), columns=["x", "y"])
     rows["target"] = np.digitize(rows["x"] * rows["y"] + chance.normal(size=3000) / 3, [-0.3, 0.3])
-    fetched, distributed = (boost_trees(spark.createDataFrame(rows), ["x", "y"], 3, 3, 2, limit) for limit in (10_000, 0))
-    bins, weights = np.column_stack([np.searchsorted(edges, rows[name]) for name, edges in zip("xy", fetched.edges)]), np.ones(3000)
+    fetched, distributed = (
+        boost_trees(spark.createDataFrame(rows), ["x", "y"], 3, 3, 2, limit) for limit in (10_000, 0)
+    )
+    bins, weights = (
+        np.column_stack([np.searchsorted(edges, rows[name]) for name, edges in zip("xy", fetched.edges)]),
+        np.ones(3000),
+    )
     for stage, twin in zip(fetched.stages, distributed.stages, strict=True):
         is_wrong = stage.leaf_classes[stage.nodes(bins)] != rows["target"]
         assert [stage.error, twin.error] == pytest.approx([np.average(is_wrong, weights=weights)] * 2)

@@ -25,7 +25,9 @@ from tests.support import assert_same_rows, frame
 @pytest.fixture(scope="module")
 def skewed(spark):
     chance = np.random.default_rng(0)
-    rows = pd.DataFrame({"key": chance.choice(["hot", None, "a", "b"], 6000, p=[0.6, 0.38, 0.01, 0.01]), "at": range(6000)})
+    rows = pd.DataFrame(
+        {"key": chance.choice(["hot", None, "a", "b"], 6000, p=[0.6, 0.38, 0.01, 0.01]), "at": range(6000)}
+    )
     rows["amount"] = chance.integers(-5, 9, len(rows))
     # Long runs of gaps, which cover whole blocks, lie at the start and in the middle.
     rows["sparse"] = rows["amount"].where((chance.random(len(rows)) < 0.1) & (rows["at"] // 1500 % 2 == 1))
@@ -44,7 +46,9 @@ def test_even_keys_are_left_to_a_plain_window(spark):
 
 def test_steps_carry_across_blocks(skewed):
     rows, ordered = skewed
-    steps = ordered.running_totals(total=F.col("amount")).previous(before=F.col("sparse")).following(after=F.col("sparse"))
+    steps = (
+        ordered.running_totals(total=F.col("amount")).previous(before=F.col("sparse")).following(after=F.col("sparse"))
+    )
     found, groups = frame(steps.rows).sort_values("at"), rows.groupby("key", dropna=False)
     np.testing.assert_array_equal(found["total"], groups["amount"].cumsum())
     np.testing.assert_array_equal(found["before"], groups["sparse"].transform(lambda values: values.ffill().shift(1)))
@@ -72,7 +76,9 @@ def test_quantiles_are_exact_for_awkward_distributions(spark, method):
     found = column_quantiles(rows, rows.columns, probabilities, midpoint=method == "midpoint")
     assert found.keys() == columns.keys()
     for name, values in columns.items():
-        np.testing.assert_allclose(found[name], np.quantile(values[np.isfinite(values)], probabilities, method=method), rtol=1e-14)
+        np.testing.assert_allclose(
+            found[name], np.quantile(values[np.isfinite(values)], probabilities, method=method), rtol=1e-14
+        )
 
 
 def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark):
@@ -81,7 +87,9 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark):
         session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     facts = session.range(200_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 997))
-    joined = lookup(facts, facts.groupBy("key").count(), ["key"]).agg(F.count("id"), F.max(F.col("id") + F.col("count")))
+    joined = lookup(facts, facts.groupBy("key").count(), ["key"]).agg(
+        F.count("id"), F.max(F.col("id") + F.col("count"))
+    )
     assert joined.collect() == [(200_000, 199_999 + 180_000)]
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -89,15 +97,25 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark):
 def test_nearness_join_keeps_each_row_once(spark):
     rows = [(key, at) for key in (1, 2, None) for at in range(-30, 30)] * 2
     others = [(1, -12), (1, -11), (1, 0), (1, 21), (None, 3), (2, None)]
-    found = semi_join_within(*(small_table(spark, side, "key int, at int") for side in (rows, others)), ["key"], "at", 4)
-    assert_same_rows(found, [(key, at) for key, at in rows if key == 1 and any(abs(at - near) <= 4 for near in (-12, -11, 0, 21))])
+    found = semi_join_within(
+        *(small_table(spark, side, "key int, at int") for side in (rows, others)), ["key"], "at", 4
+    )
+    assert_same_rows(
+        found, [(key, at) for key, at in rows if key == 1 and any(abs(at - near) <= 4 for near in (-12, -11, 0, 21))]
+    )
 
 
 def test_first_covering_band_with_overlapping_bands(spark):
     chance = np.random.default_rng(2)
-    bands = [(label, float(low), float(low + chance.choice([0, 1, 7, 90]))) for label, low in enumerate(chance.integers(0, 500, 40))]
+    bands = [
+        (label, float(low), float(low + chance.choice([0, 1, 7, 90])))
+        for label, low in enumerate(chance.integers(0, 500, 40))
+    ]
     values = [value / 2 for value in range(-10, 1300)]
-    found = first_covering_band(small_table(spark, zip(values * 2), "value double"), small_table(spark, bands, "label int, low double, high double"))
+    found = first_covering_band(
+        small_table(spark, zip(values * 2), "value double"),
+        small_table(spark, bands, "label int, low double, high double"),
+    )
     covering = {value: [label for label, low, high in bands if low <= value <= high] for value in values}
     assert_same_rows(found, [(value, min(labels)) for value, labels in covering.items() if labels])
 
@@ -107,8 +125,12 @@ def test_nearest_points_are_exact_with_copies_ties_and_outliers(spark, dimension
     chance = np.random.default_rng(3)
     points, queries = chance.integers(0, 40, (3000, dimensions)) * 1.0, chance.integers(-5, 45, (600, dimensions)) * 1.0
     points[:1000], queries[:200], points[-1], queries[-1] = points[0], queries[0], 1e7, -1e9
-    tables = (small_table(spark, enumerate(side.tolist()), "id bigint, position array<double>") for side in (queries, points))
-    found = nearest_points(*tables, dimensions, 4, broadcast_limit=broadcast_limit).select("id", F.col("neighbours.id").alias("ids"))
+    tables = (
+        small_table(spark, enumerate(side.tolist()), "id bigint, position array<double>") for side in (queries, points)
+    )
+    found = nearest_points(*tables, dimensions, 4, broadcast_limit=broadcast_limit).select(
+        "id", F.col("neighbours.id").alias("ids")
+    )
     distances = np.sqrt(((queries[:, None] - points) ** 2).sum(axis=2))
     assert_same_rows(found, enumerate(np.argsort(distances, axis=1, kind="stable")[:, :4].tolist()))
 
@@ -120,7 +142,9 @@ def test_fewer_points_than_asked_for(spark):
 
 
 def test_components_of_a_long_chain_and_a_star_by_contraction(spark):
-    edges = [(node, node + 1) for node in range(10, 400)] + [(999, node) for node in range(500, 700)] + [(3, 3), (-1, -2)]
+    edges = (
+        [(node, node + 1) for node in range(10, 400)] + [(999, node) for node in range(500, 700)] + [(3, 3), (-1, -2)]
+    )
     found = connected_components(small_table(spark, edges, "a bigint, b bigint"), edges_per_task=100)
     expected = [(node, 10) for node in range(10, 401)] + [(node, 500) for node in [*range(500, 700), 999]]
     assert_same_rows(found, [*expected, (-1, -2), (-2, -2)])
@@ -161,8 +185,13 @@ def _largest_matching(detections, annotations, tolerance):
 def test_matching_in_pieces_equals_augmenting_paths(spark, monkeypatch):
     monkeypatch.setattr(matching, "FACTORS_PER_PRODUCT", 7)
     chance = np.random.default_rng(4)
-    times = {(key, side): chance.integers(0, 3 * size, size).tolist() for (key, size), side in product(enumerate([400, 30, 2]), (True, False))}
-    events = small_table(spark, ((*group, at) for group in times for at in times[group]), "key int, is_detection boolean, at bigint")
+    times = {
+        (key, side): chance.integers(0, 3 * size, size).tolist()
+        for (key, size), side in product(enumerate([400, 30, 2]), (True, False))
+    }
+    events = small_table(
+        spark, ((*group, at) for group in times for at in times[group]), "key int, is_detection boolean, at bigint"
+    )
     expected = [(key, _largest_matching(times[key, True], times[key, False], 3)) for key in range(3)]
     assert_same_rows(matching.count_matches(events, ["key"], 3), expected)
 
@@ -173,7 +202,10 @@ def test_match_scores_of_three_recordings(spark):
     events = [(key, at, True) for key, own in enumerate(detected) for at in own]
     events += [(key, at, False) for key in range(3) for at in range(10, 70, 10)]
     scores = matching.match_scores(small_table(spark, events, "key int, at bigint, is_detection boolean"), ["key"], 1)
-    assert frame(scores)[["precision_score", "recall_score", "f_score"]].mean().tolist() == pytest.approx([31 / 45, 7 / 18, 304 / 693])
+    assert (
+        frame(scores)[["precision_score", "recall_score", "f_score"]].mean().tolist()
+        == pytest.approx([31 / 45, 7 / 18, 304 / 693])
+    )
 
 
 def test_samples_have_exact_sizes_whatever_the_partitioning(spark):
@@ -185,14 +217,19 @@ def test_samples_have_exact_sizes_whatever_the_partitioning(spark):
 
 
 def test_each_repeat_is_another_permutation(spark):
-    found = frame(with_shuffled(spark.range(400), "id", "id", "other", 2)).pivot(index="id", columns="repeat", values="other")
+    found = frame(with_shuffled(spark.range(400), "id", "id", "other", 2)).pivot(
+        index="id", columns="repeat", values="other"
+    )
     assert sorted(found[1]) == sorted(found[2]) == list(range(400))
     assert (found[1] == found[2]).mean() < 0.05 and abs(np.corrcoef(found.index, found[1])[0, 1]) < 0.2
 
 
 def test_reshaping_there_and_back(spark):
     wide = small_table(spark, [("a", 1, 2), ("b", 3, None)], "name string, x int, y int")
-    assert same_rows(reshape.widen(reshape.melt(wide, ["x", "y"], ["name"]), ["name"], "column_name", ["x", "y"], F.max("value")), wide)
+    assert same_rows(
+        reshape.widen(reshape.melt(wide, ["x", "y"], ["name"]), ["name"], "column_name", ["x", "y"], F.max("value")),
+        wide,
+    )
     assert not same_rows(wide, wide.union(wide))
     assert_same_rows(reshape.transpose(wide, [], "name", ["a", "b"]), [("x", 1, 3), ("y", 2, None)])
     assert reshape.columns_of_type(wide, StringType) == ["name"]

@@ -1,5 +1,6 @@
 """The revenue jobs against direct numpy versions, line by line."""
 
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import numpy as np
@@ -10,15 +11,17 @@ from tallyforge.kernels.regression import LinearProblem, tree_predictions, whole
 from tallyforge.kernels.timeseries import arima_forecasts, augmented_dickey_fuller, seasonal_forecast
 from tallyforge.plans import revenue
 from tallyforge.plans.revenue.history import MEASURES
-from tallyforge.plans.sales import daily_units_backtest
-from tests.support import assert_same_rows, frame, load, load_csv
+from tallyforge.plans.sales import daily_units_backtest, kpi_seasonal_forecast
+from tests.support import assert_same_rows, frame, load, load_csv, write_table
 
 NAMES = list(MEASURES.values())
 
 
 def histories(data_dir):
     """Each line with its months, its feature matrix and its revenue."""
-    cells = load(data_dir, "revenue_measures").sort_values("row_id").drop_duplicates(["lob", "year_month", "measure_name"])
+    cells = (
+        load(data_dir, "revenue_measures").sort_values("row_id").drop_duplicates(["lob", "year_month", "measure_name"])
+    )
     wide = cells.pivot(index=["lob", "year_month"], columns="measure_name", values="measure_value")[NAMES]
     for lob, months in wide.dropna(subset="Total Revenue").groupby("lob"):
         yield lob, months.index.get_level_values(1).tolist(), months.to_numpy(), months["Total Revenue"].to_numpy()
@@ -44,11 +47,16 @@ def lasso(training, target, unseen, alpha):
     def solution(signs):
         used, weights = signs != 0, np.zeros(len(signs))
         unit = training[:, used] / lengths[used]
-        weights[used] = np.linalg.pinv(unit.T @ unit) @ (unit.T @ response - len(target) * alpha * (signs / lengths)[used])
+        weights[used] = (
+            np.linalg.pinv(unit.T @ unit) @ (unit.T @ response - len(target) * alpha * (signs / lengths)[used])
+        )
         return weights / lengths
 
     candidates = map(solution, np.array(list(product((-1, 0, 1), repeat=len(lengths)))))
-    best = min(candidates, key=lambda weights: np.mean((response - training @ weights) ** 2) / 2 + alpha * np.abs(weights).sum())
+    best = min(
+        candidates,
+        key=lambda weights: np.mean((response - training @ weights) ** 2) / 2 + alpha * np.abs(weights).sum(),
+    )
     return target.mean() + unseen @ best
 
 
@@ -80,7 +88,9 @@ def test_linear_models_survive_empty_constant_and_collinear_features():
     features, target = np.column_stack([x, 2 * x, np.full(30, 0.1), np.full(30, np.nan)]), 3 * x + 1
     problem = LinearProblem(features, target)
     np.testing.assert_allclose(problem.ridge(0).weights, [1.5, 0.75, 0, 0])
-    np.testing.assert_allclose(problem.lasso(0.1).predict(features), lasso(features[:, :2], target, features[:, :2], 0.1))
+    np.testing.assert_allclose(
+        problem.lasso(0.1).predict(features), lasso(features[:, :2], target, features[:, :2], 0.1)
+    )
     assert LinearProblem(features[:, 2:], target).lasso(0.1).predict(features[:1, 2:]) == pytest.approx(target.mean())
 
 
@@ -91,8 +101,12 @@ def test_metric_report(spark, data, tmp_path):
             pairs = pd.DataFrame({"x": column, "y": total[12:-12]}).dropna()
             if len(pairs) >= 3:
                 r, angles = pairs.x.corr(pairs.y), (np.arange(200_000) + 0.5) / 200_000
-                tail, whole = (end * np.mean(np.sin(end * angles) ** (len(pairs) - 3)) for end in (np.arccos(abs(r)), np.pi / 2))
-                expected.append((lob, name, len(pairs), pairs.x.mean(), pairs.x.std(), pairs.x.cov(pairs.y), r, tail / whole))
+                tail, whole = (
+                    end * np.mean(np.sin(end * angles) ** (len(pairs) - 3)) for end in (np.arccos(abs(r)), np.pi / 2)
+                )
+                expected.append(
+                    (lob, name, len(pairs), pairs.x.mean(), pairs.x.std(), pairs.x.cov(pairs.y), r, tail / whole)
+                )
     assert_same_rows(revenue.revenue_metric_report(spark, data, str(tmp_path)), expected)
     assert (pd.read_parquet(tmp_path / "measure_matrices").groupby("lob").size() == 21).all()
 
@@ -136,19 +150,29 @@ def test_ridge_tuning(spark, data, tmp_path):
     expected = []
     for (lob, _, features, total), index in product(histories(data), range(50)):
         if len(target := total[12:]) >= 60:
-            folds = [(target[k : k + 12], ridge(features[:k], target[:k], features[k : k + 12], 10 * index / 49)) for k in (24, 30, 36)]
-            errors = [np.mean(100 * np.abs(1 - predicted[actual != 0] / actual[actual != 0])) for actual, predicted in folds]
+            folds = [
+                (target[k : k + 12], ridge(features[:k], target[:k], features[k : k + 12], 10 * index / 49))
+                for k in (24, 30, 36)
+            ]
+            errors = [
+                np.mean(100 * np.abs(1 - predicted[actual != 0] / actual[actual != 0])) for actual, predicted in folds
+            ]
             expected.append((lob, index, 10 * index / 49, np.mean(errors)))
     tuning = revenue.revenue_ridge_tuning(spark, data, str(tmp_path))
     assert_same_rows(tuning, expected)
-    assert_same_rows(load_csv(tmp_path / "best")[["lob", "mape"]].values.tolist(), frame(tuning).groupby("lob")["mape"].min().items())
+    assert_same_rows(
+        load_csv(tmp_path / "best")[["lob", "mape"]].values.tolist(), frame(tuning).groupby("lob")["mape"].min().items()
+    )
 
 
 def test_lasso_and_tree_tuning(spark, small):
     lassos, trees = frame(revenue.revenue_lasso_tuning(spark, small)), frame(revenue.revenue_tree_tuning(spark, small))
     lob, _, features, total = next(history for history in histories(small) if len(history[3]) >= 72)
     for _, _, alpha, found in lassos[lassos["lob"] == lob].values[::33]:
-        errors = [lasso(features[:k], total[12 : 12 + k], features[k : k + 12], alpha) / total[12 + k : 24 + k] - 1 for k in (24, 30, 36)]
+        errors = [
+            lasso(features[:k], total[12 : 12 + k], features[k : k + 12], alpha) / total[12 + k : 24 + k] - 1
+            for k in (24, 30, 36)
+        ]
         assert found == pytest.approx(100 * np.abs(errors).mean())
     assert (trees.groupby("lob").size() == 35).all() and trees["mape"].between(0, 30).all()
 
@@ -168,14 +192,19 @@ def test_lasso_forecasts(spark, rough, tmp_path):
 
 
 def test_scenarios(spark, data, tmp_path):
-    changes = [(column, step / 2) for column in (1, 2, 3) for step in range(-6, 7) if step] + [(3, 5.0), (3, 10.0), (0, 0)]
+    changes = (
+        [(column, step / 2) for column in (1, 2, 3) for step in range(-6, 7) if step] + [(3, 5.0), (3, 10.0), (0, 0)]
+    )
     expected = []
     for (lob, months, features, total), (column, percent) in product(histories(data), changes):
         if len(total) >= 36:
             latest = np.where(np.isnan(features[-12:]), np.nanmean(features[:-12], axis=0), features[-12:])
             latest[:, column] *= 1 + percent / 100
             name = f"{NAMES[column]}_{percent}" if percent else "Base Prediction"
-            expected += [(lob, name, month + 100, value) for month, value in zip(months[-12:], ridge(features[:-12], total[12:], latest, 1.02))]
+            expected += [
+                (lob, name, month + 100, value)
+                for month, value in zip(months[-12:], ridge(features[:-12], total[12:], latest, 1.02))
+            ]
     assert_same_rows(revenue.revenue_scenario_forecast(spark, data, str(tmp_path)), expected)
     assert pd.read_parquet(tmp_path / "scenario_matrix").iloc[:, 2:].count().sum() == len(expected)
 
@@ -190,8 +219,13 @@ def test_later_stages_start_from_the_written_history_and_scenarios(spark, small,
     assert_same_rows(staged.where("lob LIKE 'PL%'"), direct.where("lob LIKE 'PL%'").collect())
 
     revenue.scenario_target_adjustments(spark, small, str(tmp_path))
-    forecasts = frame(revenue.revenue_scenario_forecast(spark, "", prepared_dir=prepared, scenario_path=str(tmp_path / "scenarios")))
-    assert (forecasts.groupby("lob")["scenario"].nunique() == 40).all() and "Business Targets" in set(forecasts["scenario"])
+    forecasts = frame(
+        revenue.revenue_scenario_forecast(spark, "", prepared_dir=prepared, scenario_path=str(tmp_path / "scenarios"))
+    )
+    assert (
+        (forecasts.groupby("lob")["scenario"].nunique() == 40).all()
+        and "Business Targets" in set(forecasts["scenario"])
+    )
 
 
 def test_every_compared_model_beats_the_training_mean(spark, medium, tmp_path):
@@ -209,11 +243,19 @@ def test_every_compared_model_beats_the_training_mean(spark, medium, tmp_path):
 
 def test_seasonal_forecast_covers_the_actuals_and_beats_the_last_value(spark, medium):
     found = frame(revenue.revenue_seasonal_forecast(spark, medium)).sort_values("step")
-    totals, backtest = [total for *_, total in histories(medium) if len(total) >= 60], found[found["phase"] == "backtest"]
+    totals, backtest = (
+        [total for *_, total in histories(medium) if len(total) >= 60],
+        found[found["phase"] == "backtest"],
+    )
     assert len(found) == 30 * len(totals) and found["actual"].count() == len(backtest)
     assert backtest["actual"].between(backtest["lower_bound"], backtest["upper_bound"]).mean() >= 0.7
-    assert (1 - backtest["forecast"] / backtest["actual"]).abs().mean() < np.mean([np.abs(1 - total[-13] / total[-12:]) for total in totals])
-    assert (found["upper_bound"] - found["lower_bound"]).groupby([found["lob"], found["phase"]]).agg(lambda w: w.iloc[-1] >= w.iloc[0] > 0).all()
+    assert (
+        (1 - backtest["forecast"] / backtest["actual"]).abs().mean()
+        < np.mean([np.abs(1 - total[-13] / total[-12:]) for total in totals])
+    )
+    assert (found["upper_bound"] - found["lower_bound"]).groupby([found["lob"], found["phase"]]).agg(
+        lambda w: w.iloc[-1] >= w.iloc[0] > 0
+    ).all()
 
 
 def test_arima_estimates_recover_a_known_process():
@@ -243,6 +285,44 @@ def test_daily_units_backtest(spark, medium):
             changes.append(weights @ changes[-6:])
         forecast = known[-1] + np.cumsum(changes[-95:])
         error = np.abs(actual - forecast)
-        scores = 100 * np.mean(error[actual != 0] / actual[actual != 0]), 200 * np.mean(error / (actual + np.abs(forecast)))
+        scores = (
+            100 * np.mean(error[actual != 0] / actual[actual != 0]),
+            200 * np.mean(error / (actual + np.abs(forecast))),
+        )
         expected += [(flag, *row, *scores) for row in zip(daily.index.date[-95:], actual, forecast)]
     assert_same_rows(daily_units_backtest(spark, medium), expected)
+
+
+def test_weekly_seasonal_forecast_continues_a_cycle(spark, tmp_path):
+    orders = [
+        {
+            "o_orderpriority": "web",
+            "o_orderdate": datetime(2023, 1, 2) + timedelta(weeks=week),
+            "o_totalprice": 100.0 + week % 12,
+        }
+        for week in range(60)
+    ]
+    found = kpi_seasonal_forecast(
+        spark, write_table(tmp_path, "orders", [*orders, {**orders[0], "o_orderpriority": "new"}]), weeks=2
+    )
+    assert_same_rows(found, [("web", 1, date(2024, 3, 3), 100.0, 0.0), ("web", 2, date(2024, 3, 10), 101.0, 0.0)])
+
+
+def test_only_spiky_remainders_fail_the_normality_test(spark, tmp_path):
+    noise = np.random.default_rng(3).normal(size=(41, 96))
+    noise[40, [17, 50, 71]] += 60
+    rows = [
+        {
+            "row_id": 96 * line + month,
+            "lob": str(line),
+            "year_month": 201001 + month // 12 * 100 + month % 12,
+            "measure_name": "Total Revenue",
+            "measure_value": value,
+        }
+        for (line, month), value in np.ndenumerate(noise)
+    ]
+    found = frame(
+        revenue.remainder_normality_test(spark, write_table(tmp_path, "revenue_measures", rows))
+    ).set_index("lob")
+    for p_values in (found["distance_p_value"], found["k_squared_p_value"]):
+        assert p_values["40"] < 0.01 and 0.35 < p_values.drop("40").mean() < 0.65

@@ -15,12 +15,16 @@ from tests.support import assert_same_rows, frame, load, load_csv, write_table
 def test_empirical_distribution(spark, data):
     counts = load(data, "loans")["clage"].value_counts().sort_index()
     shares, middles = counts.cumsum() / counts.sum(), (counts.cumsum() - counts / 2) / counts.sum()
-    assert_same_rows(loans.ecdf_quantile_points(spark, data), zip(counts.index, counts, shares, middles.map(NormalDist().inv_cdf)))
+    assert_same_rows(
+        loans.ecdf_quantile_points(spark, data), zip(counts.index, counts, shares, middles.map(NormalDist().inv_cdf))
+    )
 
 
 def k_squared(n, skewness, kurtosis):
     y = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
-    w2 = math.sqrt(2 * (3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 1)) - 1
+    w2 = (
+        math.sqrt(2 * (3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 1)) - 1
+    )
     x = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
     b = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
     a = 6 + 8 / b * (2 / b + math.sqrt(1 + 4 / b**2))
@@ -35,7 +39,9 @@ def test_normality(spark, data):
         skewness, kurtosis = (np.mean(((values - values.mean()) / values.std()) ** power) for power in (3, 4))
         shares = np.searchsorted((values - values.mean()) / values.std(ddof=1), grid, side="right") / len(values)
         distance = np.abs(shares - [NormalDist().cdf(point) for point in grid]).max()
-        expected.append((name, len(values), skewness, kurtosis - 3, k_squared(len(values), skewness, kurtosis), distance))
+        expected.append(
+            (name, len(values), skewness, kurtosis - 3, k_squared(len(values), skewness, kurtosis), distance)
+        )
     assert_same_rows(loans.normality_tests(spark, data), expected)
 
 
@@ -48,7 +54,10 @@ def test_split_keeps_class_shares_and_ignores_row_order(spark, medium, tmp_path)
     assert len(found) == load(medium, "loans")["bad"].count()
     for _, members in found.groupby("bad"):
         fifth = len(members) // 5
-        assert members["split"].value_counts().to_dict() == {"test": fifth, "validation": fifth, "train": len(members) - 2 * fifth}
+        assert (
+            members["split"].value_counts().to_dict()
+            == {"test": fifth, "validation": fifth, "train": len(members) - 2 * fifth}
+        )
         assert all(0.35 < _from_lower_half(part, members) < 0.65 for _, part in members.groupby("split"))
     reordered = write_table(tmp_path, "loans", found.sample(frac=1, random_state=0).to_dict("records"))
     assert_same_rows(loans.stratified_three_way_split(spark, reordered), found.values.tolist())
@@ -61,23 +70,40 @@ def test_undersampling_balances_the_classes(spark, medium):
         assert 0.35 < _from_lower_half(members[members["kept"]], members) < 0.65
 
 
+def test_audit_samples_are_spread_over_the_book_and_differ_by_seed(spark, medium):
+    first, second = (frame(loans.loan_audit_sample(spark, medium, seed=seed)) for seed in range(2))
+    assert first["loan_id"].nunique() == 100 and 0.35 < _from_lower_half(first, load(medium, "loans")) < 0.65
+    assert first["loan_id"].isin(second["loan_id"]).sum() < 10
+
+
 def test_linear_regression(spark, data, tmp_path):
     features = ["loan_amount", "mortdue", "yoj", "clage"]
-    used = load(data, "loans").dropna(subset=["home_value", *features]).assign(one=1.0, is_test=lambda rows: rows["loan_id"] % 5 == 0)
+    used = (
+        load(data, "loans")
+        .dropna(subset=["home_value", *features])
+        .assign(one=1.0, is_test=lambda rows: rows["loan_id"] % 5 == 0)
+    )
     training = used[~used["is_test"]]
     weights = np.linalg.lstsq(training[["one", *features]], training["home_value"])[0]
     expected = []
     for is_test, part in used.groupby("is_test"):
         fitted = part[["one", *features]] @ weights
         residual = part["home_value"] - fitted
-        scores = np.sqrt(np.mean(residual**2)), residual.abs().mean(), 1 - np.mean(residual**2) / part["home_value"].var(ddof=0)
+        scores = (
+            np.sqrt(np.mean(residual**2)),
+            residual.abs().mean(),
+            1 - np.mean(residual**2) / part["home_value"].var(ddof=0),
+        )
         expected += [(loan_id, is_test, *row, *scores) for loan_id, *row in zip(part["loan_id"], fitted, residual)]
     assert_same_rows(loans.linear_regression_diagnostics(spark, data, str(tmp_path)), expected, tolerance=1e-6)
     assert sorted(load_csv(tmp_path / "coefficients")["coefficient"]) == pytest.approx(sorted(weights))
 
 
 def test_collinear_features_give_no_regression(spark, tmp_path):
-    rows = [{"loan_id": n, "home_value": n % 7, "loan_amount": n, "mortdue": 0.1 * n, "yoj": n * n, "clage": n % 3} for n in range(40)]
+    rows = [
+        {"loan_id": n, "home_value": n % 7, "loan_amount": n, "mortdue": 0.1 * n, "yoj": n * n, "clage": n % 3}
+        for n in range(40)
+    ]
     assert loans.linear_regression_diagnostics(spark, write_table(tmp_path, "loans", rows)).isEmpty()
 
 
@@ -87,7 +113,9 @@ def test_principal_components(spark, data, tmp_path):
     _, lengths, axes = np.linalg.svd(scores, full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes])
     shares = lengths**2 / (lengths**2).sum()
-    expected = [(at + 1, *entry, shares[at], shares[: at + 1].sum()) for at in range(10) for entry in zip(NUMBERS, axes[at])]
+    expected = [
+        (at + 1, *entry, shares[at], shares[: at + 1].sum()) for at in range(10) for entry in zip(NUMBERS, axes[at])
+    ]
     assert_same_rows(loans.principal_components(spark, data, str(tmp_path)), expected)
     projection = pd.read_parquet(tmp_path / "projection").set_index("loan_id").sort_index()
     np.testing.assert_allclose(projection, scores @ axes[:2].T, atol=1e-9)

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -50,7 +51,9 @@ def test_resumed_stream_equals_the_batch_result(spark, rough, tmp_path, job, tab
 def test_late_packets_join_flows_and_take_over_as_their_first(spark, tmp_path):
     def packets(*seconds):
         common = {"capture": "clean", "src_ip": "a", "dst_ip": "b", "frame_bytes": 1}
-        return [{"packet_id": at, "captured_at": datetime(2023, 2, 14) + timedelta(seconds=at), **common} for at in seconds]
+        return [
+            {"packet_id": at, "captured_at": datetime(2023, 2, 14) + timedelta(seconds=at), **common} for at in seconds
+        ]
 
     deliveries = [packets(0, 7250, 7450, 9000), packets(7150, 7350)]
     flows = run_on_deliveries(spark, streaming.stream_flow_meter, "packets", deliveries, tmp_path)
@@ -60,8 +63,12 @@ def test_late_packets_join_flows_and_take_over_as_their_first(spark, tmp_path):
 def test_every_request_gets_one_reply_from_one_model(spark, medium, tmp_path):
     first, second = in_two_deliveries(medium, "loans")
     twin = {**first[0], "loan_id": -1}
-    found = frame(run_on_deliveries(spark, streaming.stream_score_and_reply, "loans", [first, [*second, twin]], tmp_path))
-    assert [json.loads(reply) for reply in found["reply"]] == found[["loan_id", "prediction", "score"]].to_dict("records")
+    found = frame(
+        run_on_deliveries(spark, streaming.stream_score_and_reply, "loans", [first, [*second, twin]], tmp_path)
+    )
+    assert (
+        [json.loads(reply) for reply in found["reply"]] == found[["loan_id", "prediction", "score"]].to_dict("records")
+    )
     scores = found.set_index("loan_id", verify_integrity=True)["score"]
     assert len(scores) == len(first) + len(second) + 1 and scores[-1] == scores[first[0]["loan_id"]]
     outcomes = load(medium, "loans").set_index("loan_id")["bad"].dropna()
@@ -92,3 +99,15 @@ def test_only_good_subscribed_messages_are_stored_once(spark, tmp_path):
 def test_single_level_wildcard(spark):
     topics = small_table(spark, zip(["a.b/x/c", "a.b/x/y/c", "aXb/x/c"]), "topic string")
     assert_same_rows(topics.where(topic_matches("a.b/+/c")), [("a.b/x/c",)])
+
+
+def test_a_lateness_limit_closes_old_minutes(spark, tmp_path):
+    def packets(*minutes):
+        return [
+            {"capture": "clean", "captured_at": datetime(2023, 2, 14, 8, minute), "frame_bytes": 1}
+            for minute in minutes
+        ]
+
+    job = partial(streaming.stream_traffic_minutes, lateness="10 minutes")
+    found = run_on_deliveries(spark, job, "packets", [packets(0, 25, 30), packets(0, 25)], tmp_path)
+    assert_same_rows(found.select(F.minute("minute_start"), "packet_count"), [(0, 1), (25, 2), (30, 1)])
