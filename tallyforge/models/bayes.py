@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import position_of_max, total
 from tallyforge.models.features import MAX_CLASSES, class_at
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.terms import COMMON_TERMS, join_terms
 from tallyforge.runtime import collect_bounded, materialize
 
 # Every variance is raised by this share of the largest, so that a feature may be constant within a class.
 VARIANCE_SMOOTHING = 1e-9
 
+BROADCAST_COUNTS = 5_000_000
+
 
 def gaussian_log_odds(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """An expression for the log odds of label 1 against 0; None if a class is absent or no feature varies."""
@@ -43,8 +45,8 @@ def gaussian_log_odds(training: DataFrame, features: Sequence[str], label: str)
 def multinomial_predictions(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``predicted`` and its ``log_score`` to documents with ``doc_id``, ``label`` and ``is_test``.
 
-    ``counts`` holds their term counts with the same three columns. The model, with add-one smoothing, is a table
-    of one row per training term that is joined to the counts, so the vocabulary may have any size.
+    ``counts`` holds their materialized term counts with the same three columns. The model, with add-one
+    smoothing, is a table of one row per training term, so the vocabulary may have any size.
     """
     sizes = documents.where(~F.col("is_test")).groupBy("label").count()
     sizes = dict(sorted(collect_bounded(sizes, MAX_CLASSES, "classes")))
@@ -52,14 +54,17 @@ def multinomial_predictions(documents: DataFrame, counts: DataFrame) -> DataFram
         return documents.limit(0).withColumns({"predicted": F.col("label"), "log_score": F.lit(0.0)})
 
     in_class = (F.sum(F.when(F.col("label") == label, F.col("occurrences")).otherwise(0)) for label in sizes)
-    model = materialize(counts.where(~F.col("is_test")).groupBy("term").agg(F.array(*in_class).alias("seen")))
+    training = counts.where(~F.col("is_test")).groupBy("term")
+    model = materialize(training.agg(F.array(*in_class).alias("seen"), F.count("*").alias("document_count")))
     seen = [F.col("seen")[index] for index in range(len(sizes))]
     terms, *tokens = model.agg(F.count("*"), *map(F.sum, seen)).first()
     likelihoods = (
         F.sum(F.col("occurrences") * F.log((count + 1) / max((class_tokens or 0) + terms, 1)))
         for count, class_tokens in zip(seen, tokens)
     )
-    evidence = lookup(counts, model, ["term"]).groupBy("doc_id").agg(F.array(*likelihoods).alias("evidence"))
+    # Each broadcast term carries one number per class, so more classes leave room for fewer terms.
+    known = join_terms(counts, model, "document_count", min(COMMON_TERMS, BROADCAST_COUNTS // len(sizes)))
+    evidence = known.groupBy("doc_id").agg(F.array(*likelihoods).alias("evidence"))
     log_priors = F.lit([math.log(size / sum(sizes.values())) for size in sizes.values()])
     scores = F.coalesce(F.zip_with(log_priors, "evidence", lambda prior, likelihood: prior + likelihood), log_priors)
     return documents.join(evidence, "doc_id", "left").withColumn("scores", scores).select(

@@ -20,11 +20,12 @@ def lookup(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
     """Join a per-key aggregate back to rows whose keys may be hot. Null keys match each other.
 
     Spark would reuse the aggregate's partitioning for the join, and adaptive execution cannot split a hot
-    partition of such a join. Joining on the keys packed into a struct gives each side a shuffle of its own,
-    which it can split. A summary that proves small is broadcast as usual.
+    partition of such a join. A null-safe join gives each side a shuffle of its own, which it can split. A
+    summary that proves small is broadcast as usual.
     """
-    key = F.struct(*on)
-    return facts.withColumn("_on", key).join(summary.withColumn("_on", key).drop(*on), "_on", how).drop("_on")
+    twins = {name: f"_{name}_of_summary" for name in on}
+    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return facts.join(summary.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
 def semi_join_within(rows: DataFrame, others: DataFrame, on: Sequence[str], at: str, reach: int) -> DataFrame:

@@ -22,12 +22,10 @@ def read_csv(
     return reader.options(header=header, sep=sep, **options).csv(path)
 
 
-def write_csv(
-    rows: DataFrame, path: str, *, header: bool = True, sep: str = ",", rows_per_file: int = 0, **options
-) -> None:
-    """Replace ``path`` with delimited files of at most ``rows_per_file`` rows each (0 sets no limit)."""
-    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, header=header, sep=sep, **options)
-    writer.options(timestampNTZFormat=CSV_TIMESTAMP_FORMAT, maxRecordsPerFile=rows_per_file).csv(path)
+def write_csv(rows: DataFrame, path: str, *, mode: str = "error", rows_per_file: int = 0, **options) -> None:
+    """Write delimited files, by default with a header, of at most ``rows_per_file`` rows each (0 sets no limit)."""
+    defaults = {**CSV_DIALECT, "header": True, "timestampNTZFormat": CSV_TIMESTAMP_FORMAT}
+    rows.write.mode(mode).options(**defaults | options, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -35,7 +35,7 @@ class JobOutput:
 
     def csv(self, name: str, rows: DataFrame, **options) -> None:
         """Write CSV files with a header, the form in which sheets and reports are handed to people."""
-        write_csv(rows, self.path(name), **options)
+        write_csv(rows, self.path(name), mode="overwrite", **options)
 
     def reports(self, **reports: DataFrame) -> None:
         """Write small summaries side by side, each as CSV in as few files as its size allows."""

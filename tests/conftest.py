@@ -34,12 +34,12 @@ def medium():
 
 
 @pytest.fixture(scope="session")
-def rough(small, tmp_path_factory):
+def rough(spark, small, tmp_path_factory):
     return write_rough_tables(small, tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
+def empty(spark, tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 

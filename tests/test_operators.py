@@ -18,6 +18,7 @@ from tallyforge.operators.quantiles import column_quantiles
 from tallyforge.operators.sampling import random_holdouts, sample_rows, with_shuffled
 from tallyforge.operators.sets import same_rows
 from tallyforge.operators.signals import pick_peaks, positive_flux, thin_peaks
+from tallyforge.operators.terms import join_terms
 from tallyforge.runtime import small_table
 from tests.support import assert_same_rows, frame
 
@@ -94,6 +95,15 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("common_terms", [1, 3, 1000])
+def test_every_term_is_joined_once_whether_broadcast_or_shuffled(spark, common_terms):
+    frequencies = {"the": 60, "cat": 3, "rare": 1, "long" * 20: 50}
+    counts = [(doc_id, term) for doc_id in range(2) for term in (*frequencies, "unknown")]
+    terms = small_table(spark, frequencies.items(), "term string, frequency bigint")
+    joined = join_terms(small_table(spark, counts, "doc_id int, term string"), terms, "frequency", common_terms)
+    assert_same_rows(joined, [(term, doc_id, frequencies[term]) for doc_id, term in counts if term in frequencies])
+
+
 def test_nearness_join_keeps_each_row_once(spark):
     rows = [(key, at) for key in (1, 2, None) for at in range(-30, 30)] * 2
     others = [(1, -12), (1, -11), (1, 0), (1, 21), (None, 3), (2, None)]

@@ -23,7 +23,9 @@ def test_csv_gives_back_what_was_written(spark, tmp_path, sep):
         (number, text, datetime(2023, 3, 12, 2, 30, 0, number))
         for number, text in enumerate([*ODD_TEXTS, None, "a\r\nb", '"'])
     ]
-    files.write_csv(small_table(spark, rows, schema).coalesce(1), str(tmp_path), sep=sep, rows_per_file=5)
+    files.write_csv(
+        small_table(spark, rows, schema).coalesce(1), str(tmp_path), mode="append", sep=sep, rows_per_file=5
+    )
     assert len(list(tmp_path.glob("*.csv"))) == 3
     assert_same_rows(files.read_csv(spark, str(tmp_path), schema, sep=sep, multiLine=True), rows)
 
