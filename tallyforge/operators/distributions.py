@@ -165,6 +165,5 @@ def with_simulated_p_value(tested: DataFrame, simulations: int) -> DataFrame:
     simulated = normality(materialize(draws.select("sample", normal_quantile("uniform").alias("value"))), ["sample"])
     null = simulated.groupBy("value_count").agg(F.collect_list("cdf_distance").alias("null_distances"))
     as_far = F.size(F.filter("null_distances", lambda distance: distance >= F.col("cdf_distance")))
-    return lookup(tested, null, ["value_count"]).select(
-        *tested.columns, ((as_far + 1) / (simulations + 1)).alias("distance_p_value")
-    )
+    p_value = (as_far + 1) / (simulations + 1)
+    return lookup(tested, null, ["value_count"]).select(*tested.columns, p_value.alias("distance_p_value"))

@@ -26,7 +26,8 @@ from tallyforge.runtime import materialize
 FACTORS_PER_PRODUCT = 10_000
 LEVELS = 3
 
-OPENS, DETECTS, CLOSES = range(3)
+# The kinds of step, in their order at one moment; each lies this many tolerances from its event.
+OPENS, DETECTS, CLOSES = -1, 0, 1
 
 
 def _matrix(mm: Column | float, mu: Column | float, um: Column | float, uu: Column | float) -> Column:
@@ -35,29 +36,35 @@ def _matrix(mm: Column | float, mu: Column | float, um: Column | float, uu: Colu
 
 
 def _then(first: Column, second: Column) -> Column:
-    return _matrix(*(F.least(*(second[to + via] + first[via + of] for via in "mu")) for to in "mu" for of in "mu"))
+    """The (min, +) product that applies one matrix and then the other."""
 
+    def entry(to: str, of: str) -> Column:
+        return F.least(*(second[to + via] + first[via + of] for via in "mu"))
 
-def count_matches(events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
-    """The greatest number of ``matches`` per key, for events with an integer time ``at`` and ``is_detection``."""
-    phases = F.when(F.col("is_detection"), F.lit([DETECTS])).otherwise(F.lit([OPENS, CLOSES]))
+    return _matrix(entry("m", "m"), entry("m", "u"), entry("u", "m"), entry("u", "u"))
+
+
+def _sweep_steps(events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
+    """Every step of each key's sweep, as its ``index`` in time and its ``matrix``."""
     phase, count = F.col("phase"), F.col("count")
-    steps = events.withColumn("phase", F.explode(phases)).withColumn(
-        "at", F.col("at") + (phase - DETECTS).cast("bigint") * tolerance
-    )
-    steps = materialize(steps.groupBy(*keys, "at", "phase").count())
-    steps = (
-        OrderedRows.of(steps, keys, ["at", "phase"]).running_totals(index=F.lit(1), open=(DETECTS - phase) * count).rows
-    )
+    phases = F.when(F.col("is_detection"), F.lit([DETECTS])).otherwise(F.lit([OPENS, CLOSES]))
+    moment = F.col("at") + phase.cast("bigint") * tolerance
+    steps = materialize(events.withColumn("phase", F.explode(phases)).groupBy(*keys, moment.alias("at"), phase).count())
+    swept = OrderedRows.of(steps, keys, ["at", "phase"]).running_totals(index=F.lit(1), open=-phase * count)
     matrix = _matrix(
         F.when(phase == DETECTS, count).otherwise(0),
         F.when(phase == DETECTS, 0).otherwise(math.inf),
         F.when(phase == CLOSES, F.col("open")).otherwise(math.inf),
         F.when(phase == OPENS, count).otherwise(0),
     )
+    return swept.rows.select(*keys, "index", matrix.alias("matrix"))
+
+
+def count_matches(events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
+    """The greatest number of ``matches`` per key, for events with an integer time ``at`` and ``is_detection``."""
     factors = F.sort_array(F.collect_list(F.struct("index", "matrix")))["matrix"]
     product = F.aggregate(factors, _matrix(0, math.inf, math.inf, 0), _then).alias("matrix")
-    products = steps.withColumn("matrix", matrix)
+    products = _sweep_steps(events, keys, tolerance)
     for _ in range(LEVELS - 1):
         pieces = products.groupBy(*keys, floor_divide("index", FACTORS_PER_PRODUCT).alias("piece"))
         products = pieces.agg(product).withColumnRenamed("piece", "index")

@@ -129,9 +129,8 @@ def _search_by_cells(
 
     routed = places.mapInArrow(route, places.withColumn("cell", F.lit(None).cast("bigint")).schema)
     dealt = routed.repartitionById(task_count(routed.sparkSession), F.col("cell").cast("int"))
-    answers = dealt.sortWithinPartitions("cell", "is_query").mapInArrow(
-        search, f"position array<double>, neighbours {kind}"
-    )
+    points_first = dealt.sortWithinPartitions("cell", "is_query")
+    answers = points_first.mapInArrow(search, f"position array<double>, neighbours {kind}")
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
     return lookup(queries, answers.groupBy("position").agg(nearest), ["position"])
 

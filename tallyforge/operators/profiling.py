@@ -81,9 +81,8 @@ def pairwise_correlations(
     columns = sorted(columns)
     if not by:
         # A row of nulls counts for no pair, but lets every pair appear even if the table is empty.
-        rows = rows.select(*columns).unionByName(
-            small_table(rows.sparkSession, [(0,)], "_ int"), allowMissingColumns=True
-        )
+        nulls = rows.sparkSession.range(0, 1, numPartitions=1).select(*(F.lit(None) for _ in columns))
+        rows = rows.select(*columns).union(nulls)
     stacked = column_pairs(rows, columns, by, diagonal=diagonal)
     x, y = F.when(F.isnotnull("y"), F.col("x")), F.when(F.isnotnull("x"), F.col("y"))
     figures = stacked.select(*by, "a", "b", x.alias("x"), y.alias("y")).groupBy(*by, "a", "b").agg(

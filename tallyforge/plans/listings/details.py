@@ -25,9 +25,8 @@ CHOSEN_BODY_TYPES = ("Saloon", "Estate", "Van", "Roadster")
 def _details(spark: SparkSession, data_dir: str, members: str, *keep: str) -> DataFrame:
     """The given members and ``reviews`` of the adverts whose details are whole."""
     adverts = spread(read_table(spark, data_dir, "car_listings").select("listing_id", *keep, "details"), "listing_id")
-    return with_json_members(adverts, "details", f"reviews variant, {members}").withColumn(
-        "reviews", json_integer("reviews")
-    )
+    parsed = with_json_members(adverts, "details", f"reviews variant, {members}")
+    return parsed.withColumn("reviews", json_integer("reviews"))
 
 
 def _most_reviewed() -> list[Column]:
@@ -49,9 +48,8 @@ def listing_details_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     is_obscure = is_unrated & (F.col("reviews") < FEW_REVIEWS) & (F.col("saves") < FEW_SAVES)
     kept = materialize(figures).where(~is_obscure.eqNullSafe(True))
     filled = with_overall(kept, F.round(F.avg("rating"), 2).alias("mean_rating"))
-    return filled.withColumns(
-        {"rating": F.coalesce("rating", "mean_rating"), "rating_filled": is_unrated}
-    ).drop("mean_rating")
+    rating = F.coalesce("rating", "mean_rating")
+    return filled.withColumns({"rating": rating, "rating_filled": is_unrated}).drop("mean_rating")
 
 
 def listing_feature_leaders(spark: SparkSession, data_dir: str, leaders: int = 3) -> DataFrame:

@@ -32,6 +32,5 @@ def kmodes_listing_clusters(spark: SparkSession, data_dir: str, output_dir: str
 def cluster_agreement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether websites specialise in brands: the agreement of the two groupings, corrected for chance."""
     adverts = read_table(spark, data_dir, "car_listings").where(F.isnotnull("brand"))
-    return small_table(spark, [agreement(adverts, "brand", "website")], AGREEMENT_SCHEMA).withColumnRenamed(
-        "rows", "listings"
-    )
+    scores = small_table(spark, [agreement(adverts, "brand", "website")], AGREEMENT_SCHEMA)
+    return scores.withColumnRenamed("rows", "listings")

@@ -47,9 +47,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
 def listing_page_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The facts stated on every stored advert page. Writes them as ``extracted``."""
-    pages = (
-        read_table(spark, data_dir, "car_listings").select("listing_id", "page_html").where(F.isnotnull("page_html"))
-    )
-    return JobOutput(spark, "listing_page_extract", output_dir).table(
-        "extracted", extract_pages(spread(pages, "listing_id"))
-    )
+    pages = read_table(spark, data_dir, "car_listings").where(F.isnotnull("page_html"))
+    extracted = extract_pages(spread(pages.select("listing_id", "page_html"), "listing_id"))
+    return JobOutput(spark, "listing_page_extract", output_dir).table("extracted", extracted)

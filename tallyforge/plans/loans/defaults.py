@@ -122,9 +122,8 @@ def voting_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def gaussian_bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log odds of default of every settled, complete loan under a Gaussian naive Bayes model."""
-    loans = read_loans(spark, data_dir).where(is_settled()).dropna(subset=NUMBERS).withColumn(
-        "is_test", every_nth("loan_id", 5)
-    )
+    complete = read_loans(spark, data_dir).where(is_settled()).dropna(subset=NUMBERS)
+    loans = complete.withColumn("is_test", every_nth("loan_id", 5))
     log_odds = gaussian_log_odds(loans.where(~F.col("is_test")), NUMBERS, "bad")
     if log_odds is None:
         loans, log_odds = loans.limit(0), F.lit(0.0)

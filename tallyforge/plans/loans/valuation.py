@@ -33,9 +33,8 @@ def linear_regression_diagnostics(spark: SparkSession, data_dir: str, output_dir
     coefficients = small_table(spark, terms if solution else [], "feature string, coefficient double")
     JobOutput(spark, "linear_regression_diagnostics", output_dir).reports(coefficients=coefficients)
 
-    fitted = (loans if solution else loans.limit(0)).withColumn(
-        "fitted", linear_combination(LINEAR_FEATURES, weights, intercept)
-    )
+    modelled = loans if solution else loans.limit(0)
+    fitted = modelled.withColumn("fitted", linear_combination(LINEAR_FEATURES, weights, intercept))
     measures = {"rmse": rmse, "mae": mae, "r2": r_squared}
     errors = fitted.groupBy("is_test").agg(*(of("home_value", "fitted").alias(name) for name, of in measures.items()))
     residual = (F.col("home_value") - F.col("fitted")).alias("residual")

@@ -41,9 +41,8 @@ def traffic_by_minute_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internal_host_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hosts linked by traffic from internal addresses, with volumes, degrees and protocols used."""
-    packets = read_table(spark, data_dir, "packets").where(
-        F.col("src_ip").startswith(INTERNAL_PREFIX) & F.isnotnull("dst_ip")
-    )
+    is_internal = F.col("src_ip").startswith(INTERNAL_PREFIX)
+    packets = read_table(spark, data_dir, "packets").where(is_internal & F.isnotnull("dst_ip"))
     uses = {f"uses_{name.lower()}": F.bool_or(F.col("protocol").eqNullSafe(name)) for name in FLAGGED_PROTOCOLS}
     hosts = F.least("src_ip", "dst_ip").alias("host_a"), F.greatest("src_ip", "dst_ip").alias("host_b")
     edges = packets.groupBy(*hosts).agg(

@@ -69,13 +69,11 @@ def with_targets(months: DataFrame) -> DataFrame:
     def ends_within(count: int) -> Column:
         return F.lead("year_month", count).over(in_time).isNull()
 
+    def split(ahead: int) -> Column:
+        return F.when(ends_within(ahead), "future").when(ends_within(ahead + TEST_MONTHS), "test").otherwise("train")
+
     targets = {f"{name}_{ahead}": F.lead(name, ahead).over(in_time) for name in TARGETS for ahead in TARGETS[name]}
-    splits = {
-        f"split_{ahead}": F.when(ends_within(ahead), "future").when(
-            ends_within(ahead + TEST_MONTHS), "test"
-        ).otherwise("train")
-        for ahead in HORIZONS
-    }
+    splits = {f"split_{ahead}": split(ahead) for ahead in HORIZONS}
     return months.withColumns(targets | splits)
 
 
@@ -104,9 +102,10 @@ def load_set(
     spark: SparkSession, data_dir: str, horizon: int, splits: Sequence[str], prepared_dir: str | None = None
 ) -> DataFrame:
     """The months of one horizon's training or test set, with the revenue that far ahead as ``target``."""
-    sets = spark.read.parquet(f"{prepared_dir}/sets") if prepared_dir else _model_sets(
-        load_history(spark, data_dir), [horizon]
-    )
+    if prepared_dir:
+        sets = spark.read.parquet(f"{prepared_dir}/sets")
+    else:
+        sets = _model_sets(load_history(spark, data_dir), [horizon])
     return sets.where((F.col("horizon") == horizon) & F.col("split").isin(*splits)).drop("horizon")
 
 

@@ -94,9 +94,8 @@ def kpi_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "channel": "o_orderpriority",
         "month": F.month("o_orderdate"),
     }
-    orders = orders_with_customers(spark, data_dir).withColumns(
-        {name: as_column(value).cast("string") for name, value in dimensions.items()}
-    )
+    as_text = {name: as_column(value).cast("string") for name, value in dimensions.items()}
+    orders = orders_with_customers(spark, data_dir).withColumns(as_text)
     price = finite("o_totalprice")
     return (
         melt(orders, list(dimensions), ["o_custkey", "o_totalprice"], into=("dimension", "member"))

@@ -47,9 +47,7 @@ def inventory_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = movements.dropna().groupBy("location_id", "item", "inventory_date").agg(F.sum("change").alias("net_change"))
     # Summed per day, even the busiest location and item has no more rows than the calendar has days.
-    so_far = (
-        Window.partitionBy("location_id", "item").orderBy("inventory_date").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    so_far = Window.partitionBy("location_id", "item").orderBy("inventory_date")
     return days.withColumn("closing_stock", OPENING_STOCK + F.sum("net_change").over(so_far))
 
 
@@ -69,9 +67,8 @@ def regional_demand_trend(spark: SparkSession, data_dir: str, years_ahead: int =
         F.avg("count").alias("mean_demand"),
     )
     year = F.col("demand_year")
-    years = lines.where(F.size("observed") >= 2).withColumn(
-        "demand_year", F.explode(F.concat(F.map_keys("observed"), "coming"))
-    )
+    all_years = F.concat(F.map_keys("observed"), "coming")
+    years = lines.where(F.size("observed") >= 2).withColumn("demand_year", F.explode(all_years))
     trend = F.col("mean_demand") + F.col("slope") * (year - F.col("mean_year"))
     return years.select("region_id", year, F.col("observed")[year].alias("demand"), trend.alias("trend"))
 
@@ -91,9 +88,8 @@ def facility_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = centres.withColumnRenamed("s_suppkey", "centre_id")
     regions = _placed(read_table(spark, data_dir, "customer"), "c_custkey", "c_nationkey", "c_acctbal")
     demand = read_table(spark, data_dir, "orders").groupBy(F.col("o_custkey").alias("c_custkey")).count()
-    served = nearest_points(spread(regions, "c_custkey"), centres, dimensions=2, k=1).select(
-        "c_custkey", F.inline("neighbours")
-    )
+    nearest = nearest_points(spread(regions, "c_custkey"), centres, dimensions=2, k=1)
+    served = nearest.select("c_custkey", F.inline("neighbours"))
     loads = served.join(demand, "c_custkey", "left").groupBy("centre_id").agg(
         F.count("*").alias("regions"),
         F.sum("count").alias("demand"),
