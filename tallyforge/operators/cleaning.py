@@ -1,6 +1,6 @@
 """Treatment of missing values, placeholders and outliers.
 
-Column statistics are computed first and enter the plan as constants, so the treated table is never shuffled.
+Statistics of whole columns are computed first and enter the plan as constants, so applying them needs no shuffle.
 """
 
 import operator
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions import as_column
 from tallyforge.functions.numeric import clip, count_true
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordered import OrderedRows
 from tallyforge.operators.quantiles import Quartiles, column_medians, column_quartiles
 from tallyforge.operators.ranking import top_rows_per_group
@@ -63,6 +64,13 @@ def fill_from_neighbours(
     return filled.select(*rows.columns)
 
 
+def fill_with_group_means(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill each null with its group's mean, if the group has any value."""
+    means = rows.groupBy(*keys).agg(*(F.avg(name).alias(f"_mean_{name}") for name in columns))
+    filled = map_columns(lookup(rows, means, keys), columns, lambda name: F.coalesce(name, f"_mean_{name}"))
+    return filled.select(*rows.columns)
+
+
 def inside_fences(quartiles: Mapping[str, Quartiles]) -> Column:
     """Whether none of a row's values is an outlier; a null never is one."""
     inside = (F.isnull(name) | F.col(name).between(*found.fences()) for name, found in quartiles.items())

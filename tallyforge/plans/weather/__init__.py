@@ -6,7 +6,12 @@ from tallyforge.plans.weather.climate import (
     weather_monthly_stats,
     weather_top_station_seasons,
 )
-from tallyforge.plans.weather.readings import rolling_stats_and_changes, weather_clean_fill, weather_outlier_filter
+from tallyforge.plans.weather.readings import (
+    rolling_stats_and_changes,
+    weather_clean_fill,
+    weather_outlier_filter,
+    weather_station_mean_fill,
+)
 from tallyforge.plans.weather.sky import boosted_sky_classifier, sensor_condition_classifier
 
 __all__ = [
@@ -18,5 +23,6 @@ __all__ = [
     "weather_histogram_grid",
     "weather_monthly_stats",
     "weather_outlier_filter",
+    "weather_station_mean_fill",
     "weather_top_station_seasons",
 ]

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import count_true, ratio
-from tallyforge.operators.cleaning import fill_from_neighbours, inside_fences, sequential_quartiles
+from tallyforge.operators.cleaning import (
+    fill_from_neighbours,
+    fill_with_group_means,
+    inside_fences,
+    sequential_quartiles,
+)
 from tallyforge.operators.ordered import OrderedRows
 from tallyforge.operators.quantiles import column_quartiles
 from tallyforge.operators.reshape import map_columns
@@ -50,6 +55,12 @@ def weather_clean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_columns(fill_from_neighbours(readings, STATION, IN_TIME, MEASURES), MEASURES, in_units)
 
 
+def weather_station_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuous sensors in proper units, each gap filled with the station's mean instead of a neighbour."""
+    readings = read_readings(spark, data_dir).select("reading_id", *STATION, *SENSORS)
+    return map_columns(fill_with_group_means(readings, STATION, SENSORS), SENSORS, in_units)
+
+
 def weather_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reading survives the 1.5-IQR rule, with the sensors tested all at once and one after another.
 

@@ -48,14 +48,13 @@ def test_resumed_stream_equals_the_batch_result(spark, rough, tmp_path, job, tab
     assert_matches_sql(result, (Path(streaming.__file__).parent / f"{job.__name__}.sql").read_text(), rough)
 
 
-def test_late_packets_join_flows_and_take_over_as_their_first(spark, tmp_path):
-    def packets(*seconds):
-        common = {"capture": "clean", "src_ip": "a", "dst_ip": "b", "frame_bytes": 1}
-        return [
-            {"packet_id": at, "captured_at": datetime(2023, 2, 14) + timedelta(seconds=at), **common} for at in seconds
-        ]
+def packets_at(*seconds):
+    common = {"capture": "clean", "src_ip": "a", "dst_ip": "b", "frame_bytes": 1}
+    return [{"packet_id": at, "captured_at": datetime(2023, 2, 14) + timedelta(seconds=at), **common} for at in seconds]
+
 
-    deliveries = [packets(0, 7250, 7450, 9000), packets(7150, 7350)]
+def test_late_packets_join_flows_and_take_over_as_their_first(spark, tmp_path):
+    deliveries = [packets_at(0, 7250, 7450, 9000), packets_at(7150, 7350)]
     flows = run_on_deliveries(spark, streaming.stream_flow_meter, "packets", deliveries, tmp_path)
     assert_same_rows(flows.select("flow_id", "packet_count"), [(0, 1), (7150, 4), (9000, 1)])
 
@@ -102,12 +101,12 @@ def test_single_level_wildcard(spark):
 
 
 def test_a_lateness_limit_closes_old_minutes(spark, tmp_path):
-    def packets(*minutes):
-        return [
-            {"capture": "clean", "captured_at": datetime(2023, 2, 14, 8, minute), "frame_bytes": 1}
-            for minute in minutes
-        ]
-
     job = partial(streaming.stream_traffic_minutes, lateness="10 minutes")
-    found = run_on_deliveries(spark, job, "packets", [packets(0, 25, 30), packets(0, 25)], tmp_path)
+    found = run_on_deliveries(spark, job, "packets", [packets_at(0, 1500, 1800), packets_at(0, 1500)], tmp_path)
     assert_same_rows(found.select(F.minute("minute_start"), "packet_count"), [(0, 1), (25, 2), (30, 1)])
+
+
+def test_sessions_are_delivered_once_they_can_no_longer_grow(spark, tmp_path):
+    deliveries = [packets_at(0, 200, 320), packets_at(100, 9000)]
+    sessions = run_on_deliveries(spark, streaming.follow_closed_sessions, "packets", deliveries, tmp_path)
+    assert_same_rows(sessions.select(F.minute("first_at"), "packet_count"), [(0, 3), (5, 1)])
