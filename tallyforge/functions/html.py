@@ -1,78 +1,155 @@
 """Picking attributes and element texts out of stored pages.
 
-The patterns are possessive, so long or broken pages neither backtrack far nor overflow the stack; what they
-cannot find is null.
+A page is cut into tags and texts in one pass. All patterns are possessive and a tag that breaks off is consumed like
+a whole one, so no page makes them backtrack or overflow the stack. Elements may nest to any depth, an unclosed one
+reaches to the end of the page, and what cannot be found is null.
 """
 
+import html
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyforge.functions import as_column
+from tallyforge.functions.arrays import let
 from tallyforge.functions.strings import first_match
 
-NESTING_DEPTH = 3
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_TAG_BODY = rf"</?[A-Za-z](?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+"
+_HIDDEN = r"<(?is:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
+_ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;?)"
 
-_TAG_PART = r"""(?:[^\s<>"']++|\s|"[^"]*+"|'[^']*+')"""
-_ANY_TAG = rf"</?[A-Za-z]{_TAG_PART}*+>"
-_HIDDEN = r"<(?is:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
+# The HTML5 entities by name, and by number those that browsers read as Windows-1252.
+_ENTITIES = json.dumps(html5 | {f"#{code}": html.unescape(f"&#{code};") for code in range(0x80, 0xA0)})
 
 
-def _attribute(name: str, value: str) -> str:
-    return rf"""{_TAG_PART}*?\s(?i:{name})\s*=\s*{value}"""
+def visible_markup(page: Column | str) -> Column:
+    """The page without comments, scripts and styles, whose content only looks like markup."""
+    return F.regexp_replace(page, _HIDDEN, "")
 
 
-def _opening_tag(tag: str, **attributes: str) -> str:
-    """An opening tag that has each attribute, anywhere, with the given value or class name."""
-    required = ""
-    for name, value in attributes.items():
-        word = re.escape(value)
-        quoted = rf"""(?:[^"']*\s)?{word}(?:\s[^"']*)?""" if name == "class_" else word
-        required += f"""(?={_attribute(name.rstrip("_"), rf'''(?:["']{quoted}["']|{word}[\s>])''')})"""
-    return rf"<(?i:{tag})(?=[\s/>]){required}{_TAG_PART}*+>"
+def _meaning(entity: Column) -> Column:
+    """The text that an entity stands for, or null if it is none."""
+    known = F.parse_json(F.lit(_ENTITIES)).cast("map<string, string>")
+    digits = first_match(entity, r"\A#[xX]?0*+([0-9A-Fa-f]{1,7});?\z")
+    code = F.when(F.lower(entity).startswith("#x"), F.conv(digits, 16, 10)).otherwise(digits).cast("int")
 
+    def character(number: Column) -> Column:
+        is_valid = (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        plain = F.when(is_valid, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+        return F.coalesce(known[F.format_string("#%d", number)], plain, F.lit("\N{REPLACEMENT CHARACTER}"))
 
-def _content(tag: str, depth: int = NESTING_DEPTH) -> str:
-    """Everything up to an element's closing tag, stepping over nested elements of the same name."""
-    nested = rf"|{_opening_tag(tag)}{_content(tag, depth - 1)}</(?i:{tag})\s*>" if depth else ""
-    return rf"(?:[^<]++{nested}|<(?!/(?i:{tag})\s*>))*+"
-
-
-def visible_markup(page: Column | str) -> Column:
-    """The page without comments, scripts and styles, whose content only looks like markup."""
-    return F.regexp_replace(page, _HIDDEN, "")
+    return F.when(entity.startswith("#"), let(code, character)).otherwise(known[entity])
 
 
 def decoded(text: Column | str) -> Column:
     """Text with its entities decoded and its outer white space trimmed."""
-    text = as_column(text)
-    # Apache Commons Text ships with Spark. It knows the HTML 4 entities, which lack the apostrophe.
-    known = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
-    unescaped = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
-    return F.regexp_replace(F.when(text.contains("&"), unescaped).otherwise(text), r"(?U)\A\s++|(?<!\s)\s++\z", "")
+
+    def decode_start(piece: Column) -> Column:
+        meaning = let(first_match(piece, _ENTITY), _meaning)
+        return F.coalesce(F.concat(meaning, F.regexp_replace(piece, _ENTITY, "")), piece)
+
+    unescaped = F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
+    return F.regexp_replace(unescaped, r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 
 def plain_text(markup: Column | str) -> Column:
-    """Markup as a reader sees it: without tags, and decoded."""
-    return decoded(F.regexp_replace(markup, _ANY_TAG, ""))
+    """Markup as a reader sees it: without whole tags, and decoded."""
+    return decoded(F.regexp_replace(markup, f"{_TAG_BODY}>|({_TAG_BODY})", "$1"))
+
+
+def _pieces(page: Column | str) -> Column:
+    """The tags of a page and the texts between them."""
+    return F.regexp_extract_all(as_column(page), F.lit(f"{_TAG_BODY}>?|[^<]++|<"), 0)
+
+
+def _attribute(opening: Column, name: str) -> Column:
+    wanted, value = rf"(?i:{name})\s*+=\s*+", rf"{_QUOTED}|[^\s>]*+"
+    written = first_match(opening, rf"\A(?:[\s/]++|(?!{wanted})[^\s/>=]++|=\s*+(?:{value}))*+{wanted}({value})")
+    return F.regexp_replace(written, r"""\A["']|["']\z""", "")
+
+
+def _opens(piece: Column, tag: str, **where: str) -> Column:
+    """Whether a piece is such an opening tag, with the ``where`` values; ``class_`` may be one class of several."""
+    fits = piece.rlike(rf"\A<(?i:{tag})[\s/>]") & piece.endswith(">")
+    for name, value in where.items():
+        found = _attribute(piece, name.rstrip("_"))
+        fits &= found.rlike(rf"(?<!\S){re.escape(value)}(?!\S)") if name == "class_" else found == value
+    return fits
+
+
+def _elements(pieces: Column, tag: str) -> Column:
+    """Every such element in page order, as the indexes of its opening piece (``start``) and closing piece (``end``).
+
+    A tag's depth follows from how many opening and closing tags precede it. Sorted by depth, every opening tag is
+    directly followed by the one that closes it.
+    """
+    indexes = F.array_compact(F.transform(pieces, lambda piece, at: F.when(piece.rlike(rf"\A</?(?i:{tag})[\s/>]"), at)))
+    tags = F.transform(indexes, lambda at, turn: F.struct(at.alias("at"), turn.alias("turn")))
+
+    def by_depth(tags: Column) -> Column:
+        opening = F.filter(tags, lambda own: ~pieces[own["at"]].startswith("</"))
+        closing = F.filter(tags, lambda own: pieces[own["at"]].startswith("</"))
+        opened = F.transform(opening, lambda own, earlier: F.array(2 * earlier - own["turn"], own["at"]))
+        closed = F.transform(closing, lambda own, earlier: F.array(own["turn"] - 2 * earlier - 1, own["at"]))
+        return F.sort_array(F.concat(opened, closed))
+
+    def paired(levels: Column) -> Column:
+        def element(own: Column, turn: Column) -> Column:
+            following = F.get(levels, turn + 1)
+            end = F.when(following[0] == own[0], following[1]).otherwise(F.size(pieces))
+            return F.when(~pieces[own[1]].startswith("</"), F.struct(own[1].alias("start"), end.alias("end")))
+
+        return F.sort_array(F.array_compact(F.transform(levels, element)))
+
+    return let(let(tags, by_depth), paired)
+
+
+def _having(pieces: Column, elements: Column, tag: str, **where: str) -> Column:
+    return F.filter(elements, lambda element: _opens(pieces[element["start"]], tag, **where))
+
+
+def _inside(pieces: Column, element: Column) -> Column:
+    # A slice would copy all pieces of the page first.
+    start, end = element["start"], element["end"]
+    inner = F.transform(F.sequence(start + 1, end), lambda at: F.when(at < end, pieces[at]))
+    return F.array_join(inner, "")
 
 
 def attribute_of(page: Column | str, tag: str, attribute: str, **where: str) -> Column:
     """An attribute, as written, of the first such tag that has the ``where`` attributes (``class_`` is class)."""
-    opening = first_match(page, f"({_opening_tag(tag, **where)})")
-    written = first_match(opening, r"\A<" + _attribute(attribute, r"""("[^"]*"|'[^']*'|[^\s>]+)"""))
-    return F.regexp_replace(written, r"""\A["']|["']\z""", "")
+    return _attribute(F.get(F.filter(_pieces(page), lambda piece: _opens(piece, tag, **where)), 0), attribute)
 
 
 def content_of(page: Column | str, tag: str, **where: str) -> Column:
     """The markup inside the first such element that has the ``where`` attributes."""
-    return first_match(page, f"{_opening_tag(tag, **where)}({_content(tag)})")
+
+    def content(pieces: Column) -> Column:
+        first = F.get(_having(pieces, _elements(pieces, tag), tag, **where), 0)
+        return let(first, lambda element: _inside(pieces, element))
+
+    return let(_pieces(page), content)
 
 
 def labelled_value(page: Column | str, label: str) -> Column:
-    """The markup inside the ``value`` div that follows the last ``label`` div reading ``label``."""
-    filler = rf"(?U:\s|&nbsp;|(?!</?(?i:div)\b){_ANY_TAG})*+"
-    label_div = rf"{_opening_tag('div', class_='label')}{filler}{re.escape(label)}{filler}</(?i:div)\s*>"
-    after_labels = F.filter(F.split(page, label_div), lambda _, index: index > 0)
-    return content_of(F.try_element_at(after_labels, F.lit(-1)), "div", class_="value")
+    """The markup inside the ``value`` div that follows the last ``label`` div reading ``label``.
+
+    Of label divs inside one another, only the innermost counts.
+    """
+
+    def end_of_last(pieces: Column, labels: Column) -> Column:
+        def reads_label(div: Column, turn: Column) -> Column:
+            is_innermost = F.coalesce(F.get(labels, turn + 1)["start"] > div["end"], F.lit(True))
+            return is_innermost & (plain_text(_inside(pieces, div)) == label)
+
+        return F.try_element_at(F.filter(labels, reads_label), F.lit(-1))["end"]
+
+    def value(pieces: Column, divs: Column) -> Column:
+        label_end = let(_having(pieces, divs, "div", class_="label"), lambda labels: end_of_last(pieces, labels))
+        later = let(label_end, lambda end: F.filter(divs, lambda div: div["start"] > end))
+        return let(F.get(_having(pieces, later, "div", class_="value"), 0), lambda div: _inside(pieces, div))
+
+    return let(_pieces(page), lambda pieces: let(_elements(pieces, "div"), lambda divs: value(pieces, divs)))

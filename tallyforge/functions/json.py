@@ -14,11 +14,14 @@ def with_json_members(rows: DataFrame, text: str, members: str) -> DataFrame:
     Declare a member as ``variant`` to read it with ``json_text``, ``json_integer`` or ``json_number``.
     """
     # Spark's parser stops after the first value and salvages the start of a broken one. Only a whole document
-    # with nothing after it lets the parser reach the null that closes this two-element array.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = rows.withColumn(text, F.from_json(wrapped, f"array<struct<{members}>>", STRICT_SYNTAX))
-    is_whole = (F.size(text) == 2) & F.get(text, 0).isNotNull() & F.get(text, 1).isNull()
-    return parsed.select("*", F.inline(F.when(is_whole, F.slice(text, 1, 1)))).drop(text)
+    # with nothing after it lets the parser reach the seal that closes this two-element array. The seal is the
+    # document's own hash, so no document can bring it along.
+    seal = F.sha1(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    documents = F.from_json(wrapped, f"array<struct<{members}, _seal string>>", STRICT_SYNTAX)
+    parsed = rows.withColumns({text: documents, "_expected": seal})
+    is_whole = (F.size(text) == 2) & F.get(text, 0).isNotNull() & (F.get(text, 1)["_seal"] == F.col("_expected"))
+    return parsed.select("*", F.inline(F.when(is_whole, F.slice(text, 1, 1)))).drop(text, "_seal", "_expected")
 
 
 def _of_type(member: Column | str, types: str, target: str) -> Column:

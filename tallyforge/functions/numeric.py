@@ -74,6 +74,11 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return row_sum(condition.cast("int") for condition in conditions)
 
 
+def any_present(values: Iterable[Column | str]) -> Column:
+    """Whether at least one of the values is not null, whatever their types."""
+    return count_true(map(F.isnotnull, values)) > 0
+
+
 def row_mean(values: Sequence[Column | str]) -> Column:
     """The mean of the values that are present."""
     return ratio(row_sum(values), count_true(map(F.isnotnull, values)))

@@ -50,3 +50,10 @@ def duration_in_years(text: Column | str) -> Column:
     """A duration such as ``7yrs 3mths``; a missing part is 0, and without both the result is null."""
     years, months = (first_match(text, f"(?<![0-9])([0-9]+){unit}").try_cast("double") for unit in ("yr", "mth"))
     return F.when(years.isNotNull() | months.isNotNull(), row_sum([years, months / 12]))
+
+
+def clock_hours(text: Column | str) -> Column:
+    """A time of day such as ``12:15`` or ``8:5`` in decimal hours; null if it is none. ``24:00`` ends a day."""
+    written = if_matches(F.trim(text), "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]|24:0?0")
+    hours, minutes = (F.substring_index(written, ":", side).cast("int") for side in (1, -1))
+    return hours + minutes / 60

@@ -115,6 +115,8 @@ def test_only_whole_json_objects_pass_and_members_keep_their_types(spark):
     broken = [
         '{"k": 1',
         '{"k": 1} x',
+        '{"k": 1},null]',
+        '{"k": 1},{"_seal": ""}]',
         '{"k": 1},{"k": 2}',
         "[1]",
         "null",
@@ -164,6 +166,34 @@ def test_html_values_follow_the_last_label(check):
     check(html.plain_text(html.labelled_value(html.visible_markup("x"), "Colour:")), "string", pages)
 
 
+def test_html_survives_huge_broken_tags_and_any_nesting(check):
+    # The broken pages are made up for the test.
+    label = '<div class="label">Colour&#58;</div>'
+    pages = {
+        f'<div class="notes" {"word " * 200_000}{label}<div class="value">Red</div>': "Red",
+        f'{label}<div {"a=b " * 200_000}class="value">Tan</div>': "Tan",
+        f'{label}<div class="value">{"<div>" * 50}deep{"</div>" * 50} blue</div> not this': "deep blue",
+        f'</div></div>{label}<div class="value">a < b <i</div>': "a < b <i",
+        '<div class="label">x' * 20_000 + '<a b="' * 20_000: None,
+    }
+    check(html.plain_text(html.labelled_value(html.visible_markup("x"), "Colour:")), "string", pages)
+
+
+def test_html5_entities_are_decoded_once(check):
+    texts = {
+        "&ccaron;&check;&lpar;&amp;lt; &copy 1": "č✓(&lt; © 1",
+        "&#x1F600;&#0065;&#150;&#xD800;&#99999999999;": "😀A\N{EN DASH}" + "\N{REPLACEMENT CHARACTER}" * 2,
+        "R&D &unknown; & &#;": "R&D &unknown; & &#;",
+        None: None,
+    }
+    check(html.decoded("x"), "string", texts)
+
+
+def test_clock_text_in_decimal_hours(check):
+    cases = {"12:15": 12.25, " 8:6": 8.1, "24:00": 24.0, "24:01": None, "7:60": None, "noon": None, None: None}
+    check(parsing.clock_hours("x"), "string", cases)
+
+
 def test_normal_quantile_has_double_precision(check):
     probabilities = [1e-300, 1e-12, 0.001, 0.075, 0.3, 0.5, 0.93, 1 - 1e-13]
     check(normal_quantile("x"), "double", {p: pytest.approx(NormalDist().inv_cdf(p), rel=1e-13) for p in probabilities})
