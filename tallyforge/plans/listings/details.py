@@ -68,8 +68,11 @@ def top_listings_of_chosen_types(spark: SparkSession, data_dir: str, count: int
     return top_rows(typed.where(F.col("body_type").isin(*CHOSEN_BODY_TYPES)), _most_reviewed(), count)
 
 
-def top_rated_models(spark: SparkSession, data_dir: str, count: int = 10, min_ratings: int = 2) -> DataFrame:
-    """The car models whose adverts are rated best on average, with how often those adverts are reviewed."""
+def top_rated_models(spark: SparkSession, data_dir: str, count: int = 10, min_ratings: int = 1) -> DataFrame:
+    """The car models whose adverts are rated best on average, with how often those adverts are reviewed.
+
+    Raise ``min_ratings`` to leave out models with fewer rated adverts.
+    """
     rated = _details(spark, data_dir, "rating variant", "model").withColumn("rating", json_number("rating"))
     models = rated.dropna(subset=["model", "rating"]).groupBy("model").agg(
         F.count("*").alias("ratings"),

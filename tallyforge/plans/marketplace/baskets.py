@@ -46,6 +46,9 @@ def frequent_substance_sets(
 
 
 def substance_association_rules(spark: SparkSession, data_dir: str, min_confidence: float = 0.2) -> DataFrame:
-    """Which further substance a product is likely to contain, given a frequent set of others."""
+    """Rules from a frequent set of substances to a further one that hold for at least a fifth of its products.
+
+    ``min_confidence`` is that share; 0 gives every rule among the sets found in 1% of the products.
+    """
     itemsets = materialize(frequent_itemsets(_product_baskets(spark, data_dir), SUPPORT_LEVELS[0]))
     return association_rules(itemsets, min_confidence).withColumn("antecedent", F.array_join("antecedent", " "))

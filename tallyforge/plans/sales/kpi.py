@@ -87,7 +87,10 @@ def kpi_top_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers and revenue by country, by segment, by channel and by month of the year, from one scan."""
+    """Orders, customers and revenue by country, by segment, by channel and by month of the year, from one scan.
+
+    An order is left out only of the dimensions in which it has no value.
+    """
     dimensions = {
         "country": "c_nationkey",
         "segment": "c_mktsegment",
@@ -95,7 +98,8 @@ def kpi_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "month": F.month("o_orderdate"),
     }
     as_text = {name: as_column(value).cast("string") for name, value in dimensions.items()}
-    orders = orders_with_customers(spark, data_dir).withColumns(as_text)
+    orders, customers = (read_table(spark, data_dir, name) for name in ("orders", "customer"))
+    orders = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left").withColumns(as_text)
     price = finite("o_totalprice")
     return (
         melt(orders, list(dimensions), ["o_custkey", "o_totalprice"], into=("dimension", "member"))
