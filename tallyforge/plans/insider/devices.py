@@ -32,13 +32,15 @@ def foreign_pc_use(spark: SparkSession, data_dir: str) -> DataFrame:
     assignments = materialize(_assignments(activity))
     events = activity.where(F.col("log_name").isin("login", "usb"))
     events = events.select("event_id", "user_name", "pc", "log_name", "activity", "occurred_at")
-    uses = _on_foreign_pc(events, assignments).distinct().groupBy("user_name", "pc", "log_name").agg(
+    # Counted first, a service account with a large share of the events reaches the joins as a few rows per PC.
+    uses = events.distinct().groupBy("user_name", "pc", "log_name").agg(
         F.count("*").alias("event_count"),
         F.count_if(F.col("activity") == USB_INSERT).alias("usb_inserts"),
         F.min("occurred_at").alias("first_at"),
         F.max("occurred_at").alias("last_at"),
     )
-    return lookup(uses, assignments.groupBy("pc").agg(F.min("user_name").alias("pc_owner")), ["pc"], "left")
+    owners = assignments.groupBy("pc").agg(F.min("user_name").alias("pc_owner"))
+    return lookup(_on_foreign_pc(uses, assignments), owners, ["pc"], "left")
 
 
 def usb_incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Rating the sellers of a chemicals marketplace as potential members."""
+"""Rating the sellers of a chemicals marketplace as potential members.
+
+One company may list a large share of all products. Products and negotiations are therefore aggregated on their full
+keys first, and only then matched with the companies.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +57,12 @@ def most_negotiated(companies: DataFrame, products: DataFrame, negotiations: Dat
     """The leading substances by negotiations with verified third-party sellers, with the offers made in them."""
     sellers = companies.where(_is_real_company() & F.col("verified") & _is_not("is_house"))
     per_product = (
-        negotiations.join(sellers, F.col("seller_id") == F.col("company_id"), "left_semi")
-        .distinct()
-        .groupBy("product_id")
+        negotiations.distinct()
+        .groupBy("seller_id", "product_id")
         .agg(F.count("*").alias("requests"), sum_or_zero("number_of_offers").alias("offers"))
+        .join(sellers, F.col("seller_id") == F.col("company_id"), "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("requests").alias("requests"), F.sum("offers").alias("offers"))
     )
     totals = (
         products.join(per_product, "product_id")
@@ -71,7 +77,6 @@ def market_scores(companies: DataFrame, products: DataFrame, negotiations: DataF
     """Each company's portfolio set against the market. Both are summed per substance first, so nothing fans out."""
     portfolio = (
         products.where(F.isnull("deleted_at") & _is_not("is_house"))
-        .join(companies.where(F.col("number_of_products") > 0), "company_id", "left_semi")
         .withColumn("cas_number", F.explode(cas_numbers()))
         .groupBy("company_id", "cas_number")
         .agg(F.count_distinct("product_name").alias("names"), sum_or_zero("number_of_requests").alias("requests"))
@@ -85,7 +90,7 @@ def market_scores(companies: DataFrame, products: DataFrame, negotiations: DataF
         F.count_if(F.isnull("market_requests")).alias("outside_market"),
         F.sort_array(F.collect_list("cas_number")).alias("cas_list"),
     )
-    return totals.select(
+    return totals.join(companies.where(F.col("number_of_products") > 0), "company_id", "left_semi").select(
         "company_id",
         "product_count",
         "request_count",
@@ -102,7 +107,6 @@ def density_scores(companies: DataFrame, products: DataFrame) -> DataFrame:
     """Each company's substances matched by name with the most requested ones; a name can match several."""
     portfolio = (
         products.where(_is_not("is_house_supplied"))
-        .join(companies.where(_is_real_company() & _is_not("is_house")), "company_id", "left_semi")
         .select("company_id", F.inline_outer("substances"))
         .where(F.isnull("deleted_at"))
         .drop("deleted_at")
@@ -111,12 +115,13 @@ def density_scores(companies: DataFrame, products: DataFrame) -> DataFrame:
     leaders = most_requested(companies, products).groupBy("substance_name")
     leaders = leaders.agg(F.count("*").alias("matches"), F.sum("total_requests").alias("requests"))
     lines = F.sum(F.coalesce("matches", F.lit(1)))
-    return portfolio.join(F.broadcast(leaders), "substance_name", "left").groupBy("company_id").agg(
+    scores = portfolio.join(F.broadcast(leaders), "substance_name", "left").groupBy("company_id").agg(
         F.count("*").alias("portfolio_size"),
         sum_or_zero("matches").alias("top30_count"),
         (sum_or_zero("matches") / lines).alias("product_density"),
         (sum_or_zero("requests") / lines).alias("request_density"),
     )
+    return scores.join(companies.where(_is_real_company() & _is_not("is_house")), "company_id", "left_semi")
 
 
 def top_requested_substances(spark: SparkSession, data_dir: str) -> DataFrame:
