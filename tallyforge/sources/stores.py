@@ -59,9 +59,9 @@ class VersionedTable:
 class KeyedTable:
     """A partitioned table with one current row per key, into which a stream merges its batches.
 
-    ``partition`` names a column that depends only on the key. A merge rewrites just the partitions that the
-    batch touches. It stages them first, so a batch that is repeated after a stop publishes the same rows again
-    instead of merging with a half-written table.
+    ``partition`` names a column that depends only on the key. A merge reads and rewrites just the partitions
+    that the batch touches. It stages them first, so a batch that is repeated after a stop publishes the same rows
+    again instead of merging with a half-written table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], partition: str):
@@ -88,10 +88,15 @@ class KeyedTable:
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(self._partition).parquet(self.path)
 
+    def touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``changes`` has rows for. No other partition is opened."""
+        partition = F.col(self._partition)
+        values = {value for (value,) in changes.select(partition).distinct().collect()}
+        return self.read().where(partition.isin(values - {None}) | (partition.isNull() & F.lit(None in values)))
+
     def _stage(self, changes: DataFrame, batch_id: int) -> None:
         merged = changes
         if exists(self._spark, self.path):
-            touched = self.read().join(changes.select(self._partition).distinct(), self._partition, "left_semi")
-            merged = touched.join(changes, self._key, "left_anti").unionByName(changes)
+            merged = self.touched_by(changes).join(changes, self._key, "left_anti").unionByName(changes)
         writer = merged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").partitionBy("batch").parquet(self._staging)

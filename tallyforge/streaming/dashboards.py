@@ -79,8 +79,6 @@ def stream_sliding_temperature(
         (F.avg("temperature") / STORED_PER_UNIT["temperature"]).alias("mean_temperature"),
     )
     start = day_of(_window_start())
-    windows = totals.select(
-        "station_wban", start.alias("window_start"), *totals.columns[2:], F.trunc(start, "month").alias("month")
-    )
+    windows = totals.select("station_wban", start.alias("window_start"), *totals.columns[2:], start.alias("day"))
     output = JobOutput(spark, "stream_sliding_temperature", output_dir)
-    return keep_current(windows, ["station_wban", "window_start"], "month", output, "windows", interval)
+    return keep_current(windows, ["station_wban", "window_start"], "day", output, "windows", interval)

@@ -3,13 +3,16 @@
 One late packet can join two flows or move every later active-timeout cut of its conversation, so no summary of
 an open flow is enough to stay exact, and the packets of a busy conversation would not fit one state record.
 The job's state is therefore a log of packet times on shared storage. Each batch meters again, in parallel, just
-the flows that its packets can change, and reads the log only as far back as the earliest of those.
+the flows that its packets can change. Log and flows are partitioned by hour and by a bucket of conversations, so a
+batch lists and reads only recent hours, and a late packet reopens older ones in its own bucket alone.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyforge.functions.calendar import MICROS_PER_MINUTE, from_epoch_micros
 from tallyforge.functions.numeric import floor_divide
@@ -17,18 +20,42 @@ from tallyforge.operators.flows import CONVERSATION, Timeouts, assign_flows, con
 from tallyforge.operators.joins import lookup
 from tallyforge.runtime import materialize
 from tallyforge.sources.outputs import JobOutput
-from tallyforge.sources.paths import exists
+from tallyforge.sources.paths import exists, matching_paths
 from tallyforge.sources.stores import KeyedTable
 from tallyforge.sources.tables import stream_table
 from tallyforge.streaming.runner import run_stream
 
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+# Part of the stored layout: a job cannot be resumed with another number.
+BUCKETS = 8
+
 _END = "struct<ip: string, port: int>"
 FLOW_SCHEMA = f"""
     conversation_hash bigint, conversation struct<capture: string, ip_protocol: int, low: {_END}, high: {_END}>,
     flow_id bigint, first_micros bigint, last_micros bigint, packet_count bigint, byte_count bigint,
-    src2dst_packets bigint, is_current boolean, hour bigint"""
+    src2dst_packets bigint, is_current boolean, slot bigint"""
+
+
+def _bucket() -> Column:
+    return F.pmod("conversation_hash", F.lit(BUCKETS))
+
+
+def _slot(micros: Column | str) -> Column:
+    """One number for the hour of a moment and the bucket of a conversation."""
+    return (floor_divide(micros, MICROS_PER_HOUR) * BUCKETS + _bucket()).alias("slot")
+
+
+def _read_slots(spark: SparkSession, path: str, schema: StructType | str, first_hours: Mapping[int, int]) -> DataFrame:
+    """The rows of the given buckets, each from its own first hour on. No other slot's files are listed."""
+
+    def is_wanted(folder: str) -> bool:
+        hour, bucket = divmod(int(folder.rpartition("=")[2]), BUCKETS)
+        return bucket in first_hours and hour >= first_hours[bucket]
+
+    folders = list(filter(is_wanted, matching_paths(spark, f"{path}/slot=*")))
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
 
 
 def _summarise(packets: DataFrame, timeouts: Timeouts) -> DataFrame:
@@ -39,21 +66,20 @@ def _summarise(packets: DataFrame, timeouts: Timeouts) -> DataFrame:
         F.sum("frame_bytes").alias("byte_count"),
         F.count_if("is_forward").alias("src2dst_packets"),
         F.lit(True).alias("is_current"),
-        floor_divide(F.min("micros"), MICROS_PER_HOUR).alias("hour"),
+        _slot(F.min("micros")),
     )
 
 
-def _revisions(arrived: DataFrame, log: DataFrame, flows: DataFrame, timeouts: Timeouts) -> DataFrame:
+def _revisions(arrived: DataFrame, log_path: str, flows_path: str, timeouts: Timeouts) -> DataFrame:
     """The flows that the arrived packets create or change; those that they absorb come back as not current."""
     since = materialize(arrived.groupBy(*CONVERSATION).agg(F.min("micros").alias("since")))
-    earliest = since.agg(F.min("since")).first()[0]
-    if earliest is None:
-        return flows.limit(0)
-    horizon = earliest - timeouts.idle - timeouts.active
-    recent = flows.where(F.col("hour") >= horizon // MICROS_PER_HOUR).join(since, CONVERSATION)
+    horizon = F.min("since") - timeouts.idle - timeouts.active
+    first_hours = dict(since.groupBy(_bucket()).agg(floor_divide(horizon, MICROS_PER_HOUR)).collect())
+    log = _read_slots(arrived.sparkSession, log_path, arrived.schema, first_hours)
+    recent = _read_slots(arrived.sparkSession, flows_path, FLOW_SCHEMA, first_hours).join(since, CONVERSATION)
     stale = materialize(recent.where(F.col("last_micros") > F.col("since") - timeouts.idle).drop("since"))
     restarts = since.union(stale.select(*CONVERSATION, "first_micros")).groupBy(*CONVERSATION)
-    packets = lookup(log.where(F.col("micros") > horizon), restarts.agg(F.min("since").alias("restart")), CONVERSATION)
+    packets = lookup(log, restarts.agg(F.min("since").alias("restart")), CONVERSATION)
     packets = materialize(packets.where(F.col("micros") >= F.col("restart")).select(*arrived.columns))
     fresh = materialize(_summarise(packets, timeouts))
     return fresh.unionByName(stale.join(fresh, "flow_id", "left_anti").withColumn("is_current", F.lit(False)))
@@ -69,15 +95,16 @@ def stream_flow_meter(
 ) -> DataFrame:
     """Keep the table ``flows`` equal to the flows of all packets so far, open ones included, however late they came."""
     output, timeouts = JobOutput(spark, "stream_flow_meter", output_dir), Timeouts(idle_seconds, active_seconds)
-    table = KeyedTable(spark, output.path("flows"), FLOW_SCHEMA, ["flow_id"], "hour")
+    table = KeyedTable(spark, output.path("flows"), FLOW_SCHEMA, ["flow_id"], "slot")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = output.table(f"packet_log/batch={batch_id}", batch)
+        arrived, log_path = materialize(batch), output.path("packet_log")
+        entries = arrived.withColumns({"slot": _slot("micros"), "batch": F.lit(batch_id)}).hint("rebalance", "slot")
+        writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("slot", "batch").parquet(log_path)
         if not exists(spark, table.path):
             return _summarise(arrived, timeouts)
-        return _revisions(
-            arrived, spark.read.schema(arrived.schema).parquet(output.path("packet_log")), table.read(), timeouts
-        )
+        return _revisions(arrived, log_path, table.path, timeouts)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.merge_computed(partial(changes, batch, batch_id), batch_id)

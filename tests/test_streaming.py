@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyforge import streaming
 from tallyforge.plans.activity.trades import daily_bars, trade_position_replay
 from tallyforge.runtime import small_table
+from tallyforge.sources.stores import KeyedTable
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.messages import MESSAGE_SCHEMA, topic_matches
 from tests.support import area_under_roc, assert_matches_sql, assert_same_rows, frame, load, write_table
@@ -59,6 +60,37 @@ def test_late_packets_join_flows_and_take_over_as_their_first(spark, tmp_path):
     assert_same_rows(flows.select("flow_id", "packet_count"), [(0, 1), (7150, 4), (9000, 1)])
 
 
+def spoil(files):
+    """Overwrite files with made-up junk, so that a job which opens one of them fails; returns what they held."""
+    contents = {path: path.read_bytes() for path in files}
+    for path in contents:
+        path.write_bytes(b"junk")
+    return contents
+
+
+def test_a_merge_opens_only_the_partition_that_it_touches(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id", "0 AS amount", "id % 30 AS part")
+    table = KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["id"], "part")
+    table.merge(rows, 0)
+    others = spoil(path for path in tmp_path.glob("table/*/*.parquet") if path.parent.name != "part=7")
+    table.merge(rows.where("id = 7").withColumn("amount", F.lit(5)), 1)
+    assert len(others) == 29
+    assert_same_rows(table.read().where("part = 7"), [(7, 5, 7), (37, 0, 7)])
+
+
+def test_a_late_packet_reopens_old_hours_of_its_own_bucket_only(spark, tmp_path):
+    others = [{**packets_at(60)[0], "packet_id": -at, "src_ip": f"host{at}"} for at in range(1, 30)]
+    data_dir = write_table(tmp_path / "data", "packets", [*packets_at(0, 20_000), *others])
+    streaming.stream_flow_meter(spark, data_dir, str(tmp_path))
+    logged = tmp_path.glob("packet_log/*/*/*.parquet")
+    assert spoil(path for path in logged if max(pq.ParquetFile(path).read()["packet_id"].to_pylist()) < 0)
+
+    current = [{**packets_at(20_000)[0], "packet_id": -100 - at, "src_ip": f"host{at}"} for at in range(1, 30)]
+    write_table(tmp_path / "data", "packets", [*packets_at(30), *current], part=1)
+    flows = streaming.stream_flow_meter(spark, data_dir, str(tmp_path))
+    assert_same_rows(flows.groupBy("packet_count").count(), [(2, 1), (1, 59)])
+
+
 def test_every_request_gets_one_reply_from_one_model(spark, medium, tmp_path):
     first, second = in_two_deliveries(medium, "loans")
     twin = {**first[0], "loan_id": -1}
