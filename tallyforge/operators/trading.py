@@ -1,67 +1,75 @@
-"""A stop-loss and take-profit rule, applied bar by bar. The batch replay and the stream share ``trade``."""
+"""A stop-loss and take-profit rule, stepped for many instruments at once. Batch and stream share ``trade``."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.runtime import partition_by
 
 BAR_SCHEMA = "user_id bigint, bar_day date, open double, high double, low double, support double, signal double"
 TRADE_COLUMNS = ["entry", "stop_loss", "take_profit", "result"]
-TRADED_BAR_SCHEMA = BAR_SCHEMA + "".join(f", {name} double" for name in TRADE_COLUMNS)
+TRADED_BAR_SCHEMA = BAR_SCHEMA.replace(" date,", " int,") + "".join(f", {name} double" for name in TRADE_COLUMNS)
+
+# A position is the trade as of the end of a bar, with what the next bar needs to know of that one.
+POSITION_COLUMNS = ["user_id", *TRADE_COLUMNS, "support", "signal", "bar_day"]
 
 # A trade aims to win this many times what its stop would lose.
 REWARD_TO_RISK = 2
 
 
-class Position(NamedTuple):
-    """The trade as of the end of a bar, with what the next bar needs to know of this one."""
+def with_day_numbers(bars: DataFrame) -> DataFrame:
+    """Dates would reach pandas as one Python object each, so ``trade`` takes and returns days since 1970."""
+    return bars.withColumn("bar_day", F.unix_date("bar_day"))
+
+
+def with_dates(traded: DataFrame) -> DataFrame:
+    return traded.withColumn("bar_day", F.date_from_unix_date("bar_day"))
+
 
-    entry: float
-    stop_loss: float
-    take_profit: float
-    result: float
-    support: float
-    signal: float
-    day: int
+def _advance(prices: np.ndarray, trades: np.ndarray, rows: np.ndarray) -> None:
+    """Fill in these rows of ``trades``, each from the row before. A result other than 0 has closed the trade there."""
+    (opening, high, low, support, _), (*_, last_support, last_signal) = prices[:, rows], prices[:, rows - 1]
+    entry, stop, target, last_result = trades[:, rows - 1]
+    reopens = last_result != 0
+    entry = np.where(reopens, opening, entry)
+    stop = np.where(reopens, np.where(opening < last_support, support, last_support), stop)
+    stop = np.where(last_signal != 0, last_signal, stop)
+    target = np.where(reopens, entry + REWARD_TO_RISK * (entry - stop), target)
+    exit_price = np.where(low <= stop, stop, np.where(high > target, target, entry))
+    trades[:, rows] = entry, stop, target, exit_price - entry
 
 
-def advance(before: Position | None, bar: tuple) -> Position:
-    """The position after one more bar. A result other than 0 closes the trade, and the next bar opens another."""
-    day = bar.bar_day.toordinal()
-    if before is None:
-        return Position(bar.open, 0.0, bar.open * (1 + REWARD_TO_RISK), 0.0, bar.support, bar.signal, day)
-    if day <= before.day:
-        raise ValueError(f"The bar of {bar.bar_day} for instrument {bar.user_id} is repeated or out of order.")
-    if before.result == 0:
-        entry, stop, target = before.entry, before.signal or before.stop_loss, before.take_profit
-    else:
-        entry, stop = bar.open, before.signal or (bar.support if bar.open < before.support else before.support)
-        target = entry + REWARD_TO_RISK * (entry - stop)
-    exit_price = stop if bar.low <= stop else target if bar.high > target else entry
-    return Position(entry, stop, target, exit_price - entry, bar.support, bar.signal, day)
+def trade(bars: pd.DataFrame, positions: pd.DataFrame | None) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Add the trade columns to bars that continue from ``positions``, and return them with the new positions.
 
+    The n-th bars of all instruments are stepped together.
+    """
+    rows = pd.concat([bars, positions], ignore_index=True).sort_values(["user_id", "bar_day"])
+    is_new, turn = rows.index < len(bars), rows.groupby("user_id").cumcount().to_numpy()
+    if (is_late := (~is_new & (turn > 0)) | rows.duplicated(["user_id", "bar_day"])).any():
+        raise ValueError(f"A bar of instrument {rows['user_id'][is_late].iloc[0]} is repeated or out of order.")
 
-def trade(bars: pd.DataFrame, positions: dict[int, Position]) -> pd.DataFrame:
-    """Add the trade columns to bars that come in order of day, moving each instrument's position along."""
-    reached = []
-    for bar in bars.itertuples(index=False):
-        positions[bar.user_id] = advance(positions.get(bar.user_id), bar)
-        reached.append(positions[bar.user_id])
-    return bars.join(pd.DataFrame(reached, index=bars.index, columns=Position._fields)[TRADE_COLUMNS])
+    prices = rows[["open", "high", "low", "support", "signal"]].to_numpy().T
+    first_trades = np.outer([1, 0, 1 + REWARD_TO_RISK, 0], prices[0]) + 0.0
+    trades = np.where(is_new, first_trades, rows.reindex(columns=TRADE_COLUMNS).to_numpy().T)
+    for same_turn in np.split(np.argsort(turn), np.bincount(turn).cumsum())[1:-1]:
+        _advance(prices, trades, same_turn)
+    rows[TRADE_COLUMNS] = trades.T
+    return rows[is_new], rows.drop_duplicates("user_id", keep="last")[POSITION_COLUMNS]
 
 
 def replay(bars: DataFrame) -> DataFrame:
     """Add the trade columns to daily bars. Tasks stream their sorted bars, carrying one position between batches."""
 
     def sweep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        positions = {}
+        carried = None
         for batch in batches:
-            yield trade(batch, positions)
-            positions = dict([positions.popitem()])
+            traded, positions = trade(batch, carried)
+            carried = positions.tail(1)
+            yield traded
 
-    return (
-        partition_by(bars, "user_id").sortWithinPartitions("user_id", "bar_day").mapInPandas(sweep, TRADED_BAR_SCHEMA)
-    )
+    ordered = partition_by(with_day_numbers(bars), "user_id").sortWithinPartitions("user_id", "bar_day")
+    return with_dates(ordered.mapInPandas(sweep, TRADED_BAR_SCHEMA))

@@ -7,23 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyforge.functions.numeric import floor_divide
-from tallyforge.operators.trading import BAR_SCHEMA, TRADE_COLUMNS, TRADED_BAR_SCHEMA, Position, trade
+from tallyforge.operators.trading import (
+    BAR_SCHEMA,
+    POSITION_COLUMNS,
+    TRADE_COLUMNS,
+    TRADED_BAR_SCHEMA,
+    trade,
+    with_dates,
+    with_day_numbers,
+)
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.streaming.runner import append_to_table
 
 # Instruments with neighbouring ids share a state record, which spreads the fixed cost of each call into Python.
-INSTRUMENTS_PER_STATE = 64
+INSTRUMENTS_PER_STATE = 256
 
 # One array per field, with an element for each of the record's instruments.
 STATE_SCHEMA = """
     user_id array<bigint>, entry array<double>, stop_loss array<double>, take_profit array<double>,
-    result array<double>, support array<double>, signal array<double>, day array<int>"""
+    result array<double>, support array<double>, signal array<double>, bar_day array<int>"""
 
 
 def _trade_group(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    positions = {instrument: Position(*fields) for instrument, *fields in zip(*state.getOption or ())}
-    traded = trade(pd.concat(batches).drop(columns="group").sort_values("bar_day", ignore_index=True), positions)
-    state.update((list(positions), *map(list, zip(*positions.values()))))
+    held = pd.DataFrame(dict(zip(POSITION_COLUMNS, state.get))) if state.exists else None
+    traded, positions = trade(pd.concat(batches).drop(columns="group"), held)
+    state.update(tuple(positions[name].tolist() for name in POSITION_COLUMNS))
     yield traded
 
 
@@ -32,10 +40,9 @@ def track_positions(bars: DataFrame) -> DataFrame:
 
     The state is one position per instrument.
     """
-    groups = bars.withColumn("group", floor_divide("user_id", INSTRUMENTS_PER_STATE)).groupBy("group")
-    return groups.applyInPandasWithState(
-        _trade_group, TRADED_BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    groups = with_day_numbers(bars).withColumn("group", floor_divide("user_id", INSTRUMENTS_PER_STATE)).groupBy("group")
+    timeout = GroupStateTimeout.NoTimeout
+    return with_dates(groups.applyInPandasWithState(_trade_group, TRADED_BAR_SCHEMA, STATE_SCHEMA, "append", timeout))
 
 
 def follow_price_bars(
