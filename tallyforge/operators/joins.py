@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import floor_divide
 from tallyforge.operators.ordered import OrderedRows
-from tallyforge.runtime import materialize
+from tallyforge.runtime import materialize, partition_by
 
 
 def with_overall(rows: DataFrame, *aggregates: Column, of: DataFrame | None = None) -> DataFrame:
@@ -28,6 +28,20 @@ def lookup(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
     return facts.join(summary.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def each_of(count: Column | int) -> Column:
+    """Repeat a row for every number from 0 up to ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
+def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Bring the rows of both sides that share their keys into one task; the caller bounds how many those are.
+
+    The columns are given anew, so that both sides may derive from the same table.
+    """
+    left, right = (partition_by(side, *keys).toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return left.cogroup(right)
+
+
 def semi_join_within(rows: DataFrame, others: DataFrame, on: Sequence[str], at: str, reach: int) -> DataFrame:
     """The rows that have one of ``others`` with the same keys and an integer ``at`` at most ``reach`` away.
 

@@ -11,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyforge.kernels.kdtree import SLACK, KdTree
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import each_of, lookup, tiles
 from tallyforge.operators.ranking import top_rows_per_group
 from tallyforge.runtime import materialize, partition_by, share, task_count
 
@@ -25,6 +27,10 @@ MAX_ROWS_PER_CELL = 400_000
 SAMPLED_ROWS_PER_CELL = 512
 MIN_SAMPLED_ROWS_PER_CELL = 16
 
+# In more dimensions than this nearly every query would visit every cell, so both sides are cut into tiles instead.
+MAX_CELL_DIMENSIONS = 12
+VALUES_PER_TILE_SIDE = 4_000_000
+
 
 def coordinates(positions: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix."""
@@ -53,29 +59,39 @@ class _PointIndex:
         return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries.to_struct_array()))
 
 
-class _CellMap:
-    """A division of space into cells of about equal load, learned from a sample.
+class Cells:
+    """A division of space into cells that each hold between one and two ``rows_per_cell`` of a sample.
 
-    The sampled points are real points, so the k-th nearest of them bounds how far a query has to look. Space is
-    first turned by a fixed rotation, so that many rows sharing one coordinate can still be told apart by a cut.
+    Space is first turned by a fixed rotation, so that many rows sharing one coordinate can still be told apart.
     """
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, cells: int, k: int, stretch: float):
-        dimensions = points.shape[1]
+    def __init__(self, sample: np.ndarray, rows_per_cell: int):
+        dimensions = sample.shape[1]
         self._rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
-        sample = np.vstack([points, queries]) @ self._rotation
-        self._cells = KdTree(sample, max(len(sample) // (4 * cells), 4 * k, MIN_SAMPLED_ROWS_PER_CELL), tiling=True)
-        self._witnesses, self._k, self._stretch = _search_tree(points, k), k, stretch
+        self._cells = KdTree(sample @ self._rotation, rows_per_cell, tiling=True)
 
     def home(self, positions: np.ndarray) -> np.ndarray:
         return self._cells.leaf_of(positions @ self._rotation)
 
+    def within(self, positions: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a position and a cell that comes within its radius."""
+        return self._cells.leaves_within(positions @ self._rotation, radii + SLACK * np.abs(positions).sum(axis=1))
+
+
+class _CellMap(Cells):
+    """Cells of about equal load. The sampled points are real, so the k-th nearest of them bounds a query's radius."""
+
+    def __init__(self, points: np.ndarray, queries: np.ndarray, cells: int, k: int):
+        sample = np.vstack([points, queries])
+        super().__init__(sample, max(len(sample) // (4 * cells), 4 * k, MIN_SAMPLED_ROWS_PER_CELL))
+        self._witnesses, self._k = _search_tree(points, k), k
+
     def visits(self, positions: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a query and a cell that may hold one of its neighbours."""
+        """All pairs of a query and a cell within the share ``reach`` of its radius."""
         radii = np.full(len(positions), np.inf)
         if len(self._witnesses.points) >= self._k:
-            radii = self._stretch * self._witnesses.nearest(positions, self._k, reach)[0][:, -1]
-        return self._cells.leaves_within(positions @ self._rotation, radii + SLACK * np.abs(positions).sum(axis=1))
+            radii = reach * self._witnesses.nearest(positions, self._k, reach)[0][:, -1]
+        return self.within(positions, radii)
 
 
 def _map_cells(places: DataFrame, dimensions: int, k: int, reach: float) -> _CellMap:
@@ -86,9 +102,7 @@ def _map_cells(places: DataFrame, dimensions: int, k: int, reach: float) -> _Cel
     fractions = {side: min(1.0, wanted / rows) for side, rows in sides.items()}
     sample = places.select("position", "is_query").sampleBy("is_query", fractions, seed=0).toArrow()
     positions, is_query = coordinates(sample["position"], dimensions), sample["is_query"].to_numpy()
-    # An approximate search may count on all points lying closer together than the sampled ones do.
-    stretch = 1.0 if reach == 1 else fractions[False] ** (1 / dimensions)
-    return _CellMap(positions[~is_query], positions[is_query], cells, k, stretch)
+    return _CellMap(positions[~is_query], positions[is_query], cells, k)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
@@ -135,6 +149,31 @@ def _search_by_cells(
     return lookup(queries, answers.groupBy("position").agg(nearest), ["position"])
 
 
+def _search_by_tiles(
+    queries: DataFrame, points: DataFrame, dimensions: int, k: int, reach: float, kind: str
+) -> DataFrame:
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        if not (len(block) and len(shard)):
+            return no_answers
+        index = _PointIndex(shard.drop_columns(["_row", "_block", "_shard"]), dimensions, k, reach)
+        batches = block.select(["_row", "position"]).to_batches()
+        return pa.Table.from_batches(map(index.with_neighbours, batches)).drop_columns("position")
+
+    schema = StructType.fromDDL(f"_row bigint, neighbours {kind}")
+    no_answers = to_arrow_schema(schema).empty_table()
+    row_number = F.monotonically_increasing_id()
+    queries, points = (materialize(side.withColumn("_row", row_number)) for side in (queries, points))
+    blocks, shards = (math.ceil(side.count() * dimensions / VALUES_PER_TILE_SIDE) for side in (queries, points))
+    blocks = max(blocks, math.ceil(queries.sparkSession.sparkContext.defaultParallelism / shards))
+    asked = queries.select("_row", "position", F.pmod(F.hash("_row"), blocks).alias("_block"))
+    indexed = points.withColumn("_shard", F.pmod(F.hash("_row"), shards)).withColumn("_block", each_of(blocks))
+    asked = asked.withColumn("_shard", each_of(shards))
+    answers = tiles(asked, indexed, ["_block", "_shard"]).applyInArrow(search, schema)
+    best = top_rows_per_group(answers.select("_row", F.explode("neighbours").alias("entry")), ["_row"], ["entry"], k)
+    merged = best.groupBy("_row").agg(F.sort_array(F.collect_list("entry")).alias("neighbours"))
+    return queries.join(merged, "_row").drop("_row")
+
+
 def nearest_points(
     queries: DataFrame,
     points: DataFrame,
@@ -150,7 +189,11 @@ def nearest_points(
 
     Few points are broadcast, and the queries stay where they are. Otherwise each point goes to one cell of
     space and each query to the cells that may hold a neighbour, where a task indexes the cell's points and
-    streams the queries past them. The result is exact unless ``reach`` is below 1.
+    streams the queries past them. In many dimensions, blocks of queries meet shards of points instead, and the best
+    of each tile are merged by row number.
+
+    The result is exact unless ``reach`` is below 1. Then, at every size, a region is skipped if it lies further away
+    than that share of a radius known to hold k points.
     """
     entry = points.drop("position").select(F.lit(0.0).alias("distance"), "*").schema.simpleString()
     result = queries.withColumn("neighbours", F.lit(None).cast(f"array<{entry}>"))
@@ -158,7 +201,8 @@ def nearest_points(
     if count == 0:
         return result.limit(0)
     if count > min(broadcast_limit, BROADCAST_VALUES // dimensions):
-        return _search_by_cells(queries, points, dimensions, k, reach, f"array<{entry}>")
+        search = _search_by_cells if dimensions <= MAX_CELL_DIMENSIONS else _search_by_tiles
+        return search(queries, points, dimensions, k, reach, f"array<{entry}>")
     index = share(queries.sparkSession, _PointIndex(points.toArrow(), dimensions, k, reach))
     return queries.mapInArrow(lambda batches: map(index.value.with_neighbours, batches), result.schema)
 

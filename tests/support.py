@@ -23,6 +23,10 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def load(data_dir: str, name: str) -> pd.DataFrame:
     """A table in pandas, with NaN for every number that is not finite."""
     return pd.read_parquet(f"{data_dir}/{name}.parquet").replace([math.inf, -math.inf], math.nan)

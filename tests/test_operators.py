@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyforge.operators import matching, reshape
+from tallyforge.operators import matching, neighbours, reshape
 from tallyforge.operators.graphs import connected_components
 from tallyforge.operators.joins import first_covering_band, lookup, semi_join_within
 from tallyforge.operators.neighbours import nearest_others, nearest_points
@@ -20,7 +20,7 @@ from tallyforge.operators.sets import same_rows
 from tallyforge.operators.signals import pick_peaks, positive_flux, thin_peaks
 from tallyforge.operators.terms import join_terms
 from tallyforge.runtime import small_table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +130,7 @@ def test_first_covering_band_with_overlapping_bands(spark):
     assert_same_rows(found, [(value, min(labels)) for value, labels in covering.items() if labels])
 
 
-@pytest.mark.parametrize(("dimensions", "broadcast_limit"), [(2, 0), (2, 10_000), (20, 0)])
+@pytest.mark.parametrize(("dimensions", "broadcast_limit"), [(2, 0), (2, 10_000), (10, 0), (20, 0)])
 def test_nearest_points_are_exact_with_copies_ties_and_outliers(spark, dimensions, broadcast_limit):
     chance = np.random.default_rng(3)
     points, queries = chance.integers(0, 40, (3000, dimensions)) * 1.0, chance.integers(-5, 45, (600, dimensions)) * 1.0
@@ -145,6 +145,24 @@ def test_nearest_points_are_exact_with_copies_ties_and_outliers(spark, dimension
     assert_same_rows(found, enumerate(np.argsort(distances, axis=1, kind="stable")[:, :4].tolist()))
 
 
+def test_many_dimensions_are_searched_in_tiles_and_merged_by_row(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_TILE_SIDE", 64 * 150)
+    points = np.random.default_rng(4).normal(size=(700, 64))
+    table = small_table(spark, enumerate(points.tolist()), "id bigint, position array<double>")
+    found = nearest_points(table, table, 64, 8, broadcast_limit=0).select("id", F.col("neighbours.id").alias("ids"))
+    assert_same_rows(found, enumerate(((points[:, None] - points) ** 2).sum(axis=2).argsort()[:, :8].tolist()))
+    assert "partitioning(position" not in physical_plan(found)
+
+
+def test_the_approximate_search_by_cells_finds_nearly_all_neighbours(spark):
+    points = np.random.default_rng(5).lognormal(size=(20_000, 6))
+    table = small_table(spark, enumerate(points.tolist()), "id bigint, position array<double>")
+    found = nearest_others(table, "id", 6, 5, reach=0.6, broadcast_limit=0).where("id < 500").collect()
+    fifth = [np.partition(np.linalg.norm(points - points[row.id], axis=1), 5)[5] for row in found]
+    distances = np.array([[neighbour.distance for neighbour in row.neighbours] for row in found])
+    assert np.mean(distances.T <= np.array(fifth) + 1e-9) >= 0.95
+
+
 def test_fewer_points_than_asked_for(spark):
     points = small_table(spark, [(1, [0.0]), (2, [3.0]), (3, [3.0])], "id bigint, position array<double>")
     found = nearest_others(points, "id", 1, 5, broadcast_limit=0).select("id", "neighbours.distance")
