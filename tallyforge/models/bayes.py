@@ -1,22 +1,18 @@
 """Naive Bayes classifiers, trained by one aggregation each."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numeric import position_of_max, total
-from tallyforge.models.features import MAX_CLASSES, class_at
-from tallyforge.operators.terms import COMMON_TERMS, join_terms
-from tallyforge.runtime import collect_bounded, materialize
+from tallyforge.functions.numeric import total
+from tallyforge.operators.joins import lookup
+from tallyforge.runtime import materialize
 
 # Every variance is raised by this share of the largest, so that a feature may be constant within a class.
 VARIANCE_SMOOTHING = 1e-9
 
-BROADCAST_COUNTS = 5_000_000
-
 
 def gaussian_log_odds(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """An expression for the log odds of label 1 against 0; None if a class is absent or no feature varies."""
@@ -42,33 +38,61 @@ def gaussian_log_odds(training: DataFrame, features: Sequence[str], label: str)
     return log_posterior(1) - log_posterior(0)
 
 
+def _bid(label: Column, log_score: Column) -> Column:
+    """A label with its score, such that the least bid has the best score and, of tied ones, the first label."""
+    return F.struct(F.round(-log_score, 9).alias("rank"), label.alias("predicted"), log_score.alias("log_score"))
+
+
+def _baseline(label: Column, length: Column) -> Column:
+    """A label's score for ``length`` known tokens, if it has seen none of them."""
+    return label["log_prior"] - length * label["log_tokens"]
+
+
+def _best_baselines(lengths: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each distinct ``length``, the best ``fallback`` bid among all labels by their baseline.
+
+    Of labels with equally many documents only the one with the fewest tokens can win, or the first if the length is 0.
+    As n documents allow fewer than sqrt(2n) different class sizes, that leaves few contenders among any labels.
+    """
+    label = F.struct("label", "log_prior", "log_tokens")
+    leanest_and_first = F.array(F.min_by(label, F.struct("log_tokens", "label")), F.min(label))
+    per_size = labels.groupBy("log_prior").agg(leanest_and_first.alias("two"))
+    contenders = per_size.agg(F.flatten(F.collect_list("two")))
+    bids = F.transform("contenders", lambda own: _bid(own["label"], _baseline(own, F.col("length"))))
+    lengths = lengths.distinct().withColumn("contenders", contenders.scalar())
+    return lengths.select("length", F.array_min(bids).alias("fallback"))
+
+
 def multinomial_predictions(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``predicted`` and its ``log_score`` to documents with ``doc_id``, ``label`` and ``is_test``.
 
-    ``counts`` holds their materialized term counts with the same three columns. The model, with add-one
-    smoothing, is a table of one row per training term, so the vocabulary may have any size.
+    ``counts`` holds their materialized term counts with the same three columns. The model, with add-one smoothing, is
+    a table of one row per term and label seen together in training, so there may be any number of either. A document
+    meets only the labels that share a term with it; all the others compete by their baseline.
     """
-    sizes = documents.where(~F.col("is_test")).groupBy("label").count()
-    sizes = dict(sorted(collect_bounded(sizes, MAX_CLASSES, "classes")))
-    if not sizes:
+    training = documents.where(~F.col("is_test"))
+    if (training_size := training.count()) == 0:
         return documents.limit(0).withColumns({"predicted": F.col("label"), "log_score": F.lit(0.0)})
 
-    in_class = (F.sum(F.when(F.col("label") == label, F.col("occurrences")).otherwise(0)) for label in sizes)
-    training = counts.where(~F.col("is_test")).groupBy("term")
-    model = materialize(training.agg(F.array(*in_class).alias("seen"), F.count("*").alias("document_count")))
-    seen = [F.col("seen")[index] for index in range(len(sizes))]
-    terms, *tokens = model.agg(F.count("*"), *map(F.sum, seen)).first()
-    likelihoods = (
-        F.sum(F.col("occurrences") * F.log((count + 1) / max((class_tokens or 0) + terms, 1)))
-        for count, class_tokens in zip(seen, tokens)
-    )
-    # Each broadcast term carries one number per class, so more classes leave room for fewer terms.
-    known = join_terms(counts, model, "document_count", min(COMMON_TERMS, BROADCAST_COUNTS // len(sizes)))
-    evidence = known.groupBy("doc_id").agg(F.array(*likelihoods).alias("evidence"))
-    log_priors = F.lit([math.log(size / sum(sizes.values())) for size in sizes.values()])
-    scores = F.coalesce(F.zip_with(log_priors, "evidence", lambda prior, likelihood: prior + likelihood), log_priors)
-    return documents.join(evidence, "doc_id", "left").withColumn("scores", scores).select(
-        *documents.columns,
-        class_at(position_of_max("scores"), list(sizes)).alias("predicted"),
-        F.array_max("scores").alias("log_score"),
+    model = counts.where(~F.col("is_test")).groupBy("term", "label").agg(F.sum("occurrences").alias("seen"))
+    # One row of each term is marked, so that the same join also counts a document's known tokens.
+    model = lookup(model, model.groupBy("term").agg(F.min("label").alias("first")), ["term"])
+    model = materialize(model.select("term", "label", "seen", (F.col("label") == F.col("first")).alias("is_first")))
+    tokens = model.groupBy("label").agg(F.sum("seen").alias("tokens"))
+    labels = training.groupBy("label").agg(F.log(F.count("*") / training_size).alias("log_prior"))
+    log_tokens = F.log(F.greatest(F.coalesce("tokens", F.lit(0)) + model.where("is_first").count(), F.lit(1)))
+    labels = materialize(labels.join(tokens, "label", "left").withColumn("log_tokens", log_tokens))
+
+    shared = counts.select("doc_id", "term", "occurrences").join(model, "term").groupBy("doc_id", "label")
+    shared = shared.agg(
+        F.sum(F.col("occurrences") * F.log1p("seen")).alias("evidence"),
+        F.sum(F.when(F.col("is_first"), F.col("occurrences"))).alias("tokens"),
     )
+    shared = shared.withColumn("length", F.sum("tokens").over(Window.partitionBy("doc_id")))
+    score = _baseline(F.struct("log_prior", "log_tokens"), F.col("length")) + F.col("evidence")
+    best = shared.join(labels, "label").groupBy("doc_id", "length")
+    best = best.agg(F.min(_bid(F.col("label"), score)).alias("best"))
+    scored = materialize(documents.join(best, "doc_id", "left").fillna({"length": 0}))
+    scored = lookup(scored, _best_baselines(scored.select("length"), labels), ["length"])
+    decided = scored.withColumn("winner", F.least("best", "fallback"))
+    return decided.select(*documents.columns, "winner.predicted", "winner.log_score")

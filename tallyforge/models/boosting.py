@@ -84,14 +84,14 @@ class _DistributedCells:
         self._cells = materialize(self._cells.withColumn("weight", F.col("weight") * factor))
 
 
-def _grow(cells: _FetchedCells | _DistributedCells, features: int, classes: int, depth: int) -> Stage:
+def _grow(cells: _FetchedCells | _DistributedCells, features: int, bins: int, classes: int, depth: int) -> Stage:
     """A tree of least weighted Gini impurity, from one histogram (feature, node, bin, class) per level."""
     stage = Stage([])
     for level in range(depth):
-        left = cells.histogram(stage, (features, 2**level, BINS, classes)).cumsum(axis=2)
+        left = cells.histogram(stage, (features, 2**level, bins, classes)).cumsum(axis=2)
         sides = np.stack([left, left[:, :, -1:] - left], axis=3)
         purity = ((sides**2).sum(axis=4) / sides.sum(axis=4).clip(1e-300)).sum(axis=3)
-        feature, cut = np.divmod(purity.transpose(1, 0, 2).reshape(2**level, -1).argmax(axis=1), BINS)
+        feature, cut = np.divmod(purity.transpose(1, 0, 2).reshape(2**level, -1).argmax(axis=1), bins)
         stage.levels.append((feature, cut))
         leaves = sides[feature, np.arange(2**level), cut].reshape(-1, classes)
     stage.leaf_classes = leaves.argmax(axis=1)
@@ -132,17 +132,18 @@ def boost_trees(
     stages: int,
     depth: int,
     max_fetched_cells: int = MAX_FETCHED_CELLS,
+    bins: int = BINS,
 ) -> BoostedTrees:
     """Boost at most ``stages`` trees on the class index in ``target``; it ends early once a tree adds nothing."""
-    edges = training.approxQuantile(list(columns), [step / BINS for step in range(1, BINS)], 0.001)
-    bins = F.array(*(bin_number(name, own) for name, own in zip(columns, edges)))
-    grid = training.groupBy(bins.alias("bins"), F.col("target").cast("int").alias("target"))
+    edges = training.approxQuantile(list(columns), [step / bins for step in range(1, bins)], 0.001)
+    cell = F.array(*(bin_number(name, own) for name, own in zip(columns, edges)))
+    grid = training.groupBy(cell.alias("bins"), F.col("target").cast("int").alias("target"))
     grid = materialize(grid.agg(F.count("*").cast("double").alias("weight")))
     cells = _FetchedCells(grid) if grid.count() <= max_fetched_cells else _DistributedCells(grid)
 
     grown = []
     while len(grown) < stages:
-        stage = _grow(cells, len(columns), classes, depth)
+        stage = _grow(cells, len(columns), bins, classes, depth)
         if stage.alpha < SMALLEST_ERROR:
             # No better than chance. Only a first tree is kept, so that there is something to vote.
             grown = grown or [replace(stage, alpha=SMALLEST_ERROR)]

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import accuracy
 from tallyforge.models.bayes import gaussian_log_odds
 from tallyforge.models.features import (
-    category_indicators,
     fit_all,
     gap_filling_assembler,
     probabilities,
     tree_rules,
+    with_category_features,
     with_class_index,
     with_output,
 )
 from tallyforge.models.forests import ForestSetting
 from tallyforge.models.metrics import confusion_report, roc_curve
+from tallyforge.operators.cleaning import frequent_values
+from tallyforge.operators.encoding import codes_in_sorted_order
 from tallyforge.operators.quantiles import column_medians
 from tallyforge.operators.reshape import melt
 from tallyforge.operators.sampling import every_nth, last_digit_below
 from tallyforge.plans.loans.book import CATEGORIES, NUMBERS, is_settled, read_loans
-from tallyforge.runtime import materialize, small_table, spread
+from tallyforge.runtime import concurrently, materialize, small_table, spread
 from tallyforge.sources.outputs import JobOutput
 
 # The tree's weights of repaid and defaulted loans: a missed default costs more than a false alarm.
@@ -44,9 +46,24 @@ def _training(loans: DataFrame) -> DataFrame:
     return loans.where(F.col("split") == "train")
 
 
-def _with_features(loans: DataFrame, columns: list[str]) -> DataFrame:
-    assembler = gap_filling_assembler(columns, column_medians(_training(loans), NUMBERS))
-    return assembler.transform(spread(loans, "loan_id")).select("loan_id", "bad", "target", "split", "features")
+def _with_features(loans: DataFrame) -> DataFrame:
+    assembler = gap_filling_assembler(NUMBERS, column_medians(_training(loans), NUMBERS))
+    vectors = assembler.transform(spread(loans, "loan_id"))
+    return vectors.select("loan_id", "bad", "target", "split", *CATEGORIES, "features")
+
+
+def _with_all_features(loans: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the numbers and an indicator for every reason and job seen in training; also returns the features' names."""
+    training = _training(loans)
+    steps = [lambda: _with_features(loans), lambda: frequent_values(training, CATEGORIES, 1)]
+    steps += [lambda name=name: materialize(codes_in_sorted_order(training, name)) for name in CATEGORIES]
+    numeric, modes, *books = concurrently(loans.sparkSession, lambda step: step(), steps)
+    filled = numeric.withColumns({name: F.coalesce(name, *map(F.lit, modes[name])) for name in CATEGORIES})
+    books = dict(zip(CATEGORIES, books))
+    # There is one name per coefficient, so the names take no more room than the fitted model does.
+    entries = {name: sorted(book.select("code", name).collect()) for name, book in books.items()}
+    indicators = (f"{name}={value}" for name in CATEGORIES for _, value in entries[name])
+    return materialize(with_category_features(filled, books).drop(*CATEGORIES)), [*NUMBERS, *indicators]
 
 
 def _vote(score: Column) -> Column:
@@ -59,13 +76,11 @@ def loan_default_models(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes ``evaluation`` (confusion matrices with their scores, per model on the training and the test loans),
     ``logistic_coefficients`` and ``tree_rules``.
     """
-    loans = _split_loans(spark, data_dir)
-    indicators = category_indicators(_training(loans), CATEGORIES)
-    encoded = {f"indicator_{number}": indicator for number, indicator in enumerate(indicators.values())}
-    loans = _with_features(loans.withColumns(encoded), [*NUMBERS, *encoded])
+    loans, names = _with_all_features(_split_loans(spark, data_dir))
     weighted = _training(loans).withColumn("weight", F.lit(CLASS_WEIGHTS)[F.col("bad")])
     models = fit_all(
         weighted,
+        "loan_id",
         {
             "logistic": LogisticRegression(labelCol="target", maxIter=MAX_ITERATIONS, regParam=1e-4, tol=1e-5),
             "tree": DecisionTreeClassifier(
@@ -81,7 +96,7 @@ def loan_default_models(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     scores = scores.withColumn("predicted", _vote(F.col("score")))
 
-    names, logistic = [*NUMBERS, *indicators], models["logistic"]
+    logistic = models["logistic"]
     coefficients = zip(["intercept", *names], [logistic.intercept, *logistic.coefficients.toArray().tolist()])
     JobOutput(spark, "loan_default_models", output_dir).reports(
         evaluation=confusion_report(scores.where(is_settled()), "bad", by=["model", "split"]),
@@ -96,8 +111,8 @@ def voting_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the test accuracy of every member and of both votes as ``accuracy``.
     """
-    loans = _with_features(_split_loans(spark, data_dir), NUMBERS)
-    models = fit_all(_training(loans), {
+    loans = _with_features(_split_loans(spark, data_dir)).drop(*CATEGORIES)
+    models = fit_all(_training(loans), "loan_id", {
         "svm": LinearSVC(labelCol="target", maxIter=20, regParam=0.01, tol=1e-4),
         "tree": DecisionTreeClassifier(labelCol="target", maxDepth=TREE_DEPTH, minInstancesPerNode=10, seed=0),
         "forest": ForestSetting().estimator(),

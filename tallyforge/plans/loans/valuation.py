@@ -49,7 +49,7 @@ def home_value_tree_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler = gap_filling_assembler(TREE_FEATURES, column_medians(loans.where(is_training), TREE_FEATURES))
     loans = assembler.transform(spread(loans, "loan_id")).select("loan_id", "split", "actual", "features")
     shared = {"labelCol": "actual", "minInstancesPerNode": 5, "maxBins": 64, "seed": 0}
-    models = fit_all(loans.where(is_training), {
+    models = fit_all(loans.where(is_training), "loan_id", {
         "tree": DecisionTreeRegressor(maxDepth=5, **shared),
         "forest": RandomForestRegressor(numTrees=20, maxDepth=6, featureSubsetStrategy="0.6", **shared),
         "boosted": GBTRegressor(maxIter=10, maxDepth=4, stepSize=0.2, **shared),

@@ -5,8 +5,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import linear_combination, position_of_max
-from tallyforge.models.boosting import boost_trees
+from tallyforge.models.boosting import BINS, boost_trees
 from tallyforge.models.features import (
+    MAX_CLASSES,
     assembled,
     class_at,
     distinct_classes,
@@ -26,28 +27,31 @@ from tallyforge.sources.outputs import JobOutput
 HIDDEN_UNITS = 8
 
 
-def _examples(spark: SparkSession, data_dir: str, is_test: Column) -> tuple[DataFrame, list[int]]:
+def _examples(spark: SparkSession, data_dir: str, is_test: Column, max_classes: int) -> tuple[DataFrame, list[int]]:
     """The readings that have all sensors and a sky condition, and the conditions seen in training."""
     readings = read_readings(spark, data_dir).withColumnRenamed("sky_condition", "label")
     readings = readings.select("reading_id", is_test.alias("is_test"), "label", *SENSORS).dropna()
     readings = materialize(spread(readings, "reading_id"))
-    classes = distinct_classes(readings.where(~F.col("is_test")), "label")
+    classes = distinct_classes(readings.where(~F.col("is_test")), "label", max_classes)
     return with_class_index(readings, "label", classes), classes
 
 
-def sensor_condition_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sensor_condition_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Every reading's most probable sky condition under a logistic, a support vector and a neural classifier.
 
-    Writes ``class_balance``, and ``evaluation`` with each model's test confusion matrix and accuracy.
+    Writes ``class_balance``, and ``evaluation`` with each model's test confusion matrix and accuracy. Every condition
+    costs a model of its own, so more than ``max_classes`` of them are refused.
     """
-    readings, classes = _examples(spark, data_dir, every_nth("reading_id", 5))
+    readings, classes = _examples(spark, data_dir, every_nth("reading_id", 5), max_classes)
     is_training = ~F.col("is_test")
     readings = assembled(standardise(readings, SENSORS, fit_on=readings.where(is_training)), SENSORS)
     layers, margin_classifier = (
         [len(SENSORS), HIDDEN_UNITS, len(classes)],
         LinearSVC(maxIter=15, regParam=0.01, tol=1e-3),
     )
-    models = fit_all(readings.where(is_training).select("features", "target"), {
+    models = fit_all(readings.where(is_training).select("reading_id", "features", "target"), "reading_id", {
         "logistic": LogisticRegression(labelCol="target", family="multinomial", maxIter=50, tol=1e-4),
         "svm": OneVsRest(classifier=margin_classifier, labelCol="target", parallelism=CONCURRENT_JOBS),
         "network": MultilayerPerceptronClassifier(labelCol="target", layers=layers, maxIter=30, tol=1e-4, seed=0),
@@ -76,14 +80,21 @@ def sensor_condition_classifier(spark: SparkSession, data_dir: str, output_dir:
 
 
 def boosted_sky_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stages: int = 100, depth: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stages: int = 100,
+    depth: int = 3,
+    bins: int = BINS,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Every reading's sky condition by the weighted vote of adaptively boosted shallow trees.
 
-    Writes each stage's weighted error and vote as ``stages``.
+    Trees split each sensor at one of ``bins`` quantiles. Their histograms grow with the conditions, so more than
+    ``max_classes`` are refused. Writes each stage's weighted error and vote as ``stages``.
     """
-    readings, classes = _examples(spark, data_dir, last_digit_below("reading_id", 3))
-    model = boost_trees(readings.where(~F.col("is_test")), SENSORS, len(classes), stages, depth)
+    readings, classes = _examples(spark, data_dir, last_digit_below("reading_id", 3), max_classes)
+    model = boost_trees(readings.where(~F.col("is_test")), SENSORS, len(classes), stages, depth, bins=bins)
     history = ((number, stage.error, stage.alpha) for number, stage in enumerate(model.stages, start=1))
     JobOutput(spark, "boosted_sky_classifier", output_dir).reports(
         stages=small_table(spark, history, "stage int, weighted_error double, alpha double")

@@ -5,10 +5,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.models.features import gap_filling_assembler, probabilities, with_class_index
+from tallyforge.models.features import dealt_by_id, gap_filling_assembler, probabilities, with_class_index
 from tallyforge.operators.quantiles import column_medians
 from tallyforge.plans.loans.book import NUMBERS, is_settled, read_loans
-from tallyforge.runtime import spread
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.sources.paths import exists
 from tallyforge.sources.tables import stream_table
@@ -20,7 +19,7 @@ def train_default_model(loans: DataFrame) -> PipelineModel:
     training = with_class_index(loans.where(is_settled()), "bad", [0, 1])
     assembler = gap_filling_assembler(NUMBERS, column_medians(training, NUMBERS))
     classifier = LogisticRegression(labelCol="target", regParam=1e-4, tol=1e-5)
-    return Pipeline(stages=[*assembler.stages, classifier]).fit(spread(training, "loan_id"))
+    return Pipeline(stages=[*assembler.stages, classifier]).fit(dealt_by_id(training, "loan_id"))
 
 
 def replies(requests: DataFrame, model: PipelineModel) -> DataFrame:

@@ -6,14 +6,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallyforge.kernels.trees import Forest, TreeGrower
 from tallyforge.models.boosting import boost_trees
-from tallyforge.models.features import gap_filling_assembler, with_class_index
-from tallyforge.models.forests import ForestSetting, evaluate_forests
+from tallyforge.models.features import assembled, fit_all, gap_filling_assembler, with_class_index
+from tallyforge.models.forests import ForestSetting, StoredForest, evaluate_forests
 from tallyforge.operators.quantiles import column_medians
 from tallyforge.plans import loans, weather
 from tallyforge.plans.loans.book import NUMBERS, is_settled, read_loans
 from tallyforge.runtime import materialize
-from tests.support import area_under_roc, frame, load, load_csv
+from tests.support import area_under_roc, frame, load, load_csv, write_table
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,25 @@ def test_default_models_score_odd_loans(spark, rough):
     assert frame(loans.loan_default_models(spark, rough))["score"].between(0, 1).sum() == 3 * len(load(rough, "loans"))
 
 
+def test_rare_jobs_are_features_too_and_unseen_ones_do_no_harm(spark, tmp_path):
+    common = [{"job": f"common {at % 32}", "bad": at // 32 % 2} for at in range(1280)]
+    rare = [{"job": f"rare {at // 10}", "bad": at // 10 % 2} for at in range(3000)]
+    rows = [{"loan_id": at, "loan_amount": 1.0, **row} for at, row in enumerate([*common, *rare, {"job": "unseen"}])]
+    found = frame(loans.loan_default_models(spark, write_table(tmp_path, "loans", rows), str(tmp_path)))
+    test = found.merge(pd.DataFrame(rows)).query("split == 'test' and model == 'logistic'")
+    assert area_under_roc(test["bad"], test["score"]) >= 0.9 and found["score"].count() == 3 * len(rows)
+    coefficients = load_csv(tmp_path / "logistic_coefficients").set_index("feature")["coefficient"]
+    assert coefficients["job=rare 299"] > 1 and coefficients["job=rare 298"] < -1
+
+
+def test_a_model_does_not_depend_on_how_its_rows_were_partitioned(spark, small):
+    rows = with_class_index(read_loans(spark, small).where(is_settled()).dropna(subset=NUMBERS), "bad", [0, 1])
+    layouts = rows.coalesce(1), rows.repartition(13, "clage")
+    estimators = {"forest": ForestSetting(3, 4).estimator()}
+    first, second = (fit_all(assembled(own, NUMBERS), "loan_id", estimators)["forest"] for own in layouts)
+    assert first.featureImportances == second.featureImportances
+
+
 def test_voting(spark, medium, outcomes, tmp_path):
     found = frame(loans.voting_ensemble(spark, medium, str(tmp_path))).join(outcomes, on="loan_id")
     scores, test = found[["tree_score", "forest_score"]], found[found["split"] == "test"]
@@ -65,7 +85,7 @@ def test_a_deep_tree_cut_short_equals_the_shallow_tree(spark, rough):
     examples, held_out = materialize(read_loans(spark, rough).where(is_settled())), F.col("loan_id") % 3 == 0
     settings = [ForestSetting.single_tree("entropy", depth) for depth in (2, 4, 9)]
     counts = (
-        frame(evaluate_forests(examples, NUMBERS, "bad", {0: held_out}, settings))
+        frame(evaluate_forests(examples, "loan_id", NUMBERS, "bad", {0: held_out}, settings))
         .groupby(["max_depth", "is_held_out"])["correct"]
         .sum()
     )
@@ -106,6 +126,47 @@ def test_forest_searches_rank_their_settings(spark, small):
     assert ranked["max_depth"].iloc[0] == 6 and (ranked.loc[ranked["min_split"] > 2, "mean_recall"] == 0).all()
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_every_node_of_a_grown_tree_has_the_best_split(criterion):
+    chance = np.random.default_rng(0)
+    features = chance.normal(size=(150, 3)).round(1)
+    labels = (features[:, 0] * features[:, 1] + chance.normal(size=150) / 2 > 0).astype(int)
+    growth = ForestSetting.single_tree(criterion, 40)._replace(min_leaf=3).growth
+    table, _ = TreeGrower(features, labels, [0]).grow(2, growth)
+    tree, forest = table.to_pylist()[1], Forest(table)
+
+    def impurity(*sides):
+        shares = [np.bincount(labels[rows]) / len(rows) for rows in sides]
+        each = (1 - own @ own if criterion == "gini" else -own @ np.log(own.clip(1e-9)) for own in shares)
+        return sum(len(rows) * own for rows, own in zip(sides, each))
+
+    def halves(rows, feature, threshold):
+        return rows[features[rows, feature] <= threshold], rows[features[rows, feature] > threshold]
+
+    def check(node, rows, depth):
+        assert forest.shares(depth, 2)[forest.leaves(features[rows])[1]] == pytest.approx(labels[rows].mean())
+        options = [halves(rows, feature, value) for feature in range(3) for value in set(features[rows, feature])]
+        options = [impurity(*sides) for sides in options if min(map(len, sides)) >= 3 and impurity(rows) > 0]
+        assert (tree["left"][node] >= 0) == bool(options)
+        if options:
+            left, right = halves(rows, tree["feature"][node], tree["threshold"][node])
+            assert impurity(left, right) == pytest.approx(min(options))
+            check(tree["left"][node], left, depth + 1)
+            check(tree["right"][node], right, depth + 1)
+
+    check(0, np.arange(150), 0)
+
+
+def test_a_large_deep_forest_wins_and_is_saved_for_other_loans(spark, small, medium, outcomes, tmp_path):
+    grid = [ForestSetting(250, 50), ForestSetting(1, 50)]
+    ranked = frame(loans.forest_random_search(spark, small, str(tmp_path), grid=grid, max_rows=300).orderBy("place"))
+    assert ranked["trees"].tolist() == [250, 1]
+    assert sorted(pd.read_parquet(tmp_path / "best_model" / "trees")["tree"]) == list(range(250))
+    scored = StoredForest(spark, str(tmp_path / "best_model")).scores(read_loans(spark, medium), "loan_id")
+    scored = frame(scored).join(outcomes, on="loan_id")
+    assert len(scored) == len(outcomes) and area_under_roc(scored.dropna()["bad"], scored.dropna()["score"]) >= 0.7
+
+
 def test_more_trees_do_better_on_repeated_holdouts(spark, medium, outcomes):
     found, size = frame(loans.repeated_holdout_curve(spark, medium)), outcomes.count()
     assert (
