@@ -2,16 +2,18 @@
 
 The plane is cut into cells so small that the points of one cell are all neighbours (Gan and Tao, 2015). A cell
 with enough points holds only core points, however many there are, so only the few points of sparse cells ever
-count their neighbours. Clusters are the connected components of cells, not of points.
+count their neighbours. Clusters are the connected components of cells, not of points. Any number of
+settings is clustered in the same jobs, each on a grid of its own.
 """
 
+from collections.abc import Sequence
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numeric import whole_floor
+from tallyforge.functions.numeric import floor_divide, whole_floor
 from tallyforge.kernels.kdtree import KdTree
 from tallyforge.operators.graphs import connected_components
 from tallyforge.operators.joins import lookup
@@ -19,7 +21,7 @@ from tallyforge.operators.neighbours import coordinates
 from tallyforge.runtime import materialize, partition_by
 
 NOISE = -1
-CELL = ["cell_x", "cell_y"]
+CELL = ["setting", "cell_x", "cell_y"]
 
 # Just below 1 / sqrt(2) radii, which puts every neighbour of a point at most two cells away.
 CELL_SIDE = 0.7
@@ -37,14 +39,15 @@ TOLERANCE = 1e-9
 def _with_nearby_cells(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     """Repeat each row for every offset, with its cell moved by that offset."""
     moved = ", ".join(f"cell_x + {dx}, cell_y + {dy}" for dx, dy in offsets)
-    return rows.select(*rows.drop(*CELL).columns, F.expr(f"stack({len(offsets)}, {moved}) AS (cell_x, cell_y)"))
+    cells = F.expr(f"stack({len(offsets)}, {moved}) AS (cell_x, cell_y)")
+    return rows.select(*rows.drop("cell_x", "cell_y").columns, cells)
 
 
-def _within(a: Column, b: Column, limit: float) -> Column:
+def _within(a: Column, b: Column, limit: Column) -> Column:
     return F.pow(a["x"] - b["x"], 2) + F.pow(a["y"] - b["y"], 2) <= limit
 
 
-def _boxes_within(a: tuple[Column, Column], b: tuple[Column, Column], limit: float) -> Column:
+def _boxes_within(a: tuple[Column, Column], b: tuple[Column, Column], limit: Column) -> Column:
     """Whether two boxes, each given by its low and high corner, come within reach of each other."""
     x, y = (F.greatest(a[0][axis] - b[1][axis], b[0][axis] - a[1][axis], F.lit(0.0)) for axis in "xy")
     return F.pow(x, 2) + F.pow(y, 2) <= limit
@@ -54,7 +57,7 @@ def _box(cell: str) -> tuple[Column, Column]:
     return F.col(f"{cell}.low"), F.col(f"{cell}.high")
 
 
-def _contacts(points: DataFrame, limit: float) -> DataFrame:
+def _contacts(points: DataFrame, limit: Column) -> DataFrame:
     """For each point of a sparse cell: its neighbours in sparse cells one by one, and a count per dense cell."""
     probes = points.where(~F.col("is_dense")).select(F.col("id").alias("probe"), F.col("at").alias("probe_at"), *CELL)
     pairs = _with_nearby_cells(probes, OFFSETS).join(points, CELL).where(_within(F.col("probe_at"), F.col("at"), limit))
@@ -71,7 +74,7 @@ def _core_cells(core: DataFrame) -> DataFrame:
     return core.groupBy(*CELL).agg(F.expr(summary).alias("cell"))
 
 
-def _searched_links(pairs: DataFrame, core: DataFrame, limit: float) -> DataFrame:
+def _searched_links(pairs: DataFrame, core: DataFrame, limit: Column) -> DataFrame:
     """Settle pairs of cells by a nearest-neighbour search among the points that face the other cell.
 
     A crowded cell is dealt into parts of bounded size, and each task compares one part with one part.
@@ -86,6 +89,7 @@ def _searched_links(pairs: DataFrame, core: DataFrame, limit: float) -> DataFram
             F.explode(F.sequence(F.lit(0), F.col(f"{other}.parts") - 1)).alias(f"part_{other}"),
             F.lit(own == "a").alias("is_first"),
             F.array("at.x", "at.y").alias("position"),
+            limit.alias("limit"),
         )
 
     def link(group: pa.Table) -> pa.Table:
@@ -93,7 +97,7 @@ def _searched_links(pairs: DataFrame, core: DataFrame, limit: float) -> DataFram
         first, second, is_linked = positions[is_first], positions[~is_first], False
         if len(first) and len(second):
             closest = first[KdTree(first, 64).nearest(second, 1)[1][:, 0]]
-            is_linked = ((closest - second) ** 2).sum(axis=1).min() <= limit
+            is_linked = ((closest - second) ** 2).sum(axis=1).min() <= group["limit"][0].as_py()
         return group.select(["a", "b"]).slice(0, int(is_linked))
 
     task = ["a", "b", "part_a", "part_b"]
@@ -101,14 +105,14 @@ def _searched_links(pairs: DataFrame, core: DataFrame, limit: float) -> DataFram
     return sides.groupBy(*task).applyInArrow(link, "a bigint, b bigint")
 
 
-def _cell_clusters(core: DataFrame, limit: float) -> DataFrame:
+def _cell_clusters(core: DataFrame, limit: Column) -> DataFrame:
     """The ``cluster_id`` of every cell that holds a core point."""
     cells = materialize(_core_cells(core))
     ahead = _with_nearby_cells(cells.withColumnRenamed("cell", "a"), [offset for offset in OFFSETS if offset > (0, 0)])
     pairs = ahead.join(cells.withColumnRenamed("cell", "b"), CELL).where(_boxes_within(_box("a"), _box("b"), limit))
     touching = F.exists("a.outermost", lambda a: F.exists("b.outermost", lambda b: _within(a, b, limit)))
     ends = (F.col(end).dropFields("outermost").alias(end) for end in "ab")
-    pairs = materialize(pairs.select(touching.alias("touching"), *ends))
+    pairs = materialize(pairs.select("setting", touching.alias("touching"), *ends))
     links = pairs.where("touching").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     components = connected_components(links.union(_searched_links(pairs.where(~F.col("touching")), core, limit)))
     labelled = cells.select(*CELL, "cell.node").join(components, "node", "left")
@@ -121,13 +125,23 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     A cluster is named after its smallest core id, a border point joins the smallest cluster in reach, and noise
     has -1. A point counts as its own neighbour.
     """
-    limit = radius**2 + TOLERANCE
+    return dbscan_sweep(points, [(radius, min_points)]).drop("setting")
+
+
+def dbscan_sweep(points: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
+    """The rows of ``dbscan`` for every numbered ``setting`` of a radius and a least number of points."""
+    radius, min_points = (F.lit([float(value) for value in values])[F.col("setting")] for values in zip(*settings))
+    limit = radius * radius + TOLERANCE
     cell = (whole_floor(F.col(axis) / (CELL_SIDE * radius)).alias(f"cell_{axis}") for axis in "xy")
-    points = points.select("id", F.struct("x", "y").alias("at"), *cell)
+    points = points.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+    # Each copy of a point gets an id of its own, in the order of the points' ids.
+    copy_id = (F.col("id") * len(settings) + F.col("setting")).alias("id")
+    points = points.select(copy_id, F.struct("x", "y").alias("at"), "setting", *cell)
     densities = points.groupBy(*CELL).agg((F.count("*") >= min_points).alias("is_dense"))
     points = materialize(lookup(points, densities, CELL))
     contacts = materialize(_contacts(points, limit))
-    crowded = contacts.groupBy(F.col("probe").alias("id")).agg((F.sum("count") >= min_points).alias("is_core"))
+    crowded = contacts.groupBy(F.col("probe").alias("id"))
+    crowded = crowded.agg((F.sum("count") >= F.min(min_points)).alias("is_core"))
     # Only points of sparse cells have been counted; all others are core points.
     is_core = F.coalesce("is_core", F.lit(True))
     points = materialize(points.join(crowded, "id", "left").withColumn("is_core", is_core))
@@ -138,4 +152,9 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     reached = reached.groupBy(F.col("probe").alias("id")).agg(F.min("cluster_id").alias("cluster_id"))
     others = points.where(~F.col("is_core")).join(reached, "id", "left")
     role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
-    return core.union(others.select("id", role, F.coalesce("cluster_id", F.lit(NOISE))))
+    return core.union(others.select("id", role, "cluster_id")).select(
+        F.pmod("id", F.lit(len(settings))).cast("int").alias("setting"),
+        floor_divide("id", len(settings)).alias("id"),
+        "role",
+        F.coalesce(floor_divide("cluster_id", len(settings)), F.lit(NOISE)).alias("cluster_id"),
+    )

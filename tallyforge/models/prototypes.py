@@ -13,7 +13,7 @@ from tallyforge.functions.numeric import count_true, position_of_min, squared_di
 from tallyforge.models.kmeans import fit_kmeans
 from tallyforge.runtime import materialize
 
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 500
 
 
 class Prototype(NamedTuple):
@@ -68,7 +68,7 @@ class KPrototypes:
             before = borders if len(borders) == len(updated) == len(current) else None
             if borders == current:
                 return borders, current
-        return before or current, current
+        raise RuntimeError(f"The clusters still change after {MAX_ITERATIONS} iterations; allow a larger tolerance.")
 
     def _seeds(self, records: DataFrame) -> list[Prototype]:
         if not self.numbers:

@@ -33,10 +33,12 @@ from tallyforge.plans.loans.segments import (
     cluster_quality_scores,
     density_clusters,
     density_radius_sweep,
+    density_silhouette_search,
     divisive_cluster_hierarchy,
     kmeans_borrower_segments,
     kmeans_elbow_sweep,
     kmeans_silhouette_sweep,
+    kmedoids_borrower_exemplars,
     kprototypes_borrower_clusters,
     neighbour_distance_curve,
     principal_components,
@@ -60,6 +62,7 @@ __all__ = [
     "default_crosstab_margins",
     "density_clusters",
     "density_radius_sweep",
+    "density_silhouette_search",
     "divisive_cluster_hierarchy",
     "ecdf_quantile_points",
     "feature_scaling",
@@ -73,6 +76,7 @@ __all__ = [
     "kmeans_borrower_segments",
     "kmeans_elbow_sweep",
     "kmeans_silhouette_sweep",
+    "kmedoids_borrower_exemplars",
     "kprototypes_borrower_clusters",
     "linear_regression_diagnostics",
     "loan_audit_sample",

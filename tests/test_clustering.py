@@ -7,8 +7,9 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tallyforge.models import density
+from tallyforge.models import density, kmeans, medoids, prototypes
 from tallyforge.models.agreement import agreement
 from tallyforge.plans import listings, loans
 from tallyforge.plans.loans.segments import PLANE, PROFILE, TENURE
@@ -166,6 +167,78 @@ def test_radius_sweep(spark, small):
     assert_same_rows(loans.density_radius_sweep(spark, small, radii=(0.5, 13.0)), expected)
 
 
+def silhouettes_by_all_pairs(points, groups):
+    _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    points, scores = np.asarray(points), np.zeros(len(group))
+    for at in np.flatnonzero(sizes[group] > 1):
+        sums = np.bincount(group, np.hypot(*(points - points[at]).T))
+        own, other = sums[group[at]] / (sizes[group[at]] - 1), np.delete(sums / sizes, group[at]).min()
+        scores[at] = (other - own) / max(own, other, 1e-300)
+    return scores
+
+
+def test_silhouette_search_scores_every_setting(spark, small, tmp_path):
+    points, found = borrower_map(small)[PLANE], frame(loans.density_silhouette_search(spark, small, str(tmp_path)))
+    assert len(found) == 21 and found.loc[found["is_best"], "silhouette"].item() == found["silhouette"].max()
+    for row in found.itertuples():
+        expected = list(dbscan_by_all_pairs(points.index, points, row.radius, row.min_points))
+        clusters = [cluster for *_, cluster in expected]
+        assert (row.clusters, row.noise_points) == (len(set(clusters) - {-1}), clusters.count(-1))
+        assert row.silhouette == pytest.approx(silhouettes_by_all_pairs(points, clusters).mean(), abs=0.005)
+        if row.is_best:
+            assert_same_rows(spark.read.parquet(str(tmp_path / "clusters")).drop("radius", "min_points"), expected)
+
+
+def test_silhouette_search_picks_the_smallest_radius_that_joins_the_planted_clusters(spark, tmp_path):
+    places = [(100 * side + 5 * across, 5.0 * up) for side in range(3) for across in range(4) for up in range(4)]
+    rows = [{"loan_id": at, "home_value": 1000.0 * x, "clage": y} for at, (x, y) in enumerate(places)]
+    settings = [(radius, 4) for radius in (2, 5, 8, 9, 99)]
+    found = loans.density_silhouette_search(spark, write_table(tmp_path, "loans", rows), settings=settings)
+    expected = [(2, 0, 48, True, False), (5, 3, 0, False, True), (8, 3, 0, False, False), (9, 3, 0, False, False)]
+    found = found.select("radius", "clusters", "noise_points", F.isnull("silhouette"), "is_best")
+    assert_same_rows(found, [*expected, (99, 1, 0, True, False)])
+
+
+def test_thousands_of_small_groups_are_scored(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    jobs = np.arange(12_000) % 5000
+    points = chance.uniform(0, 100, (5000, 2))[jobs] + chance.normal(size=(12_000, 2))
+    rows = [{"job": f"{job:04}", "home_value": 1000 * x, "clage": y} for job, (x, y) in zip(jobs, points)]
+    found = frame(loans.cluster_quality_scores(spark, write_table(tmp_path, "loans", rows))).sort_values("job")
+    expected = pd.Series(silhouettes_by_all_pairs(points, jobs)).groupby(jobs).mean()
+    np.testing.assert_allclose(found["group_silhouette"], expected, atol=1e-5)
+
+
+def test_medoids_are_the_most_central_members_of_their_clusters(spark, rough, tmp_path, monkeypatch):
+    monkeypatch.setattr(medoids, "SAMPLED_PLACES", 100)
+    points = standardised(rough, PROFILE)
+    points = (points - points.min()) / (points.max() - points.min())
+    distances = pd.DataFrame(np.abs(points.values[:, None] - points.values).sum(axis=2), points.index, points.index)
+    for k, found in by_loan(loans.kmedoids_borrower_exemplars(spark, rough, str(tmp_path))).groupby("k"):
+        assert found["medoid_id"].nunique() == k
+        np.testing.assert_allclose(found["distance"], distances[found["medoid_id"].unique()].min(axis=1), atol=1e-12)
+        for medoid, members in found.groupby("medoid_id"):
+            sums = distances.loc[members.index, members.index].sum()
+            assert sums[medoid] <= 1.001 * sums.min() and (members["cluster_size"] == len(members)).all()
+    assert load_csv(tmp_path / "cluster_quality").groupby("k")["points"].sum().tolist() == [len(points)] * 2
+
+
+@pytest.mark.parametrize("size", [0, 5])
+def test_few_distinct_borrowers_make_few_medoids(spark, tmp_path, size):
+    rows = [{"loan_id": at, **dict.fromkeys(PROFILE, 1.0), "yoj": at % 2} for at in range(size)]
+    found = loans.kmedoids_borrower_exemplars(spark, write_table(tmp_path, "loans", rows), ks=[4])
+    assert_same_rows(found, [(4, at, at % 2, 0.0, 3 - at % 2) for at in range(size)])
+
+
+@pytest.mark.parametrize(
+    ("module", "job"), [(kmeans, loans.kmeans_borrower_segments), (prototypes, listings.kmodes_listing_clusters)]
+)
+def test_running_out_of_iterations_is_an_error(spark, small, monkeypatch, module, job):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 0)
+    with pytest.raises(RuntimeError, match="after 0 iterations"):
+        job(spark, small)
+
+
 def test_crowded_cells_are_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(density, "POINTS_PER_PART", 2)
     monkeypatch.setattr(density, "DIRECTIONS", [(1, 0)])
