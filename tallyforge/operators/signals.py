@@ -1,7 +1,8 @@
 """Onset detection on many multi-band signals.
 
 Signals are sparse: a table holds at most one row per ``signal``, integer ``frame`` and band, and every frame
-that it lacks counts as 0. A signal's size is thus bounded by its frames, not by the events behind them.
+that it lacks counts as 0. A signal's size is thus bounded by its frames, not by the events behind them. A
+parameter given as a column must depend on ``signal`` alone.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +20,7 @@ def positive_flux(cells: DataFrame) -> DataFrame:
     return rises.where(F.col("rise") > 0).groupBy("signal", "frame").agg(F.sum("rise").alias("flux"))
 
 
-def pick_peaks(flux: DataFrame, threshold: float, mean_frames: int, max_frames: int) -> DataFrame:
+def pick_peaks(flux: DataFrame, threshold: Column | float, mean_frames: int, max_frames: int) -> DataFrame:
     """The frames whose flux clears its moving mean by ``threshold`` and is the highest such flux nearby.
 
     A mean over one frame or fewer is taken as 0, which leaves a fixed threshold.
@@ -30,7 +31,7 @@ def pick_peaks(flux: DataFrame, threshold: float, mean_frames: int, max_frames:
     return strong.withColumn("_keep", F.col("flux") == highest).where("_keep").drop("_keep")
 
 
-def thin_peaks(peaks: DataFrame, min_gap: int) -> DataFrame:
+def thin_peaks(peaks: DataFrame, min_gap: Column | int) -> DataFrame:
     """Going forward in time, drop each peak that comes at most ``min_gap`` frames after the last one kept.
 
     A longer pause always keeps the next peak, so the rule is applied to each run of close peaks on its own.

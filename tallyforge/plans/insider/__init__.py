@@ -1,8 +1,10 @@
 """Jobs on the activity logs of a company's staff."""
 
 from tallyforge.plans.insider.devices import foreign_pc_use, usb_incident_evidence
+from tallyforge.plans.insider.hours import tidy_hours_file
 
 __all__ = [
     "foreign_pc_use",
+    "tidy_hours_file",
     "usb_incident_evidence",
 ]

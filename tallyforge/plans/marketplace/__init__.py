@@ -2,6 +2,7 @@
 
 from tallyforge.plans.marketplace.baskets import frequent_substance_sets, substance_association_rules
 from tallyforge.plans.marketplace.growth import company_registration_curve
+from tallyforge.plans.marketplace.membership import supplier_membership_comparison
 from tallyforge.plans.marketplace.scores import (
     supplier_density_scores,
     supplier_market_scores,
@@ -15,6 +16,7 @@ __all__ = [
     "substance_association_rules",
     "supplier_density_scores",
     "supplier_market_scores",
+    "supplier_membership_comparison",
     "supplier_scorecard",
     "top_requested_substances",
 ]

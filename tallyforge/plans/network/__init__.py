@@ -2,6 +2,7 @@
 
 from tallyforge.plans.network.captures import ingest_packet_logs, network_flow_meter
 from tallyforge.plans.network.detection import malicious_flow_classifier, recursive_feature_elimination
+from tallyforge.plans.network.onsets import onset_parameter_search
 from tallyforge.plans.network.traffic import (
     approx_distinct_peers,
     approx_length_quantiles,
@@ -18,6 +19,7 @@ __all__ = [
     "internal_host_graph",
     "malicious_flow_classifier",
     "network_flow_meter",
+    "onset_parameter_search",
     "recursive_feature_elimination",
     "time_expanded_links",
     "traffic_burst_onsets",

@@ -69,6 +69,12 @@ def time_expanded_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traffic_levels(packets: DataFrame) -> DataFrame:
+    """Every sending host as a ``signal``: the bytes (``level``) per minute (``frame``) and protocol (``band``)."""
+    cell = F.col("src_ip").alias("signal"), epoch_minute("captured_at").alias("frame"), F.col("protocol").alias("band")
+    return packets.dropna(subset=["src_ip", "protocol"]).groupBy(*cell).agg(F.sum("frame_bytes").alias("level"))
+
+
 def traffic_burst_onsets(
     spark: SparkSession,
     data_dir: str,
@@ -78,14 +84,7 @@ def traffic_burst_onsets(
     min_gap: int = 2,
 ) -> DataFrame:
     """The minutes in which a host's traffic bursts: peaks of its rise in bytes, summed over protocols."""
-    cells = (
-        read_table(spark, data_dir, "packets")
-        .dropna(subset=["src_ip", "protocol"])
-        .groupBy(
-            F.col("src_ip").alias("signal"), epoch_minute("captured_at").alias("frame"), F.col("protocol").alias("band")
-        )
-        .agg(F.sum("frame_bytes").alias("level"))
-    )
+    cells = traffic_levels(read_table(spark, data_dir, "packets"))
     onsets = detect_onsets(cells, threshold, mean_minutes, max_minutes, min_gap)
     return onsets.select(F.col("signal").alias("src_ip"), from_epoch_minute("frame").alias("onset_minute"), "flux")
 

@@ -14,6 +14,7 @@ from tallyforge.plans.revenue.forecast import (
     revenue_seasonal_forecast,
 )
 from tallyforge.plans.revenue.history import revenue_derived_metrics, revenue_history_prepare, revenue_month_sheet
+from tallyforge.plans.revenue.projection import revenue_scenario_projection
 from tallyforge.plans.revenue.scenarios import revenue_scenario_forecast, scenario_target_adjustments
 from tallyforge.plans.revenue.tuning import (
     arima_order_search,
@@ -37,6 +38,7 @@ __all__ = [
     "revenue_operating_forecast",
     "revenue_ridge_tuning",
     "revenue_scenario_forecast",
+    "revenue_scenario_projection",
     "revenue_seasonal_forecast",
     "revenue_tree_tuning",
     "scenario_target_adjustments",

@@ -69,14 +69,20 @@ def forecast_sensitivities(history: DataFrame) -> DataFrame:
     )
 
 
-def apply_scenarios(sensitivities: DataFrame, scenarios: DataFrame) -> DataFrame:
+def under_every_scenario(rows: DataFrame, scenarios: DataFrame, max_scenarios: int) -> DataFrame:
+    """Repeat each row for every one of at most ``max_scenarios`` scenarios, which are sent to all tasks."""
+    if scenarios.count() > max_scenarios:
+        raise ValueError(f"More than max_scenarios = {max_scenarios} scenarios apply to all lines.")
+    cases = scenarios.agg(F.collect_list(F.struct(*scenarios.columns))).scalar()
+    return rows.withColumn("cases", cases).select("*", F.inline("cases")).drop("cases")
+
+
+def apply_scenarios(
+    sensitivities: DataFrame, scenarios: DataFrame, max_scenarios: int = MAX_COMMON_SCENARIOS
+) -> DataFrame:
     """The forecast of every scenario. The model is linear, so a scenario is a sum of sensitivities, not a new fit."""
     common, specific = scenarios.where(F.isnull("lob")).drop("lob"), scenarios.dropna(subset="lob")
-    if common.count() > MAX_COMMON_SCENARIOS:
-        raise ValueError(f"At most {MAX_COMMON_SCENARIOS} scenarios may apply to all lines.")
-    for_all_lines = common.agg(F.collect_list(F.struct(*common.columns))).scalar()
-    cases = sensitivities.withColumn("cases", for_all_lines).select("*", F.inline("cases")).drop("cases")
-    cases = cases.unionByName(sensitivities.join(specific, "lob"))
+    cases = under_every_scenario(sensitivities, common, max_scenarios).unionByName(sensitivities.join(specific, "lob"))
     effect = total(F.col(change) * F.col(measure) for change, measure in CHANGES.items())
     return cases.select("lob", "scenario", "forecast_month", (F.col("base") + effect).alias("forecast"))
 
@@ -87,15 +93,19 @@ def revenue_scenario_forecast(
     output_dir: str | None = None,
     prepared_dir: str | None = None,
     scenario_path: str | None = None,
+    max_scenarios: int = MAX_COMMON_SCENARIOS,
+    max_months: int = MAX_MATRIX_MONTHS,
 ) -> DataFrame:
     """Next year's revenue of each line under every scenario.
 
-    Writes the result as ``scenario_forecasts``, and as ``scenario_matrix`` with one column per month.
+    Writes the result as ``scenario_forecasts``, and as ``scenario_matrix`` with one column per month. The job
+    refuses more than ``max_months`` such columns, and more than ``max_scenarios`` scenarios that apply to all lines.
     """
     sensitivities = materialize(forecast_sensitivities(load_history(spark, data_dir, prepared_dir)))
     output = JobOutput(spark, "revenue_scenario_forecast", output_dir)
-    forecasts = output.table("scenario_forecasts", apply_scenarios(sensitivities, read_scenarios(spark, scenario_path)))
-    months = collect_bounded(sensitivities.select("forecast_month").distinct(), MAX_MATRIX_MONTHS, "forecast months")
+    forecasts = apply_scenarios(sensitivities, read_scenarios(spark, scenario_path), max_scenarios)
+    forecasts = output.table("scenario_forecasts", forecasts)
+    months = collect_bounded(sensitivities.select("forecast_month").distinct(), max_months, "forecast months")
     headings = sorted(month for (month,) in months)
     output.table(
         "scenario_matrix", widen(forecasts, ["lob", "scenario"], "forecast_month", headings, F.max("forecast"))

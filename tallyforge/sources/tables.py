@@ -39,6 +39,7 @@ SCHEMAS = {
         loan_id bigint, bad int, loan_amount double, mortdue double, home_value double, reason string, job string,
         yoj double, derog double, delinq double, clage double, ninq double, clno double, debtinc double""",
     "negotiations": "negotiation_id bigint, seller_id bigint, product_id bigint, number_of_offers int",
+    "onset_annotations": "annotation_id bigint, src_ip string, onset_at timestamp_ntz",
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz,
         o_orderpriority string""",
