@@ -14,9 +14,9 @@ ODD_TEXTS = [None, "", " \t\n\v\f\r ", "solo", "Ünï\N{NO-BREAK SPACE}côde 日
 
 # Names that the operators use for their own intermediate and result columns.
 CLASHING = """
-    base blob block bucket buckets component component_id count coverage dim doc end first group host ids item item_id key
-    length line lines n_removed n_shingles n_words offset original path position rank rule score seed seeds sequence_id
-    shard shingles site size spans start tokens toxic verdict weight words _key _result""".split()
+    base blob block bucket buckets component component_id count coverage dim doc end first group host ids item item_id
+    key length line lines n_removed n_shingles n_words offset original path position rank rule score seed seeds
+    sequence_id shard shingles site size spans start tokens toxic verdict weight words _key _result""".split()
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:

@@ -63,7 +63,8 @@ def test_reordered_passages_and_odd_rows(spark):
     rows = [(1, reordered), (2, "one two three four five"), (2, "one two three four five"), (None, "a b c d")]
     rows += [(None, "one two three four, " * 9), *enumerate(ODD_TEXTS, 10)]
     docs = table(spark, rows)
-    assert Decontaminator().leaks(docs, benchmark).where("doc_id = 1").first().tiles == [(0, 200_006, 5), (5, 200_000, 5)]
+    leak = Decontaminator().leaks(docs, benchmark).where("doc_id = 1").first()
+    assert leak.tiles == [(0, 200_006, 5), (5, 200_000, 5)]
 
     flagged = Decontaminator().flag(docs, benchmark).where("key = 'extra'")
     expected = [(1, True, 1, 1.0), (2, True, 1, 0.5), (2, True, 1, 0.5), (None, True, None, 1.0)]
@@ -76,7 +77,8 @@ def test_reordered_passages_and_odd_rows(spark):
 
 def test_query_flags_the_documents_that_quote_an_item(spark, medium):
     def folded(name: str, id_column: str) -> dict:
-        return {key: " ".join(re.findall(r"\w+", text.lower())) for key, text in stored(medium, name, id_column, "text")}
+        rows = stored(medium, name, id_column, "text")
+        return {key: " ".join(re.findall(r"\w+", text.lower())) for key, text in rows}
 
     items, docs = folded("benchmark", "item_id"), folded("documents", "doc_id")
     quoting = {doc_id: any(item in text for item in items.values()) for doc_id, text in docs.items()}

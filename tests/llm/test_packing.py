@@ -20,7 +20,8 @@ from tallyforge.llm.tokens import Encoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, stored, table
 from tests.support import frame
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\N{EM SPACE}", "the", "é", "я", "日", "'s", "42", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\N{EM SPACE}"]
+FRAGMENTS = [*SPACES, "the", "é", "я", "日", "'s", "42", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> Path:
@@ -93,7 +94,8 @@ def test_documents_come_back_out_of_the_sequences(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (7, "twice"), (7, "twice"), (8, " a" * 15), (9, " a" * 16)]
     rows += [(10 + at, "the same length") for at in range(400)]
     placed = pack_pieces(token_pieces(table(spark, rows), str(tokenizer_path()), 16, end_id=2), 16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     expected = {doc_id: [*plain_ids(text), 2] for doc_id, text in rows}
     for row in placed.collect():
         assert sequences[row.sequence_id][row.offset :][: row.length] == expected[row.doc_id][row.start :][: row.length]

@@ -27,12 +27,14 @@ def stages(spark, medium, tmp_path_factory):
         **dict(enumerate(ODD_TEXTS, 5040)),
     }
     rows = [(doc_id, text, None, f"site{doc_id}", None) for doc_id, text in planted.items()]
-    rows += [*stored(medium, "documents", *DOCUMENT_COLUMNS), *[(5050, "w3", None, None, 2)] * 2, (None, "w3", "", "", 2)]
+    rows += stored(medium, "documents", *DOCUMENT_COLUMNS)
+    rows += [*[(5050, "w3", None, None, 2)] * 2, (None, "w3", "", "", 2)]
     write_table(folder, "documents", [dict(zip(DOCUMENT_COLUMNS, row)) for row in rows])
     for name in ("labels", "benchmark"):
         shutil.copy(f"{medium}/{name}.parquet", folder)
     run(spark, str(folder), str(folder / "out"))
-    return [pd.read_parquet(path) for path in (folder / "documents.parquet", *(folder / "out" / name for name, _ in STAGES))]
+    written = [folder / "out" / name for name, _ in STAGES]
+    return [pd.read_parquet(path) for path in (folder / "documents.parquet", *written)]
 
 
 def test_each_stage_drops_its_own_cases_and_no_other_planted_row(stages):

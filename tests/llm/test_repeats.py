@@ -36,7 +36,8 @@ def test_removal_matches_brute_force(spark, finder):
     texts = [*(chance.choice([" ", "\n", " \t"]).join(words) for words in texts), *ODD_TEXTS]
     chance.shuffle(texts)
     rows = [*enumerate(texts, -5), *enumerate(texts[:20], -5), *((None, text) for text in texts[:9])]
-    cleaned = finder.remove(table(spark, rows)).where("spans = 'extra'").select("doc_id", "n_words", "n_removed", "text")
+    cleaned = finder.remove(table(spark, rows)).where("spans = 'extra'")
+    cleaned = cleaned.select("doc_id", "n_words", "n_removed", "text")
     assert Counter(cleaned.collect()) == Counter(brute_force(rows, finder.min_words))
 
 
