@@ -29,18 +29,8 @@ def _strings(data: bytes, bounds: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
-def _word_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
-    """Mark each space that a visible character of the same text follows: no byte-level token reaches across it."""
-    raw = np.frombuffer(data + b"\0", np.uint8)
-    marks = raw == 0x20
-    spaces = np.flatnonzero(marks)
-    marks[spaces[~_IS_VISIBLE[raw[1:][spaces]]]] = False
-    marks[bounds[1:] - 1] = False
-    return marks
-
-
 class Encoder:
-    """A tokenizer from its JSON ``definition``. Special tokens are neither added nor recognised in a text.
+    """A tokenizer from its JSON ``definition``. It adds no special tokens, but knows those written in a text.
 
     Plain byte-level BPE encodes a word the same way wherever it stands, so only the distinct words of a slice go
     through it, which is several times faster and gives the same ids. Any other tokenizer sees whole texts.
@@ -48,21 +38,31 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         parts = json.loads(definition)
-        splitting = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        added, splitting = parts["added_tokens"], {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._by_word = (
             parts["model"].get("type") == "BPE"
             and not (parts["normalizer"] or parts["model"].get("end_of_word_suffix"))
             and splitting.items() <= (parts["pre_tokenizer"] or {}).items()
-            and all(token["special"] for token in parts["added_tokens"])
+            and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
         )
+        self._may_start_word = _IS_VISIBLE.copy()
+        self._may_start_word[[token["content"].encode()[0] for token in added]] = False
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Mark each space before a visible character of the same text that cannot begin an added token."""
+        raw = np.frombuffer(data + b"\0", np.uint8)
+        marks = raw == 0x20
+        spaces = np.flatnonzero(marks)
+        marks[spaces[~self._may_start_word[raw[1:][spaces]]]] = False
+        marks[bounds[1:] - 1] = False
+        return marks
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], []
         for start in range(0, len(texts), TEXTS_PER_BATCH):
@@ -75,7 +75,7 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words in one call each, and tell their tokens apart by the bytes that they stand for."""
         data, bounds = utf8(words)
-        starts_run = ~_word_starts(data, bounds)[bounds]
+        starts_run = ~self._word_starts(data, bounds)[bounds]
         starts_run[::WORDS_PER_CALL] = True
         ids, _ = self._encode_whole(_strings(data, bounds[starts_run]))
         token_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
@@ -86,7 +86,7 @@ class Encoder:
         if not self._by_word:
             return self._encode_whole(texts)
         data, bounds = utf8(texts)
-        is_cut = _word_starts(data, bounds)
+        is_cut = self._word_starts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()

@@ -31,7 +31,6 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> Path:
 @cache
 def encoders(name: str = TOKENIZER_FILE) -> tuple[Encoder, Tokenizer]:
     plain = Tokenizer.from_file(str(tokenizer_path(name)))
-    plain.encode_special_tokens = True
     return Encoder(tokenizer_path(name).read_text(encoding="utf-8")), plain
 
 
