@@ -45,6 +45,8 @@ def _occurrences(docs: DataFrame, keys_of: Callable[[pa.Array], Occurrences]) ->
             yield from table.to_batches(ROWS_PER_BATCH)
 
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), valid_text())
+    # In a fixed order, a task that is run again forms the same batches and so sends every row to the same place.
+    known = known.sortWithinPartitions("doc_id", "text")
     return known.mapInArrow(emit, "key bigint, doc_id bigint, position int, weight int")
 
 
