@@ -25,6 +25,9 @@ from tallyforge.operators.joins import lookup
 # Seeds on one diagonal are extended together, in chains that span at most this many words.
 CHAIN_WORDS = 256
 
+# One row brings a document the passages for so many of its words; in a periodic text every word has one.
+SECTION_WORDS = 1 << 15
+
 _MATCHES = "doc_id bigint, start bigint, end bigint, fingerprint struct<high: bigint, low: bigint>"
 
 
@@ -130,9 +133,10 @@ class RepeatFinder:
         wanted = chains.groupBy(F.col("earlier_id").alias("doc_id"))
         wanted = texts.join(wanted.agg(F.collect_set(F.struct("start", "length")).alias("wanted")), "doc_id")
         passages = wanted.mapInArrow(_cut_passages, "earlier_id bigint, start int, length int, words array<bigint>")
-        passage = F.struct((F.col("start") + F.col("shift")).alias("start"), "words")
+        here = (F.col("start") + F.col("shift")).alias("start")
         aligned = lookup(chains, passages, ["earlier_id", "start", "length"])
-        aligned = aligned.groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
+        aligned = aligned.groupBy("doc_id", F.floor(here / SECTION_WORDS).alias("section"))
+        aligned = aligned.agg(F.collect_list(F.struct(here, "words")).alias("passages"))
         return texts.join(aligned, "doc_id").mapInArrow(lambda batches: map(self._extend, sliced(batches)), _MATCHES)
 
     def _extend(self, batch: pa.RecordBatch) -> pa.RecordBatch:

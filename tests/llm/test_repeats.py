@@ -49,6 +49,11 @@ def test_spans_are_maximal_and_spare_the_first_occurrence(spark):
     assert sorted(spans.collect()) == [(2, 7, 807), (2, 810, 860)]
 
 
+def test_a_very_long_periodic_text_keeps_one_period(spark):
+    cleaned = RepeatFinder(20).remove(table(spark, [(1, "la " * 300_000), (2, "tick tock " * 100_000)]))
+    assert sorted(cleaned.select("text", "n_removed").collect()) == [("la", 299_999), ("tick tock", 199_998)]
+
+
 def test_empty_table(spark):
     assert RepeatFinder().remove(table(spark, [])).count() == 0
 
