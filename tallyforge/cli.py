@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,18 +39,18 @@ PACKAGES = (
     text,
     streaming,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in PACKAGES for name in package.__all__
-}
+JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
+
+type Job = Callable[..., DataFrame]
 
 # The annotations that can be given on the command line; other arguments keep their defaults there.
 ARGUMENT_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyforge", description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for argument in inspect.signature(job).parameters.values():
@@ -68,9 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_path, master = JOBS[arguments.pop("job")], arguments.pop("result"), arguments.pop("master")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_path, master = jobs[arguments.pop("job")], arguments.pop("result"), arguments.pop("master")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyforge").setLevel(logging.INFO)
     result = job(build_session(master), **arguments)

@@ -52,8 +52,11 @@ def decoded(text: Column | str) -> Column:
         meaning = let(first_match(piece, _ENTITY), _meaning)
         return F.coalesce(F.concat(meaning, F.regexp_replace(piece, _ENTITY, "")), piece)
 
-    unescaped = F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
-    return F.regexp_replace(unescaped, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    def unescaped(whole: Column) -> Column:
+        pieces = F.transform(F.split(whole, "(?=&)"), decode_start)
+        return F.when(whole.contains("&"), F.array_join(pieces, "")).otherwise(whole)
+
+    return F.regexp_replace(let(as_column(text), unescaped), r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 
 def plain_text(markup: Column | str) -> Column:
