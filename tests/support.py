@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,16 @@ def write_table(folder: Path, name: str, rows: Iterable[dict], part: int = 0) ->
     return str(folder)
 
 
+def write_rows(folder: Path, name: str, columns: str, *rows: Sequence) -> str:
+    """Like ``write_table``, for rows that list the named columns; trailing nulls may be left out."""
+    return write_table(folder, name, (dict(zip(columns.split(), row)) for row in rows))
+
+
+def day(number: float) -> datetime:
+    """So many days after the start of Wednesday, 1 March 2023."""
+    return datetime(2023, 3, 1) + timedelta(days=number)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL, in this process, over the tables of a data folder."""
     with duckdb.connect() as connection:

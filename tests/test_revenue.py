@@ -1,7 +1,7 @@
 """The revenue jobs against direct numpy versions, line by line."""
 
 from datetime import date, datetime, timedelta
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -165,6 +165,23 @@ def test_ridge_tuning(spark, data, tmp_path):
     )
 
 
+def summed_tree_errors(training, target, unseen, actual, depth):
+    """The summed relative error of a tree that tries every split, for every way to choose among equally good ones."""
+    cuts = [(at, (a + b) / 2) for at, column in enumerate(training.T) for a, b in pairwise(np.unique(column))]
+    if depth == 0 or not cuts:
+        return {np.abs(target.mean() / actual - 1).sum()}
+
+    def sides(rows, cut):
+        return rows[:, cut[0]] <= cut[1], rows[:, cut[0]] > cut[1]
+
+    losses, sums = {cut: sum(target[own].var() * own.sum() for own in sides(training, cut)) for cut in cuts}, set()
+    for cut in (cut for cut in cuts if losses[cut] <= min(losses.values()) * (1 + 1e-9)):
+        halves = zip(sides(training, cut), sides(unseen, cut))
+        below = (summed_tree_errors(training[a], target[a], unseen[b], actual[b], depth - 1) for a, b in halves)
+        sums.update(map(sum, product(*below)))
+    return sums
+
+
 def test_lasso_and_tree_tuning(spark, small):
     lassos, trees = frame(revenue.revenue_lasso_tuning(spark, small)), frame(revenue.revenue_tree_tuning(spark, small))
     lob, _, features, total = next(history for history in histories(small) if len(history[3]) >= 72)
@@ -175,6 +192,13 @@ def test_lasso_and_tree_tuning(spark, small):
         ]
         assert found == pytest.approx(100 * np.abs(errors).mean())
     assert (trees.groupby("lob").size() == 35).all() and trees["mape"].between(0, 30).all()
+    folds = []
+    for k in (24, 30, 36):
+        training, unseen = centred(features[:k], features[k : k + 12])
+        folds.append(summed_tree_errors(training, total[12 : 12 + k], unseen, total[12 + k : 24 + k], depth=3))
+    found = trees.set_index(["lob", "model", "max_depth", "trees"])["mape"][lob, "tree", 3, 1]
+    assert pytest.approx(found) in [100 * sum(errors) / 36 for errors in product(*folds)]
+    assert trees.groupby("model")["mape"].mean().idxmin() == "forest"
 
 
 def test_lasso_forecasts(spark, rough, tmp_path):
@@ -269,7 +293,14 @@ def test_arima_estimates_recover_a_known_process():
 
 
 def test_order_search_ranks_every_order_of_every_line(spark, rough):
-    for _, own in frame(revenue.arima_order_search(spark, rough)).groupby("lob"):
+    totals, folds = {lob: total for lob, *_, total in histories(rough)}, (18, 24, 30, 36)
+    for lob, own in frame(revenue.arima_order_search(spark, rough)).groupby("lob"):
+        actual = np.ma.masked_equal([totals[lob][k : k + 12] for k in folds], 0)
+        for order in own.iloc[::60].itertuples():
+            alone = [arima_forecasts(totals[lob][:k], np.array([[order.ar_order, order.ma_order]]), 12) for k in folds]
+            errors = np.abs(1 - np.vstack([forecast for forecast, _ in alone]) / actual)
+            assert order.mape == pytest.approx(100 * errors.mean(axis=1).mean())
+            assert order.aic == pytest.approx(np.mean([aic for _, aic in alone]))
         assert sorted(zip(own["ar_order"], own["ma_order"])) == list(product(range(1, 20), range(1, 10)))
         assert all(own.sort_values(f"{score}_place")[score].is_monotonic_increasing for score in ("mape", "aic"))
 

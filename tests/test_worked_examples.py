@@ -1,7 +1,8 @@
 """Small made-up inputs whose results were worked out by hand, with a case for each tie, null and boundary."""
 
 import re
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -9,19 +10,14 @@ import pytest
 from tallyforge.operators.trading import BAR_SCHEMA, replay, trade
 from tallyforge.plans import activity, insider, listings, marketplace, rentals, sales, weather
 from tallyforge.runtime import small_table
-from tests.support import assert_same_rows, frame, load_csv, physical_plan, write_table
+from tests.support import assert_same_rows, day, frame, load_csv, physical_plan, write_rows
 
 GONE = datetime(2020, 1, 1)
 
 
-def day(number: float) -> datetime:
-    return datetime(2023, 3, 1) + timedelta(days=number)
-
-
 @pytest.fixture
 def given(tmp_path):
-    """Write a table from rows that list the named columns, of which trailing nulls may be left out."""
-    return lambda table, columns, *rows: write_table(tmp_path, table, (dict(zip(columns.split(), row)) for row in rows))
+    return partial(write_rows, tmp_path)
 
 
 @pytest.fixture
@@ -165,6 +161,14 @@ def test_usb_evidence(spark, given):
     assert_same_rows(insider.usb_incident_evidence(spark, folder), expected)
 
 
+def test_a_sheet_of_hours_is_tidied_from_its_text(spark, tmp_path):
+    header = "user_name,monday,tuesday,wednesday,thursday,friday,saturday,sunday"
+    (tmp_path / "sheet.csv").write_text(f"{header}\nann,08:30-17:00,,,,7:15-12:15,,\nbo,off,,,,,,23:45-23:45\n")
+    found = insider.tidy_hours_file(spark, str(tmp_path / "sheet.csv"), str(tmp_path))
+    assert_same_rows(found, [("ann", 2, 7.25, 17.0, 13.5, 0), ("bo", 2, 23.75, 23.75, 0.0, 1)])
+    assert list(pd.read_parquet(tmp_path / "weekly_hours")) == found.columns
+
+
 def test_weather_gaps_take_the_earlier_value_else_the_later(spark, given):
     folder = given(
         "weather_readings",
