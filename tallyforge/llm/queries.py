@@ -21,11 +21,25 @@ from tallyforge.runtime import small_table
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.sources.tables import SCHEMAS
 
+__all__ = [
+    "benchmark_contamination",
+    "boilerplate_removal",
+    "near_duplicate_groups",
+    "nearest_embeddings",
+    "personal_data_findings",
+    "repeated_passage_removal",
+    "secret_findings",
+    "sequence_packing",
+    "toxicity_scores",
+    "url_verdicts",
+]
+
+# Numbers that are stored in 32 bits are widened on reading.
 CORPUS_SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "documents": SCHEMAS["documents"],
-    "embeddings": SCHEMAS["embeddings"],
-    "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<double>",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
 }
 
