@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.frames import attach
-from tallyforge.runtime import small_table
 from tallyforge.sources.paths import exists
 
 
@@ -86,9 +85,8 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """One row per scan: the ``blob``, the rule ``versions`` applied to it and their ``hits``."""
-        if exists(self._spark, self._folder):
-            return self._spark.read.schema(_ENTRIES).parquet(self._folder)
-        return small_table(self._spark, [], _ENTRIES)
+        folders = [self._folder] if exists(self._spark, self._folder) else []
+        return self._spark.read.schema(_ENTRIES).parquet(*folders)
 
     def scan(self, files: DataFrame) -> DataFrame:
         """Bring the ledger up to date for every ``text``, and add (or replace) its findings as ``spans``.
@@ -115,9 +113,12 @@ class BlobLedger:
 
     def _findings(self) -> DataFrame:
         """The ``spans`` of each ``blob`` under the current rules."""
-        current = [(rule.version, rule.kind, order) for order, rule in enumerate(self._rules)]
-        rules = F.broadcast(small_table(self._spark, current, "version string, kind string, order int"))
-        hits = self.entries().select("blob", F.inline("hits")).join(rules, "version").dropDuplicates(["blob", "order"])
+        current = F.array(*(
+            F.struct(F.lit(rule.version).alias("wanted"), F.lit(rule.kind).alias("kind"), F.lit(order).alias("order"))
+            for order, rule in enumerate(self._rules)
+        ))
+        its_rule = F.inline(F.filter(current, lambda rule: rule["wanted"] == F.col("version")))
+        hits = self.entries().select("blob", F.inline("hits")).select("*", its_rule).dropDuplicates(["blob", "order"])
         matches = hits.select("blob", "order", "kind", F.posexplode("matches").alias("turn", "match"))
         end = F.sum(F.expr("match.skipped + match.length")).over(Window.partitionBy("blob", "order").orderBy("turn"))
         matches = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("match.length"))
