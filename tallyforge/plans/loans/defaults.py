@@ -1,5 +1,7 @@
 """Predicting which loans default, and evaluating such predictions."""
 
+from functools import partial
+
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +54,14 @@ def _with_features(loans: DataFrame) -> DataFrame:
     return vectors.select("loan_id", "bad", "target", "split", *CATEGORIES, "features")
 
 
-def _with_all_features(loans: DataFrame) -> tuple[DataFrame, list[str]]:
+def _with_all_features(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the numbers and an indicator for every reason and job seen in training; also returns the features' names."""
     training = _training(loans)
-    steps = [lambda: _with_features(loans), lambda: frequent_values(training, CATEGORIES, 1)]
-    steps += [lambda name=name: materialize(codes_in_sorted_order(training, name)) for name in CATEGORIES]
-    numeric, modes, *books = concurrently(loans.sparkSession, lambda step: step(), steps)
+    steps = partial(_with_features, loans), partial(frequent_values, training, CATEGORIES, 1)
+    numeric, modes = concurrently(loans.sparkSession, lambda step: step(), steps)
     filled = numeric.withColumns({name: F.coalesce(name, *map(F.lit, modes[name])) for name in CATEGORIES})
-    books = dict(zip(CATEGORIES, books))
-    # There is one name per coefficient, so the names take no more room than the fitted model does.
-    entries = {name: sorted(book.select("code", name).collect()) for name, book in books.items()}
-    indicators = (f"{name}={value}" for name in CATEGORIES for _, value in entries[name])
-    return materialize(with_category_features(filled, books).drop(*CATEGORIES)), [*NUMBERS, *indicators]
+    encoded, names = with_category_features(filled, training, NUMBERS, CATEGORIES)
+    return encoded.drop(*CATEGORIES), names
 
 
 def _vote(score: Column) -> Column:
@@ -97,10 +95,11 @@ def loan_default_models(spark: SparkSession, data_dir: str, output_dir: str | No
     scores = scores.withColumn("predicted", _vote(F.col("score")))
 
     logistic = models["logistic"]
-    coefficients = zip(["intercept", *names], [logistic.intercept, *logistic.coefficients.toArray().tolist()])
+    weights = enumerate([logistic.intercept, *logistic.coefficients.toArray().tolist()], start=-1)
+    coefficients = small_table(spark, weights, "index bigint, coefficient double").join(names, "index", "left")
     JobOutput(spark, "loan_default_models", output_dir).reports(
         evaluation=confusion_report(scores.where(is_settled()), "bad", by=["model", "split"]),
-        logistic_coefficients=small_table(spark, coefficients, "feature string, coefficient double"),
+        logistic_coefficients=coefficients.fillna({"feature": "intercept"}).select("feature", "coefficient"),
         tree_rules=small_table(spark, enumerate(tree_rules(models["tree"], names), start=1), "line int, rule string"),
     )
     return scores.select("loan_id", "model", "split", "score", "predicted")

@@ -34,6 +34,14 @@ def _is_real_company() -> Column:
     return F.isnull("deleted_at") & (name.isNull() | ((F.length(name) > 2) & ~name.rlike("(?i)delete")))
 
 
+def _gets_market_scores() -> Column:
+    return F.col("number_of_products") > 0
+
+
+def _gets_density_scores() -> Column:
+    return _is_real_company() & _is_not("is_house")
+
+
 def cas_numbers() -> Column:
     """The distinct registry numbers among a product's substances."""
     return F.array_distinct(F.array_compact("substances.cas_number"))
@@ -73,8 +81,8 @@ def most_negotiated(companies: DataFrame, products: DataFrame, negotiations: Dat
     return totals.orderBy(F.desc("market_requests"), "cas_number").limit(LEADING_SUBSTANCES)
 
 
-def market_scores(companies: DataFrame, products: DataFrame, negotiations: DataFrame) -> DataFrame:
-    """Each company's portfolio set against the market. Both are summed per substance first, so nothing fans out."""
+def _market_scores(companies: DataFrame, products: DataFrame, negotiations: DataFrame) -> DataFrame:
+    """Every portfolio set against the market. Both are summed per substance first, so nothing fans out."""
     portfolio = (
         products.where(F.isnull("deleted_at") & _is_not("is_house"))
         .withColumn("cas_number", F.explode(cas_numbers()))
@@ -90,7 +98,7 @@ def market_scores(companies: DataFrame, products: DataFrame, negotiations: DataF
         F.count_if(F.isnull("market_requests")).alias("outside_market"),
         F.sort_array(F.collect_list("cas_number")).alias("cas_list"),
     )
-    return totals.join(companies.where(F.col("number_of_products") > 0), "company_id", "left_semi").select(
+    return totals.select(
         "company_id",
         "product_count",
         "request_count",
@@ -103,8 +111,8 @@ def market_scores(companies: DataFrame, products: DataFrame, negotiations: DataF
     )
 
 
-def density_scores(companies: DataFrame, products: DataFrame) -> DataFrame:
-    """Each company's substances matched by name with the most requested ones; a name can match several."""
+def _density_scores(companies: DataFrame, products: DataFrame) -> DataFrame:
+    """Every portfolio's substances matched by name with the most requested ones; a name can match several."""
     portfolio = (
         products.where(_is_not("is_house_supplied"))
         .select("company_id", F.inline_outer("substances"))
@@ -115,13 +123,12 @@ def density_scores(companies: DataFrame, products: DataFrame) -> DataFrame:
     leaders = most_requested(companies, products).groupBy("substance_name")
     leaders = leaders.agg(F.count("*").alias("matches"), F.sum("total_requests").alias("requests"))
     lines = F.sum(F.coalesce("matches", F.lit(1)))
-    scores = portfolio.join(F.broadcast(leaders), "substance_name", "left").groupBy("company_id").agg(
+    return portfolio.join(F.broadcast(leaders), "substance_name", "left").groupBy("company_id").agg(
         F.count("*").alias("portfolio_size"),
         sum_or_zero("matches").alias("top30_count"),
         (sum_or_zero("matches") / lines).alias("product_density"),
         (sum_or_zero("requests") / lines).alias("request_density"),
     )
-    return scores.join(companies.where(_is_real_company() & _is_not("is_house")), "company_id", "left_semi")
 
 
 def top_requested_substances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +141,16 @@ def supplier_market_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A share of -1 means that the company lists none of them.
     """
-    return market_scores(*(read_table(spark, data_dir, mart) for mart in MARTS))
+    companies, products, negotiations = (read_table(spark, data_dir, mart) for mart in MARTS)
+    scores = _market_scores(companies, products, negotiations)
+    return scores.join(companies.where(_gets_market_scores()), "company_id", "left_semi")
 
 
 def supplier_density_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each company's portfolio lies in the 30 most requested substances."""
-    return density_scores(read_table(spark, data_dir, "companies"), read_table(spark, data_dir, "products"))
+    companies = read_table(spark, data_dir, "companies")
+    scores = _density_scores(companies, read_table(spark, data_dir, "products"))
+    return scores.join(companies.where(_gets_density_scores()), "company_id", "left_semi")
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -150,15 +161,18 @@ def supplier_scorecard(spark: SparkSession, data_dir: str, output_dir: str | Non
     require_tables(spark, data_dir, *MARTS)
     companies, products, negotiations = (read_table(spark, data_dir, mart) for mart in MARTS)
     owner = F.col("business_owner")
-    accounts = companies.select(
+    accounts = companies.where(_gets_market_scores()).select(
         "company_id",
         "company_name",
         yes_no("in_trial").alias("in_trial"),
         yes_no("has_signed_up").alias("has_signed_up"),
         F.when(~owner["is_active"].eqNullSafe(False), owner["owner_name"]).alias("account_owner"),
+        _gets_density_scores().alias("has_densities"),
     )
-    scored = accounts.join(market_scores(companies, products, negotiations), "company_id")
-    scored = scored.join(density_scores(companies, products), "company_id", "left")
+    scored = accounts.join(_market_scores(companies, products, negotiations), "company_id")
+    densities = _density_scores(companies, products)
+    if_due = {name: F.when(F.col("has_densities"), F.col(name)) for name in densities.drop("company_id").columns}
+    scored = scored.join(densities, "company_id", "left").withColumns(if_due).drop("has_densities")
 
     output = JobOutput(spark, "supplier_scorecard", output_dir)
     return output.table("scores", output.table("all_scores", scored).select(*SHEET_COLUMNS))
