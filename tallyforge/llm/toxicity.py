@@ -19,7 +19,7 @@ HASH_BITS = 22
 BUCKETS = 1 << HASH_BITS
 INTERCEPT = BUCKETS
 MAX_SKIP = 2
-STEM_BYTES = 4
+STEM_BYTES = (4, 5, 6)
 
 # The share of toxic texts assumed without labels, and how many labels it takes to outweigh the overall share.
 DEFAULT_SHARE = 0.1
@@ -33,7 +33,8 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return (hashes >> (64 - HASH_BITS)).view(np.int64)
 
     yield words.owners, bucket(words.hashes)
-    yield words.owners, bucket(mix(words.stems(STEM_BYTES)))
+    for size in STEM_BYTES:
+        yield words.owners, bucket(mix(words.stems(size)))
     for distance in range(1, MAX_SKIP + 2):
         pairs = (words.hashes[:-distance] * BASE + words.hashes[distance:] + np.uint64(distance)) * BASE
         starts = words.window_starts(distance + 1)
@@ -117,13 +118,15 @@ def fit_toxicity(
     At most ``max_labelled`` documents are used, drawn by a hash of their id. They are dealt into shards of about
     ``shard_bytes`` of text, one task runs the ``learner`` on each, and the shards' weights are averaged.
 
-    Null ids and labels are ignored, repeated rows count once, and a document with conflicting labels is toxic.
-    Without any label the model scores every text ``DEFAULT_SHARE``.
+    Null ids and labels are ignored, and a document with conflicting labels is toxic. Copies of a text count once, with
+    their commoner label or as toxic on a tie. Without any label the model scores every text ``DEFAULT_SHARE``.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     drawn = verdicts.join(docs, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-    sample = checkpointed(docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id").distinct())
+    sample = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id").groupBy("text")
+    majority = F.round(F.avg("toxic")).cast("int").alias("toxic")
+    sample = checkpointed(sample.agg(F.min("doc_id").alias("doc_id"), majority))
     size = sample.agg(F.sum(F.octet_length("text") + 1)).first()[0]
     if size is None:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(_log_odds(DEFAULT_SHARE)))
