@@ -70,21 +70,28 @@ class JaccardJoin:
     crowded_bucket: int = 256
 
     def pairs(self, docs: DataFrame) -> DataFrame:
-        """Every link as (``a``, ``b``, ``similarity``) with a < b. A group of n copies has n (n - 1) / 2 links."""
+        """The links as (``a``, ``b``, ``similarity``) with a < b.
+
+        The smallest id stands for all documents with the same set. Each of the others is listed once, with it and a
+        similarity of 1, and every link between different sets is listed for their representatives.
+        """
         candidates = self._candidates(docs)
-        ungrouped = candidates.select("doc_id", "buckets", F.col("doc_id").alias("group"))
-        return self._links_across_groups(candidates, ungrouped, every_pair=True)
+        copies = self._links_to_leaders(candidates).where("is_copy")
+        distinct = candidates.join(copies, F.col("doc_id") == F.col("b"), "left_anti")
+        links = self._links_across_groups(candidates, distinct.withColumn("group", F.col("doc_id")), every_pair=True)
+        return links.union(copies.select("a", "b", F.lit(1.0)))
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Add (or replace) ``n_shingles`` and ``component_id``, the smallest id that links lead to, in every row.
 
         Each document is first compared with two leaders of its buckets, which joins groups of copies of any size in
-        linear time. Only documents that still share a bucket with another group go on to the tiles.
+        linear time. Only distinct sets that still share a bucket with another group go on to the tiles.
         """
         candidates = self._candidates(docs)
-        groups = checkpointed(connected_components(checkpointed(self._links_to_leaders(candidates))))
-        grouped = candidates.select("doc_id", "buckets").join(groups.toDF("doc_id", "group"), "doc_id", "left")
-        grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+        links = self._links_to_leaders(candidates)
+        groups = checkpointed(connected_components(links)).toDF("doc_id", "group")
+        distinct = candidates.join(links.where("is_copy"), F.col("doc_id") == F.col("b"), "left_anti")
+        grouped = distinct.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
         bridges = checkpointed(self._links_across_groups(candidates, grouped, every_pair=False))
         components = checkpointed(connected_components(bridges.select("a", "b").union(groups)))
 
@@ -99,6 +106,9 @@ class JaccardJoin:
     def _is_similar[T: (Column, np.ndarray)](self, common: T, summed_sizes: T) -> T:
         return 100 * common >= self.percent * (summed_sizes - common)
 
+    def _is_crowded(self) -> Column:
+        return F.col("bucket.size") > self.crowded_bucket
+
     def _candidates(self, docs: DataFrame) -> DataFrame:
         """The documents that share a signature, with their ``shingles`` and their ``buckets``, smallest first.
 
@@ -122,13 +132,14 @@ class JaccardJoin:
         return checkpointed(texts_by_id(docs).join(buckets, "doc_id").select("doc_id", "buckets", shingles))
 
     def _links_to_leaders(self, candidates: DataFrame) -> DataFrame:
-        """Verified links from each document to the leaders of its smallest and of its largest bucket."""
+        """Verified links from each document (``b``) to the leaders (``a``) of its smallest and largest bucket."""
         others = F.array_remove("buckets.leader", F.col("doc_id"))
         leader = F.explode(F.array_distinct(F.array(*(F.try_element_at(others, F.lit(end)) for end in (1, -1)))))
-        followers = candidates.select(F.col("doc_id").alias("a"), leader.alias("b"), "shingles")
-        both = followers.join(candidates.select("doc_id", "shingles").toDF("b", "theirs"), "b")
+        followers = candidates.select(leader.alias("a"), F.col("doc_id").alias("b"), "shingles")
+        both = followers.join(candidates.select("doc_id", "shingles").toDF("a", "theirs"), "a")
         common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
-        return both.where(self._is_similar(common, F.size("shingles") + F.size("theirs"))).select("a", "b")
+        links = both.where(self._is_similar(common, F.size("shingles") + F.size("theirs")))
+        return checkpointed(links.select("a", "b", (F.col("shingles") == F.col("theirs")).alias("is_copy")))
 
     def _open_postings(self, candidates: DataFrame, grouped: DataFrame) -> DataFrame:
         """The memberships (``doc_id``, ``group``, ``bucket``) through which two groups might still link.
@@ -140,7 +151,7 @@ class JaccardJoin:
         mixed = postings.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
         postings = checkpointed(lookup(postings, mixed, ["bucket"], "left_semi"))
 
-        is_crowded = F.col("bucket.size") > self.crowded_bucket
+        is_crowded = self._is_crowded()
         crowd = candidates.join(postings.where(is_crowded).select("doc_id", "group").distinct(), "doc_id")
         shingles = crowd.withColumn("size", F.size("shingles").cast("bigint"))
         shingles = shingles.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
@@ -160,17 +171,29 @@ class JaccardJoin:
         postings = ordered.running_totals(filled=F.col("room")).rows
         postings = checkpointed(postings.select("doc_id", "group", block, F.explode("buckets").alias("bucket")))
 
-        hosts = postings.groupBy("bucket", F.col("block").alias("host")).agg(_is_mixed(), F.min("group").alias("other"))
-        visits = lookup(postings, hosts, ["bucket"]).where(F.col("is_mixed") | (F.col("group") != F.col("other")))
-        tile = F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")
-        visits = visits.select("doc_id", "group", "block", *tile).distinct()
-
         def verify(visitors: pa.Table) -> pa.Table:
             return pa.concat_tables(self._verify_tile(visitors, every_pair))
 
-        tiles = visits.join(candidates.select("doc_id", "shingles"), "doc_id").groupBy("low", "high")
+        tiles = self._visits(postings).join(candidates.select("doc_id", "shingles"), "doc_id").groupBy("low", "high")
         return tiles.applyInArrow(verify, "a bigint, b bigint, similarity double")
 
+    def _visits(self, postings: DataFrame) -> DataFrame:
+        """Send each document to the tiles of its ``block`` with every block in which it has a possible partner.
+
+        The members of a crowded bucket would all name the same blocks, over and over. They travel as one party per
+        block instead, so that such a bucket pairs blocks with blocks; other documents travel ``alone``.
+        """
+        postings = postings.withColumn("alone", F.when(~self._is_crowded(), F.col("doc_id")))
+        groups = F.min("group"), F.max("group")
+        hosts = postings.groupBy("bucket", "block").agg(*groups).toDF("bucket", "host", "first_host", "last_host")
+        party = ["bucket", "block", "alone"]
+        parties = postings.groupBy(*party).agg(*groups).toDF(*party, "first", "last")
+        is_one_group = F.least("first", "first_host") == F.greatest("last", "last_host")
+        trips = lookup(parties, hosts, ["bucket"]).where(~is_one_group).select("block", "alone", "host").distinct()
+        visits = lookup(postings.drop("bucket").distinct(), trips, ["block", "alone"])
+        tile = F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")
+        return visits.select("doc_id", "group", "block", *tile).distinct()
+
     def _verify_tile(self, visitors: pa.Table, every_pair: bool) -> Iterator[pa.Table]:
         """Count exact intersections through an inverted index of the higher block.
 

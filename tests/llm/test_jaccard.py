@@ -72,8 +72,10 @@ def test_components_match_all_pairs(spark, rows, join):
     assert Counter(grouped.select("doc_id", "n_shingles", "component_id").collect()) == all_components(rows)
 
 
-def test_pairs_match_all_pairs(spark, rows):
-    expected = all_links(rows)
+def test_pairs_are_all_links_between_distinct_sets_and_one_for_each_copy(spark, rows):
+    links = all_links(rows)
+    copies = {b for _, b, similarity in links if similarity == 1}
+    expected = [(a, b, share) for a, b, share in links if a not in copies and (share == 1 or b not in copies)]
     assert 0.85 in {similarity for *_, similarity in expected}
     assert_same_rows(JaccardJoin(4, 85, block_shingles=3000, crowded_bucket=8).pairs(table(spark, rows)), expected)
 
