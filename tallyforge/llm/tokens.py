@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,8 +16,10 @@ from tokenizers import Tokenizer
 from tallyforge.llm.frames import valid_text
 from tallyforge.llm.words import bounds_of, ranges, sliced, utf8
 
-# Each distinct word of this much text is encoded once.
-SLICE_BYTES = 18 << 20
+# A task encodes this much text at a time, and remembers the ids of this many words from slice to slice.
+SLICE_BYTES = 3 << 20
+REMEMBERED_WORDS = 1 << 20
+
 WORDS_PER_CALL = 256
 TEXTS_PER_BATCH = 64
 
@@ -32,7 +35,7 @@ def _strings(data: bytes, bounds: np.ndarray) -> pa.Array:
 class Encoder:
     """A tokenizer from its JSON ``definition``. It adds no special tokens, but knows those written in a text.
 
-    Plain byte-level BPE encodes a word the same way wherever it stands, so only the distinct words of a slice go
+    Plain byte-level BPE encodes a word the same way wherever it stands, so only words not seen before go
     through it, which is several times faster and gives the same ids. Any other tokenizer sees whole texts.
     """
 
@@ -53,6 +56,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         """Mark each space before a visible character of the same text that cannot begin an added token."""
@@ -81,6 +85,17 @@ class Encoder:
         token_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(token_bounds.astype(np.int32), ids)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words. Those remembered are the earliest seen, which include the common ones."""
+        places, rows = pc.index_in(self._known_words, words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(places) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
+        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])[:REMEMBERED_WORDS]
+        self._known_ids = ids[:REMEMBERED_WORDS]
+        return ids.take(rows)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
         if not self._by_word:
@@ -90,7 +105,7 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
