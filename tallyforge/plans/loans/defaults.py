@@ -20,7 +20,6 @@ from tallyforge.models.features import (
 from tallyforge.models.forests import ForestSetting
 from tallyforge.models.metrics import confusion_report, roc_curve
 from tallyforge.operators.cleaning import frequent_values
-from tallyforge.operators.encoding import codes_in_sorted_order
 from tallyforge.operators.quantiles import column_medians
 from tallyforge.operators.reshape import melt
 from tallyforge.operators.sampling import every_nth, last_digit_below
