@@ -7,12 +7,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.frames import checkpointed, text_udf, valid_text
 from tallyforge.llm.ftrl import Ftrl, sigmoid
-from tallyforge.llm.words import BASE, Words, mix, slices
+from tallyforge.llm.words import BASE, Words, mix, sliced
 from tallyforge.runtime import share
 
 HASH_BITS = 22
@@ -25,6 +26,9 @@ STEM_BYTES = (4, 5, 6)
 DEFAULT_SHARE = 0.1
 SMOOTHING = 10
 
+# A feature that shifts the log odds of the label by less than this is not worth a coordinate.
+LEAST_SHIFT = 0.6
+
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Texts and buckets of each family: words, their stems, and word pairs that skip 0 to ``MAX_SKIP`` words."""
@@ -76,30 +80,34 @@ class ToxicityModel:
         return pa.array(sigmoid(self.intercept + margins))
 
 
-def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
-    """The non-zero weights that one shard of labelled texts yields, the intercept among them.
+def _feature_values(counts: np.ndarray, overall: float) -> np.ndarray:
+    """How far each feature shifts the smoothed log odds of the label (Wang and Manning, 2012), or 0 if hardly at all.
 
-    A feature's value is how far it shifts the smoothed log odds of the label (Wang and Manning, 2012). Without
-    that, the thousands of neutral features of a long text would take the credit for its one insult.
+    Valued alike, the thousands of neutral features of a long text would take the credit for its one insult. A feature
+    of a single text cannot generalise, and has no value either.
     """
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts, labels = shard["text"].combine_chunks(), shard["toxic"].to_numpy()
+    clean, toxic = counts
+    shifts = np.abs(_log_odds((toxic + SMOOTHING * overall) / (clean + toxic + SMOOTHING)) - _log_odds(overall))
+    return np.where((clean + toxic > 1) & (shifts >= LEAST_SHIFT), shifts, 0).astype(np.float32)
+
+
+def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
+    """The non-zero weights that one shard of labelled texts yields, the intercept among them."""
     examples, counts = [], np.zeros((2, BUCKETS), np.int32)
-    for part in slices(texts):
-        owners, buckets = _distinct(list(_features(Words.folded(texts[part]))))
-        examples += np.split(buckets, np.searchsorted(owners, np.arange(1, part.stop - part.start)))
+    for rows in sliced(shard.to_batches()):
+        owners, buckets = _distinct(list(_features(Words.folded(rows["text"]))))
+        examples += np.split(buckets, np.searchsorted(owners, np.arange(1, len(rows))))
+    order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    examples, labels = [examples[row] for row in order], shard["toxic"].to_numpy()[order]
     for example, label in zip(examples, labels):
         counts[label, example] += 1
 
-    # A feature of a single text cannot generalise. The others get consecutive coordinates, the intercept last.
-    is_admitted = counts[0] + counts[1] > 1
-    admitted, coordinates = np.flatnonzero(is_admitted), np.cumsum(is_admitted, dtype=np.int32) - 1
-    for turn, example in enumerate(examples):
-        examples[turn] = np.append(coordinates[example[is_admitted[example]]], np.int32(len(admitted)))
     overall = (labels.sum() + DEFAULT_SHARE) / (len(labels) + 1)
-    clean, toxic = counts[:, admitted]
-    shifts = _log_odds((toxic + SMOOTHING * overall) / (clean + toxic + SMOOTHING)) - _log_odds(overall)
-    values = np.append(np.abs(shifts), 1.0)
+    values = np.concatenate([_feature_values(part, overall) for part in np.split(counts, 64, axis=1)])
+    # The features that have a value get consecutive coordinates, and the intercept the last one.
+    admitted, coordinates = np.flatnonzero(values), np.cumsum(values > 0, dtype=np.int32)
+    examples = [np.append(coordinates[own[values[own] > 0]] - 1, np.int32(len(admitted))) for own in examples]
+    values = np.append(values[admitted], 1.0)
     weights = learner.fit(examples, labels, values, _log_odds(overall)) * values
     weights[-1] += _log_odds(overall)
     kept = np.append(np.flatnonzero(weights[:-1]), len(admitted))
