@@ -18,6 +18,7 @@ from tallyforge.kernels.kdtree import KdTree
 from tallyforge.operators.graphs import connected_components
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.neighbours import coordinates
+from tallyforge.operators.ordered import OrderedRows
 from tallyforge.runtime import materialize, partition_by
 
 NOISE = -1
@@ -125,11 +126,20 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     A cluster is named after its smallest core id, a border point joins the smallest cluster in reach, and noise
     has -1. A point counts as its own neighbour.
     """
-    return dbscan_sweep(points, [(radius, min_points)]).drop("setting")
+    return _cluster(points, [(radius, min_points)]).drop("setting")
 
 
 def dbscan_sweep(points: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
     """The rows of ``dbscan`` for every numbered ``setting`` of a radius and a least number of points."""
+    ranked = materialize(OrderedRows.of(points.select("id", "x", "y"), [], ["id"]).numbered("rank").rows)
+    clustered = _cluster(ranked.withColumn("id", F.col("rank")), settings).toDF("setting", "rank", "role", "first")
+    ids = ranked.select("rank", "id")
+    clustered = clustered.join(ids, "rank").join(ids.toDF("first", "cluster_id"), "first", "left")
+    return clustered.select("setting", "id", "role", F.coalesce("cluster_id", F.lit(NOISE)).alias("cluster_id"))
+
+
+def _cluster(points: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
+    """Cluster one copy of the points per setting. Their ids times the number of settings must fit 64 bits."""
     radius, min_points = (F.lit([float(value) for value in values])[F.col("setting")] for values in zip(*settings))
     limit = radius * radius + TOLERANCE
     cell = (whole_floor(F.col(axis) / (CELL_SIDE * radius)).alias(f"cell_{axis}") for axis in "xy")

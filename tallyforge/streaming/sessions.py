@@ -16,12 +16,14 @@ def follow_closed_sessions(
     output_dir: str | None = None,
     interval: str | None = None,
     idle_seconds: float = Timeouts.idle_seconds,
-    lateness: str = "1 hour",
+    *,
+    lateness: str,
 ) -> DataFrame:
     """Append each conversation's stretch of traffic to the table ``sessions`` once it has gone idle for good.
 
     State and storage stay bounded, at a price: there is no active timeout, a session appears only after
-    ``lateness`` has passed, and packets that come later than that are ignored.
+    ``lateness`` has passed, and packets that come later than that are ignored. The caller must therefore choose it,
+    for example "1 hour".
     """
     packets = conversation_packets(stream_table(spark, data_dir, "packets"))
     timed = packets.withColumn("event_time", F.timestamp_micros("micros")).withWatermark("event_time", lateness)

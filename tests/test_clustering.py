@@ -191,7 +191,7 @@ def test_silhouette_search_scores_every_setting(spark, small, tmp_path):
 
 def test_silhouette_search_picks_the_smallest_radius_that_joins_the_planted_clusters(spark, tmp_path):
     places = [(100 * side + 5 * across, 5.0 * up) for side in range(3) for across in range(4) for up in range(4)]
-    rows = [{"loan_id": at, "home_value": 1000.0 * x, "clage": y} for at, (x, y) in enumerate(places)]
+    rows = [{"loan_id": 2**62 + at, "home_value": 1000.0 * x, "clage": y} for at, (x, y) in enumerate(places)]
     settings = [(radius, 4) for radius in (2, 5, 8, 9, 99)]
     found = loans.density_silhouette_search(spark, write_table(tmp_path, "loans", rows), settings=settings)
     expected = [(2, 0, 48, True, False), (5, 3, 0, False, True), (8, 3, 0, False, False), (9, 3, 0, False, False)]

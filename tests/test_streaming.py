@@ -140,5 +140,6 @@ def test_a_lateness_limit_closes_old_minutes(spark, tmp_path):
 
 def test_sessions_are_delivered_once_they_can_no_longer_grow(spark, tmp_path):
     deliveries = [packets_at(0, 200, 320), packets_at(100, 9000)]
-    sessions = run_on_deliveries(spark, streaming.follow_closed_sessions, "packets", deliveries, tmp_path)
+    job = partial(streaming.follow_closed_sessions, lateness="1 hour")
+    sessions = run_on_deliveries(spark, job, "packets", deliveries, tmp_path)
     assert_same_rows(sessions.select(F.minute("first_at"), "packet_count"), [(0, 3), (5, 1)])
