@@ -16,9 +16,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.aggregates import varies
 from tallyforge.llm.frames import attach, checkpointed, text_udf, texts_by_id
 from tallyforge.llm.partenum import PartEnum
 from tallyforge.llm.postings import Occurrences, shared_keys
@@ -52,8 +53,22 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.diff(np.searchsorted(distinct, bounds))
 
 
-def _is_mixed() -> Column:
-    return (F.min("group") != F.max("group")).alias("is_mixed")
+def _sets(documents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``shingles`` of some documents in a row, the document of each, and how many each document has."""
+    sets = documents["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    return sets.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes
+
+
+def _tally_shingles(block: pa.Table) -> pa.Table:
+    """One row without a holder for each shingle that groups of this block share, and one per holder for the others."""
+    shingles, owners, _ = _sets(block)
+    distinct, first, which = np.unique(shingles, return_index=True, return_inverse=True)
+    groups = block["group"].to_numpy()[owners]
+    is_shared = np.bincount(which, groups != groups[first][which]) > 0
+    held = block.select(["doc_id", "group", "size"]).take(owners[~is_shared[which]])
+    held = held.append_column("shingle", pa.array(shingles[~is_shared[which]]))
+    return pa.concat_tables([held, pa.table({"shingle": distinct[is_shared]})], promote_options="default")
 
 
 @dataclass(frozen=True)
@@ -142,23 +157,29 @@ class JaccardJoin:
         return checkpointed(links.select("a", "b", (F.col("shingles") == F.col("theirs")).alias("is_copy")))
 
     def _open_postings(self, candidates: DataFrame, grouped: DataFrame) -> DataFrame:
-        """The memberships (``doc_id``, ``group``, ``bucket``) through which two groups might still link.
-
-        A passage that many documents quote fills a crowded bucket with strangers. A member stays in it only if enough
-        of its shingles occur in other groups at all, which takes linear work to count.
-        """
+        """The memberships (``doc_id``, ``group``, ``bucket``) through which two groups might still link."""
         postings = grouped.select("doc_id", "group", F.explode("buckets").alias("bucket"))
-        mixed = postings.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
+        mixed = postings.groupBy("bucket").agg(varies("group").alias("is_mixed")).where("is_mixed")
         postings = checkpointed(lookup(postings, mixed, ["bucket"], "left_semi"))
+        crowded = postings.where(self._is_crowded())
+        screened = crowded.join(self._strangers(candidates, crowded), "doc_id", "left_anti")
+        return postings.where(~self._is_crowded()).unionByName(screened)
 
-        is_crowded = self._is_crowded()
-        crowd = candidates.join(postings.where(is_crowded).select("doc_id", "group").distinct(), "doc_id")
-        shingles = crowd.withColumn("size", F.size("shingles").cast("bigint"))
-        shingles = shingles.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
-        foreign = shingles.groupBy("shingle").agg(_is_mixed()).where("is_mixed")
-        overlaps = lookup(shingles, foreign, ["shingle"], "left_semi").groupBy("doc_id", "size").count()
-        able = overlaps.where(100 * F.col("count") >= self.percent * F.col("size"))
-        return postings.where(~is_crowded).unionByName(postings.where(is_crowded).join(able, "doc_id", "left_semi"))
+    def _strangers(self, candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The members of crowded buckets that have too many shingles which no other group among them has.
+
+        A passage that many documents quote fills a bucket with such strangers, and counting them out takes linear
+        work. Most shingles of a crowd are shared within one block of it, and are settled there before the shuffle.
+        """
+        members = crowded.groupBy("doc_id", "group").agg(F.max("bucket").alias("largest"))
+        members = members.join(candidates, "doc_id").withColumn("size", F.size("shingles").cast("bigint"))
+        parts = F.ceil(F.col("largest.size") * (F.col("size") + DOCUMENT_OVERHEAD) / self.block_shingles)
+        blocks = members.drop("buckets").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+        schema = members.select("doc_id", "group", "size", F.get("shingles", 0).alias("shingle")).schema.toNullable()
+        tally = checkpointed(blocks.groupBy("largest", "part").applyInArrow(_tally_shingles, schema))
+        shared = tally.groupBy("shingle").agg((F.bool_or(F.isnull("group")) | varies("group")).alias("is_shared"))
+        private = lookup(tally, shared.where("is_shared"), ["shingle"], "left_anti").groupBy("doc_id", "size").count()
+        return private.where(100 * (F.col("size") - F.col("count")) < self.percent * F.col("size"))
 
     def _links_across_groups(self, candidates: DataFrame, grouped: DataFrame, every_pair: bool) -> DataFrame:
         """Verify, tile by tile, all documents of different groups that share a bucket."""
@@ -180,19 +201,22 @@ class JaccardJoin:
     def _visits(self, postings: DataFrame) -> DataFrame:
         """Send each document to the tiles of its ``block`` with every block in which it has a possible partner.
 
-        The members of a crowded bucket would all name the same blocks, over and over. They travel as one party per
-        block instead, so that such a bucket pairs blocks with blocks; other documents travel ``alone``.
+        Members of a small bucket look at each other. Those of a crowded one would all name the same blocks, over and
+        over, so it pairs blocks with blocks, and all members of crowds in a block travel together.
         """
-        postings = postings.withColumn("alone", F.when(~self._is_crowded(), F.col("doc_id")))
-        groups = F.min("group"), F.max("group")
-        hosts = postings.groupBy("bucket", "block").agg(*groups).toDF("bucket", "host", "first_host", "last_host")
-        party = ["bucket", "block", "alone"]
-        parties = postings.groupBy(*party).agg(*groups).toDF(*party, "first", "last")
-        is_one_group = F.least("first", "first_host") == F.greatest("last", "last_host")
-        trips = lookup(parties, hosts, ["bucket"]).where(~is_one_group).select("block", "alone", "host").distinct()
-        visits = lookup(postings.drop("bucket").distinct(), trips, ["block", "alone"])
+        mates = F.collect_set(F.struct("block", "group")).over(Window.partitionBy("bucket"))
+        hosts = F.array_distinct(F.filter("mates", lambda mate: mate["group"] != F.col("group"))["block"])
+        alone = postings.where(~self._is_crowded()).withColumn("mates", mates).groupBy("doc_id", "group", "block")
+        alone = alone.agg(F.explode(F.array_distinct(F.flatten(F.collect_set(hosts)))).alias("host"))
+
+        crowds = postings.where(self._is_crowded())
+        parties = crowds.groupBy("bucket", "block").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+        trips = lookup(parties, parties.toDF("bucket", "host", "first_host", "last_host"), ["bucket"])
+        trips = trips.where(F.least("first", "first_host") != F.greatest("last", "last_host"))
+        together = crowds.drop("bucket").distinct().join(trips.select("block", "host").distinct(), "block")
+
         tile = F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")
-        return visits.select("doc_id", "group", "block", *tile).distinct()
+        return alone.unionByName(together).select("doc_id", "group", "block", *tile).distinct()
 
     def _verify_tile(self, visitors: pa.Table, every_pair: bool) -> Iterator[pa.Table]:
         """Count exact intersections through an inverted index of the higher block.
@@ -201,9 +225,8 @@ class JaccardJoin:
         """
         ids, groups, blocks = (visitors[name].to_numpy().astype(np.int64) for name in ("doc_id", "group", "block"))
         low, high = visitors["low"][0].as_py(), visitors["high"][0].as_py()
-        sets = visitors["shingles"].combine_chunks()
-        shingles, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
-        bounds, owners = bounds_of(sizes), np.repeat(np.arange(len(ids)), sizes)
+        shingles, owners, sizes = _sets(visitors)
+        bounds = bounds_of(sizes)
         indexed = np.flatnonzero(blocks[owners] == high)
         indexed = indexed[np.argsort(shingles[indexed])]
         index, holders = shingles[indexed], owners[indexed]

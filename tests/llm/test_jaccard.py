@@ -80,6 +80,15 @@ def test_pairs_are_all_links_between_distinct_sets_and_one_for_each_copy(spark,
     assert_same_rows(JaccardJoin(4, 85, block_shingles=3000, crowded_bucket=8).pairs(table(spark, rows)), expected)
 
 
+def test_documents_that_only_quote_one_passage_never_reach_the_tiles(spark):
+    chance, join = random.Random(3), JaccardJoin(4, 85, block_shingles=5000, crowded_bucket=1)
+    passage = prose(chance, 100)
+    texts = [passage + prose(chance, 25) for _ in range(300)] + [passage + ["one"], passage + ["other"]]
+    candidates = join._candidates(table(spark, enumerate(map(" ".join, texts))))
+    postings = join._open_postings(candidates, candidates.selectExpr("*", "doc_id AS group"))
+    assert candidates.count() > 250 and {row.doc_id for row in postings.collect()} == {300, 301}
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(table(spark, [])).count() == 0
 
