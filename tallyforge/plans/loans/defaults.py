@@ -60,7 +60,7 @@ def _with_all_features(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     numeric, modes = concurrently(loans.sparkSession, lambda step: step(), steps)
     filled = numeric.withColumns({name: F.coalesce(name, *map(F.lit, modes[name])) for name in CATEGORIES})
     encoded, names = with_category_features(filled, training, NUMBERS, CATEGORIES)
-    return encoded.drop(*CATEGORIES), names
+    return materialize(encoded.drop(*CATEGORIES)), names
 
 
 def _vote(score: Column) -> Column:
