@@ -52,7 +52,9 @@ def lasso(training, target, unseen, alpha):
         )
         return weights / lengths
 
-    candidates = map(solution, np.array(list(product((-1, 0, 1), repeat=len(lengths)))))
+    # Losses can agree in all 16 digits, so weights that contradict the signs they were solved for must not compete.
+    patterns = np.array(list(product((-1, 0, 1), repeat=len(lengths))))
+    candidates = (weights for signs in patterns if (np.sign(weights := solution(signs)) == signs).all())
     best = min(
         candidates,
         key=lambda weights: np.mean((response - training @ weights) ** 2) / 2 + alpha * np.abs(weights).sum(),
