@@ -1,6 +1,8 @@
 """Judge URLs by a list of host and path rules, and where none fits by association rules mined from labelled URLs."""
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -41,27 +43,76 @@ def url_tokens(url: Column | str) -> Column:
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row's ``tokens`` with every ``mined`` rule that they contain, through an inverted index.
 
-    A rule is indexed under its first token only, which is its rarest. Mining bounds the size of the index.
+    A rule is indexed under its first token only, which is its rarest. The index is broadcast.
     """
     index = rules.select(F.col("tokens")[0].alias("token"), F.struct("*").alias("mined"))
     candidates = baskets.withColumn("token", F.explode("tokens")).join(F.broadcast(index), "token")
     return candidates.where(F.size(F.array_except("mined.tokens", "tokens")) == 0).drop("token")
 
 
-def _frequent_in_blocked(urls: DataFrame, min_count: int, max_tokens: int) -> DataFrame:
-    """The token sets that FP-growth finds frequent among the blocked URLs, each with its rarest token first."""
-    postings = urls.select("url", "blocked", F.explode("tokens").alias("token"))
-    totals = postings.groupBy("token").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
-    totals = checkpointed(totals.where(F.col("hits") >= min_count))
-    by_merit = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("uses"), "token")))["token"]
-    telling = lookup(postings.where("blocked"), totals, ["token"]).groupBy("url")
-    transactions = checkpointed(telling.agg(F.slice(by_merit, 1, max_tokens).alias("items")).select("items"))
-    if (count := transactions.count()) == 0:
-        return transactions.toDF("tokens")
-    miner = FPGrowth(minSupport=(min_count - 0.5) / count, numPartitions=task_count(urls.sparkSession))
-    members = miner.fit(transactions).freqItemsets.select("items", F.explode("items").alias("token"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("tokens")
-    return members.join(totals, "token").groupBy("items").agg(rarest_first).select("tokens")
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("tokens")
+
+
+def _counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("support", "uses")]
+
+
+def _frequent_tokens(postings: DataFrame, min_count: int) -> DataFrame:
+    """One ``token`` for each set of frequent ``twins``: tokens of the very same URLs, told by a 128-bit digest."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "url")) for seed in range(2))).alias("digest")
+    totals = postings.groupBy("token").agg(*_counts(), digest).where(F.col("support") >= min_count)
+    twins = totals.groupBy("support", "uses", "digest")
+    return twins.agg(F.min("token").alias("token"), F.collect_list(F.struct("uses", "token")).alias("twins"))
+
+
+def _sets_of_short_urls(short: DataFrame, baskets: DataFrame, totals: DataFrame, min_count: int) -> DataFrame:
+    """The combinations that FP-growth finds frequent among the ``short`` URLs, counted on all ``baskets``."""
+    if (count := short.count()) < min_count:
+        return baskets.limit(0)
+    miner = FPGrowth(minSupport=(min_count - 0.5) / count, numPartitions=task_count(short.sparkSession))
+    found = miner.fit(short.select(F.col("tokens").alias("items"))).freqItemsets.where(F.size("items") > 1)
+    members = found.select("items", F.explode("items").alias("token")).join(totals, "token")
+    candidates = members.groupBy("items").agg(_rarest_first()).select("tokens")
+    return _matches(baskets, candidates).groupBy("mined.tokens").agg(*_counts())
+
+
+def _sets_of_long_urls(
+    baskets: DataFrame, totals: DataFrame, min_count: int, is_long: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """Size by size, the frequent combinations in long blocked URLs that may be minimal, counted on all ``baskets``.
+
+    A confident set is not extended, nor is one that lies in no confident basket. A set is also dropped if one of its
+    tokens rules out no further allowed URL: whatever contains it is at least as confident without that token.
+    """
+    in_long, allowed = is_long & (F.col("support") > 0), F.col("uses") - F.col("support")
+    later = F.slice("tokens", F.array_position("tokens", F.element_at("mined.tokens", -1)) + 1, F.size("tokens"))
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+
+    starts = totals.join(baskets.where(in_long).select(F.explode("tokens").alias("token")).distinct(), "token")
+    growing = starts.select(F.array("token").alias("tokens"), "support", "uses")
+    while not growing.isEmpty():
+        grown = _matches(baskets, growing.select("tokens")).withColumn("next", F.explode(later))
+        grown = grown.groupBy(F.array_append("mined.tokens", F.col("next")).alias("tokens"))
+        grown = grown.agg(*_counts(), (F.bool_or(in_long) & F.bool_or(is_confident)).alias("is_promising"))
+        grown = grown.where(F.col("is_promising") & (F.col("support") >= min_count))
+        shorter = growing.select(F.col("tokens").alias("subset"), allowed.alias("allowed_in_subset"))
+        grown = grown.withColumn("subset", F.explode(subsets)).join(shorter, "subset")
+        grown = grown.where(allowed < F.col("allowed_in_subset")).groupBy(*baskets.columns).count()
+        grown = checkpointed(grown.where(F.col("count") == F.size("tokens")).drop("count"))
+        yield grown
+        growing = grown.where(~is_confident)
+
+
+def _with_every_twin(rules: DataFrame, totals: DataFrame) -> DataFrame:
+    """Repeat each rule for every way of choosing one of the ``twins`` of each of its tokens."""
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    members = lookup(rules.withColumn("token", F.explode("tokens")), totals.select("token", "twins"), ["token"])
+    rules = members.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
+    for at in range(longest):
+        rules = rules.withColumn(f"choice_{at}", F.explode_outer(F.get("choices", at)))
+    chosen = F.array_compact(F.array(*(f"choice_{at}" for at in range(longest))))
+    return rules.select(F.sort_array(chosen)["token"].alias("tokens"), "support", "uses")
 
 
 def mine_block_rules(
@@ -69,31 +120,43 @@ def mine_block_rules(
     min_support: float = 0.01,
     min_urls: int = 5,
     min_confidence: float = 0.9,
-    max_tokens: int = 10,
+    long_above: int = 10,
 ) -> DataFrame:
-    """Mine the token combinations that mark a ``url`` as ``blocked``: ``tokens``, ``support`` and ``confidence``.
+    """Mine all token combinations that mark a ``url`` as ``blocked``: ``tokens``, ``support`` and ``confidence``.
 
     A rule must fit the share ``min_support`` of the blocked URLs, and ``min_urls`` of them. Of all labelled URLs that
     it fits, the share ``min_confidence`` must be blocked. A rule that contains a shorter one is pruned.
 
-    One URL with n frequent tokens has 2^n frequent subsets, so each proposes combinations of its ``max_tokens`` most
-    telling ones. That bounds the rules by 2^``max_tokens`` / ``min_support``. Support and confidence are then counted
-    on all tokens of all labelled URLs.
+    One URL with n frequent tokens has 2^n frequent subsets. So tokens that are rules by themselves are set aside, and
+    tokens that always occur together are mined as one. URLs that still have more than ``long_above`` tokens are
+    searched size by size; a rule that fits none of them has all its support in the others, where FP-growth finds it.
+    The result does not depend on ``long_above``.
 
     Rows with a null are ignored. A repeated URL counts once, and as blocked if its labels conflict. Without blocked
     URLs there are no rules.
     """
-    urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
-    urls = checkpointed(urls.select("url", url_tokens("url").alias("tokens"), "blocked"))
-    min_count = max(math.ceil(min_support * urls.where("blocked").count()), min_urls, 1)
-    candidates = _frequent_in_blocked(urls, min_count, max_tokens)
-
-    baskets = urls.groupBy("tokens").agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls"))
-    rules = _matches(baskets, candidates).groupBy("mined.tokens")
-    rules = rules.agg(F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence"))
-    rules = checkpointed(rules.where(F.col("confidence") >= min_confidence))
+    urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url")
+    urls = checkpointed(urls.agg(F.bool_or("blocked").cast("int").alias("support"), F.lit(1).alias("uses")))
+    min_count = max(math.ceil(min_support * urls.where("support > 0").count()), min_urls, 1)
+    confidence = F.col("support") / F.col("uses")
+    is_confident, is_long = confidence >= min_confidence, F.size("tokens") > long_above
+
+    postings = urls.withColumn("token", F.explode(url_tokens("url")))
+    totals = checkpointed(_frequent_tokens(postings, min_count))
+    undecided = lookup(postings.drop("uses"), totals.where(~is_confident).select("token", "uses"), ["token"])
+    reduced = undecided.groupBy("url", "support").agg(_rarest_first()).where(F.size("tokens") > 1)
+    reduced = checkpointed(reduced.select("tokens", "support", F.lit(1).alias("uses")))
+    baskets = checkpointed(reduced.groupBy("tokens").agg(*_counts()))
+
+    counted = [
+        totals.select(F.array("token").alias("tokens"), "support", "uses"),
+        _sets_of_short_urls(reduced.where("support > 0").where(~is_long), baskets, totals, min_count),
+        *_sets_of_long_urls(baskets, totals, min_count, is_long, is_confident),
+    ]
+    rules = checkpointed(reduce(DataFrame.union, counted).where(is_confident).distinct())
     redundant = _matches(rules.select("tokens"), rules).where(F.size("mined.tokens") < F.size("tokens"))
-    return checkpointed(rules.join(redundant, "tokens", "left_anti"))
+    rules = _with_every_twin(checkpointed(rules.join(redundant, "tokens", "left_anti")), totals)
+    return checkpointed(rules.select("tokens", "support", confidence.alias("confidence")))
 
 
 def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -73,10 +73,46 @@ def test_the_longest_listed_rule_wins_and_mined_rules_judge_the_rest(spark, mine
 def test_long_urls_do_not_explode_and_no_labels_give_no_rules(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rules = mine_block_rules(table(spark, [(f"http://x/{path}/{at}", True) for at in range(9)], LABELLED))
-    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 10
+    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 65
     assert mine_block_rules(table(spark, [], LABELLED)).count() == 0
 
 
+def test_a_decisive_pair_is_found_behind_many_more_telling_tokens(spark):
+    # Made-up URLs: two long templates and two words, each of which is harmless alone.
+    path, query = ([first + second for first in "abcde" for second in letters] for letters in ("abcdef", "ghijkl"))
+    long_path, long_query = "/".join(path), "&".join(query)
+    kinds = [(f"free/pills/{long_path}?{long_query}", True, 9), (long_path, False, 2), (f"?{long_query}", False, 2)]
+    kinds += [("free", False, 20), ("pills", False, 20)]
+    rows = [(f"http://x/{at}/{rest}", blocked) for rest, blocked, copies in kinds for at in range(copies)]
+    rules = mine_block_rules(table(spark, rows, LABELLED))
+    harmless = [["path:free"], ["path:pills"], [f"path:{word}" for word in path], [f"query:{word}" for word in query]]
+    pairs = [tuple(sorted(pair)) for two in combinations(harmless, 2) for pair in product(*two)]
+    found = [(tuple(sorted(rule.tokens)), rule.support, rule.confidence) for rule in rules.collect()]
+    assert sorted(found) == sorted((pair, 9, 1.0) for pair in pairs)
+    pages = table(spark, [("http://y/free/pills",)], "url string")
+    assert judge_urls(pages, table(spark, [], LISTED), rules).first().verdict == "block"
+
+
+@pytest.mark.parametrize("split", [{}, {"long_above": 0}, {"long_above": 13}])
+def test_rules_with_support_in_both_short_and_long_urls_are_complete(spark, split):
+    # Made-up URLs of one-letter words, mostly blocked for either of two combinations.
+    chance, rows, fits, hits = random.Random(4), [], Counter(), Counter()
+    for at in range(240):
+        words = [word for word in "abcdefghijklm" if chance.random() < (0.4, 0.8)[at % 2]]
+        blocked = (set("abc") <= set(words) or set("jklm") <= set(words)) != (chance.random() < 0.05)
+        rows.append((f"http://{at}/{'/'.join(words)}", blocked))
+        subsets = [subset for size in range(len(words)) for subset in combinations(words, size + 1)]
+        fits.update(subsets)
+        hits.update(subsets * blocked)
+    minimal = []
+    for rule in sorted(hits, key=len):
+        if hits[rule] >= 5 and hits[rule] / fits[rule] >= 0.9 and not any(map(set(rule).issuperset, minimal)):
+            minimal.append(rule)
+    rules = mine_block_rules(table(spark, rows, LABELLED), **split).collect()
+    expected = [([f"path:{word}" for word in rule], hits[rule], hits[rule] / fits[rule]) for rule in minimal]
+    assert sorted((sorted(rule.tokens), rule.support, rule.confidence) for rule in rules) == sorted(expected)
+
+
 def test_query_follows_the_list(spark, medium):
     urls, judged = dict(stored(medium, "pages", "page_id", "url")), url_verdicts(spark, medium).collect()
     assert sorted(row.page_id for row in judged) == sorted(urls)
