@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.models import density, kmeans, medoids, prototypes
+from tallyforge.models import cluster_scores, density, kmeans, medoids, prototypes
 from tallyforge.models.agreement import agreement
 from tallyforge.plans import listings, loans
 from tallyforge.plans.loans.segments import PLANE, PROFILE, TENURE
@@ -171,7 +171,7 @@ def silhouettes_by_all_pairs(points, groups):
     _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
     points, scores = np.asarray(points), np.zeros(len(group))
     for at in np.flatnonzero(sizes[group] > 1):
-        sums = np.bincount(group, np.hypot(*(points - points[at]).T))
+        sums = np.bincount(group, np.linalg.norm(points - points[at], axis=1))
         own, other = sums[group[at]] / (sizes[group[at]] - 1), np.delete(sums / sizes, group[at]).min()
         scores[at] = (other - own) / max(own, other, 1e-300)
     return scores
@@ -290,6 +290,21 @@ def test_quality_scores(spark, data):
     np.testing.assert_allclose(found["variance_ratio"], between / (groups - 1) / (within / (len(points) - groups)))
 
 
+def test_silhouettes_in_six_dimensions_are_exact_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(cluster_scores, "POINTS_PER_BLOCK", 2000)
+    monkeypatch.setattr(cluster_scores, "POINTS_PER_PART", 2500, raising=False)
+    points = pd.DataFrame(np.random.default_rng(0).lognormal(size=(3000, 6)), columns=list("uvwxyz"))
+    points.iloc[:200] = points.iloc[0].to_numpy()
+    halves, many = (points["u"] > 1).astype(int), (points["v"].rank(method="min") // 8).astype(int)
+    groupings = [halves, halves.mask(points.index == 2999, 2), many]
+    rows = pd.concat(points.assign(k=k, cluster=groups) for k, groups in enumerate(groupings))
+    found = frame(cluster_scores.group_quality(spark.createDataFrame(rows), "cluster", list(points), by="k"))
+    for k, groups in enumerate(groupings):
+        own, expected = found[found["k"] == k].sort_values("cluster"), silhouettes_by_all_pairs(points, groups)
+        np.testing.assert_allclose(own["overall_silhouette"], expected.mean(), atol=1e-6)
+        np.testing.assert_allclose(own["group_silhouette"], pd.Series(expected).groupby(groups).mean(), atol=1e-6)
+
+
 def information(first, second):
     joint = pd.Series(zip(first, second)).value_counts(normalize=True)
     return sum(
