@@ -2,8 +2,8 @@
 
 The trees split on quantile bins. Rows that agree in label and in every bin are classified alike by every tree,
 so they keep equal weights throughout. Spark therefore reduces the training rows to weighted cells once, and the
-hundreds of histogram passes read the cells instead of the data. The number of cells depends on the bins, not on
-the rows: a small grid is fetched, and a large one stays distributed.
+hundreds of histogram passes read the cells instead of the data. The cells stay on the executors, and only the
+histograms are fetched.
 """
 
 import math
@@ -19,7 +19,7 @@ from tallyforge.functions.numeric import bin_number
 from tallyforge.runtime import materialize
 
 BINS = 16
-MAX_FETCHED_CELLS = 500_000
+CELLS_PER_TASK = 50_000
 
 # A tree without errors votes as if it had this error, and ends the boosting.
 SMALLEST_ERROR = 1e-10
@@ -47,32 +47,17 @@ class Stage:
         return node
 
 
-class _FetchedCells:
-    """A small grid of cells, held as arrays."""
-
-    def __init__(self, cells: DataFrame):
-        table = cells.toArrow()
-        self._bins = table["bins"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        self._target, self._weight = table["target"].to_numpy(), table["weight"].to_numpy()
-
-    def histogram(self, stage: Stage, shape: tuple[int, ...]) -> np.ndarray:
-        offsets = stage.nodes(self._bins) * shape[2] * shape[3] + self._target
-        sums = [np.bincount(offsets + bins * shape[3], self._weight, math.prod(shape[1:])) for bins in self._bins.T]
-        return np.reshape(sums, shape)
-
-    def reweigh(self, stage: Stage, if_right: float, if_wrong: float) -> None:
-        is_right = stage.leaf_classes[stage.nodes(self._bins)] == self._target
-        self._weight = self._weight * np.where(is_right, if_right, if_wrong)
-
-
 class _DistributedCells:
-    """A large grid of cells, on which every histogram is a Spark aggregation."""
+    """A grid of cells, on which every histogram is a Spark aggregation."""
 
     def __init__(self, cells: DataFrame):
-        self._cells = cells
+        self._tasks = cells.count() // CELLS_PER_TASK + 1
+        self._cells = materialize(cells.repartition(self._tasks))
 
     def histogram(self, stage: Stage, shape: tuple[int, ...]) -> np.ndarray:
-        placed = self._cells.select(stage.node_column().alias("node"), "target", "weight", F.posexplode("bins"))
+        # Stating the number of partitions spares the shuffle where there is only one.
+        cells = self._cells.coalesce(self._tasks)
+        placed = cells.select(stage.node_column().alias("node"), "target", "weight", F.posexplode("bins"))
         sums = np.zeros(shape)
         for *index, weight in placed.groupBy("pos", "node", "col", "target").sum("weight").collect():
             sums[*index] = weight
@@ -84,7 +69,7 @@ class _DistributedCells:
         self._cells = materialize(self._cells.withColumn("weight", F.col("weight") * factor))
 
 
-def _grow(cells: _FetchedCells | _DistributedCells, features: int, bins: int, classes: int, depth: int) -> Stage:
+def _grow(cells: _DistributedCells, features: int, bins: int, classes: int, depth: int) -> Stage:
     """A tree of least weighted Gini impurity, from one histogram (feature, node, bin, class) per level."""
     stage = Stage([])
     for level in range(depth):
@@ -131,7 +116,7 @@ def boost_trees(
     classes: int,
     stages: int,
     depth: int,
-    max_fetched_cells: int = MAX_FETCHED_CELLS,
+    *,
     bins: int = BINS,
 ) -> BoostedTrees:
     """Boost at most ``stages`` trees on the class index in ``target``; it ends early once a tree adds nothing."""
@@ -139,7 +124,7 @@ def boost_trees(
     cell = F.array(*(bin_number(name, own) for name, own in zip(columns, edges)))
     grid = training.groupBy(cell.alias("bins"), F.col("target").cast("int").alias("target"))
     grid = materialize(grid.agg(F.count("*").cast("double").alias("weight")))
-    cells = _FetchedCells(grid) if grid.count() <= max_fetched_cells else _DistributedCells(grid)
+    cells = _DistributedCells(grid)
 
     grown = []
     while len(grown) < stages:

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyforge.kernels.trees import Forest, TreeGrower
+from tallyforge.models import boosting
 from tallyforge.models.boosting import boost_trees
 from tallyforge.models.features import assembled, fit_all, gap_filling_assembler, with_class_index
 from tallyforge.models.forests import ForestSetting, StoredForest, evaluate_forests
@@ -205,23 +206,40 @@ def test_boosted_sky_classifier(spark, medium, tmp_path):
     np.testing.assert_allclose(stages["alpha"], np.log(1 / stages["weighted_error"] - 1) + np.log(4))
 
 
-def test_boosting_on_cells_equals_boosting_on_rows_wherever_the_cells_lie(spark):
+def test_boosting_on_cells_equals_boosting_on_rows_wherever_the_cells_lie(spark, monkeypatch):
     chance = np.random.default_rng(0)
     rows = pd.DataFrame(chance.normal(size=(3000, 2)), columns=["x", "y"])
     rows["target"] = np.digitize(rows["x"] * rows["y"] + chance.normal(size=3000) / 3, [-0.3, 0.3])
-    fetched, distributed = (
-        boost_trees(spark.createDataFrame(rows), ["x", "y"], 3, 3, 2, limit) for limit in (10_000, 0)
-    )
+    together = boost_trees(spark.createDataFrame(rows), ["x", "y"], 3, 3, 2)
+    monkeypatch.setattr(boosting, "CELLS_PER_TASK", 100)
+    distributed = boost_trees(spark.createDataFrame(rows), ["x", "y"], 3, 3, 2)
     bins, weights = (
-        np.column_stack([np.searchsorted(edges, rows[name]) for name, edges in zip("xy", fetched.edges)]),
+        np.column_stack([np.searchsorted(edges, rows[name]) for name, edges in zip("xy", together.edges)]),
         np.ones(3000),
     )
-    for stage, twin in zip(fetched.stages, distributed.stages, strict=True):
+    for stage, twin in zip(together.stages, distributed.stages, strict=True):
         is_wrong = stage.leaf_classes[stage.nodes(bins)] != rows["target"]
         assert [stage.error, twin.error] == pytest.approx([np.average(is_wrong, weights=weights)] * 2)
         weights = weights * np.exp(stage.alpha * is_wrong)
 
 
+def test_boosting_fetches_nothing_larger_than_a_histogram(spark, monkeypatch):
+    points = pd.DataFrame(np.random.default_rng(0).normal(size=(3000, 4)), columns=list("wxyz"))
+    rows, sizes = spark.createDataFrame(points.assign(target=(points.sum(axis=1) > 0).astype(int))), []
+
+    def recording(fetch):
+        def recorded(self):
+            sizes.append(len(fetched := fetch(self)))
+            return fetched
+
+        return recorded
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(rows), name, recording(getattr(type(rows), name)))
+    assert len(boost_trees(rows, list("wxyz"), classes=2, stages=2, depth=1).stages) == 2
+    assert max(sizes) <= 4 * boosting.BINS * 2
+
+
 def test_boosting_ends_with_a_perfect_tree(spark):
     rows = spark.range(100).selectExpr("double(id % 2) AS x", "id % 2 AS target")
     assert len(boost_trees(rows, ["x"], 2, 10, 3).stages) == 1
