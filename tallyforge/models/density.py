@@ -3,23 +3,23 @@
 The plane is cut into cells so small that the points of one cell are all neighbours (Gan and Tao, 2015). A cell
 with enough points holds only core points, however many there are, so only the few points of sparse cells ever
 count their neighbours. Clusters are the connected components of cells, not of points. Any number of
-settings is clustered in the same jobs, each on a grid of its own.
+settings is clustered in the same jobs, each on a grid of its own. The points are stored once: their copies for the
+settings are formed while they are read, and only those around sparse cells or doubtful links are kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numeric import floor_divide, whole_floor
+from tallyforge.functions.numeric import whole_floor
 from tallyforge.kernels.kdtree import KdTree
 from tallyforge.operators.graphs import connected_components
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import each_of, lookup, lookup_in_place
 from tallyforge.operators.neighbours import coordinates
-from tallyforge.operators.ordered import OrderedRows
-from tallyforge.runtime import materialize, partition_by
+from tallyforge.runtime import materialize, partition_by, task_count
 
 NOISE = -1
 CELL = ["setting", "cell_x", "cell_y"]
@@ -60,19 +60,24 @@ def _box(cell: str) -> tuple[Column, Column]:
 
 def _contacts(points: DataFrame, limit: Column) -> DataFrame:
     """For each point of a sparse cell: its neighbours in sparse cells one by one, and a count per dense cell."""
-    probes = points.where(~F.col("is_dense")).select(F.col("id").alias("probe"), F.col("at").alias("probe_at"), *CELL)
+    probes = points.where(~F.col("is_dense")).select(F.col("row").alias("probe"), F.col("at").alias("probe_at"), *CELL)
     pairs = _with_nearby_cells(probes, OFFSETS).join(points, CELL).where(_within(F.col("probe_at"), F.col("at"), limit))
-    return pairs.groupBy("probe", *CELL, F.when(~F.col("is_dense"), F.col("id")).alias("id")).count()
+    return pairs.groupBy("probe", *CELL, F.when(~F.col("is_dense"), F.col("row")).alias("row")).count()
 
 
-def _core_cells(core: DataFrame) -> DataFrame:
-    """Each cell of core points as a struct: its smallest id as ``node``, its size, box and outermost points."""
-    outermost = (f"max_by(at, {dx} * at.x + {dy} * at.y)" for dx, dy in DIRECTIONS)
+def _cells(points: DataFrame) -> DataFrame:
+    """Each cell's number of ``rows`` and ``first_id``, and as the struct ``cell`` its box and outermost points."""
+    # Plain numbers are aggregated without sorting the points. Both coordinates follow the same choices among ties.
+    outermost = (
+        "struct(max_by(at.x, {0}) AS x, max_by(at.y, {0}) AS y)".format(f"{dx} * at.x + {dy} * at.y")
+        for dx, dy in DIRECTIONS
+    )
     summary = f"""struct(
-        min(id) AS node, ceil(count(*) / {POINTS_PER_PART}) AS parts, cell_x, cell_y,
+        ceil(count(*) / {POINTS_PER_PART}) AS parts, cell_x, cell_y,
         struct(min(at.x) AS x, min(at.y) AS y) AS low, struct(max(at.x) AS x, max(at.y) AS y) AS high,
         array_distinct(array({", ".join(outermost)})) AS outermost)"""
-    return core.groupBy(*CELL).agg(F.expr(summary).alias("cell"))
+    cells = points.groupBy(*CELL)
+    return cells.agg(F.count("*").alias("rows"), F.min("id").alias("first_id"), F.expr(summary).alias("cell"))
 
 
 def _searched_links(pairs: DataFrame, core: DataFrame, limit: Column) -> DataFrame:
@@ -86,7 +91,7 @@ def _searched_links(pairs: DataFrame, core: DataFrame, limit: Column) -> DataFra
         return members.where(_boxes_within((F.col("at"), F.col("at")), _box(other), limit)).select(
             F.col("a.node").alias("a"),
             F.col("b.node").alias("b"),
-            F.pmod(F.xxhash64("id"), f"{own}.parts").alias(f"part_{own}"),
+            F.pmod(F.xxhash64("row"), f"{own}.parts").alias(f"part_{own}"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}.parts") - 1)).alias(f"part_{other}"),
             F.lit(own == "a").alias("is_first"),
             F.array("at.x", "at.y").alias("position"),
@@ -106,18 +111,39 @@ def _searched_links(pairs: DataFrame, core: DataFrame, limit: Column) -> DataFra
     return sides.groupBy(*task).applyInArrow(link, "a bigint, b bigint")
 
 
-def _cell_clusters(core: DataFrame, limit: Column) -> DataFrame:
-    """The ``cluster_id`` of every cell that holds a core point."""
-    cells = materialize(_core_cells(core))
+def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one ``piece`` number to the cells whose pieces are connected by the links."""
+    merged = lookup(cells, connected_components(links).toDF("piece", "whole"), ["piece"], "left")
+    return materialize(merged.withColumn("piece", F.coalesce("whole", "piece")).drop("whole"))
+
+
+def _cell_clusters(cells: DataFrame, core_in: Callable[[DataFrame], DataFrame], limit: Column) -> DataFrame:
+    """The ``rows`` and ``cluster_id`` of these cells of core points; ``core_in`` gives the points of some of them."""
+    cells = materialize(cells.withColumn("cell", F.col("cell").withField("node", F.monotonically_increasing_id())))
+    pieces = cells.select(*CELL, "rows", "first_id", "cell.node", F.col("cell.node").alias("piece"))
+    cells = cells.select(*CELL, "cell")
     ahead = _with_nearby_cells(cells.withColumnRenamed("cell", "a"), [offset for offset in OFFSETS if offset > (0, 0)])
     pairs = ahead.join(cells.withColumnRenamed("cell", "b"), CELL).where(_boxes_within(_box("a"), _box("b"), limit))
     touching = F.exists("a.outermost", lambda a: F.exists("b.outermost", lambda b: _within(a, b, limit)))
     ends = (F.col(end).dropFields("outermost").alias(end) for end in "ab")
     pairs = materialize(pairs.select("setting", touching.alias("touching"), *ends))
     links = pairs.where("touching").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    components = connected_components(links.union(_searched_links(pairs.where(~F.col("touching")), core, limit)))
-    labelled = cells.select(*CELL, "cell.node").join(components, "node", "left")
-    return labelled.select(*CELL, F.coalesce("component", "node").alias("cluster_id"))
+    pieces = _merged(pieces, links)
+
+    def with_pieces(ends: DataFrame, **nodes: str) -> DataFrame:
+        for name, node in nodes.items():
+            ends = ends.join(pieces.select("node", "piece").toDF("_node", name), F.col(node) == F.col("_node"))
+            ends = ends.drop("_node")
+        return ends
+
+    # Only a link between pieces that are still apart can change a cluster.
+    doubtful = with_pieces(pairs.where(~F.col("touching")), first="a.node", second="b.node")
+    doubtful = materialize(doubtful.where(F.col("first") != F.col("second")).select("setting", "a", "b"))
+    core = materialize(core_in(doubtful.select("setting", F.inline(F.array("a", "b"))).select(*CELL)))
+    found = with_pieces(_searched_links(doubtful, core, limit), first="a", second="b")
+    pieces = _merged(pieces, found.select("first", "second").toDF("a", "b"))
+    names = pieces.groupBy("piece").agg(F.min("first_id").alias("cluster_id"))
+    return lookup(pieces, names, ["piece"]).select(*CELL, "rows", "cluster_id")
 
 
 def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -126,45 +152,47 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     A cluster is named after its smallest core id, a border point joins the smallest cluster in reach, and noise
     has -1. A point counts as its own neighbour.
     """
-    return _cluster(points, [(radius, min_points)]).drop("setting")
+    return dbscan_sweep(points, [(radius, min_points)]).drop("setting", "x", "y")
 
 
 def dbscan_sweep(points: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
-    """The rows of ``dbscan`` for every numbered ``setting`` of a radius and a least number of points."""
-    ranked = materialize(OrderedRows.of(points.select("id", "x", "y"), [], ["id"]).numbered("rank").rows)
-    clustered = _cluster(ranked.withColumn("id", F.col("rank")), settings).toDF("setting", "rank", "role", "first")
-    ids = ranked.select("rank", "id")
-    clustered = clustered.join(ids, "rank").join(ids.toDF("first", "cluster_id"), "first", "left")
-    return clustered.select("setting", "id", "role", F.coalesce("cluster_id", F.lit(NOISE)).alias("cluster_id"))
-
+    """The rows of ``dbscan`` with ``x`` and ``y``, for every numbered ``setting`` of radius and least neighbourhood.
 
-def _cluster(points: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
-    """Cluster one copy of the points per setting. Their ids times the number of settings must fit 64 bits."""
+    The result is cheap to read again, and need not be stored.
+    """
     radius, min_points = (F.lit([float(value) for value in values])[F.col("setting")] for values in zip(*settings))
     limit = radius * radius + TOLERANCE
     cell = (whole_floor(F.col(axis) / (CELL_SIDE * radius)).alias(f"cell_{axis}") for axis in "xy")
-    points = points.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    # Each copy of a point gets an id of its own, in the order of the points' ids.
-    copy_id = (F.col("id") * len(settings) + F.col("setting")).alias("id")
-    points = points.select(copy_id, F.struct("x", "y").alias("at"), "setting", *cell)
-    densities = points.groupBy(*CELL).agg((F.count("*") >= min_points).alias("is_dense"))
-    points = materialize(lookup(points, densities, CELL))
-    contacts = materialize(_contacts(points, limit))
-    crowded = contacts.groupBy(F.col("probe").alias("id"))
-    crowded = crowded.agg((F.sum("count") >= F.min(min_points)).alias("is_core"))
+    # In strips of the plane, a task meets few cells and reduces their points before any shuffle.
+    points = points.select("id", "x", "y").repartitionByRange(task_count(points.sparkSession), "x", "y", "id")
+    points = materialize(points.sortWithinPartitions("y").withColumn("row", F.monotonically_increasing_id()))
+    copies = points.withColumn("setting", each_of(len(settings)))
+    copies = copies.select("row", "id", F.struct("x", "y").alias("at"), "setting", *cell)
+    cells = materialize(_cells(copies).withColumn("is_dense", F.col("rows") >= min_points))
+    dense, is_sparse = cells.where("is_dense").drop("is_dense"), ~F.col("is_dense")
+
+    fringe = cells.join(_with_nearby_cells(cells.where(is_sparse).select(*CELL), OFFSETS), CELL, "left_semi")
+    fringe = materialize(lookup_in_place(copies, fringe.select(*CELL, "rows", "is_dense"), CELL))
+    contacts, probe = materialize(_contacts(fringe, limit)), ["setting", F.col("probe").alias("row")]
+    crowded = contacts.groupBy(*probe).agg((F.sum("count") >= F.min(min_points)).alias("is_core"))
     # Only points of sparse cells have been counted; all others are core points.
-    is_core = F.coalesce("is_core", F.lit(True))
-    points = materialize(points.join(crowded, "id", "left").withColumn("is_core", is_core))
-    clusters = materialize(_cell_clusters(points.where("is_core"), limit))
-
-    core = lookup(points.where("is_core"), clusters, CELL).select("id", F.lit("core").alias("role"), "cluster_id")
-    reached = contacts.join(crowded, "id", "left").where(is_core).join(clusters, CELL)
-    reached = reached.groupBy(F.col("probe").alias("id")).agg(F.min("cluster_id").alias("cluster_id"))
-    others = points.where(~F.col("is_core")).join(reached, "id", "left")
-    role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
-    return core.union(others.select("id", role, "cluster_id")).select(
-        F.pmod("id", F.lit(len(settings))).cast("int").alias("setting"),
-        floor_divide("id", len(settings)).alias("id"),
-        "role",
-        F.coalesce(floor_divide("cluster_id", len(settings)), F.lit(NOISE)).alias("cluster_id"),
-    )
+    is_core, copy = F.coalesce("is_core", F.lit(True)), ["setting", "row"]
+    sparse = materialize(fringe.where(is_sparse).join(crowded, copy, "left").withColumn("is_core", is_core))
+    sparse_core = sparse.where("is_core").select(*copies.columns)
+
+    def core_in(wanted: DataFrame) -> DataFrame:
+        whole = lookup_in_place(copies, dense.join(wanted, CELL, "left_semi").select(*CELL, "rows"), CELL)
+        return whole.unionByName(sparse_core.join(wanted, CELL, "left_semi"))
+
+    def labelled(rows: DataFrame, role: Column) -> DataFrame:
+        cluster = F.coalesce("cluster_id", F.lit(NOISE).cast("bigint")).alias("cluster_id")
+        return rows.select("setting", "id", role.alias("role"), cluster, "at.x", "at.y")
+
+    clusters = materialize(_cell_clusters(dense.unionByName(_cells(sparse_core)), core_in, limit))
+    reached = contacts.join(crowded, copy, "left").where(is_core).join(clusters, CELL)
+    reached = reached.groupBy(*probe).agg(F.min("cluster_id").alias("cluster_id"))
+    others = sparse.where(~F.col("is_core")).join(reached, copy, "left")
+    others = labelled(others, F.when(F.isnull("cluster_id"), "noise").otherwise("border"))
+    outer = materialize(labelled(sparse_core.join(clusters, CELL), F.lit("core")).union(others))
+    inner = lookup_in_place(copies, clusters.where(F.col("rows") >= min_points), CELL)
+    return labelled(inner, F.lit("core")).union(outer)

@@ -24,6 +24,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def stored_rows(spark, monkeypatch):
+    """The number of rows of every table that the test has materialized so far."""
+    kind, sizes = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def counting(rows):
+        sizes.append((stored := checkpoint(rows)).count())
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", counting)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def small():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
