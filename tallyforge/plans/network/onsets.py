@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.calendar import MICROS_PER_MINUTE, epoch_micros, from_epoch_minute
-from tallyforge.operators.joins import with_overall
+from tallyforge.operators.joins import each_of, lookup, with_overall
 from tallyforge.operators.matching import match_scores
 from tallyforge.operators.signals import pick_peaks, positive_flux, thin_peaks
 from tallyforge.plans.network.traffic import traffic_levels
-from tallyforge.runtime import materialize, partition_by, small_table
+from tallyforge.runtime import cached, materialize, partition_by, small_table
 from tallyforge.sources.outputs import JobOutput
 from tallyforge.sources.tables import read_table
 
@@ -23,20 +23,40 @@ SETTING_SCHEMA = "setting int, threshold double, avg_kernel int, max_kernel int,
 SAME_SCORE = 1e-9
 
 
-def _onsets(flux: DataFrame, settings: Sequence[tuple[float, int, int, int]]) -> DataFrame:
-    """The onsets of every ``src_ip`` under every numbered ``setting``. Settings with the same kernels share a pass."""
+def _outcomes(flux: DataFrame, settings: Sequence[tuple[float, int, int, int]]) -> DataFrame:
+    """Every ``src_ip``'s distinct, non-empty lists of onset ``frames``, with the numbered ``settings`` that give each.
 
-    def own(field: int) -> Column:
-        return F.lit([setting[field] for setting in settings])[F.col("signal.setting")]
+    Most settings agree on a host, so equal peaks are thinned only once. All peaks are picked behind one shuffle.
+    """
+    frames = F.sort_array(F.collect_list("frame")).alias("frames")
+    pickers, gaps = sorted({setting[:3] for setting in settings}), sorted({setting[3] for setting in settings})
+
+    def peaks(picker: int) -> DataFrame:
+        return pick_peaks(flux, *pickers[picker]).groupBy("signal").agg(frames, F.lit(picker).alias("picker"))
+
+    with cached(partition_by(flux, "signal").sortWithinPartitions("signal", "frame")) as flux:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        flux.count()
+        picked = partition_by(reduce(DataFrame.union, map(peaks, range(len(pickers)))), "signal", "frames")
+        picked = materialize(picked.groupBy("signal", "frames").agg(F.collect_list("picker").alias("pickers")))
+
+    trial = F.struct(F.col("signal").alias("src_ip"), F.array_min("pickers").alias("picker"), "gap").alias("signal")
+    trials = picked.withColumn("gap", each_of(len(gaps))).select(trial, "pickers", "frames")
+    # Thinning goes by time alone.
+    every_peak = trials.select("signal", F.explode("frames").alias("frame"), F.lit(0).alias("flux"))
+    thinned = thin_peaks(partition_by(every_peak, "signal"), F.lit(gaps)[F.col("signal.gap")])
+    # The settings are sorted, and combine every picker with every gap.
+    numbers = F.transform("pickers", lambda picker: picker * len(gaps) + F.col("signal.gap"))
+    outcomes = thinned.groupBy("signal").agg(frames).join(trials.drop("frames"), "signal")
+    return outcomes.groupBy("signal.src_ip", "frames").agg(F.flatten(F.collect_list(numbers)).alias("settings"))
 
-    def peaks(kernels: tuple[int, int]) -> DataFrame:
-        numbers = [number for number, setting in enumerate(settings) if setting[1:3] == kernels]
-        tried = flux.withColumn("setting", F.explode(F.lit(numbers)))
-        signal = F.struct(F.col("signal").alias("src_ip"), "setting").alias("signal")
-        return pick_peaks(tried.select(signal, "frame", "flux"), own(0), *kernels)
 
-    every_peak = reduce(DataFrame.union, map(peaks, dict.fromkeys(setting[1:3] for setting in settings)))
-    return thin_peaks(partition_by(every_peak, "signal"), own(3)).select("signal.*", "frame", "flux")
+def _with_silent_outcomes(outcomes: DataFrame, hosts: DataFrame, settings: int) -> DataFrame:
+    """Add an outcome without onsets for the settings that a host has no other for, and number each ``outcome``."""
+    covered = outcomes.groupBy("src_ip").agg(F.flatten(F.collect_list("settings")).alias("covered"))
+    others = F.array_except(F.lit(list(range(settings))), F.coalesce("covered", F.array())).alias("settings")
+    silent = materialize(hosts.join(covered, "src_ip", "left").select("src_ip", others).where(F.size("settings") > 0))
+    return outcomes.unionByName(silent, allowMissingColumns=True).withColumn("outcome", F.array_min("settings"))
 
 
 def onset_parameter_search(
@@ -57,16 +77,20 @@ def onset_parameter_search(
     """
     packets, marks = (read_table(spark, data_dir, name) for name in ("packets", "onset_annotations"))
     settings = sorted(set(product(map(float, thresholds), avg_kernels, max_kernels, merge_minutes)))
-    onsets = materialize(_onsets(materialize(positive_flux(traffic_levels(packets))), settings))
+    flux = materialize(positive_flux(traffic_levels(packets)))
+    hosts = packets.select("src_ip").union(marks.select("src_ip")).dropna().distinct()
+    outcomes = _with_silent_outcomes(materialize(_outcomes(flux, settings)), hosts, len(settings))
 
-    minute_start = F.col("frame").cast("bigint") * MICROS_PER_MINUTE
-    detections = onsets.select("src_ip", "setting", minute_start.alias("at"), F.lit(True).alias("is_detection"))
+    keys, minute_start = ["src_ip", "outcome"], F.col("frame").cast("bigint") * MICROS_PER_MINUTE
+    # An outcome without onsets leaves one row that is neither a detection nor an annotation, so that it is scored too.
+    detections = outcomes.select(*keys, F.explode_outer("frames").alias("frame")).select(
+        *keys, minute_start.alias("at"), F.when(F.isnotnull("frame"), True).alias("is_detection")
+    )
     annotations = marks.select("src_ip", epoch_micros("onset_at").alias("at"), F.lit(False).alias("is_detection"))
-    hosts = packets.select("src_ip").union(marks.select("src_ip")).dropna().distinct()
-    given = materialize(annotations.dropna().unionByName(hosts, allowMissingColumns=True))
-    given = given.withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
+    given = lookup(annotations.dropna(), outcomes.select(*keys), ["src_ip"])
     tolerance = round(tolerance_minutes * MICROS_PER_MINUTE)
-    totals = match_scores(detections.unionByName(given), ["src_ip", "setting"], tolerance).groupBy("setting").agg(
+    scored = match_scores(detections.unionByName(given), keys, tolerance).join(outcomes, keys)
+    totals = scored.withColumn("setting", F.explode("settings")).groupBy("setting").agg(
         *(F.sum(name).alias(name) for name in ("detections", "matches")),
         *(F.avg(f"{name}_score").alias(f"mean_{name}") for name in ("precision", "recall", "f")),
     )
@@ -74,7 +98,9 @@ def onset_parameter_search(
     scores = with_overall(materialize(described.join(totals, "setting")), F.max("mean_f").alias("highest"))
     scores = scores.withColumn("is_best", F.col("mean_f") >= F.col("highest") - SAME_SCORE).drop("highest")
 
-    chosen = onsets.join(F.broadcast(scores.where("is_best").orderBy("setting").limit(1)), "setting")
-    delivered = chosen.select("src_ip", from_epoch_minute("frame").alias("onset_minute"), "flux", *SETTING)
+    best = settings[scores.where("is_best").agg(F.min("setting")).first()[0] or 0]
+    chosen = thin_peaks(pick_peaks(flux, *best[:3]), best[3]).withColumns(dict(zip(SETTING, map(F.lit, best))))
+    onset = F.col("signal").alias("src_ip"), from_epoch_minute("frame").alias("onset_minute"), "flux"
+    delivered = chosen.select(*onset, *SETTING)
     JobOutput(spark, "onset_parameter_search", output_dir).table("onsets", delivered)
     return scores.drop("setting")
